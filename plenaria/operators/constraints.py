@@ -14,6 +14,9 @@ from plenaria.operators.joins import join_summary
 from plenaria.schema import AS_OF, CHECKS, id_column, parents_of, relations_of
 from plenaria.sources.database import Database
 
+ROW_FAULTS = ("too_long", "missing", "check")
+"""The faults that show in a row by itself, in the order in which they are reported."""
+
 
 def missing_values(table: str) -> dict[str, Column]:
     """For each required column, the condition under which a row lacks it."""
@@ -42,7 +45,7 @@ def fails_check(name: str, as_of: date = AS_OF) -> Column:
 
 
 def row_faults(table: str, as_of: date = AS_OF) -> dict[str, Column]:
-    """The faults that show in a row by itself, in the order in which they are reported."""
+    """The condition for each of :data:`ROW_FAULTS`."""
     checks = [(relation.applies, name) for relation in relations_of(table) for name in relation.checks]
     return {
         "too_long": any_of(unpadded_length(column) > width for column, width in widths(table).items()),
@@ -58,6 +61,12 @@ def cut_to_width(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def mark_row_faults(rows: DataFrame, table: str, as_of: date = AS_OF) -> DataFrame:
+    """Cut text to width and add one flag per row fault. Checks see the cut text, so ``"sc "`` passes as ``"sc"``."""
+    faults = row_faults(table, as_of)
+    return cut_to_width(rows.withColumn("too_long", faults.pop("too_long")), table).withColumns(faults)
+
+
 def parent_id(table: str, parent: str) -> Column:
     """The id by which a row of ``table`` points at ``parent``. Null in kinds of row that ignore that column."""
     kinds = [
@@ -127,9 +136,8 @@ def screen(
     Every declared key contains its relation's foreign keys, so rows that share a key are orphans all together
     or not at all, and keys can be settled before the parents are looked up.
     """
-    faults = row_faults(table, as_of)
-    flagged = cut_to_width(rows.withColumns(faults), table)
-    reasons = {fault: F.col(fault) for fault in faults}
+    flagged = mark_row_faults(rows, table, as_of)
+    reasons = {fault: F.col(fault) for fault in ROW_FAULTS}
     judged = mark_orphans(with_first_of_key(flagged, table, ~any_of(reasons.values()), stored), table, db)
     reasons["orphan"] = any_of(map(F.col, orphan_flags(table).values()))
     reasons["duplicate"] = is_true(F.col("first_id") != F.col(id_column(table)))

@@ -82,6 +82,11 @@ def after_moves(conferences: DataFrame, decided: DataFrame) -> DataFrame:
     return with_changes(conferences, latest_per_key(applied, "conference_id").drop("seq"), "conference_id")
 
 
+def terms_schema(conferences: DataFrame) -> str:
+    """The columns of :class:`Terms`. The cost keeps its stored type, which rolling up talks may have widened."""
+    return f"cost {conferences.schema['cost'].dataType.simpleString()}, start_date date, end_date date"
+
+
 def starting_stays(conferences: DataFrame, changes: DataFrame, site: str) -> DataFrame:
     """What a fold over ``changes`` must know of the conferences at their sites.
 
@@ -115,7 +120,7 @@ def _refuse_immovable(changes: DataFrame, held: DataFrame) -> tuple[DataFrame, D
 
 
 def _fold(changes: DataFrame, held: DataFrame) -> DataFrame:
-    schema = "seq long, conference_id long, outcome string, cost int, start_date date, end_date date"
+    schema = f"seq long, conference_id long, outcome string, {terms_schema(held)}"
     return fold_groups(union_all([changes, starting_stays(held, changes, "site")]), ["site"], ["seq"], _move, schema)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present, first_label
 from plenaria.operators.components import connected_components
-from plenaria.operators.constraints import cut_to_width, row_faults
+from plenaria.operators.constraints import ROW_FAULTS, mark_row_faults
 from plenaria.operators.frames import run_together
 from plenaria.operators.running import first_beyond
 from plenaria.plans.writes.inserts import INSERTABLE, requested_rows
@@ -60,9 +60,8 @@ class Batch:
 
 def _checked(inserts: DataFrame, entity: str) -> DataFrame:
     """Add ``fault``, the first thing wrong with the row by itself, or null."""
-    table = f"{entity}s"
-    fault = first_label({"unreadable": F.col("unreadable"), **row_faults(table)})
-    return cut_to_width(inserts.withColumn("fault", fault), table).drop("unreadable")
+    faults = {fault: F.col(fault) for fault in ("unreadable", *ROW_FAULTS)}
+    return mark_row_faults(inserts, f"{entity}s").withColumn("fault", first_label(faults)).drop(*faults)
 
 
 def _linked_ids(changes: DataFrame) -> DataFrame:

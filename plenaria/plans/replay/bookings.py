@@ -18,7 +18,7 @@ from plenaria.operators.folding import fold_groups
 from plenaria.operators.frames import union_all
 from plenaria.operators.intervals import DATES, Calendar
 from plenaria.operators.joins import join_summary, mark_matches
-from plenaria.operators.moves import TERMS, Terms, starting_stays, try_move
+from plenaria.operators.moves import TERMS, Terms, starting_stays, terms_schema, try_move
 from plenaria.operators.references import row_name
 from plenaria.plans.facts import funder_balances, hosted_conferences
 from plenaria.plans.replay.batch import Batch
@@ -30,10 +30,6 @@ from plenaria.sources.requests import typed_requests
 from plenaria.sources.scratch import materialize
 
 _MAX_PASSES = 32
-_DECISION = (
-    "seq long, verb string, new_id long, conference_id long, funder string, available long, "
-    "outcome string, origin long, cost int, start_date date, end_date date, charge long"
-)
 
 
 def decide_bookings(batch: Batch, identities: DataFrame) -> DataFrame:
@@ -46,7 +42,7 @@ def decide_bookings(batch: Batch, identities: DataFrame) -> DataFrame:
     if decided is None:
         due = batch.admit(events.withColumn("all", F.lit(0)), ["all"]).drop("all")
         active = due.dropna(subset="seq").select("group").distinct()
-        decided = materialize(fold_groups(due.join(active, "group"), [], ["seq"], _book, _DECISION))
+        decided = materialize(_fold(due.join(active, "group"), []))
     return decided.withColumns({"table_name": F.lit("venues"), "born": F.lit(None).cast("long")})
 
 
@@ -108,7 +104,7 @@ def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
     """
     assumed = events = batch.admit(events, ["group"])
     for _ in range(_MAX_PASSES):
-        decided = materialize(fold_groups(batch.within(assumed), ["group"], ["seq"], _book, _DECISION))
+        decided = materialize(_fold(batch.within(assumed), ["group"]))
         charges = decided.dropna(subset=["available", "charge"]).select("funder", "seq", "verb", "outcome", "available", "cost", "charge")
         schema = "seq long, affordable boolean, misjudged boolean"
         verdicts = materialize(fold_groups(batch.admit(charges, ["funder"]), ["funder"], ["seq"], _audit, schema))
@@ -118,6 +114,12 @@ def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
     return None
 
 
+def _fold(events: DataFrame, keys: list[str]) -> DataFrame:
+    request = "seq long, verb string, new_id long, conference_id long, funder string, available long"
+    schema = f"{request}, outcome string, origin long, {terms_schema(events)}, charge long"
+    return fold_groups(events, keys, ["seq"], _book, schema)
+
+
 def _book(events: Iterator[tuple]) -> Iterator[tuple]:
     venues, calendars, spent, current = Register(), defaultdict(Calendar), Counter(), {}
     for event in events:

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 GROUP_LIMIT = "spark.plenaria.maxGroupRows"
 SERIAL_LIMIT = "spark.plenaria.maxSerialRows"
 
-_SESSION_DEFAULTS = {
-    "spark.app.name": "plenaria",
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Iterative jobs run many small stages. These spare each of them call-site capture and compiling code again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     # Streams remember every key they have seen, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,12 +36,8 @@ _SKEW_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. ``settings`` and ``spark-submit`` options override them."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in _SESSION_DEFAULTS.items():
-        if not key.startswith("spark.sql."):
-            conf.setIfMissing(key, value)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session that suits this library. ``settings`` override its defaults."""
+    spark = SparkSession.builder.appName("plenaria").config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     _set_where_unset(spark, _SESSION_DEFAULTS)
     return spark
 

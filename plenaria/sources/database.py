@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from copy import copy
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,8 @@ class Database:
 
     def updated_from(self, warehouse: Warehouse) -> Database:
         """A snapshot that prefers the tables that jobs have written to ``warehouse`` so far."""
-        return self.with_tables(**{name: warehouse.read(name) for name in TABLES if name in warehouse})
+        as_of_now = copy(warehouse)
+        return Database(self.spark, lambda name: as_of_now.read(name) if name in as_of_now else self[name])
 
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | Database
@@ -55,11 +57,5 @@ def open_database(spark: SparkSession, source: Source) -> Database:
     split_skewed_joins(spark)
     if isinstance(source, Mapping):
         return Database(spark, source.__getitem__)
-    warehouse = Warehouse(spark, source)
-
-    def open_table(name: str) -> DataFrame:
-        if name in warehouse:
-            return warehouse.read(name)
-        return spark.read.schema(TABLES[name]).parquet(f"{warehouse.root}/{name}.parquet")
-
-    return Database(spark, open_table)
+    inputs = Database(spark, lambda name: spark.read.schema(TABLES[name]).parquet(f"{source}/{name}.parquet"))
+    return inputs.updated_from(Warehouse(spark, source))
