@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -27,13 +28,20 @@ class LinearModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Mapping[str, Column], family: str) -> LinearModel:
-        """Fit to ``examples``, which have a ``label`` and a ``weight``. Without any, every weight is 0."""
-        if examples.isEmpty():
-            return cls(dict.fromkeys([_INTERCEPT, *features], 0.0))
-        vectors = examples.select(array_to_vector(F.array(*map(_number, features.values()))).alias("features"), "label", "weight")
-        fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight").fit(vectors)
-        weights = zip([_INTERCEPT, *features], [fitted.intercept, *fitted.coefficients])
-        return cls({name: round(float(weight), _DIGITS) for name, weight in weights})
+        """Fit to ``examples``, which have a ``label`` and a ``weight``.
+
+        A feature that never varies gets no weight. It would make the equations singular, and their solution arbitrary.
+        """
+        numbers = {name: _number(feature) for name, feature in features.items()}
+        n_examples, *varies = examples.agg(F.count("*"), *(F.min(each) < F.max(each) for each in numbers.values())).first()
+        weights = dict.fromkeys([_INTERCEPT, *features], 0.0)
+        if n_examples:
+            used = list(compress(numbers, varies))
+            vector = array_to_vector(F.array(*(numbers[name] for name in used)).cast("array<double>"))
+            regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
+            fitted = regression.fit(examples.select(vector.alias("features"), "label", "weight"))
+            weights.update(zip([_INTERCEPT, *used], [fitted.intercept, *fitted.coefficients]))
+        return cls({name: round(float(weight), _DIGITS) for name, weight in weights.items()})
 
     @classmethod
     def load(cls, warehouse: Warehouse, table: str) -> LinearModel:
