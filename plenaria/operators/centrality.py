@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,14 @@ from plenaria.operators.joins import join_summary
 from plenaria.sources.scratch import materialize
 
 
+class _Step(NamedTuple):
+    """The weights of the previous move and of the residual in the next move, and the share of the error left."""
+
+    momentum: float
+    gain: float
+    error_left: float
+
+
 def membership_rank(memberships: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Solve ``score = 1 - damping + damping * returned`` for distinct ``memberships(member, group)``.
 
@@ -22,31 +31,35 @@ def membership_rank(memberships: DataFrame, damping: float, tolerance: float) ->
     """
     memberships = materialize(memberships)
     members = memberships.groupBy("member").agg(F.count("*").alias("n_groups"))
-    members = materialize(members.withColumns({"score": F.lit(1.0), "step": F.lit(0.0)}))
-    for momentum, gain in _chebyshev_weights(damping):
-        moved = members.withColumn("score", F.col("score") + F.col("step"))
-        gifts = memberships.join(moved, "member").groupBy("group")
-        shares = gifts.agg(F.avg(F.col("score") / F.col("n_groups")).alias("share"))
-        returns = join_summary(memberships, shares, "group").groupBy("member").agg(F.sum("share").alias("returned"))
-        residual = 1 - damping + damping * F.col("returned") - F.col("score")
-        step = momentum * F.col("step") + gain * residual
-        members = moved.join(returns, "member")
-        members = materialize(members.select("member", "n_groups", "score", step.alias("step"), residual.alias("off")))
-        if members.where(F.abs("off") > tolerance * (1 - damping)).isEmpty():
+    members = materialize(members.withColumns({"score": F.lit(1.0), "move": F.lit(0.0)}))
+    residual = 1 - damping + damping * F.col("returned") - F.col("score")
+    allowed = tolerance * (1 - damping)
+    for step in _chebyshev_steps(damping):
+        moved = members.withColumn("score", F.expr("score + move"))
+        checked = moved.join(_returns(memberships, moved), "member")
+        move = step.momentum * F.col("move") + step.gain * residual
+        members = materialize(checked.withColumns({"move": move, "residual": residual}).drop("returned"))
+        if step.error_left <= allowed and members.where(F.abs("residual") > allowed).isEmpty():
             break
     return members.select("member", "n_groups", "score")
 
 
-def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
-    """The weights of the last step and of the residual in each step of the Chebyshev iteration.
+def _returns(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    shares = memberships.join(members, "member").groupBy("group").agg(F.expr("avg(score / n_groups) AS share"))
+    return join_summary(memberships, shares, "group").groupBy("member").agg(F.sum("share").alias("returned"))
+
+
+def _chebyshev_steps(damping: float) -> Iterator[_Step]:
+    """The steps of the Chebyshev iteration.
 
     A walk to a group and back has its eigenvalues between 0 and 1. Knowing this, the iteration needs a dozen or
     two steps where plain repetition needs about sixty.
     """
     centre, radius = 1 - damping / 2, damping / 2
-    ratio = radius / centre
-    yield 0.0, 1 / centre
+    ratio, error_left = radius / centre, 1.0
+    yield _Step(0.0, 1 / centre, error_left)
     while True:
         gain = 1 / (centre - ratio * radius / 2)
         previous, ratio = ratio, gain * radius / 2
-        yield previous * ratio, gain
+        error_left *= previous
+        yield _Step(previous * ratio, gain, error_left)

@@ -54,17 +54,16 @@ def row_faults(table: str, as_of: date = AS_OF) -> dict[str, Column]:
     }
 
 
-def cut_to_width(rows: DataFrame, table: str) -> DataFrame:
-    """Cut text to its declared width. In a row that isn't too long, this drops nothing but spaces."""
-    return rows.withColumns(
-        {column: F.coalesce(F.substring(column, 1, width), column) for column, width in widths(table).items()}
-    )
-
-
 def mark_row_faults(rows: DataFrame, table: str, as_of: date = AS_OF) -> DataFrame:
-    """Cut text to width and add one flag per row fault. Checks see the cut text, so ``"sc "`` passes as ``"sc"``."""
-    faults = row_faults(table, as_of)
-    return cut_to_width(rows.withColumn("too_long", faults.pop("too_long")), table).withColumns(faults)
+    """Drop the trailing spaces that pass a declared width, then add one flag for each of :data:`ROW_FAULTS`.
+
+    Checks see the text as it would be stored, so the committee type ``"sc "`` passes. Text that is too long stays whole.
+    """
+    cut = {
+        column: F.when(unpadded_length(column) <= width, F.substring(column, 1, width)).otherwise(F.col(column))
+        for column, width in widths(table).items()
+    }
+    return rows.withColumns(cut).withColumns(row_faults(table, as_of))
 
 
 def parent_id(table: str, parent: str) -> Column:
@@ -116,12 +115,12 @@ def with_first_of_key(
     claims = (claims if eligible is None else claims.where(eligible)).select(*parts, row_id)
     holders = claims.groupBy(*parts).agg(F.min(row_id).alias("first_id"), F.max(row_id).alias("_last"))
     if stored is not None:
-        taken = stored.withColumns(parts).join(claims, list(parts), "left_semi")
+        taken = join_summary(stored.withColumns(parts), holders, parts, "left_semi")
         holders = holders.join(taken.groupBy(*parts).agg(F.min(row_id).alias("_stored")), list(parts), "left")
         holders = holders.withColumn("first_id", F.coalesce("_stored", "first_id"))
     contested = holders.where(F.col("first_id") != F.col("_last")).select(*parts, "first_id")
-    joined = join_summary(keyed, contested, parts, "left")
-    return joined.select(*rows.columns, F.coalesce("first_id", row_id).alias("first_id"))
+    joined = join_summary(keyed, contested, parts, "left").drop(*parts)
+    return joined.withColumn("first_id", F.coalesce("first_id", row_id))
 
 
 def screen(

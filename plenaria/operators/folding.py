@@ -12,16 +12,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import plenaria
-
-# Task code travels with the task, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(plenaria)
-
 _BATCH_ROWS = 10_000
 
 Step = Callable[[Iterator[tuple]], Iterable[tuple]]

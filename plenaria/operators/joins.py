@@ -16,18 +16,20 @@ _HOT_SHARE = 0.01
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate over the same keys.
+    """Join rows to an aggregate, or to the result of a join, over the same keys.
 
-    Spark would finish the aggregate inside the join's stage, which rules out splitting a hot key. Rebalancing
-    ends that stage first, and reveals the aggregate's true size, so a small one is broadcast.
+    Spark sees that such a side is already partitioned by the keys, and computes it inside the join's stage, which
+    rules out splitting a hot key. ``least(key, key)`` hides that from it, so the side gets a shuffle of its own. That
+    also reveals its true size, and a small one is then broadcast.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(summary.withColumns({key: F.expr(f"least(`{key}`, `{key}`)") for key in keys}), keys, how)
 
 
 def mark_matches(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row equals a row of ``unique_keys`` in all columns of the latter."""
-    marked = rows.join(unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    marked = join_summary(rows, unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")
+    return marked.fillna(False, flag)
 
 
 def hot_values(rows: DataFrame, column: str) -> list:

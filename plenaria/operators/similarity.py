@@ -11,17 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.operators.groups import top_per_group
-from plenaria.operators.joins import mark_matches
+from plenaria.operators.joins import join_summary, mark_matches
 from plenaria.sources.scratch import materialize
 
+_SIDES = ("a", "b")
+
 # A member of no more sets than this costs less to pair up than to look up.
 _COMMON_ABOVE = 32
-# The side of the square tiles into which the pairs of one key are cut, so that they spread over tasks.
+# The side of the square tiles into which the pairs of one member are cut, so that they spread over tasks.
 _TILE_SIDE = 256
 
 # With 24 bands of 2 hashes, a pair of similarity 0.5 shares a band 999 times in 1,000.
-_BANDS, _HASHES_PER_BAND = 24, 2
-# Leaving members out of a signature blurs it, so only the two commonest go, and only if they are everywhere.
+_BANDS, _BAND_WIDTH = 24, 2
+_HASHES = _BANDS * _BAND_WIDTH
+# Leaving members out of a signature blurs it, so only the two commonest go, and only if they are in many sets.
 _UNSIGNED_MEMBERS, _UNSIGNED_ABOVE = 2, 256
 
 
@@ -35,22 +38,19 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
     common = materialize(_common_members(members, _COMMON_ABOVE))
     aside = materialize(_commonest_of_each(members, common, min_shared - 1))
     kept = members.join(aside, ["set_id", "member"], "left_anti").join(common, "member", "left")
-    counted = _pairs(kept, "member").groupBy("a", "b").agg(F.count("*").alias("n_kept"))
+    candidates = _pairs(kept).groupBy(*_SIDES).agg(F.count("*").alias("n_kept"))
 
-    lists = aside.groupBy("set_id").agg(F.collect_list("member").alias("aside"))
-    for side in ("a", "b"):
-        counted = counted.join(lists.toDF(side, f"aside_{side}").hint("rebalance"), side, "left")
-    unchecked = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in ("a", "b")))
-    hopeful = counted.where(F.col("n_kept") + F.size(unchecked) >= min_shared)
-    checks = hopeful.select("a", "b", "n_kept", F.explode_outer(unchecked).alias("member"))
-    for side in ("a", "b"):
-        holders = members.join(common, "member", "left_semi").withColumnRenamed("set_id", side)
-        checks = mark_matches(checks, holders, f"in_{side}")
-    shared = checks.groupBy("a", "b").agg((F.max("n_kept") + F.count_if(F.expr("in_a AND in_b"))).alias("n_shared"))
+    candidates = _on_both_sides(candidates, aside.groupBy("set_id").agg(F.collect_list("member").alias("aside")))
+    unchecked = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
+    hopeful = candidates.where(F.col("n_kept") + F.size(unchecked) >= min_shared)
+    checks = hopeful.select(*_SIDES, "n_kept", F.explode_outer(unchecked).alias("member"))
+    holders = members.join(common, "member", "left_semi")
+    for side in _SIDES:
+        checks = mark_matches(checks, holders.withColumnRenamed("set_id", side), f"in_{side}")
+    shared = checks.groupBy(*_SIDES).agg((F.max("n_kept") + F.count_if(F.expr("in_a AND in_b"))).alias("n_shared"))
 
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).hint("rebalance")
-    sized = shared.where(F.col("n_shared") >= min_shared).join(sizes.toDF("a", "size_a"), "a")
-    return sized.join(sizes.toDF("b", "size_b"), "b").select("a", "b", "n_shared", _jaccard())
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    return _on_both_sides(shared.where(F.col("n_shared") >= min_shared), sizes).select(*_SIDES, "n_shared", _jaccard())
 
 
 def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
@@ -60,26 +60,25 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
     exactly, so none below ``min_similarity`` is returned.
     """
     members = materialize(members)
-    aside = _commonest_of_each(members, materialize(_common_members(members, _UNSIGNED_ABOVE)), _UNSIGNED_MEMBERS)
-    signed = F.when(~F.col("aside"), F.col("member"))
-    hashes = [F.min(F.when(signed.isNotNull(), F.xxhash64("member", F.lit(n)))) for n in range(_BANDS * _HASHES_PER_BAND)]
-    sets = mark_matches(members, aside, "aside").groupBy("set_id")
-    sets = sets.agg(F.count("*").alias("size"), F.array(*hashes).alias("signature"))
-    sets = materialize(sets.where(F.col("size") >= min_size))
-
-    bands = [F.xxhash64(F.slice("signature", band * _HASHES_PER_BAND + 1, _HASHES_PER_BAND)) for band in range(_BANDS)]
-    buckets = sets.select("set_id", F.explode(F.array(*bands)).alias("member"))
-    shared_buckets = buckets.join(_common_members(buckets, 1).hint("rebalance"), "member")
-    proposed = _pairs(shared_buckets, "member").distinct()
-    for side in ("a", "b"):
-        proposed = proposed.join(sets.toDF(side, f"size_{side}", f"signature_{side}"), side)
-    estimate = F.size(F.array_intersect("signature_a", "signature_b")) / len(hashes)
+    sets = materialize(_signatures(members).where(F.col("size") >= min_size))
+    band = F.xxhash64(F.slice("signature", "offset", _BAND_WIDTH)).alias("member")
+    buckets = sets.withColumn("offset", F.explode(F.expr(f"sequence(1, {_HASHES}, {_BAND_WIDTH})"))).select("set_id", band)
+    proposed = _pairs(join_summary(buckets, _common_members(buckets, above=1), "member")).distinct()
+
+    estimate = F.size(F.array_intersect("signature_a", "signature_b")) / _HASHES
     comparable = F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")
-    promising = proposed.where(comparable & (estimate >= min_similarity / 2)).select("a", "b", "size_a", "size_b")
+    promising = _on_both_sides(proposed, sets).where(comparable & (estimate >= min_similarity / 2))
+    in_both = promising.join(members.toDF("a", "member"), "a").join(members.toDF("b", "member"), ["b", "member"])
+    measured = in_both.groupBy(*_SIDES, "size_a", "size_b").agg(F.count("*").alias("n_shared"))
+    return measured.select(*_SIDES, _jaccard()).where(F.col("similarity") >= min_similarity)
 
-    both = promising.join(members.toDF("a", "member"), "a").join(members.toDF("b", "member"), ["b", "member"])
-    measured = both.groupBy(*promising.columns).agg(F.count("*").alias("n_shared")).select("a", "b", _jaccard())
-    return measured.where(F.col("similarity") >= min_similarity)
+
+def _signatures(members: DataFrame) -> DataFrame:
+    """``set_id, size, signature``, the lowest value that each hash function takes on the set."""
+    aside = _commonest_of_each(members, materialize(_common_members(members, _UNSIGNED_ABOVE)), _UNSIGNED_MEMBERS)
+    minima = ", ".join(f"min(xxhash64(member, {seed})) FILTER (WHERE NOT aside)" for seed in range(_HASHES))
+    sets = mark_matches(members, aside, "aside").groupBy("set_id")
+    return sets.agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
 
 
 def _jaccard() -> Column:
@@ -95,11 +94,18 @@ def _commonest_of_each(members: DataFrame, common: DataFrame, count: int) -> Dat
     return ranked.select("set_id", "member")
 
 
-def _pairs(rows: DataFrame, key: str) -> DataFrame:
-    """One row ``a < b`` for each key that two sets share. ``n_sets`` is the size of the key, null if it is small."""
+def _on_both_sides(pairs: DataFrame, per_set: DataFrame) -> DataFrame:
+    """Add the columns of ``per_set`` for both sets of each pair, with ``_a`` and ``_b`` after their names."""
+    for side in _SIDES:
+        renamed = per_set.toDF(side, *(f"{column}_{side}" for column in per_set.columns[1:]))
+        pairs = join_summary(pairs, renamed, side, "left")
+    return pairs
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """One row ``a < b`` for each member that two sets share. ``n_sets`` tells how common it is, null for rare."""
     tiles = F.coalesce(F.ceil(F.col("n_sets") / _TILE_SIDE), F.lit(1)).cast("int")
-    spread = rows.select(
-        key, "set_id", F.pmod(F.hash("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
-    lower, upper = spread.toDF(key, "a", "row", "column"), spread.toDF(key, "b", "column", "row")
-    return lower.hint("merge").join(upper, [key, "row", "column"]).where("a < b").select("a", "b")
+    own_tile, every_tile = F.pmod(F.hash("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    spread = members.select("member", "set_id", own_tile, every_tile)
+    lower, upper = spread.toDF("member", "a", "row", "column"), spread.toDF("member", "b", "column", "row")
+    return lower.hint("merge").join(upper, ["member", "row", "column"]).where("a < b").select(*_SIDES)

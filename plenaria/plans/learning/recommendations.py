@@ -21,8 +21,8 @@ from plenaria.sources.scratch import materialize
 _REGULAR_VISITS = 3
 _LOOK_AHEAD = 4
 _SUCCESSORS = 20
-# What is left of the score of a conference that nobody has booked since the participant last did.
-_STALE_SHARE = 0.1
+# A conference that nobody has booked since the participant last did is probably over, and only a last resort.
+_CLOSED_WEIGHT = 0.01
 # Scores are summed as whole multiples of this, so that the order of summing can't change a ranking.
 _UNIT = 1e-12
 
@@ -43,37 +43,38 @@ def recommend_conferences(spark: SparkSession, source: Source, places: int = 5,
 
 
 def _suggest(known: DataFrame, places: int) -> DataFrame:
+    """Each of a person's visits votes for its successors, and the overall favourites fill any places left."""
     conferences = materialize(_by_popularity(known))
     own = known.where("regular")
     people = own.groupBy("participant_id").agg(F.count("*").alias("n_known"), F.max("seq").alias("last_booked"))
-    followed = join_summary(own, _successors(known, conferences), "conference_id")
+    still_open = F.col("last_seq") >= F.col("last_booked")
+
+    followed = join_summary(join_summary(own, people, "participant_id"), _successors(known, conferences), "conference_id")
     # As many favourites as a person has visits, and ``places`` more, are sure to hold enough that are new to them.
     favourites = people.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_known") + places - 1)))
+    appeal = _points(F.col("share") * F.when(still_open, 1.0).otherwise(_CLOSED_WEIGHT))
     votes = [
-        followed.select("participant_id", F.col("successor").alias("conference_id"), "points"),
-        favourites.join(conferences, "rank").select("participant_id", "conference_id", "points"),
+        followed.where(still_open).select("participant_id", F.col("successor").alias("conference_id"), "points"),
+        favourites.join(conferences, "rank").select("participant_id", "conference_id", appeal),
         own.select("participant_id", "conference_id", F.lit(True).alias("visited")),
     ]
     tallies = union_all(votes).groupBy("participant_id", "conference_id")
-    fresh = tallies.agg(F.sum("points").alias("points"), F.count("visited").alias("visited")).where("visited = 0")
-    dated = join_summary(fresh.join(conferences.select("conference_id", "last_seq"), "conference_id"), people, "participant_id")
-    timeliness = F.when(F.col("last_seq") < F.col("last_booked"), _STALE_SHARE).otherwise(1.0)
-    scored = dated.select("participant_id", "conference_id", (F.col("points") * _UNIT * timeliness).alias("score"))
-    best = top_per_group(scored, ["participant_id"], [F.desc("score"), "conference_id"], places)
+    scored = tallies.agg((F.sum("points") * _UNIT).alias("score"), F.count("visited").alias("visited"))
+    best = top_per_group(scored.where("visited = 0"), ["participant_id"], [F.desc("score"), "conference_id"], places)
     return best.select("participant_id", "place", "conference_id", "score")
 
 
 def _by_popularity(known: DataFrame) -> DataFrame:
-    """``conference_id, visitors, last_seq``, its ``rank`` from 0, and ``points`` for its share of all people."""
+    """``conference_id, visitors, last_seq``, its ``rank`` from 0, and the ``share`` of all people that it drew."""
     counts = known.groupBy("conference_id").agg(F.count("*").alias("visitors"), F.max("seq").alias("last_seq"))
     order = [-F.col("visitors"), *id_levels("conference_id")]
     everyone = known.agg(F.count_distinct("participant_id")).scalar()
     ranked = running_in_blocks(materialize(counts), [], order, rank=count_before())
-    return ranked.withColumn("points", _points(F.col("visitors") / everyone))
+    return ranked.withColumn("share", F.col("visitors") / everyone)
 
 
 def _successors(known: DataFrame, conferences: DataFrame) -> DataFrame:
-    """``conference_id, successor, points``: where most of a conference's visitors went soon after, and what share."""
+    """``conference_id, successor, last_seq, points``: where most of a conference's visitors went soon after."""
     # The history of someone with too many visits for one task is cut into stretches, each followed on its own.
     stretch = F.when(F.col("n_visits") > group_limit(known.sparkSession), id_levels("seq")[-2])
     history = Window.partitionBy("participant_id", stretch).orderBy("seq")
@@ -81,10 +82,12 @@ def _successors(known: DataFrame, conferences: DataFrame) -> DataFrame:
     moves = known.withColumn("upcoming", upcoming).select("conference_id", F.explode("upcoming").alias("successor"))
     counts = moves.dropna().groupBy("conference_id", "successor").count()
     likeliest = top_per_group(counts, ["conference_id"], [F.desc("count"), "successor"], _SUCCESSORS)
-    return likeliest.join(conferences.drop("points"), "conference_id").select(
-        "conference_id", "successor", _points(F.col("count") / F.col("visitors")).alias("points")
+    return (
+        likeliest.join(conferences.select("conference_id", "visitors"), "conference_id")
+        .join(conferences.select(F.col("conference_id").alias("successor"), "last_seq"), "successor")
+        .select("conference_id", "successor", "last_seq", _points(F.col("count") / F.col("visitors")))
     )
 
 
 def _points(share: Column) -> Column:
-    return (share / _UNIT).cast("long")
+    return (share / _UNIT).cast("long").alias("points")

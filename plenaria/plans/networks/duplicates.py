@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import all_present
 from plenaria.functions.text import tidy
 from plenaria.operators.components import with_component
-from plenaria.operators.constraints import with_first_of_key
+from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary
+from plenaria.plans.facts import ADMISSION_KEY
 from plenaria.sources.database import Source, open_database
-from plenaria.sources.warehouse import open_warehouse, replace
+from plenaria.sources.warehouse import append, open_warehouse, replace
 
 _JOB = "merge_duplicate_participants"
 
@@ -21,19 +22,20 @@ def merge_duplicate_participants(spark: SparkSession, source: Source, output: st
 
     Records match on their email, or on both names and the birth date, ignoring case and outer spaces. Writes
     ``participants`` with only the survivors and ``admissions`` with the earliest row per session and person.
-    Returns ``participant_id, survivor_id, n_records, n_sessions`` for every record of the source.
+    Returns ``participant_id, survivor_id, n_records, n_sessions`` for every record there was before the merge.
     """
-    db = open_database(spark, source)
-    participants, admissions = db["participants"], db["admissions"]
+    warehouse = open_warehouse(spark, output, _JOB)
+    db = open_database(spark, source).updated_from(warehouse)
+    participants = db["participants"]
     records = with_component(participants, "participant_id", _identities(participants), ["identity"], "survivor_id")
     merged = records.where("participant_id <> survivor_id").select("participant_id", "survivor_id")
-
-    moved = admissions.join(merged, "participant_id", "left")
-    moved = moved.withColumn("participant_id", F.coalesce("survivor_id", "participant_id")).select(*admissions.columns)
-    earliest = with_first_of_key(moved, "admissions").where("seq = first_id").drop("first_id").distinct()
-    warehouse = open_warehouse(spark, output, _JOB)
-    survivors = participants.join(merged, "participant_id", "left_anti")
-    warehouse.commit([replace("participants", survivors), replace("admissions", earliest), replace("merged_ids", merged)])
+    warehouse.commit(
+        [
+            replace("participants", records.where("participant_id = survivor_id").drop("survivor_id")),
+            replace("admissions", _moved_admissions(db["admissions"], merged)),
+            append("merged_ids", merged),
+        ]
+    )
 
     seats = warehouse.read("admissions").groupBy(F.col("participant_id").alias("survivor_id"))
     people = records.groupBy("survivor_id").agg(F.count("*").alias("n_records"))
@@ -41,6 +43,14 @@ def merge_duplicate_participants(spark: SparkSession, source: Source, output: st
     return join_summary(records, people, "survivor_id").select("participant_id", *people.columns)
 
 
+def _moved_admissions(admissions: DataFrame, merged: DataFrame) -> DataFrame:
+    """The earliest admission of each session and survivor. One with a null in that key stands for itself."""
+    moved = join_summary(admissions, merged, "participant_id", "left")
+    moved = moved.withColumn("participant_id", F.coalesce("survivor_id", "participant_id"))
+    keyed = moved.withColumn("keyless", F.when(~all_present(*ADMISSION_KEY), F.col("seq")))
+    return top_per_group(keyed, [*ADMISSION_KEY, "keyless"], ["seq"], 1).select(*admissions.columns)
+
+
 def _identities(participants: DataFrame) -> DataFrame:
     """``participant_id, identity``: each way of recognising a record, as an array of text."""
     tidied = participants.withColumns({column: tidy(column) for column in ("email", "first_name", "last_name")})

@@ -61,8 +61,9 @@ def decide_new_venues(batch: Batch, bookings: DataFrame) -> DataFrame:
 def decide_hostings(batch: Batch, bookings: DataFrame, accepted: DataFrame) -> DataFrame:
     """``seq, conference_id, venue_id`` of the ``accepted`` conferences that start after all their venue then hosts."""
     changes = bookings.where("verb IN ('update', 'cancel') AND outcome = 'applied'").select("seq", "conference_id", "end_date")
-    hosted = join_summary(hosted_conferences(batch.db), accepted.select("venue_id").distinct(), "venue_id", "left_semi")
-    marked = mark_matches(hosted, changes.select("conference_id").distinct().hint("rebalance"), "changes")
+    venues = accepted.select("venue_id").distinct()
+    hosted = join_summary(hosted_conferences(batch.db), venues, "venue_id", "left_semi").distinct()
+    marked = mark_matches(hosted, changes.select("conference_id").distinct(), "changes")
     ends = marked.groupBy("venue_id", F.when(F.col("changes"), F.col("conference_id")).alias("conference_id"))
     events = union_all(
         [

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.operators.serials import highest_id
+from plenaria.operators.frames import run_together, union_all
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.effects import decide, outcomes, tables_after
 from plenaria.plans.writes.inserts import INSERTABLE
@@ -16,7 +16,7 @@ from plenaria.plans.writes.load import load_into
 from plenaria.schema import AS_OF
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.feeds import arrival_ranges, arrived_after
-from plenaria.sources.scratch import materialize
+from plenaria.sources.scratch import materialize, scratch_scope
 from plenaria.sources.warehouse import Warehouse, open_warehouse, replace
 
 _JOB = "replay_request_log"
@@ -35,45 +35,54 @@ def replay_request_log(
 
     Returns ``seq, verb, entity, outcome, new_id, n_participants``. Outcomes are named as by the job for that verb
     alone. Questions are answered as of their place in the log: ``present`` or ``absent``, and ``answered`` with the
-    conference's head count. ``new_id`` is the id of an accepted insert, and is never one that a pending request names.
+    conference's head count. ``new_id`` is the id of an accepted insert, and is never one that the backlog names.
     """
     raw = open_database(spark, source)
     warehouse = open_warehouse(spark, output, _JOB)
     load_into(raw, warehouse, as_of)
     for requests in arrival_ranges(arrived_after(raw["requests"], warehouse.progress(_JOB)), batches):
-        while _commit_batch(raw, requests, warehouse):
-            pass
+        unfinished = True
+        while unfinished:
+            with scratch_scope(spark):
+                unfinished = _commit_batch(raw.updated_from(warehouse), requests, warehouse)
     return warehouse.read(_JOB)
 
 
-def _commit_batch(raw: Database, requests: DataFrame, warehouse: Warehouse) -> bool:
+def _commit_batch(current: Database, requests: DataFrame, warehouse: Warehouse) -> bool:
     """Apply as many of the pending ``requests`` as one batch can take. Returns whether any are left."""
-    pending = arrived_after(requests, warehouse.progress(_JOB))
-    last_seq, n_requests = pending.agg(F.max("seq"), F.count("*")).first()
+    db = current.with_tables(requests=arrived_after(requests, warehouse.progress(_JOB)))
+    last_seq, n_requests = db["requests"].agg(F.max("seq"), F.count("*")).first()
     if not n_requests and _JOB in warehouse:
         return False
-    db = raw.updated_from(warehouse).with_tables(requests=pending)
-    last_ids = _last_ids(db, warehouse)
+    last_ids = _last_ids(current, warehouse)
     batch = Batch(db, last_seq, n_requests, last_ids)
     decided = decide(batch)
-    answers = materialize(outcomes(batch, decided))
+    answers, tables = run_together(
+        db.spark, [lambda: materialize(outcomes(batch, decided)), lambda: tables_after(batch, decided)]
+    )
 
-    drawn = dict(answers.where("verb = 'insert'").where(F.col("entity").isin(*INSERTABLE)).groupBy("entity").count().collect())
+    inserts = answers.where("verb = 'insert'").where(F.col("entity").isin(*INSERTABLE))
+    drawn = dict(inserts.groupBy("entity").count().collect())
     progress = {_counter(entity): last_id + drawn.get(entity, 0) for entity, last_id in last_ids.items()}
-    tables = [replace(table, rows) for table, rows in tables_after(batch, decided).items()]
-    warehouse.commit([*tables, *log_requests(_JOB, db, answers, _GRANTED)], progress | {_JOB: batch.last_seq})
+    writes = [*(replace(table, rows) for table, rows in tables.items()), *log_requests(_JOB, db, answers, _GRANTED)]
+    warehouse.commit(writes, progress | {_JOB: batch.last_seq})
     return batch.last_seq != last_seq
 
 
-def _last_ids(db: Database, warehouse: Warehouse) -> dict[str, int]:
-    """For each entity, the highest id that is stored, was drawn before, or is named by a pending request."""
-    highest = {}
-    for entity in INSERTABLE:
-        column = f"{entity}_id"
-        named = [db["requests"].select(F.col(name).alias(column)) for name in (column, f"new_{column}")]
-        highest[entity] = highest_id(column, db[f"{entity}s"], *(ids.where(F.col(column) < _ID_CEILING) for ids in named))
-    found = db.spark.range(1).withColumns(highest).first()
-    return {entity: max(found[entity], warehouse.progress(_counter(entity)) or 0) for entity in INSERTABLE}
+def _last_ids(current: Database, warehouse: Warehouse) -> dict[str, int]:
+    """For each entity, the highest id that is stored, was drawn before, or is named anywhere in the backlog.
+
+    Looking at the whole backlog makes the new ids the same wherever the batches end.
+    """
+
+    def named(entity: str):
+        ids = (F.col(column) for column in (f"{entity}_id", f"new_{entity}_id"))
+        return F.greatest(*(F.when(each < _ID_CEILING, each) for each in ids)).alias(entity)
+
+    backlog = arrived_after(current["requests"], warehouse.progress(_JOB)).select(*map(named, INSERTABLE))
+    stored = (current[f"{entity}s"].select(F.col(f"{entity}_id").alias(entity)) for entity in INSERTABLE)
+    highest = union_all([backlog, *stored]).agg(*(F.max(entity).alias(entity) for entity in INSERTABLE)).first()
+    return {entity: max(highest[entity] or 0, warehouse.progress(_counter(entity)) or 0) for entity in INSERTABLE}
 
 
 def _counter(entity: str) -> str:

@@ -24,7 +24,7 @@ def answer_presence(db: Database, identities: DataFrame) -> DataFrame:
     for table, column in (("participants", "participant_id"), ("conferences", "conference_id")):
         asked = asked.join(lookups(identities, table, column), "seq", "left")
     outcome = first_label({"invalid": ~F.col("valid"), "present": F.col("present")}, "absent")
-    return mark_matches(asked, presences(db).hint("rebalance"), "present").select("seq", outcome.alias("outcome"))
+    return mark_matches(asked, presences(db), "present").select("seq", outcome.alias("outcome"))
 
 
 def answer_reports(db: Database, identities: DataFrame) -> DataFrame:

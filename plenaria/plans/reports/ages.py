@@ -31,6 +31,6 @@ def mean_age_for_conferences(spark: SparkSession, source: Source, as_of: date =
     """
     db = open_database(spark, source)
     requests = report_requests(db)
-    asked = db["conferences"].join(requests.select("conference_id").distinct(), "conference_id", "left_semi")
-    ages = mean_age_all_conferences(spark, db.with_tables(conferences=asked), as_of)
+    asked = join_summary(db["sessions"], requests.select("conference_id").distinct(), "conference_id", "left_semi")
+    ages = mean_age_all_conferences(spark, db.with_tables(sessions=asked), as_of)
     return join_summary(requests, ages, "conference_id", "left").select("seq", "conference_id", "mean_age")

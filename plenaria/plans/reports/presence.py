@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.messages import ABSENT, PRESENT, message
@@ -20,8 +20,6 @@ def check_presence(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     questions = presence_questions(db)
     present = presences(db, days=questions.select("conference_id", "on_date").distinct())
-    return mark_matches(questions, present.hint("rebalance"), "is_present").withColumn("message", _answer())
-
-
-def _answer() -> Column:
-    return F.when(F.col("is_present"), message(PRESENT, *PRESENCE_KEY)).otherwise(message(ABSENT, *PRESENCE_KEY))
+    answered = mark_matches(questions, present, "is_present")
+    wording = F.when(F.col("is_present"), message(PRESENT, *PRESENCE_KEY)).otherwise(message(ABSENT, *PRESENCE_KEY))
+    return answered.select(*questions.columns, "is_present", wording.alias("message"))

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.operators.constraints import key_parts, row_faults, with_first_of_key
-from plenaria.operators.frames import union_all
+from plenaria.operators.frames import run_together, union_all
 from plenaria.operators.intervals import clashing_stays
 from plenaria.operators.references import row_name
 from plenaria.plans.integrity.keys import check_foreign_keys
 from plenaria.plans.rules import audits
 from plenaria.schema import AS_OF, RULED_TABLES, id_column
 from plenaria.sources.database import Database, Source, open_database
+from plenaria.sources.scratch import materialize
 from plenaria.sources.warehouse import Warehouse, replace
 
 Rule = Callable[[Database, date], DataFrame]
@@ -81,15 +83,14 @@ def assert_rules(
     if unknown := [name for name in chosen if name not in known]:
         raise ValueError(f"unknown rules {unknown}; choose from {list(known)}")
 
-    counts = union_all(
-        known[name](db, as_of).agg(F.lit(name).alias("rule_name"), F.count("*").alias("n_violations")) for name in chosen
-    )
+    def count_violations(name: str) -> DataFrame:
+        violations = known[name](db, as_of)
+        return materialize(violations.agg(F.lit(name).alias("rule_name"), F.count("*").alias("n_violations")))
+
+    counts = union_all(run_together(spark, [partial(count_violations, name) for name in chosen]))
     report = counts.withColumn("passed", F.col("n_violations") == 0)
-    if strict:
-        lines = report.collect()
-        if violations := {line.rule_name: line.n_violations for line in lines if not line.passed}:
-            raise RulesBroken(violations)
-        report = spark.createDataFrame(lines, report.schema)
+    if strict and (broken := counts.where("n_violations > 0").collect()):
+        raise RulesBroken(dict(broken))
     if output is None:
         return report
     warehouse = Warehouse(spark, output)

@@ -52,7 +52,7 @@ def apply_key_changes(spark: SparkSession, source: Source, output: str | None =
 
 def _delete(db: Database, _: Warehouse) -> list[Write]:
     requests = mark_matches(row_requests(db, "delete"), stored_rows(db, ENTITY_TABLES), "found")
-    requests = mark_matches(requests, undeletable_rows(db, ENTITY_TABLES).hint("rebalance"), "blocked")
+    requests = mark_matches(requests, undeletable_rows(db, ENTITY_TABLES), "blocked")
     outcome = first_label({"not_found": ~F.col("found"), "blocked": F.col("blocked")}, "applied")
     judged = materialize(requests.select("seq", *_ROW, outcome.alias("outcome")))
 

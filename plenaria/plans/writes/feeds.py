@@ -63,7 +63,7 @@ def _ingest_job(table: str, verdict: Callable[[], dict[str, Column]]) -> FeedJob
         return [
             append(table, judged.where(accepted).select(*columns)),
             append(name, judged.select(id_column(table), *findings)),
-            quarantine(name, table, db[table], judged.where(~accepted).withColumnRenamed("outcome", "reason")),
+            quarantine(name, table, judged.where(~accepted).withColumnRenamed("outcome", "reason")),
         ]
 
     return FeedJob(name, table, decide)

@@ -8,14 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.operators.joins import join_summary
 from plenaria.operators.references import row_name
-from plenaria.schema import TABLES, id_column
+from plenaria.schema import TABLES
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.feeds import arrived_after, last_arrival
+from plenaria.sources.scratch import scratch_scope
 from plenaria.sources.warehouse import Warehouse, Write, append, open_warehouse, replace, upsert
 
 QUARANTINE = "quarantine"
 
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class FeedJob:
@@ -43,9 +47,10 @@ class FeedJob:
         newest = last_arrival(fresh)
         if newest is None and handled is not None:
             return
-        writes = self.decide(db.updated_from(warehouse).with_tables(**{self.feed: fresh}), warehouse)
-        seeds = [seed for seed in seed_tables(db, warehouse, writes) if seed.table != self.feed]
-        warehouse.commit([*seeds, *writes], {self.name: newest})
+        with scratch_scope(db.spark):
+            writes = self.decide(db.updated_from(warehouse).with_tables(**{self.feed: fresh}), warehouse)
+            seeds = [seed for seed in seed_tables(db, warehouse, writes) if seed.table != self.feed]
+            warehouse.commit([*seeds, *writes], {self.name: newest})
 
 
 def seed_tables(db: Database, warehouse: Warehouse, writes: Sequence[Write]) -> list[Write]:
@@ -66,18 +71,17 @@ def accumulate(
     return upsert(table, changed, key)
 
 
-def quarantine(job: str, table: str, rows: DataFrame, refusals: DataFrame) -> Write:
-    """Set aside the ``rows`` of ``table`` that ``refusals`` names by id, each with its ``reason``.
+def quarantine(job: str, table: str, refused: DataFrame) -> Write:
+    """Set aside ``refused``, which are rows of ``table`` with a ``reason``.
 
-    The quarantine has the columns ``job, table_name, row_id, reason`` and ``row``, the values as sent, in JSON.
+    The quarantine has the columns ``job, table_name, row_id, reason`` and ``row``, the refused values in JSON.
     """
-    refused = rows.join(refusals.select(id_column(table), "reason"), id_column(table))
-    values = F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    values = F.to_json(F.expr(f"struct({', '.join(TABLES[table].names)})"), _JSON_OPTIONS)
     entries = refused.select(F.lit(job).alias("job"), *row_name(table), "reason", values.alias("row"))
     return append(QUARANTINE, entries.distinct())
 
 
 def log_requests(job: str, db: Database, outcomes: DataFrame, granted: Sequence[str]) -> list[Write]:
-    """Append ``outcomes`` to the table named after the job, and quarantine the requests that were not ``granted``."""
-    refusals = outcomes.where(~F.col("outcome").isin(*granted)).withColumnRenamed("outcome", "reason")
-    return [append(job, outcomes), quarantine(job, "requests", db["requests"], refusals)]
+    """Append ``outcomes`` to the table named after the job, and quarantine the requests that weren't ``granted``."""
+    refusals = outcomes.where(~F.col("outcome").isin(*granted)).select("seq", F.col("outcome").alias("reason"))
+    return [append(job, outcomes), quarantine(job, "requests", join_summary(db["requests"], refusals, "seq"))]

@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.operators.constraints import cut_to_width, screen
+from plenaria.operators.constraints import screen
 from plenaria.operators.frames import run_together
 from plenaria.plans.writes.job import QUARANTINE, quarantine
-from plenaria.schema import AS_OF, FEEDS, RULED_TABLES, id_column, parents_of
+from plenaria.schema import AS_OF, FEEDS, RULED_TABLES, TABLES, parents_of
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.feeds import last_arrival
 from plenaria.sources.footers import verify_schemas
-from plenaria.sources.scratch import materialize
-from plenaria.sources.warehouse import Warehouse, Write, open_warehouse, replace
+from plenaria.sources.scratch import materialize, scratch_scope
+from plenaria.sources.warehouse import Warehouse, open_warehouse, replace
 
 _JOB = "load_database"
 
@@ -41,16 +41,18 @@ def load_into(raw: Database, warehouse: Warehouse, as_of: date = AS_OF) -> None:
     verify_schemas(raw, [table for table in RULED_TABLES if table not in warehouse])
     while waiting := [table for table in RULED_TABLES if table not in warehouse]:
         ready = [table for table in waiting if all(parent in warehouse for parent in parents_of(table))]
-        loaded = raw.updated_from(warehouse)
-        loads = run_together(raw.spark, [partial(_load_table, raw[table], table, loaded, as_of) for table in ready])
-        # The jobs that ingest a feed carry on from where the load leaves it.
-        progress = {f"ingest_{table}": last_arrival(raw[table]) for table in ready if table in FEEDS}
-        warehouse.commit([write for writes in loads for write in writes], progress)
-
-
-def _load_table(rows: DataFrame, table: str, loaded: Database, as_of: date) -> list[Write]:
-    """Judge on ids and flags alone, so that whole rows don't travel through the key and parent joins."""
-    row_id = id_column(table)
-    refusals = materialize(screen(rows, table, loaded, as_of=as_of).select(row_id, "reason").dropna().distinct())
-    accepted = cut_to_width(rows.join(refusals, row_id, "left_anti"), table)
-    return [replace(table, accepted.distinct() if table in FEEDS else accepted), quarantine(_JOB, table, rows, refusals)]
+        with scratch_scope(raw.spark):
+            _load_tables(raw.updated_from(warehouse), ready, warehouse, as_of)
+
+
+def _load_tables(db: Database, tables: list[str], warehouse: Warehouse, as_of: date) -> None:
+    def judge(table: str) -> DataFrame:
+        judged = screen(db[table], table, db, as_of=as_of).select(*TABLES[table].names, "reason")
+        return materialize(judged.distinct() if table in FEEDS else judged)
+
+    writes = []
+    for table, judged in zip(tables, run_together(db.spark, [partial(judge, table) for table in tables])):
+        writes.append(replace(table, judged.where("reason IS NULL").drop("reason")))
+        writes.append(quarantine(_JOB, table, judged.where("reason IS NOT NULL")))
+    # The jobs that ingest a feed carry on from where the load leaves it.
+    warehouse.commit(writes, {f"ingest_{table}": last_arrival(db[table]) for table in tables if table in FEEDS})

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this run made for itself, and the only kind that the library ever removes."""
+
+    path: str
+    discard: Callable[[], None]
+
+
 class Folder:
     """A folder on whichever file system its path names."""
 
@@ -41,12 +50,18 @@ class Folder:
         if self._fs.exists(self._entry(name)) or not self._fs.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"cannot publish {self.path}/{name}: is another job writing here?")
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that lasts until the application ends, and return its path."""
+    def new_temporary_folder(self, prefix: str) -> TemporaryFolder:
+        """Make a uniquely named subfolder that is removed when the application ends, if not before."""
         name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
+        made = self._entry(name)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def discard() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return TemporaryFolder(f"{self.path}/{name}", discard)
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,7 +1,7 @@
 """Check that every Parquet file of a table holds the declared columns.
 
 Under a declared schema Spark reads a missing column as nulls, and a merged schema hides a gap in a single
-file. So the footer of each file is read, by the executors.
+file. So the footer of each file is read, by the executors if there are many.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from plenaria.schema import TABLES
 from plenaria.sources.database import Database
 
 _FAULTS_SHOWN = 20
+# The setting by which Spark itself decides that there are too many paths to visit without the executors.
+_PARALLEL_ABOVE = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class SchemaMismatch(ValueError):
@@ -28,17 +30,22 @@ def verify_schemas(db: Database, tables: Iterable[str]) -> None:
     """Raise :class:`SchemaMismatch`, naming table, column and file, unless all files of ``tables`` conform."""
     declared = {table: _leaf_types(TABLES[table]) for table in tables}
     files = [{"table": table, "uri": uri} for table in declared for uri in db[table].inputFiles()]
-    if not files:
-        return
+
+    def faults_in(some_files: list[dict]) -> list[str]:
+        return [fault for file in some_files for fault in _faults(declared[file["table"]], **file)]
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fault for file in batch.to_pylist() for fault in _faults(declared[file["table"]], **file)]
-            yield pa.record_batch([pa.array(found, pa.string())], names=["fault"])
-
-    inspected = db.spark.createDataFrame(pa.Table.from_pylist(files)).mapInArrow(inspect, "fault string")
-    if faults := inspected.orderBy("fault").take(_FAULTS_SHOWN):
-        raise SchemaMismatch("; ".join(row.fault for row in faults))
+            yield pa.record_batch([pa.array(faults_in(batch.to_pylist()), pa.string())], names=["fault"])
+
+    if len(files) <= int(db.spark.conf.get(_PARALLEL_ABOVE)):
+        faults = sorted(faults_in(files))[:_FAULTS_SHOWN]
+    else:
+        listed = db.spark.createDataFrame(files, "table string, uri string")
+        inspected = listed.mapInArrow(inspect, "fault string")
+        faults = [row.fault for row in inspected.orderBy("fault").take(_FAULTS_SHOWN)]
+    if faults:
+        raise SchemaMismatch("; ".join(faults))
 
 
 def _faults(declared: dict[str, str], table: str, uri: str) -> Iterator[str]:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plenaria.sources.files import Folder
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
@@ -30,11 +35,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     true size, so that it is broadcast only if it really is small.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_scoped_folder.get() or _session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard on exit all that is materialized inside, which would otherwise stay until the application ends."""
+    folder = Folder(spark, shared_folder(spark)).new_temporary_folder("scratch")
+    outer = _scoped_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.discard()
+
+
 @lru_cache(maxsize=16)
-def _scratch_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).new_temporary_folder("scratch")
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).new_temporary_folder("scratch").path

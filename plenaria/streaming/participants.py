@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import is_true
 from plenaria.operators.frames import union_all
+from plenaria.operators.joins import join_summary
 from plenaria.operators.updates import latest_per_key
 from plenaria.plans.writes.job import QUARANTINE, quarantine
 from plenaria.plans.writes.participants import judged_upserts
@@ -60,7 +61,7 @@ def _merge(requests: DataFrame, db: Database, warehouse: Warehouse) -> list[Writ
         remove("participants", winners.where(~valid).select(_KEY)),
         remove("admissions", deletes.select(_KEY).distinct().join(db["participants"], _KEY, "left_semi")),
         upsert(_VERSIONS, winners.select(_KEY, "seq"), [_KEY]),
-        quarantine(_JOB, "requests", requests, refusals),
+        quarantine(_JOB, "requests", join_summary(requests, refusals, "seq")),
     ]
 
 
