@@ -58,11 +58,12 @@ def _run(spark: SparkSession, query: Callable[..., DataFrame], source: str, outp
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="plenaria", description="Validate, maintain and analyse a conference database.")
+    parser = argparse.ArgumentParser(prog="plenaria", description="Run a query or job on a conference database.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add_command(name: str, description: str, needs_output: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", dest="source", required=True, metavar="FOLDER", help="where the tables are")
         command.add_argument("--output", required=needs_output, metavar="FOLDER", help="the warehouse to write to")
         return command

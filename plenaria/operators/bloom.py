@@ -22,7 +22,8 @@ def build_filter(keys: DataFrame) -> DataFrame:
     """The filter of the rows of ``keys``, which may repeat: ``n_blocks, block`` and the words of each block in use."""
     hashed = materialize(keys.select(F.xxhash64(*keys.columns).alias("_hash")))
     n_blocks = hashed.agg(F.approx_count_distinct("_hash")).first()[0] // _KEYS_PER_BLOCK + 1
-    blocks = hashed.groupBy(F.lit(n_blocks).cast("long").alias("n_blocks"), F.pmod("_hash", F.lit(n_blocks)).alias("block"))
+    size = F.lit(n_blocks).cast("long")
+    blocks = hashed.groupBy(size.alias("n_blocks"), F.pmod("_hash", size).alias("block"))
     return blocks.agg(*(F.bit_or(mask).alias(word) for word, mask in _masks().items()))
 
 

@@ -57,7 +57,7 @@ def row_faults(table: str, as_of: date = AS_OF) -> dict[str, Column]:
 def mark_row_faults(rows: DataFrame, table: str, as_of: date = AS_OF) -> DataFrame:
     """Drop the trailing spaces that pass a declared width, then add one flag for each of :data:`ROW_FAULTS`.
 
-    Checks see the text as it would be stored, so the committee type ``"sc "`` passes. Text that is too long stays whole.
+    Checks see the text as it would be stored, so the committee type ``"sc "`` passes. Overlong text stays whole.
     """
     cut = {
         column: F.when(unpadded_length(column) <= width, F.substring(column, 1, width)).otherwise(F.col(column))

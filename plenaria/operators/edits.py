@@ -11,7 +11,7 @@ from plenaria.operators.joins import join_summary
 
 
 def one_edit_apart(texts: DataFrame, keys: Sequence[str], column: str, other: str) -> DataFrame:
-    """The pairs ``column < other`` with equal ``keys`` that one insertion, deletion or replacement turns into each other.
+    """The pairs of texts ``column < other``, with equal ``keys``, one insertion, deletion or replacement apart.
 
     ``texts`` must be distinct in the keys and the column. Two such texts agree on what stands before and after the
     edit. So each text is split at every gap and around every character, and texts meet only if they share a

@@ -62,7 +62,8 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
     members = materialize(members)
     sets = materialize(_signatures(members).where(F.col("size") >= min_size))
     band = F.xxhash64(F.slice("signature", "offset", _BAND_WIDTH)).alias("member")
-    buckets = sets.withColumn("offset", F.explode(F.expr(f"sequence(1, {_HASHES}, {_BAND_WIDTH})"))).select("set_id", band)
+    offsets = F.lit(list(range(1, _HASHES, _BAND_WIDTH)))
+    buckets = sets.withColumn("offset", F.explode(offsets)).select("set_id", band)
     proposed = _pairs(join_summary(buckets, _common_members(buckets, above=1), "member")).distinct()
 
     estimate = F.size(F.array_intersect("signature_a", "signature_b")) / _HASHES

@@ -46,4 +46,5 @@ def top_institutions_per_conference(spark: SparkSession, source: Source, places:
     totals = counts.groupBy("conference_id").agg(F.sum("n_participants").alias("total"))
     leaders = top_per_group(counts, ["conference_id"], [F.desc("n_participants"), "institution"], places)
     share = (F.col("n_participants") / F.col("total")).alias("share")
-    return leaders.join(totals, "conference_id").select("conference_id", "place", "institution", "n_participants", share)
+    compared = leaders.join(totals, "conference_id")
+    return compared.select("conference_id", "place", "institution", "n_participants", share)

@@ -23,7 +23,8 @@ def conference_sessions(db: Database, *conference_columns: Column | str) -> Data
 
 def dated_sessions(db: Database) -> DataFrame:
     """``session_id, conference_id, on_date`` of the sessions that have a date and a stored conference."""
-    return conference_sessions(db).select("session_id", "conference_id", F.col("session_date").alias("on_date")).dropna()
+    dated = conference_sessions(db).dropna(subset="session_date")
+    return dated.select("session_id", "conference_id", F.col("session_date").alias("on_date"))
 
 
 def admissions_to(db: Database, sessions: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def agenda_totals(db: Database, relation: str) -> DataFrame:
 
 def funder_balances(db: Database) -> DataFrame:
     """``funder, budget, spent, n_conferences, available`` for the funders that have a budget."""
-    spending = db["conferences"].groupBy("funder").agg(F.sum("cost").alias("spent"), F.count("*").alias("n_conferences"))
+    by_funder = db["conferences"].groupBy("funder")
+    spending = by_funder.agg(F.sum("cost").alias("spent"), F.count("*").alias("n_conferences"))
     balances = db["funders"].dropna(subset="budget").join(spending, "funder", "left")
     return balances.fillna(0, ["spent", "n_conferences"]).withColumn("available", F.col("budget") - F.col("spent"))
 

@@ -82,6 +82,6 @@ def _repeated_keys(db: Database, name: str, relation: str) -> DataFrame:
 
 def _orphans(db: Database, table: str, parent: str) -> DataFrame:
     column = id_column(parent)
-    pointers = db[table].select(*row_name(table), parent_id(table, parent).alias(column)).where(F.col(column).isNotNull())
+    pointers = db[table].select(*row_name(table), parent_id(table, parent).alias(column)).dropna()
     orphans = pointers.join(db[parent], column, "left_anti")
     return orphans.select("table_name", "row_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))

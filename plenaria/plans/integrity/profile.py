@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
     requests = open_database(spark, source).once("requests", *(f"payload.{name}" for name in READERS))
     sent = requests.unpivot("seq", list(READERS), "field_name", "text").dropna(subset="text")
 
-    def value(reader) -> Column:
+    def value(reader: Callable[[str], Column]) -> Column:
         fields = [name for name in READERS if READERS[name] is reader]
         return F.when(F.col("field_name").isin(fields), reader("text"))
 

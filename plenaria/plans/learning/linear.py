@@ -33,7 +33,8 @@ class LinearModel:
         A feature that never varies gets no weight. It would make the equations singular, and their solution arbitrary.
         """
         numbers = {name: _number(feature) for name, feature in features.items()}
-        n_examples, *varies = examples.agg(F.count("*"), *(F.min(each) < F.max(each) for each in numbers.values())).first()
+        spreads = (F.min(number) < F.max(number) for number in numbers.values())
+        n_examples, *varies = examples.agg(F.count("*"), *spreads).first()
         weights = dict.fromkeys([_INTERCEPT, *features], 0.0)
         if n_examples:
             used = list(compress(numbers, varies))

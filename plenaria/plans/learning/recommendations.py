@@ -30,7 +30,7 @@ _UNIT = 1e-12
 def recommend_conferences(spark: SparkSession, source: Source, places: int = 5, hide_last: bool = True) -> DataFrame:
     """Suggest conferences that they haven't visited to everyone with at least three visits.
 
-    Columns: ``participant_id, place, conference_id, score``. With ``hide_last``, each such person's latest visit is kept
+    Columns: ``participant_id, place, conference_id, score``. With ``hide_last``, each one's latest visit is kept
     from the model, so that the suggestions can be judged against it.
     """
     db = open_database(spark, source)
@@ -49,7 +49,8 @@ def _suggest(known: DataFrame, places: int) -> DataFrame:
     people = own.groupBy("participant_id").agg(F.count("*").alias("n_known"), F.max("seq").alias("last_booked"))
     still_open = F.col("last_seq") >= F.col("last_booked")
 
-    followed = join_summary(join_summary(own, people, "participant_id"), _successors(known, conferences), "conference_id")
+    voters = join_summary(own, people, "participant_id")
+    followed = join_summary(voters, _successors(known, conferences), "conference_id")
     # As many favourites as a person has visits, and ``places`` more, are sure to hold enough that are new to them.
     favourites = people.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_known") + places - 1)))
     appeal = _points(F.col("share") * F.when(still_open, 1.0).otherwise(_CLOSED_WEIGHT))

@@ -51,7 +51,8 @@ def score_admissions(spark: SparkSession, source: Source, model_folder: str) ->
 
 def _described(db: Database) -> DataFrame:
     flags = is_yes("participant_flag").alias("is_active"), is_yes("keynote_flag").alias("is_keynote")
-    admissions = db.once("admissions", "session_id", "participant_id", "admitted_at", *flags).dropna(subset="admitted_at")
+    booking = ["session_id", "participant_id", "admitted_at"]
+    admissions = db.once("admissions", *booking, *flags).dropna(subset=booking)
     people = db["participants"].select("participant_id", tidy("title").alias("title"), "birth_date")
     age = F.year("admitted_at") - F.year("birth_date")
     days_ahead = F.datediff("session_date", F.col("admitted_at").cast("date"))

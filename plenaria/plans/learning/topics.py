@@ -32,7 +32,8 @@ def cluster_talk_topics(spark: SparkSession, source: Source, output: str | None
     Returns ``entry_id, n_words, topic``, stored as ``talk_topics``, for the talks that have any word. Each topic's most
     typical words are stored as ``topic_words``.
     """
-    talks = open_database(spark, source).once("talks", "description").select("entry_id", words("description").alias("words"))
+    abstracts = open_database(spark, source).once("talks", "description")
+    talks = abstracts.select("entry_id", words("description").alias("words"))
     labelled = materialize(_with_topic(materialize(talks).where(F.size("words") > 0), topics))
     warehouse = open_warehouse(spark, output, "talk_topics")
     assigned = labelled.select("entry_id", F.size("words").alias("n_words"), "topic")
@@ -48,7 +49,8 @@ def _with_topic(talks: DataFrame, topics: int) -> DataFrame:
     partitions = max(_MIN_PARTITIONS, n_talks // _TALKS_PER_PARTITION)
     laid_out = talks.repartition(partitions, "entry_id").sortWithinPartitions("entry_id")
     counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_DIMENSIONS)
-    kmeans = KMeans(k=topics * _CLUSTERS_PER_TOPIC, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=1)
+    clusters = topics * _CLUSTERS_PER_TOPIC
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=1)
     model = kmeans.fit(counter.transform(laid_out))
     topic_of = _merge_clusters(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes), topics)
     clustered = model.transform(counter.transform(talks))

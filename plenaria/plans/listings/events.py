@@ -17,10 +17,15 @@ from plenaria.sources.database import Source, open_database
 
 
 def conference_status(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """``conference_id, status`` on ``as_of``: ``past``, ``running``, ``upcoming``, or ``undated`` for unusable dates."""
+    """``conference_id, status`` on ``as_of``: ``past``, ``running``, ``upcoming`` or ``undated``."""
     today = F.lit(as_of)
-    cases = {"undated": ~is_true(in_order()), "past": F.col("end_date") < today, "upcoming": F.col("start_date") > today}
-    return open_database(spark, source)["conferences"].select("conference_id", first_label(cases, "running").alias("status"))
+    cases = {
+        "undated": ~is_true(in_order()),
+        "past": F.col("end_date") < today,
+        "upcoming": F.col("start_date") > today,
+    }
+    conferences = open_database(spark, source)["conferences"]
+    return conferences.select("conference_id", first_label(cases, "running").alias("status"))
 
 
 def open_sponsorships(spark: SparkSession, source: Source, as_of: date = AS_OF, min_cost: int = 20_000) -> DataFrame:
@@ -67,17 +72,21 @@ def later_session_changes(spark: SparkSession, source: Source) -> DataFrame:
     """
     sessions = open_database(spark, source)["sessions"]
     firsts = sessions.groupBy("conference_id").agg(
-        *(F.min_by(name, "session_id").alias(f"first_{name}") for name in ("session_id", "session_date", "coordinator_id"))
+        F.min("session_id").alias("first_session_id"),
+        F.min_by("session_date", "session_id").alias("first_session_date"),
+        F.min_by("coordinator_id", "session_id").alias("first_coordinator_id"),
     )
     differs = "session_date <> first_session_date OR coordinator_id <> first_coordinator_id"
-    return join_summary(sessions, firsts, "conference_id").where(differs).select("session_id", "conference_id", "first_session_id")
+    changed = join_summary(sessions, firsts, "conference_id").where(differs)
+    return changed.select("session_id", "conference_id", "first_session_id")
 
 
 def keynote_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """``session_id, conference_id, session_date`` of the sessions to which anyone is admitted as a keynote speaker."""
     db = open_database(spark, source)
     keynotes = db["admissions"].where(is_yes("keynote_flag")).select("session_id").distinct()
-    return db["sessions"].join(keynotes, "session_id", "left_semi").select("session_id", "conference_id", "session_date")
+    sessions = db["sessions"].select("session_id", "conference_id", "session_date")
+    return sessions.join(keynotes, "session_id", "left_semi")
 
 
 def agenda_sizes(spark: SparkSession, source: Source) -> DataFrame:

@@ -62,7 +62,7 @@ def recognised_committees(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def staffing_roster(spark: SparkSession, source: Source) -> DataFrame:
-    """Who runs what, and for which committee: ``conference_id, start_date, organizer_id, last_name, committee_name``."""
+    """Who runs what: ``conference_id, start_date, organizer_id, last_name, committee_name``."""
     db = open_database(spark, source)
     members = db["organizers"].join(db["committees"], "committee_id")
     roster = teams(db).join(members, "organizer_id").join(db["conferences"], "conference_id")
@@ -74,7 +74,8 @@ def overworked_chairs(spark: SparkSession, source: Source, min_sessions: int = 3
     db = open_database(spark, source)
     chaired = db["sessions"].dropna(subset="conference_id").groupBy("conference_id", "coordinator_id")
     busy = chaired.agg(F.count("*").alias("n_sessions")).where(F.col("n_sessions") >= min_sessions)
-    return busy.join(db["coordinators"], "coordinator_id").select("conference_id", "coordinator_id", "last_name", "n_sessions")
+    named = busy.join(db["coordinators"], "coordinator_id")
+    return named.select("conference_id", "coordinator_id", "last_name", "n_sessions")
 
 
 def busiest_coordinators(spark: SparkSession, source: Source, places: int = 1) -> DataFrame:

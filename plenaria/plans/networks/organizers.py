@@ -23,9 +23,11 @@ def organizer_circles(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     teams = materialize(stored_teams(db))
     # A team lies within one circle, so crediting each conference to one of its organizers counts it once.
-    leads = teams.groupBy("conference_id").agg(F.min("organizer_id").alias("organizer_id")).groupBy("organizer_id").count()
-    placed = with_component(db["organizers"].select("organizer_id"), "organizer_id", teams, ["conference_id"], "circle_id")
-    circles = placed.join(leads, "organizer_id", "left").groupBy("circle_id")
+    leads = teams.groupBy("conference_id").agg(F.min("organizer_id").alias("organizer_id"))
+    credited = leads.groupBy("organizer_id").count()
+    organizers = db["organizers"].select("organizer_id")
+    placed = with_component(organizers, "organizer_id", teams, ["conference_id"], "circle_id")
+    circles = placed.join(credited, "organizer_id", "left").groupBy("circle_id")
     circles = circles.agg(F.count("*").alias("n_organizers"), F.zeroifnull(F.sum("count")).alias("n_conferences"))
     return join_summary(placed, circles, "circle_id").select("organizer_id", *circles.columns)
 
@@ -36,4 +38,5 @@ def organizer_influence(spark: SparkSession, source: Source, tolerance: float =
     Columns: ``organizer_id, n_conferences, score``. Scores average 1, and someone who always works alone scores 1.
     """
     teams = stored_teams(open_database(spark, source)).select("organizer_id", "conference_id")
-    return membership_rank(teams.toDF("member", "group"), _DAMPING, tolerance).toDF("organizer_id", "n_conferences", "score")
+    scores = membership_rank(teams.toDF("member", "group"), _DAMPING, tolerance)
+    return scores.toDF("organizer_id", "n_conferences", "score")

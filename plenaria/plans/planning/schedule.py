@@ -29,7 +29,8 @@ def session_programme(spark: SparkSession, source: Source) -> DataFrame:
         F.coalesce(read_time("session_time"), F.lit(_NO_TIME)),
         *id_levels("session_id"),
     ]
-    slots = with_running(db["sessions"].dropna(subset="conference_id"), ["conference_id"], order, earlier=count_before())
+    sessions = db["sessions"].dropna(subset="conference_id")
+    slots = with_running(sessions, ["conference_id"], order, earlier=count_before())
     chairs = db["coordinators"].select("coordinator_id", F.col("last_name").alias("chair"))
 
     extra = F.col("kind") == "extra"

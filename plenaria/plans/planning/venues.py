@@ -71,7 +71,7 @@ def earliest_free_dates(spark: SparkSession, source: Source) -> DataFrame:
 
     fitting = wishes.select("venue_id", "length").distinct().join(_gaps(db["conferences"]), "venue_id")
     last_start = F.col("closes") - F.col("length")
-    openings = fitting.where(last_start >= F.col("opens")).select("venue_id", "length", last_start.alias("day"), "opens")
+    openings = fitting.withColumn("day", last_start).where("day >= opens").drop("closes")
     from_here_on = Window.partitionBy("venue_id", "length").orderBy(F.desc("day"))
     timeline = union_all([wishes, openings]).withColumn("next_opening", F.min("opens").over(from_here_on))
     delay = (F.greatest("next_opening", "day") - F.col("day")).cast("int").alias("delay_days")
@@ -117,7 +117,8 @@ def _gaps(conferences: DataFrame) -> DataFrame:
     """``venue_id, opens, closes``: each run of free days, from day number ``opens`` until just before ``closes``."""
     segments = load_segments(conferences, "venue_id")
     closes = F.coalesce(F.unix_date("next_day"), F.lit(_DISTANT_FUTURE))
-    after_stays = segments.where("load = 0").select("venue_id", F.unix_date("first_day").alias("opens"), closes.alias("closes"))
+    opens = F.unix_date("first_day")
+    after_stays = segments.where("load = 0").select("venue_id", opens.alias("opens"), closes.alias("closes"))
     before_all = segments.groupBy("venue_id").agg(
         F.lit(_DISTANT_PAST).alias("opens"), F.unix_date(F.min("first_day")).alias("closes")
     )

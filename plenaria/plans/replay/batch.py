@@ -36,7 +36,8 @@ class Batch:
         changes = row_requests(db, "delete", "rekey").drop("entity")
         inserts = [_checked(requested_rows(db, entity, F.lit(last_ids[entity])), entity) for entity in INSERTABLE]
         steps = [partial(materialize, rows) for rows in (changes, judged_upserts(db), *inserts)]
-        self._linked_ids, self.changes, self.upserts, *inserts = run_together(db.spark, [partial(_linked_ids, changes), *steps])
+        steps.append(partial(_linked_ids, changes))
+        self.changes, self.upserts, *inserts, self._linked_ids = run_together(db.spark, steps)
         self.inserts = dict(zip(INSERTABLE, inserts))
 
     def within(self, rows: DataFrame) -> DataFrame:

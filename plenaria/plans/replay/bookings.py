@@ -54,13 +54,15 @@ def decide_new_venues(batch: Batch, bookings: DataFrame) -> DataFrame:
     requests = join_summary(batch.inserts["venue"], standing, address, "left")
     eligible = requests.where(F.col("fault").isNull() & ~is_true(F.col("seq") < F.col("until")))
     judged = join_summary(requests, eligible.groupBy(*address).agg(F.min("seq").alias("first")), address, "left")
-    outcome = first_label({"invalid": F.col("fault").isNotNull(), "accepted": F.col("seq") == F.col("first")}, "duplicate")
+    cases = {"invalid": F.col("fault").isNotNull(), "accepted": F.col("seq") == F.col("first")}
+    outcome = first_label(cases, "duplicate")
     return judged.withColumn("outcome", outcome)
 
 
 def decide_hostings(batch: Batch, bookings: DataFrame, accepted: DataFrame) -> DataFrame:
     """``seq, conference_id, venue_id`` of the ``accepted`` conferences that start after all their venue then hosts."""
-    changes = bookings.where("verb IN ('update', 'cancel') AND outcome = 'applied'").select("seq", "conference_id", "end_date")
+    applied = bookings.where("verb IN ('update', 'cancel') AND outcome = 'applied'")
+    changes = applied.select("seq", "conference_id", "end_date")
     venues = accepted.select("venue_id").distinct()
     hosted = join_summary(hosted_conferences(batch.db), venues, "venue_id", "left_semi").distinct()
     marked = mark_matches(hosted, changes.select("conference_id").distinct(), "changes")
@@ -77,9 +79,10 @@ def decide_hostings(batch: Batch, bookings: DataFrame, accepted: DataFrame) -> D
 
 
 def _booking_events(batch: Batch, identities: DataFrame) -> DataFrame:
-    """The events on venue ids, and beside them ``insert``, ``update`` and ``cancel`` of conferences, and ``held`` stays."""
+    """The events on venue ids, the ``insert``, ``update`` and ``cancel`` of conferences, and the ``held`` stays."""
     db, cancelled = batch.db, deletions(identities, "conferences")
-    updates = typed_requests(db, "update", "conference", *TERMS).join(lookups(identities, "conferences", "conference_id"), "seq")
+    targets = lookups(identities, "conferences", "conference_id")
+    updates = typed_requests(db, "update", "conference", *TERMS).join(targets, "seq")
     cancels = cancelled.withColumnRenamed("deleted_at", "seq")
     changes = union_all([updates.withColumn("verb", F.lit("update")), cancels.withColumn("verb", F.lit("cancel"))])
     changes = changes.join(db["conferences"].select("conference_id", "venue_id", "funder"), "conference_id")
@@ -93,7 +96,8 @@ def _booking_events(batch: Batch, identities: DataFrame) -> DataFrame:
     in_use = [until_deleted(db[children], "venue_id", cancelled) for children in ("conferences", "hostings")]
     on_ids = union_all([changes_to(batch, "venues"), at_venue(requests)])
     stays = starting_stays(db["conferences"], requests, "venue_id").withColumn("verb", F.lit("held"))
-    events = [identity_events(batch, on_ids, held_rows(db, "venues", in_use, in_use)), batch.with_group(at_venue(stays))]
+    venues = held_rows(db, "venues", on_delete=in_use, on_rekey=in_use)
+    events = [identity_events(batch, on_ids, venues), batch.with_group(at_venue(stays))]
     return union_all(events).withColumn("affordable", F.lit(None).cast("boolean"))
 
 
@@ -106,7 +110,8 @@ def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
     assumed = events = batch.admit(events, ["group"])
     for _ in range(_MAX_PASSES):
         decided = materialize(_fold(batch.within(assumed), ["group"]))
-        charges = decided.dropna(subset=["available", "charge"]).select("funder", "seq", "verb", "outcome", "available", "cost", "charge")
+        limited = decided.dropna(subset=["available", "charge"])
+        charges = limited.select("funder", "seq", "verb", "outcome", "available", "cost", "charge")
         schema = "seq long, affordable boolean, misjudged boolean"
         verdicts = materialize(fold_groups(batch.admit(charges, ["funder"]), ["funder"], ["seq"], _audit, schema))
         if verdicts.where("misjudged").isEmpty():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present, first_label
@@ -46,10 +46,9 @@ def decide(batch: Batch) -> Decisions:
         "sessions": _judge_new_sessions(batch.inserts["session"], identities),
     }
     hostings = decide_hostings(batch, bookings, conferences.where("outcome = 'accepted'"))
-    hostings, *judged = run_together(batch.db.spark, [partial(materialize, rows) for rows in (hostings, *inserts.values())])
-    return Decisions(
-        batch.within(identities), batch.within(bookings), dict(zip(inserts, map(batch.within, judged))), batch.within(hostings)
-    )
+    steps = [partial(materialize, batch.within(rows)) for rows in (hostings, *inserts.values())]
+    hostings, *judged = run_together(batch.db.spark, steps)
+    return Decisions(batch.within(identities), batch.within(bookings), dict(zip(inserts, judged)), hostings)
 
 
 def outcomes(batch: Batch, decided: Decisions) -> DataFrame:
@@ -70,7 +69,8 @@ def outcomes(batch: Batch, decided: Decisions) -> DataFrame:
     names_a_conference = F.col("verb").isin("update", "report") & (F.col("entity") == "conference")
     undecided = first_label({"not_found": names_a_row | names_a_conference}, "unsupported")
     requests = batch.within(db.once("requests", "verb", "entity")).join(union_all(known), "seq", "left")
-    return requests.select("seq", "verb", "entity", F.coalesce("outcome", undecided).alias("outcome"), "new_id", "n_participants")
+    outcome = F.coalesce("outcome", undecided).alias("outcome")
+    return requests.select("seq", "verb", "entity", outcome, "new_id", "n_participants")
 
 
 def tables_after(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
@@ -84,7 +84,8 @@ def tables_after(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
 
     rewritten = fates.where("NOT deleted").join(batch.upserts.select("seq", *PERSON_FIELDS), "seq")
     replacements = rewritten.where("born IS NULL").withColumnRenamed("row_id", "participant_id")
-    newcomers = rewritten.dropna(subset="born").select(F.coalesce("new_id", "row_id").alias("participant_id"), *PERSON_FIELDS)
+    final_id = F.coalesce("new_id", "row_id").alias("participant_id")
+    newcomers = rewritten.dropna(subset="born").select(final_id, *PERSON_FIELDS)
     edited = db.with_tables(
         participants=with_replacements(db["participants"], replacements, "participant_id"),
         conferences=after_moves(db["conferences"], decided.bookings.where("verb = 'update'")),
@@ -111,9 +112,9 @@ def _judge_new_sessions(requests: DataFrame, identities: DataFrame) -> DataFrame
 
 
 def _fates(decided: DataFrame) -> DataFrame:
-    """What became of each row that changed: whether it is ``deleted``, its last ``new_id``, and its last upsert's ``seq``."""
+    """Of each row that changed: whether it is ``deleted``, its last ``new_id``, and its last upsert's ``seq``."""
 
-    def moment_of(verb: str):
+    def moment_of(verb: str) -> Column:
         return F.when(F.col("verb") == verb, F.col("seq"))
 
     applied = decided.where("outcome = 'applied' AND verb IN ('delete', 'rekey', 'upsert')")
@@ -126,7 +127,8 @@ def _fates(decided: DataFrame) -> DataFrame:
 
 def _added_rows(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
     """No request names a new row, so only a cascade can take one away again, and only a session."""
-    sessions = decided.inserts["sessions"].join(deletions(decided.identities, "coordinators"), "coordinator_id", "left_anti")
+    dismissed = deletions(decided.identities, "coordinators")
+    sessions = decided.inserts["sessions"].join(dismissed, "coordinator_id", "left_anti")
     cancelled = deletions(decided.identities, "conferences").withColumnRenamed("conference_id", "conference_origin")
     inserts = decided.inserts | {"sessions": sessions.join(cancelled, "conference_origin", "left_anti")}
     added = {table: accepted_rows(requests, table) for table, requests in inserts.items()}

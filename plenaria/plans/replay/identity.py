@@ -110,7 +110,7 @@ def identity_events(batch: Batch, requests: DataFrame, stored: DataFrame) -> Dat
 def deletions(decided: DataFrame, table: str, name: str = "deleted_at") -> DataFrame:
     """The stored rows of ``table`` that get deleted, by their id before the batch, with the moment as ``name``."""
     deleted = decided.where("verb = 'delete' AND outcome = 'applied' AND born IS NULL")
-    return deleted.where(F.col("table_name") == table).select(F.col("origin").alias(id_column(table)), F.col("seq").alias(name))
+    return deleted.where(F.col("table_name") == table).select("origin", "seq").toDF(id_column(table), name)
 
 
 def lookups(decided: DataFrame, table: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.operators.frames import run_together, union_all
@@ -75,7 +75,7 @@ def _last_ids(current: Database, warehouse: Warehouse) -> dict[str, int]:
     Looking at the whole backlog makes the new ids the same wherever the batches end.
     """
 
-    def named(entity: str):
+    def named(entity: str) -> Column:
         ids = (F.col(column) for column in (f"{entity}_id", f"new_{entity}_id"))
         return F.greatest(*(F.when(each < _ID_CEILING, each) for each in ids)).alias(entity)
 

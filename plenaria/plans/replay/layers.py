@@ -88,7 +88,8 @@ def _decide_programme(batch: Batch, people: DataFrame, bodies: DataFrame, sessio
     db, chairs_deleted = batch.db, deletions(bodies, "coordinators")
     sessions = sessions.join(chairs_deleted.withColumnRenamed("deleted_at", "chair_gone"), "coordinator_id", "left")
     staffed = until_deleted(db["assignments"], "conference_id", deletions(people, "organizers"))
-    requests = materialize(_conference_requests(batch, lookups(bodies, "coordinators", "coordinator_id"), chairs_deleted))
+    chairs = lookups(bodies, "coordinators", "coordinator_id")
+    requests = materialize(_conference_requests(batch, chairs, chairs_deleted))
 
     def decide_conferences(ended: DataFrame) -> DataFrame:
         alive = ended.select("conference_id", F.least("chair_gone", "deleted_at", F.lit(NEVER)).alias("until"))

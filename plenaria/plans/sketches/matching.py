@@ -35,5 +35,6 @@ def approx_presence_screen(spark: SparkSession, source: Source, output: str | No
     warehouse = open_warehouse(spark, output, "presence_screen")
     screen = build_filter(admissions_to(db, dated_sessions(db)).select(*PRESENCE_KEY))
     warehouse.commit([replace("presence_screen", screen)])
-    answers = mark_maybe_contained(presence_questions(db), PRESENCE_KEY, warehouse.read("presence_screen"), "maybe_present")
+    stored = warehouse.read("presence_screen")
+    answers = mark_maybe_contained(presence_questions(db), PRESENCE_KEY, stored, "maybe_present")
     return answers.select("seq", "maybe_present")

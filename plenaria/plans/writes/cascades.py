@@ -81,7 +81,8 @@ def _judge_alone(db: Database) -> DataFrame:
     """The key changes with an ``outcome`` that is null for those which only another request can stop."""
     requests, stored = materialize(row_requests(db, "rekey")), stored_rows(db, ENTITY_TABLES)
     impact = rekey_impact(db, ENTITY_TABLES, among=materialize(requests.select(*_ROW).distinct()))
-    marked = mark_matches(mark_matches(requests, stored, "found"), stored.withColumnRenamed("row_id", "new_id"), "taken")
+    found = mark_matches(requests, stored, "found")
+    marked = mark_matches(found, stored.withColumnRenamed("row_id", "new_id"), "taken")
     faults = {
         "not_found": ~F.col("found"),
         "invalid": F.col("new_id").isNull(),

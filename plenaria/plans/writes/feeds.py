@@ -20,7 +20,7 @@ def ingest_admissions(spark: SparkSession, source: Source, output: str | None =
     """Turn the raw admission feed into a table with one valid row per session and participant.
 
     Returns ``seq, outcome, kept_seq``. The outcome is the first of ``missing``, ``too_long``, ``unknown_session``,
-    ``unknown_participant``, ``duplicate`` and ``accepted``. For the last two, ``kept_seq`` is the row that holds the key.
+    ``unknown_participant``, ``duplicate`` and ``accepted``. For the last two, ``kept_seq`` names the stored row.
     """
     return ADMISSION_INGEST.run(spark, source, output).read(ADMISSION_INGEST.name)
 

@@ -24,7 +24,9 @@ _DAILY = "daily_admissions"
 _LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def stream_admission_gate(spark: SparkSession, source: Source, output: str | None = None, batches: int = 2) -> DataFrame:
+def stream_admission_gate(
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = 2
+) -> DataFrame:
     """Admit participants from a live feed, keeping the first valid row per session and participant for good.
 
     Returns the stored table: ``session_id, participant_id, seq, participant_flag, keynote_flag``.
@@ -58,8 +60,10 @@ def _running_attendance(inboxes: Mapping[str, Inbox], db: Database) -> DataFrame
     """Each admission is seen twice, as a seat and, without its session, as a person. One state dedupes both."""
     inbox = inboxes["admissions"]
     admissions = inbox.stream().select("seq", *ADMISSION_KEY).dropna()
-    placed = salted_join(admissions, conference_sessions(db), "session_id", hot_values(inbox.delivered(), "session_id"), "seq")
-    sightings = placed.select("conference_id", "participant_id", F.explode(F.array("session_id", F.lit(None))).alias("seat"))
+    hot = hot_values(inbox.delivered(), "session_id")
+    placed = salted_join(admissions, conference_sessions(db), "session_id", hot, spread_by="seq")
+    seat = F.explode(F.array("session_id", F.lit(None))).alias("seat")
+    sightings = placed.select("conference_id", "participant_id", seat)
     return sightings.dropDuplicates().groupBy("conference_id").agg(
         F.count_if(F.col("seat").isNull()).alias("n_participants"), F.count("seat").alias("n_admissions")
     )
@@ -75,7 +79,8 @@ def _count_days(db: Database, warehouse: Warehouse) -> list[Write]:
     timed = with_running(bookings, ["conference_id"], id_levels("seq"), newest=max_before(F.col("admitted_at")))
     if _DAILY in warehouse:
         carried = warehouse.read(_DAILY).groupBy("conference_id").agg(F.max("latest_at").alias("carried"))
-        timed = join_summary(timed, carried, "conference_id", "left").withColumn("newest", F.greatest("newest", "carried"))
+        timed = join_summary(timed, carried, "conference_id", "left")
+        timed = timed.withColumn("newest", F.greatest("newest", "carried"))
     entries = timed.select(
         "conference_id",
         F.col("admitted_at").cast("date").alias("booked_on"),

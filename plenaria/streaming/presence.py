@@ -27,10 +27,12 @@ _BOOKINGS = "presence_bookings"
 _QUESTION = ["seq", *PRESENCE_KEY, "sent_at"]
 
 
-def stream_presence_checks(spark: SparkSession, source: Source, output: str | None = None, batches: int = 2) -> DataFrame:
+def stream_presence_checks(
+    spark: SparkSession, source: Source, output: str | None = None, batches: int = 2
+) -> DataFrame:
     """Answer presence questions as things stood when each was asked, correcting them when an admission comes late.
 
-    Returns ``seq, answer``: ``invalid``, ``present`` if the person was booked by then, ``admitted_later`` or ``absent``.
+    Returns ``seq, answer``: ``invalid``, ``present`` if booked by then, ``admitted_later`` or ``absent``.
     """
     return PRESENCE_STREAM.backfill(spark, source, output, batches).read(_ANSWERS).select("seq", "answer")
 

@@ -56,7 +56,8 @@ def head_start(request, application, tmp_path_factory) -> Iterator[None]:
         parameters = item.callspec.params if hasattr(item, "callspec") else {}
         needs = inspect.signature(item.function).parameters.keys() - parameters.keys()
         if "spark" in needs and needs <= supplies.keys():
-            item.stash[_STARTED] = pool.submit(item.function, **parameters, **{name: supplies[name]() for name in needs})
+            supplied = {name: supplies[name]() for name in needs}
+            item.stash[_STARTED] = pool.submit(item.function, **parameters, **supplied)
     yield
     pool.shutdown(cancel_futures=True)
 

@@ -14,9 +14,11 @@ from plenaria.schema import ENTITIES
 from tests.support.tables import day, request, write_tables
 
 _SIZES = dict(venue=16, committee=12, coordinator=14, organizer=16, participant=30, conference=36, session=50)
-_NAMES = ["Ada", "ada ", " ADA", "Bèa", "BÈA", "Дима", "d'Oro", "Eli", "Fen", "Gus", "Hal", "Ivo", "x" * 30, "y" * 29 + "   "]
+_NAMES = ["Ada", "ada ", " ADA", "Bèa", "BÈA", "Дима", "d'Oro", "Eli", "Fen", "Gus", "Hal", "Ivo"]
+_NAMES += ["x" * 30, "y" * 29 + "   "]
 _ODD_TEXT = ["", "  ", "z" * 31, "🌱" * 30, "line\nbreak", "w" * 30 + "\t", " " + "v" * 30]
-_STREETS = ["Elm Row", "elm  row ", "Elm Rows", "Elm Raw", "lm Row", "Èlm Row", "Elm R🌱w", "Oak Way", "Oak Way" + " " * 30]
+_STREETS = ["Elm Row", "elm  row ", "Elm Rows", "Elm Raw", "lm Row", "Èlm Row", "Elm R🌱w"]
+_STREETS += ["Oak Way", "Oak Way" + " " * 30]
 _FUNDERS = ["Alpha", "Beta", "Gamma", "Delta", "alpha", "", "Pad".ljust(30), "Pad".ljust(33), "Unlisted"]
 _FLAGS = ["S", "Si", "Sì", "SÌ", "si", "No", "NO", "N"]
 _ODD_FLAGS = ["", "Si ", " S", "yes", "Sì", "S   "]
@@ -87,7 +89,8 @@ class _Messy(random.Random):
         }
 
     def committee(self) -> dict:
-        return {"committee_type": self.choice(["sc", "lo"] * 4 + ["SC", "sc ", "sci", None]), "committee_name": self.name()}
+        committee_type = self.choice(["sc", "lo"] * 4 + ["SC", "sc ", "sci", None])
+        return {"committee_type": committee_type, "committee_name": self.name()}
 
     def coordinator(self) -> dict:
         return {"first_name": self.name(), "last_name": self.name(), "birth_date": self.birth()}
@@ -163,12 +166,16 @@ class _Messy(random.Random):
         """``values`` with some numbers, dates and times mistyped."""
         slips = {int: _ODD_NUMBERS, date: _ODD_DATES}
         return {
-            column: self.named(column[:-3]) if column.endswith("_id") else self.mostly(value, slips.get(type(value), ()))
+            column: (
+                self.named(column.removesuffix("_id"))
+                if column.endswith("_id")
+                else self.mostly(value, slips.get(type(value), ()))
+            )
             for column, value in values.items()
         }
 
     def request(self, seq: int) -> dict:
-        verbs = {"insert": 42, "upsert": 9, "update": 13, "delete": 11, "rekey": 14, "presence": 8, "report": 4, "ping": 1}
+        verbs = dict(insert=42, upsert=9, update=13, delete=11, rekey=14, presence=8, report=4, ping=1)
         (verb,) = self.choices(list(verbs), verbs.values())
         entity = "participant" if verb in ("upsert", "presence") else "conference"
         if verb == "insert":

@@ -50,7 +50,8 @@ def typed(request: dict) -> dict:
     """A request with its payload read, and ``garbled``, the fields that could not be."""
     payload = request["payload"] or dict.fromkeys(PAYLOAD_FIELDS)
     values = {field: read(field, text) for field, text in payload.items()}
-    return {**request, **values, "garbled": {field for field in payload if payload[field] is not None and values[field] is None}}
+    garbled = {field for field in payload if payload[field] is not None and values[field] is None}
+    return {**request, **values, "garbled": garbled}
 
 
 def requests_for(tables: Tables, verb: str, *entities: str) -> list[dict]:

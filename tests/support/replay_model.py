@@ -35,7 +35,9 @@ class Replay:
 
     def insert_venue(self, request: dict) -> str:
         address = ("street", "street_number", "city")
-        if lacks(request, *address) or too_long(request, street=30, city=30) or not 1 <= request["street_number"] <= 999:
+        if lacks(request, *address) or too_long(request, street=30, city=30):
+            return "invalid"
+        if not 1 <= request["street_number"] <= 999:
             return "invalid"
         row = _as_row("venues", request)
         if any(all(venue[part] == row[part] for part in address) for venue in self.tables["venues"]):
@@ -104,7 +106,8 @@ class Replay:
     def _attendance(self, request: dict) -> set[tuple]:
         sessions = [row for row in self.tables["sessions"] if row["conference_id"] == request["conference_id"]]
         days = {row["session_id"]: row["session_date"] for row in sessions}
-        return {(row["participant_id"], days[row["session_id"]]) for row in self.tables["admissions"] if row["session_id"] in days}
+        admissions = [row for row in self.tables["admissions"] if row["session_id"] in days]
+        return {(row["participant_id"], days[row["session_id"]]) for row in admissions}
 
     def _store(self, table: str, request: dict) -> str:
         self.tables[table].append(_as_row(table, request))
@@ -113,7 +116,8 @@ class Replay:
 
 def _as_row(table: str, request: dict) -> dict:
     row = {column: request[column] for column in TABLES[table].names}
-    return row | {name: text[: 100 if name == "description" else 30] for name, text in row.items() if isinstance(text, str)}
+    texts = {name: text for name, text in row.items() if isinstance(text, str)}
+    return row | {name: text[: 100 if name == "description" else 30] for name, text in texts.items()}
 
 
 def _person_fault(request: dict) -> str | None:

@@ -47,7 +47,9 @@ def test_text_is_read_strictly(spark, function):
     assert evaluate(spark, function("text"), "text string", zip(cases)) == list(cases.values())
 
 
-@pytest.mark.parametrize(("as_of", "ages"), [(date(2023, 2, 28), [22, 0, -1, None]), (date(2023, 3, 1), [23, 0, 0, None])])
+@pytest.mark.parametrize(
+    ("as_of", "ages"), [(date(2023, 2, 28), [22, 0, -1, None]), (date(2023, 3, 1), [23, 0, 0, None])]
+)
 def test_age_counts_completed_years_toward_zero(spark, as_of, ages):
     births = [date(2000, 2, 29), date(2023, 12, 31), date(2024, 2, 28), None]
     assert evaluate(spark, age_in_years("born", as_of), "born date", zip(births)) == ages

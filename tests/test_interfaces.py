@@ -25,7 +25,9 @@ ONE_CONFERENCE = dict(
     participants=[dict(participant_id=9, email="", birth_date=date(2000, 1, 2))],
     sessions=[dict(session_id=key, conference_id=1, coordinator_id=4, session_date=day(1)) for key in (1, 2)],
     agenda=[dict(entry_id=cost, kind="extra", session_id=1, cost=cost) for cost in (10, 20)],
-    admissions=[dict(seq=key, session_id=key, participant_id=9, participant_flag="Sì", keynote_flag="") for key in (1, 2)],
+    admissions=[
+        dict(seq=key, session_id=key, participant_id=9, participant_flag="Sì", keynote_flag="") for key in (1, 2)
+    ],
 )
 
 
@@ -76,5 +78,6 @@ def test_the_command_line_stores_a_query_under_its_name(spark, tmp_path):
 def test_the_command_line_follows_an_inbox(spark, tmp_path):
     source, inbox = write_tables(tmp_path / "in", **ONE_CONFERENCE), tmp_path / "inbox"
     Inbox(spark, inbox, "admissions").deliver(open_database(spark, source)["admissions"])
-    assert main(["follow", "ingest_admissions", f"--input={source}", f"--inbox={inbox}", f"--output={tmp_path}"], spark) == 0
+    folders = [f"--input={source}", f"--inbox={inbox}", f"--output={tmp_path}"]
+    assert main(["follow", "ingest_admissions", *folders], spark) == 0
     assert len(stored_rows(spark, tmp_path, "admissions")) == 2

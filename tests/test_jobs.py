@@ -89,7 +89,8 @@ def test_inserts_apply_once_however_often_the_job_runs(spark, tmp_path):
     insert_venues(spark, early, output)
     insert_venues(spark, early, output)
 
-    assert_same_rows(insert_venues(spark, grown, output), [(0, "accepted", 6), (1, "duplicate", None), (2, "accepted", 8)])
+    outcomes = insert_venues(spark, grown, output)
+    assert_same_rows(outcomes, [(0, "accepted", 6), (1, "duplicate", None), (2, "accepted", 8)])
     assert sorted(row["venue_id"] for row in stored_rows(spark, output, "venues")) == [5, 6, 8]
     (refused,) = stored_rows(spark, output, "quarantine")
     assert (refused["reason"], json.loads(refused["row"])["payload"]["street_number"]) == ("duplicate", "007")
@@ -119,7 +120,8 @@ def test_a_refused_admission_does_not_block_a_later_one(spark, tmp_path):
         participants=[dict(participant_id=1)],
         admissions=[dict(seq=seq, participant_flag=flag, **seat) for seq, flag in enumerate(["yes", "Si  ", "No"])],
     )
-    assert_same_rows(ingest_admissions(spark, source, tmp_path), [(0, "too_long", None), (1, "accepted", 1), (2, "duplicate", 1)])
+    outcomes = ingest_admissions(spark, source, tmp_path)
+    assert_same_rows(outcomes, [(0, "too_long", None), (1, "accepted", 1), (2, "duplicate", 1)])
     assert [row["participant_flag"] for row in stored_rows(spark, tmp_path, "admissions")] == ["Si"]
 
 

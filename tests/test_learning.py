@@ -63,7 +63,8 @@ def test_forecast_ignores_later_admissions_and_can_be_repeated_from_the_saved_mo
     tables["admissions"] = [row for row in reversed(tables["admissions"]) if row["session_id"] not in sessions]
 
     forecast = forecast_attendance(spark, source, tmp_path).drop("actual").collect()
-    assert set(forecast_attendance(spark, write_tables(tmp_path / "in", **tables)).drop("actual").collect()) == set(forecast)
+    blind = forecast_attendance(spark, write_tables(tmp_path / "blind", **tables))
+    assert set(blind.drop("actual").collect()) == set(forecast)
     assert set(score_conferences(spark, source, tmp_path).collect()) >= set(forecast)
 
 
@@ -120,7 +121,8 @@ def test_recommendations_are_new_to_each_person_and_beat_popularity(spark, tmp_p
 
 def test_topics_are_coherent(spark):
     source = sample_folder("sf0.01")
-    abstracts = {key: found for key, text in run_sql(source, ABSTRACTS) if (found := re.findall("[a-z]+", text.lower()))}
+    texts = run_sql(source, ABSTRACTS)
+    abstracts = {key: found for key, text in texts if (found := re.findall("[a-z]+", text.lower()))}
     talks = cluster_talk_topics(spark, source).collect()
     assert sorted(row[:2] for row in talks) == sorted((key, len(found)) for key, found in abstracts.items())
 
@@ -141,4 +143,5 @@ def test_topics_ignore_case_word_order_and_file_order(spark, tmp_path):
     assert [row.topic == maths for row in sorted(talks)] == [True, True, True, False, False]
     leading = {row["topic"]: row["word"] for row in stored_rows(spark, tmp_path, "topic_words") if row["place"] == 1}
     assert leading == {maths: "proof", 1 - maths: "verse"}
-    assert_same_rows(cluster_talk_topics(spark, write_tables(tmp_path / "again", agenda=agenda[::-1] * 2), topics=2), talks)
+    reordered = write_tables(tmp_path / "again", agenda=agenda[::-1] * 2)
+    assert_same_rows(cluster_talk_topics(spark, reordered, topics=2), talks)

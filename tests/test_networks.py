@@ -56,7 +56,10 @@ def test_circles(spark, tmp_path, sample):
 
 def test_requests_are_linked_by_equal_values_and_never_by_nulls(spark, tmp_path):
     claims = [(1, "a"), (2, "b"), (1, "b"), (None, None), (None, None), (None, ""), (3, ""), (4, "A"), (None, "4")]
-    requests = [request(seq, "insert", "conference", venue_id=venue, funder=funder) for seq, (venue, funder) in enumerate(claims)]
+    requests = [
+        request(seq, "insert", "conference", venue_id=venue_id, funder=funder)
+        for seq, (venue_id, funder) in enumerate(claims)
+    ]
     groups = booking_conflict_groups(spark, write_tables(tmp_path, requests=requests * 2))
     assert_same_rows(groups, zip(range(9), [0, 0, 0, 3, 4, 5, 5, 7, 8], [3, 3, 3, 1, 1, 2, 2, 1, 1]))
 
@@ -78,7 +81,8 @@ def test_duplicates_are_merged_with_their_admissions(spark, tmp_path, sample):
     n_sessions = Counter(survivor for survivor, session_id, _ in seats if session_id is not None)
 
     merged = merge_duplicate_participants(spark, source, tmp_path)
-    assert_same_rows(merged, [(record, min(person), len(person), n_sessions[min(person)]) for record, person in people.items()])
+    expected = [(record, min(person), len(person), n_sessions[min(person)]) for record, person in people.items()]
+    assert_same_rows(merged, expected)
     survivors = sorted(row["participant_id"] for row in stored_rows(spark, tmp_path, "participants"))
     assert survivors == sorted({min(person) for person in people.values()})
     moved = sorted((row["seq"], row["participant_id"]) for row in stored_rows(spark, tmp_path, "admissions"))

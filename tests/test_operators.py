@@ -60,7 +60,8 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
 
 def test_rank_is_within_tolerance_of_the_solved_system(spark):
     pairs = {(member, 0) for member in range(25)} | {(0, group) for group in range(1, 12)} | {(40, 99)}
-    pairs |= {(member, member // 2) for member in range(24, 40)} | {(member, member // 2 + 1) for member in range(24, 40, 2)}
+    pairs |= {(member, member // 2) for member in range(24, 40)}
+    pairs |= {(member, member // 2 + 1) for member in range(24, 40, 2)}
     members, groups = (sorted({pair[side] for pair in pairs}) for side in (0, 1))
     links = np.array([[(member, group) in pairs for group in groups] for member in members], float)
     walk = (links / links.sum(0)) @ (links.T / links.sum(1))
@@ -88,11 +89,14 @@ def test_a_refused_request_holds_no_days_and_reversed_dates_never_clash_with_eac
 def test_running_figures_are_exact_across_blocks(spark):
     crowd_everything(spark)
     rng = random.Random(2)
-    ids = sorted({-(2**63), 2**63 - 1, *(rng.randrange(-(2**bits), 2**bits) for bits in (4, 21, 43) for _ in range(20))})
+    scattered = (rng.randrange(-(2**bits), 2**bits) for bits in (4, 21, 43) for _ in range(20))
+    ids = sorted({-(2**63), 2**63 - 1, *scattered})
     values = [rng.randint(-9, 9) for _ in ids]
-    rows = frame(spark, "key string, id long, value int", [*(("hot", *row) for row in zip(ids, values)), ("cold", 0, 5)])
+    hot = [("hot", *row) for row in zip(ids, values)]
+    rows = frame(spark, "key string, id long, value int", [*hot, ("cold", 0, 5)])
 
-    found = with_running(rows, ["key"], id_levels("id"), total=sum_before(F.col("value")), top=max_before(F.col("value")))
+    value = F.col("value")
+    found = with_running(rows, ["key"], id_levels("id"), total=sum_before(value), top=max_before(value))
     expected = zip(ids, values, accumulate(values, initial=0), [None, *accumulate(values, max)])
     assert_same_rows(found, [*(("hot", *row) for row in expected), ("cold", 0, 5, 0, None)])
     assert first_beyond(rows, ["key"], "id", 10) == ids[10]
@@ -105,7 +109,8 @@ def test_clashes_are_found_for_stays_of_any_length_and_direction(spark):
     stays = [(seq, seq % 30, day(start), day(start + rng.choice(lengths))) for seq, start in enumerate(starts)]
     stays += [(200, 0, date.min, date.max), (201, 1, *stays[1][2:])]
     pairs = [(a[0], b[0]) for a, b in combinations(stays, 2) if a[1] == b[1] and clash(a, b)]
-    rows = frame(spark, STAY, [*stays, (300, 0, None, day(1)), (301, None, day(1), day(2)), (302, None, day(1), day(2))])
+    incomplete = [(300, 0, None, day(1)), (301, None, day(1), day(2)), (302, None, day(1), day(2))]
+    rows = frame(spark, STAY, stays + incomplete)
 
     ids = "earlier.seq", "later.seq"
     assert_same_rows(clashing_pairs(rows, "venue_id", "seq").select(F.least(*ids), F.greatest(*ids)), pairs)

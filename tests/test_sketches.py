@@ -102,15 +102,18 @@ def test_lead_time_quantiles(spark, tmp_path, tables):
 
 def test_frequent_institutions(spark, tmp_path, tables):
     source = folder_of(tables, tmp_path)
-    truth, found = by_key(run_sql(source, INSTITUTION_COUNTS)), by_key(approx_frequent_institutions(spark, source).collect())
+    truth = by_key(run_sql(source, INSTITUTION_COUNTS))
+    found = by_key(approx_frequent_institutions(spark, source).collect())
     total = sum(truth.values())
     assert found.keys() >= {name for name, count in truth.items() if count >= 0.005 * total}
-    assert all(truth[name] >= 0.004 * total and abs(count - truth[name]) <= 0.001 * total for name, count in found.items())
+    assert all(truth[name] >= 0.004 * total for name in found)
+    assert all(abs(count - truth[name]) <= 0.001 * total for name, count in found.items())
 
 
 def test_similar_audiences(spark, tmp_path, tables):
     source = folder_of(tables, tmp_path)
-    truth, found = by_key(run_sql(source, AUDIENCE_SIMILARITIES)), by_key(approx_similar_audiences(spark, source).collect())
+    truth = by_key(run_sql(source, AUDIENCE_SIMILARITIES))
+    found = by_key(approx_similar_audiences(spark, source).collect())
     wanted = {pair for pair, similarity in truth.items() if similarity >= 0.5}
     assert len(wanted & found.keys()) >= 0.95 * len(wanted) > 0
     assert all(similarity == truth[pair] >= 0.4 for pair, similarity in found.items())

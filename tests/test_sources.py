@@ -21,7 +21,9 @@ def pairs(spark, values: str):
     return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value)").coalesce(1)
 
 
-def test_a_single_stray_file_is_named_with_its_table_and_columns(spark, tmp_path):
+@pytest.mark.parametrize("on_executors_above", [1, 32])
+def test_a_single_stray_file_is_named_with_its_table_and_columns(spark, tmp_path, on_executors_above):
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", on_executors_above)
     folder = tmp_path / "with space" / "funders.parquet"
     folder.mkdir(parents=True)
     pq.write_table(pa.table({"funder": ["a"], "budget": pa.array([1], pa.int32())}), folder / "sound.parquet")
@@ -39,7 +41,8 @@ def test_changes_apply_in_order_and_survive_compaction(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.commit([replace("t", pairs(spark, "(1, 'a'), (2, 'b'), (3, 'c'), (NULL, 'n')"))])
     warehouse.commit([upsert("t", pairs(spark, "(2, 'B'), (4, 'D')"), ["key"])], {"job": 7})
-    warehouse.commit([remove("t", pairs(spark, "(3, ''), (4, '')").select("key")), append("t", pairs(spark, "(3, 'C')"))])
+    removal = remove("t", pairs(spark, "(3, ''), (4, '')").select("key"))
+    warehouse.commit([removal, append("t", pairs(spark, "(3, 'C')"))])
     expected = [(1, "a"), (2, "B"), (3, "C"), (None, "n")]
 
     reopened = Warehouse(spark, tmp_path)

@@ -34,7 +34,8 @@ def test_conferences_are_ingested_once_across_a_stop(spark, tmp_path):
     expected = list(models.ingest_conferences(raw))
     assert_same_rows(outcomes, expected)
     ids = [row["conference_id"] for row in stored_rows(spark, output, "conferences")]
-    assert len(set(ids)) == len(ids) == len(raw["conferences"]) + sum(outcome == "accepted" for _, outcome, _ in expected)
+    n_accepted = sum(outcome == "accepted" for _, outcome, _ in expected)
+    assert len(set(ids)) == len(ids) == len(raw["conferences"]) + n_accepted
     links = {row["seq"] for row in stored_rows(spark, output, "conference_links")}
     assert len(links) == len(raw["conference_links"]) + sum(hosted for *_, hosted in expected)
     refusals = Warehouse(spark, output).read("quarantine").select("row_id", "reason")
