@@ -25,7 +25,8 @@ def one_edit_apart(texts: DataFrame, keys: Sequence[str], column: str, other: st
     splits = cuts.select(F.xxhash64(*keys, before, after).alias("split"), F.xxhash64(*keys, column).alias("text_id"))
 
     # Only hashes go through the large join. The texts are fetched afterwards and compared for real.
-    met = splits.join(splits.toDF("split", "other_id"), "split").where("text_id <> other_id").drop("split").distinct()
+    shared = splits.hint("merge").join(splits.toDF("split", "other_id"), "split")
+    met = shared.where("text_id <> other_id").drop("split").distinct()
     named = candidates.withColumn("text_id", F.xxhash64(*keys, column))
     others = named.withColumnsRenamed({"text_id": "other_id", column: other})
     pairs = met.join(named, "text_id").join(others, ["other_id", *keys]).where(F.col(column) < F.col(other))

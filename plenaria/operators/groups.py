@@ -1,9 +1,10 @@
-"""Find and rank within groups whose size is not known in advance."""
+"""Find, rank and thin out groups whose size is not known in advance."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ def split_crowded(
     Keys must not be null. This counts the groups right away, so ``rows`` should be cheap to read twice.
     """
     limit = limit or group_limit(rows.sparkSession)
+    if not keys:
+        return (rows, None) if rows.count() <= limit else (rows.limit(0), rows)
     crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     if crowded.isEmpty():
         return rows, None
@@ -26,6 +29,21 @@ def split_crowded(
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """The rows of a stream that it has not carried before. With no watermark, no repeat comes too late.
+
+    Spark sends every copy of a row to the task that holds its state, and a stream cannot aggregate without state. So
+    copies are first dropped within each Arrow batch, which leaves only a trickle of a hot row.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

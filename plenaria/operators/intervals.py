@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenaria.functions.logic import is_true
+from plenaria.functions.logic import all_present, is_true
 from plenaria.operators.joins import join_summary
 
 DATES = ("start_date", "end_date")
@@ -31,7 +31,7 @@ def in_order() -> Column:
 
 def longest_per_start(stays: DataFrame, key: str) -> DataFrame:
     """One stay per key and start date that clashes with whatever any of those stays clashes with."""
-    return stays.dropna(subset=[key, *DATES]).groupBy(key, "start_date").agg(F.max("end_date").alias("end_date"))
+    return stays.where(all_present(key, *DATES)).groupBy(key, "start_date").agg(F.max("end_date").alias("end_date"))
 
 
 def mark_clashes(wanted: DataFrame, held: DataFrame, key: str, flag: str) -> DataFrame:
@@ -39,7 +39,7 @@ def mark_clashes(wanted: DataFrame, held: DataFrame, key: str, flag: str) -> Dat
 
     No pairs are formed. It is enough to know the latest end among the held stays that start by the wanted end.
     """
-    starts = held.dropna(subset=[key, *DATES]).select(
+    starts = held.where(all_present(key, *DATES)).select(
         key, F.col("start_date").alias("end_date"), F.col("end_date").alias("_reach")
     )
     days = starts.unionByName(wanted.select(key, "end_date").dropna(), allowMissingColumns=True)
@@ -55,7 +55,7 @@ def clashing_stays(stays: DataFrame, key: str) -> DataFrame:
     A stay whose dates are in order clashes with itself, so it needs the *second* latest end among the stays that
     start by its end to reach it. A reversed stay needs only the latest.
     """
-    ranges = stays.dropna(subset=[key, *DATES]).groupBy(key, *DATES).count()
+    ranges = stays.where(all_present(key, *DATES)).groupBy(key, *DATES).count()
     moments = ranges.select("*", F.posexplode(F.array(*DATES)).alias("is_end", "day"))
     timeline = Window.partitionBy(key).orderBy("day", "is_end", *DATES)
     before = timeline.rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +77,7 @@ def clashing_pairs(stays: DataFrame, key: str, row_id: str) -> DataFrame:
     with aligned cells of 1, 64 and 4,096 days and joined to the start days inside those cells. So the join
     yields little but true pairs, a busy key is spread over its days, and a stay of centuries costs few rows.
     """
-    dated = stays.dropna(subset=[key, *DATES])
+    dated = stays.where(all_present(key, *DATES))
     stay = F.struct("start_date", row_id, "end_date")
     first, beyond = F.unix_date("start_date").cast("long"), F.unix_date("end_date").cast("long") + 1
     levels = range(_CELL_LEVELS)

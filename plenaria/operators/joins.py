@@ -22,8 +22,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str],
     rules out splitting a hot key. ``least(key, key)`` hides that from it, so the side gets a shuffle of its own. That
     also reveals its true size, and a small one is then broadcast.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(summary.withColumns({key: F.expr(f"least(`{key}`, `{key}`)") for key in keys}), keys, how)
+    twins = {key: f"_summary_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    equal = " AND ".join(f"`{key}` = least(`{twin}`, `{twin}`)" for key, twin in twins.items())
+    return rows.join(summary.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
 def mark_matches(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
@@ -37,15 +38,15 @@ def hot_values(rows: DataFrame, column: str) -> list:
     return rows.select(column).dropna().stat.freqItems([column], _HOT_SHARE).first()[0]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """Inner join in which rows with a ``hot`` key are dealt over all partitions by their ``spread_by`` column.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Inner join in which rows with a ``hot`` key stay as spread out as they are, even if they are all identical.
 
-    Only the hot rows of ``lookup`` are copied.
+    Their salt is the partition they come from. Only the hot rows of ``lookup`` are copied.
     """
     if not hot:
         return rows.join(lookup, key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.when(F.col(key).isin(list(hot)), partitions).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
+    dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [key, "_salt"]).drop("_salt")

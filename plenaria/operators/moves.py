@@ -32,6 +32,10 @@ class Terms(NamedTuple):
     start_date: int | None
     end_date: int | None
 
+    @classmethod
+    def of(cls, row: tuple) -> Terms:
+        return cls(row.cost, row.start_date, row.end_date)
+
     @property
     def dates(self) -> tuple[int | None, int | None]:
         return self.start_date, self.end_date
@@ -39,8 +43,7 @@ class Terms(NamedTuple):
 
 def try_move(calendar: Calendar, current: Terms, change: tuple) -> tuple[str, Terms]:
     """Apply one change to a conference held in ``calendar``. Returns the outcome and the terms afterwards."""
-    sent = change.cost, change.start_date, change.end_date
-    wanted = Terms(*(old if new is None else new for old, new in zip(current, sent)))
+    wanted = Terms(*(old if new is None else new for old, new in zip(current, Terms.of(change))))
     if change.unreadable or None in wanted or wanted.cost < 0:
         return "invalid", current
     calendar.release(*current.dates)
@@ -129,7 +132,7 @@ def _move(rows: Iterator[tuple]) -> Iterator[tuple]:
     calendar, current = Calendar(), {}
     for row in rows:
         if row.seq is None:
-            current[row.conference_id] = Terms(row.cost, row.start_date, row.end_date)
+            current[row.conference_id] = Terms.of(row)
             calendar.hold(row.start_date, row.end_date)
         else:
             outcome, current[row.conference_id] = try_move(calendar, current[row.conference_id], row)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from plenaria.operators.constraints import parent_id
 from plenaria.operators.frames import union_all
-from plenaria.schema import CASCADE, RELATIONS, RESTRICT, children_of, id_column, relations_of
+from plenaria.operators.joins import join_summary
+from plenaria.schema import CASCADE, RELATIONS, RESTRICT, ForeignKey, children_of, id_column, relations_of
 from plenaria.sources.database import Database
 
 
-def row_name(table: str, column: str | None = None) -> list[Column]:
-    """``table_name`` and ``row_id`` for the row of ``table`` whose id is in ``column``, by default its id column."""
-    return [F.lit(table).alias("table_name"), F.col(column or id_column(table)).alias("row_id")]
+def row_name(table: str) -> list[Column]:
+    """``table_name`` and ``row_id`` for the row of ``table`` that the column named like its id refers to."""
+    return [F.lit(table).alias("table_name"), F.col(id_column(table)).alias("row_id")]
 
 
 def stored_rows(db: Database, tables: Iterable[str]) -> DataFrame:
@@ -60,19 +61,19 @@ def rekey_impact(db: Database, tables: Iterable[str], among: DataFrame | None =
 
     ``among`` narrows the count to some rows before the children are deduplicated, which is the costly step.
     """
-    pointers = union_all(
-        db[child]
-        .where(F.col(key.column).isNotNull())
-        .select(
-            *row_name(table),
-            F.lit(number).alias("relation"),
+
+    def pointers_from(child: str, key: ForeignKey) -> DataFrame:
+        children = db[child].where(F.col(key.column).isNotNull())
+        if among is not None:
+            children = join_summary(children, of_table(among, key.parent), key.column, "left_semi")
+        return children.select(
+            *row_name(key.parent),
+            F.lit(child).alias("child"),
             F.col(id_column(RELATIONS[child].table)).alias("child_id"),
             F.lit(key.on_rekey == RESTRICT).alias("blocks"),
         )
-        .transform(lambda rows: rows if among is None else rows.join(_ids_in(among, table), "row_id", "left_semi"))
-        for table in tables
-        for number, (child, key) in enumerate(children_of(table))
-    )
+
+    pointers = union_all(pointers_from(child, key) for table in tables for child, key in children_of(table))
     return (
         pointers.distinct()
         .groupBy("table_name", "row_id")
@@ -106,10 +107,6 @@ def with_new_ids(db: Database, table: str, changes: DataFrame) -> DataFrame:
     return rows
 
 
-def _ids_in(named: DataFrame, table: str) -> DataFrame:
-    return named.where(F.col("table_name") == table).select("row_id")
-
-
 def _restricted_ids(db: Database, table: str) -> Iterable[DataFrame]:
     for child, key in children_of(table):
         if key.on_delete == RESTRICT:

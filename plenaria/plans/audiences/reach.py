@@ -21,13 +21,15 @@ def attendance_by_city_and_year(spark: SparkSession, source: Source) -> DataFram
     db = open_database(spark, source)
     cell = ["city", "start_year"]
     located = db["conferences"].join(db["venues"], "venue_id").withColumn("start_year", F.year("start_date"))
-    admitted = admissions_to(db, conference_sessions(db.with_tables(conferences=located.dropna(subset=cell)), *cell))
+    sessions = db["sessions"].join(located.where(all_present(*cell)), "conference_id")
+    admitted = admissions_to(db, sessions)
+    visits = admitted.select("conference_id", "participant_id", *cell).distinct()
 
-    audiences = admitted.groupBy("conference_id", *cell).agg(F.count_distinct("participant_id").alias("size"))
-    visits = audiences.cube(*cell).agg(F.sum("size").alias("n_visits"), F.count("*").alias("n_conferences"))
-    people = admitted.cube(*cell).agg(F.count_distinct("participant_id").alias("n_participants"))
+    audiences = visits.groupBy("conference_id", *cell).count()
+    totals = audiences.cube(*cell).agg(F.sum("count").alias("n_visits"), F.count("*").alias("n_conferences"))
+    people = visits.cube(*cell).agg(F.count_distinct("participant_id").alias("n_participants"))
     # A row of nothing but nulls makes the total appear even if there is no visit at all.
-    figures = union_all([visits, people, spark.range(1).drop("id")]).groupBy(*cell)
+    figures = union_all([totals, people, spark.range(1).drop("id")]).groupBy(*cell)
     counts = [F.zeroifnull(F.max(count)).alias(count) for count in ("n_visits", "n_conferences", "n_participants")]
     grains = {"city_year": all_present(*cell), "city": all_present("city"), "year": all_present("start_year")}
     return figures.agg(*counts).select(first_label(grains, "total").alias("grain"), "*")

@@ -23,7 +23,7 @@ def conference_sessions(db: Database, *conference_columns: Column | str) -> Data
 
 def dated_sessions(db: Database) -> DataFrame:
     """``session_id, conference_id, on_date`` of the sessions that have a date and a stored conference."""
-    dated = conference_sessions(db).dropna(subset="session_date")
+    dated = conference_sessions(db).where("session_date IS NOT NULL")
     return dated.select("session_id", "conference_id", F.col("session_date").alias("on_date"))
 
 
@@ -81,7 +81,7 @@ def funder_balances(db: Database) -> DataFrame:
     """``funder, budget, spent, n_conferences, available`` for the funders that have a budget."""
     by_funder = db["conferences"].groupBy("funder")
     spending = by_funder.agg(F.sum("cost").alias("spent"), F.count("*").alias("n_conferences"))
-    balances = db["funders"].dropna(subset="budget").join(spending, "funder", "left")
+    balances = db["funders"].where("budget IS NOT NULL").join(spending, "funder", "left")
     return balances.fillna(0, ["spent", "n_conferences"]).withColumn("available", F.col("budget") - F.col("spent"))
 
 
@@ -98,7 +98,8 @@ def latest_hosted_ends(db: Database) -> DataFrame:
 
 def teams(db: Database) -> DataFrame:
     """The distinct ``conference_id, organizer_id`` of the assignment links, stored or not."""
-    return db["assignments"].select("conference_id", "organizer_id").dropna().distinct()
+    link = ["conference_id", "organizer_id"]
+    return db["assignments"].where(all_present(*link)).select(*link).distinct()
 
 
 def stored_teams(db: Database) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.functions.logic import all_present
 from plenaria.operators.constraints import parent_id
 from plenaria.operators.frames import union_all
 from plenaria.operators.joins import join_summary
@@ -38,7 +39,7 @@ def check_unique_address(spark: SparkSession, source: Source) -> DataFrame:
     Columns: ``venue_id, first_venue_id, n_venues``.
     """
     address = RELATIONS["venues"].key
-    venues = open_database(spark, source)["venues"].dropna(subset=address)
+    venues = open_database(spark, source)["venues"].where(all_present(*address))
     counts = venues.groupBy(*address).agg(F.min("venue_id").alias("first_venue_id"), F.count("*").alias("n_venues"))
     return join_summary(venues, counts.where("n_venues > 1"), address).select("venue_id", "first_venue_id", "n_venues")
 
@@ -75,7 +76,7 @@ def childless(db: Database, parent: str, child: str) -> DataFrame:
 
 def _repeated_keys(db: Database, name: str, relation: str) -> DataFrame:
     id_a, id_b = RELATIONS[relation].key
-    keys = db[relation].dropna(subset=[id_a, id_b]).groupBy(F.col(id_a).alias("id_a"), F.col(id_b).alias("id_b"))
+    keys = db[relation].where(all_present(id_a, id_b)).groupBy(F.col(id_a).alias("id_a"), F.col(id_b).alias("id_b"))
     counted = keys.agg(F.count_distinct("seq").alias("n_rows"), F.min("seq").alias("kept_seq"))
     return counted.where("n_rows > 1").select(F.lit(name).alias("key_name"), "*")
 

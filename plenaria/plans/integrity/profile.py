@@ -33,7 +33,7 @@ def coerce_types(spark: SparkSession, source: Source) -> DataFrame:
     One row per request and field sent. Columns: ``seq, field_name, readable, int_value, date_value, time_value``.
     """
     requests = open_database(spark, source).once("requests", *(f"payload.{name}" for name in READERS))
-    sent = requests.unpivot("seq", list(READERS), "field_name", "text").dropna(subset="text")
+    sent = requests.unpivot("seq", list(READERS), "field_name", "text").where("text IS NOT NULL")
 
     def value(reader: Callable[[str], Column]) -> Column:
         fields = [name for name in READERS if READERS[name] is reader]

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.functions.logic import all_present
 from plenaria.functions.text import is_yes, tidy
 from plenaria.plans.learning.linear import LinearModel, clipped
 from plenaria.sources.database import Database, Source, open_database
@@ -34,9 +35,10 @@ def predict_participant_flag(
     """
     admissions = _described(open_database(spark, source))
     earlier = F.col("admitted_at") < F.lit(cutoff).cast("timestamp_ntz")
-    labelled = admissions.where(earlier).withColumn("label", F.col("is_active").cast("double")).dropna(subset="label")
+    known = admissions.where(earlier).where("is_active IS NOT NULL")
+    labelled = known.withColumn("label", F.col("is_active").cast("double"))
     examples = materialize(labelled.groupBy(*_TRAITS, "label").agg(F.count("*").alias("weight")))
-    by_use = examples.dropna(subset="title").groupBy("title").agg(F.sum("weight").alias("uses"))
+    by_use = examples.where("title IS NOT NULL").groupBy("title").agg(F.sum("weight").alias("uses"))
     titles = [row.title for row in by_use.orderBy(F.desc("uses"), "title").take(_WEIGHTED_TITLES)]
     model = LinearModel.fit(examples, _features(titles), "binomial")
     model.save(open_warehouse(spark, output, _MODEL), _MODEL)
@@ -52,7 +54,7 @@ def score_admissions(spark: SparkSession, source: Source, model_folder: str) ->
 def _described(db: Database) -> DataFrame:
     flags = is_yes("participant_flag").alias("is_active"), is_yes("keynote_flag").alias("is_keynote")
     booking = ["session_id", "participant_id", "admitted_at"]
-    admissions = db.once("admissions", *booking, *flags).dropna(subset=booking)
+    admissions = db.once("admissions", *booking, *flags).where(all_present(*booking))
     people = db["participants"].select("participant_id", tidy("title").alias("title"), "birth_date")
     age = F.year("admitted_at") - F.year("birth_date")
     days_ahead = F.datediff("session_date", F.col("admitted_at").cast("date"))

@@ -91,7 +91,7 @@ def keynote_sessions(spark: SparkSession, source: Source) -> DataFrame:
 
 def agenda_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """``session_id, n_entries, n_priced``: how many entries a session's agenda has, and how many have a cost."""
-    entries = open_database(spark, source).once("agenda", "session_id", "cost").dropna(subset="session_id")
+    entries = open_database(spark, source).once("agenda", "session_id", "cost").where("session_id IS NOT NULL")
     return entries.groupBy("session_id").agg(F.count("*").alias("n_entries"), F.count("cost").alias("n_priced"))
 
 

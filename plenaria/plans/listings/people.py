@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.dates import age_in_years
+from plenaria.functions.logic import all_present
 from plenaria.functions.text import is_yes
 from plenaria.plans.facts import teams
 from plenaria.schema import AS_OF
@@ -40,13 +41,13 @@ def participant_ages(spark: SparkSession, source: Source, as_of: date = AS_OF) -
 
 def mean_age_by_title(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """``title, mean_age`` over the participants with that title and a birth date."""
-    participants = open_database(spark, source)["participants"].dropna(subset=["title", "birth_date"])
+    participants = open_database(spark, source)["participants"].where(all_present("title", "birth_date"))
     return participants.groupBy("title").agg(F.avg(age_in_years("birth_date", as_of)).alias("mean_age"))
 
 
 def sessions_per_participant(spark: SparkSession, source: Source) -> DataFrame:
     """``participant_id, n_sessions``: the distinct sessions that each admitted person is booked into."""
-    admissions = open_database(spark, source)["admissions"].dropna(subset="participant_id")
+    admissions = open_database(spark, source)["admissions"].where("participant_id IS NOT NULL")
     return admissions.groupBy("participant_id").agg(F.count_distinct("session_id").alias("n_sessions"))
 
 
@@ -72,7 +73,7 @@ def staffing_roster(spark: SparkSession, source: Source) -> DataFrame:
 def overworked_chairs(spark: SparkSession, source: Source, min_sessions: int = 3) -> DataFrame:
     """``conference_id, coordinator_id, last_name, n_sessions`` where one person chairs ``min_sessions`` or more."""
     db = open_database(spark, source)
-    chaired = db["sessions"].dropna(subset="conference_id").groupBy("conference_id", "coordinator_id")
+    chaired = db["sessions"].where("conference_id IS NOT NULL").groupBy("conference_id", "coordinator_id")
     busy = chaired.agg(F.count("*").alias("n_sessions")).where(F.col("n_sessions") >= min_sessions)
     named = busy.join(db["coordinators"], "coordinator_id")
     return named.select("conference_id", "coordinator_id", "last_name", "n_sessions")

@@ -29,7 +29,7 @@ def session_programme(spark: SparkSession, source: Source) -> DataFrame:
         F.coalesce(read_time("session_time"), F.lit(_NO_TIME)),
         *id_levels("session_id"),
     ]
-    sessions = db["sessions"].dropna(subset="conference_id")
+    sessions = db["sessions"].where("conference_id IS NOT NULL")
     slots = with_running(sessions, ["conference_id"], order, earlier=count_before())
     chairs = db["coordinators"].select("coordinator_id", F.col("last_name").alias("chair"))
 
@@ -77,7 +77,7 @@ def coordinator_double_bookings(spark: SparkSession, source: Source) -> DataFram
     """
     slot = ["coordinator_id", "session_date", "session_time"]
     sessions = open_database(spark, source)["sessions"].withColumn("session_time", read_time("session_time"))
-    bookings = sessions.dropna(subset=slot).groupBy(*slot).agg(
+    bookings = sessions.where(all_present(*slot)).groupBy(*slot).agg(
         F.count("*").alias("n_sessions"),
         F.count_distinct("conference_id").alias("n_conferences"),
         F.min("session_id").alias("first_session_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plenaria.functions.logic import all_present
 from plenaria.plans.facts import per_conference
 from plenaria.sources.database import Source, open_database
 
@@ -18,7 +19,7 @@ def funder_spend_ledger(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     by_kind = [F.sum(F.when(F.col("kind") == kind, F.col("cost"))).alias(f"{kind}_cost") for kind in ("talk", "extra")]
     agenda = per_conference(db, db.once("agenda", "kind", "session_id", "cost").groupBy("session_id").agg(*by_kind))
-    conferences = db["conferences"].dropna(subset=["funder", "start_date"]).withColumnRenamed("cost", "base_cost")
+    conferences = db["conferences"].where(all_present("funder", "start_date")).withColumnRenamed("cost", "base_cost")
     years = (
         conferences.join(agenda, "conference_id", "left")
         .groupBy("funder", F.year("start_date").alias("start_year"))

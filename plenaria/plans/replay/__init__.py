@@ -6,7 +6,8 @@ decided in layers, and each layer is split by key:
 1. Participants and organizers, which nothing can block (:mod:`.layers`).
 2. Committees and coordinators, which are free once the people in their way are gone.
 3. Sessions and conferences, which depend on each other.
-4. Venues, bookings and budgets (:mod:`.bookings`), and then new addresses and hostings.
+4. Venues, bookings and budgets (:mod:`.bookings`).
+5. The remaining inserts, and hostings (:mod:`.inserts`).
 
 A layer hands on *moments*: the ``seq`` at which a row is deleted, and so the ``seq`` from which its parent is free.
 Rows are followed through changes of id by their *origin*, the id they had before the batch (:mod:`.identity`).

@@ -48,7 +48,7 @@ class Batch:
         """End the batch before any group of ``events`` outgrows a task, and return the events within it."""
         limit = serial_limit(self.db.spark)
         if self._n_requests > limit:
-            beyond = first_beyond(self.within(events).dropna(subset="seq"), keys, "seq", limit)
+            beyond = first_beyond(self.within(events).where("seq IS NOT NULL"), keys, "seq", limit)
             if beyond is not None:
                 self.last_seq = beyond - 1
         return self.within(events)

@@ -1,30 +1,29 @@
-"""The last layer: venues and the conferences that come, move and go there, under both the venue and budget rules.
+"""Venues and the conferences that come, move and go there, under both the venue rule and the budget rule.
 
 A venue with conferences can be neither deleted nor renumbered. So a calendar can belong to a venue's id: it is
-empty whenever that id changes hands.
+empty whenever that id changes hands. Beside the events of :mod:`.identity`, a venue's id has four more: ``held`` for
+a stored stay, and ``insert``, ``update`` and ``cancel`` for what happens to conferences.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.functions.logic import first_label, is_true
 from plenaria.operators.folding import fold_groups
 from plenaria.operators.frames import union_all
-from plenaria.operators.intervals import DATES, Calendar
-from plenaria.operators.joins import join_summary, mark_matches
+from plenaria.operators.intervals import Calendar
+from plenaria.operators.joins import join_summary
 from plenaria.operators.moves import TERMS, Terms, starting_stays, terms_schema, try_move
 from plenaria.operators.references import row_name
-from plenaria.plans.facts import funder_balances, hosted_conferences
+from plenaria.plans.facts import funder_balances
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.identity import NEVER, Register, deletions, identity_events, lookups
 from plenaria.plans.replay.layers import changes_to, held_rows, until_deleted
-from plenaria.schema import RELATIONS
 from plenaria.session import group_limit
 from plenaria.sources.requests import typed_requests
 from plenaria.sources.scratch import materialize
@@ -35,70 +34,42 @@ _MAX_PASSES = 32
 def decide_bookings(batch: Batch, identities: DataFrame) -> DataFrame:
     """Decide the deletes and key changes of venues, and the inserts and updates of conferences.
 
-    Each decision has the conference's terms afterwards and its ``charge`` to the funder, if that can pay.
+    The work is split by venue and by funder. Only a few events, or a bounded stretch of one long chain of dependence,
+    are folded together. Decisions have the columns of :func:`.identity.resolve`, and the conference's id and terms.
     """
-    events = materialize(_booking_events(batch, identities))
+    events = materialize(_events(batch, identities))
     decided = _by_venue_and_funder(batch, events) if events.count() > group_limit(batch.db.spark) else None
     if decided is None:
-        due = batch.admit(events.withColumn("all", F.lit(0)), ["all"]).drop("all")
-        active = due.dropna(subset="seq").select("group").distinct()
-        decided = materialize(_fold(due.join(active, "group"), []))
+        due = batch.admit(events, [])
+        active = due.where("seq IS NOT NULL").select("group").distinct()
+        decided = materialize(_fold(join_summary(due, active, "group"), []))
     return decided.withColumns({"table_name": F.lit("venues"), "born": F.lit(None).cast("long")})
 
 
-def decide_new_venues(batch: Batch, bookings: DataFrame) -> DataFrame:
-    """Add ``outcome`` to the venue inserts. An address goes to the first valid request after its venue is deleted."""
-    address = list(RELATIONS["venues"].key)
-    standing = batch.db["venues"].join(deletions(bookings, "venues"), "venue_id", "left").groupBy(*address)
-    standing = standing.agg(F.max(F.coalesce("deleted_at", F.lit(NEVER))).alias("until"))
-    requests = join_summary(batch.inserts["venue"], standing, address, "left")
-    eligible = requests.where(F.col("fault").isNull() & ~is_true(F.col("seq") < F.col("until")))
-    judged = join_summary(requests, eligible.groupBy(*address).agg(F.min("seq").alias("first")), address, "left")
-    cases = {"invalid": F.col("fault").isNotNull(), "accepted": F.col("seq") == F.col("first")}
-    outcome = first_label(cases, "duplicate")
-    return judged.withColumn("outcome", outcome)
-
-
-def decide_hostings(batch: Batch, bookings: DataFrame, accepted: DataFrame) -> DataFrame:
-    """``seq, conference_id, venue_id`` of the ``accepted`` conferences that start after all their venue then hosts."""
-    applied = bookings.where("verb IN ('update', 'cancel') AND outcome = 'applied'")
-    changes = applied.select("seq", "conference_id", "end_date")
-    venues = accepted.select("venue_id").distinct()
-    hosted = join_summary(hosted_conferences(batch.db), venues, "venue_id", "left_semi").distinct()
-    marked = mark_matches(hosted, changes.select("conference_id").distinct(), "changes")
-    ends = marked.groupBy("venue_id", F.when(F.col("changes"), F.col("conference_id")).alias("conference_id"))
-    events = union_all(
-        [
-            ends.agg(F.max("end_date").alias("end_date")),
-            hosted.select("venue_id", "conference_id").join(changes, "conference_id"),
-            accepted.select("seq", "conference_id", "venue_id", *DATES),
-        ]
-    )
-    events = batch.admit(events, ["venue_id"])
-    return fold_groups(events, ["venue_id"], ["seq"], _host, "seq long, conference_id long, venue_id long")
-
-
-def _booking_events(batch: Batch, identities: DataFrame) -> DataFrame:
-    """The events on venue ids, the ``insert``, ``update`` and ``cancel`` of conferences, and the ``held`` stays."""
-    db, cancelled = batch.db, deletions(identities, "conferences")
-    targets = lookups(identities, "conferences", "conference_id")
-    updates = typed_requests(db, "update", "conference", *TERMS).join(targets, "seq")
-    cancels = cancelled.withColumnRenamed("deleted_at", "seq")
-    changes = union_all([updates.withColumn("verb", F.lit("update")), cancels.withColumn("verb", F.lit("cancel"))])
-    changes = changes.join(db["conferences"].select("conference_id", "venue_id", "funder"), "conference_id")
-    inserts = batch.inserts["conference"].where("fault IS NULL").select("seq", "venue_id", "funder", *TERMS)
-    requests = union_all([changes, inserts.withColumn("verb", F.lit("insert"))])
-    requests = materialize(join_summary(requests, funder_balances(db).select("funder", "available"), "funder", "left"))
-
+def _events(batch: Batch, identities: DataFrame) -> DataFrame:
     def at_venue(rows: DataFrame) -> DataFrame:
         return rows.select("*", *row_name("venues")).drop("venue_id")
 
+    db, cancelled = batch.db, deletions(identities, "conferences")
+    requests = materialize(_conference_requests(batch, identities))
     in_use = [until_deleted(db[children], "venue_id", cancelled) for children in ("conferences", "hostings")]
-    on_ids = union_all([changes_to(batch, "venues"), at_venue(requests)])
-    stays = starting_stays(db["conferences"], requests, "venue_id").withColumn("verb", F.lit("held"))
     venues = held_rows(db, "venues", on_delete=in_use, on_rekey=in_use)
-    events = [identity_events(batch, on_ids, venues), batch.with_group(at_venue(stays))]
-    return union_all(events).withColumn("affordable", F.lit(None).cast("boolean"))
+    on_ids = identity_events(batch, union_all([changes_to(batch, "venues"), at_venue(requests)]), venues)
+    stays = starting_stays(db["conferences"], requests, "venue_id").withColumn("verb", F.lit("held"))
+    return union_all([on_ids, batch.with_group(at_venue(stays))]).withColumn("affordable", F.lit(None).cast("boolean"))
+
+
+def _conference_requests(batch: Batch, identities: DataFrame) -> DataFrame:
+    """Inserts, updates and applied deletes, each with its venue, its funder and what that had ``available``."""
+    db = batch.db
+    targets = lookups(identities, "conferences", "conference_id")
+    updates = typed_requests(db, "update", "conference", *TERMS).withColumn("verb", F.lit("update"))
+    cancels = deletions(identities, "conferences", "seq").withColumn("verb", F.lit("cancel"))
+    places = db["conferences"].select("conference_id", "venue_id", "funder")
+    changes = union_all([updates.join(targets, "seq"), cancels]).join(places, "conference_id")
+    inserts = batch.inserts["conference"].where("fault IS NULL").select("seq", "venue_id", "funder", *TERMS)
+    requests = union_all([changes, inserts.withColumn("verb", F.lit("insert"))])
+    return join_summary(requests, funder_balances(db).select("funder", "available"), "funder", "left")
 
 
 def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
@@ -110,7 +81,7 @@ def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
     assumed = events = batch.admit(events, ["group"])
     for _ in range(_MAX_PASSES):
         decided = materialize(_fold(batch.within(assumed), ["group"]))
-        limited = decided.dropna(subset=["available", "charge"])
+        limited = decided.where("available IS NOT NULL AND charge IS NOT NULL")
         charges = limited.select("funder", "seq", "verb", "outcome", "available", "cost", "charge")
         schema = "seq long, affordable boolean, misjudged boolean"
         verdicts = materialize(fold_groups(batch.admit(charges, ["funder"]), ["funder"], ["seq"], _audit, schema))
@@ -121,58 +92,85 @@ def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
 
 
 def _fold(events: DataFrame, keys: list[str]) -> DataFrame:
-    request = "seq long, verb string, new_id long, conference_id long, funder string, available long"
-    schema = f"{request}, outcome string, origin long, {terms_schema(events)}, charge long"
-    return fold_groups(events, keys, ["seq"], _book, schema)
+    def book(group: Iterator[tuple]) -> Iterator[tuple]:
+        bookings = _Bookings()
+        for event in group:
+            if event.seq is None:
+                bookings.store(event)
+            else:
+                outcome, terms, charge, origin = bookings.apply(event)
+                request = event.seq, event.verb, event.new_id, event.conference_id, event.funder, event.available
+                yield *request, outcome, *terms, charge, origin
+
+    echoed = "seq long, verb string, new_id long, conference_id long, funder string, available long"
+    schema = f"{echoed}, outcome string, {terms_schema(events)}, charge long, origin long"
+    return fold_groups(events, keys, ["seq"], book, schema)
+
+
+class _Decision(NamedTuple):
+    """``charge`` is what a request costs its funder, or would if affordable. ``origin`` is a changed venue's."""
 
+    outcome: str
+    terms: Terms = Terms(None, None, None)
+    charge: int | None = None
+    origin: int | None = None
 
-def _book(events: Iterator[tuple]) -> Iterator[tuple]:
-    venues, calendars, spent, current = Register(), defaultdict(Calendar), Counter(), {}
-    for event in events:
-        calendar, terms = calendars[event.row_id], Terms(event.cost, event.start_date, event.end_date)
-        origin = charge = None
+
+class _Bookings:
+    """The venues of one group, with their calendars and the spending that they see."""
+
+    def __init__(self) -> None:
+        self._venues = Register()
+        self._calendars: dict[int, Calendar] = defaultdict(Calendar)
+        self._terms: dict[int | None, Terms] = {}
+        self._spent: Counter[str] = Counter()
+
+    def store(self, event: tuple) -> None:
         if event.verb == "stored":
-            venues.store(event)
-            continue
-        if event.verb == "held":
-            current[event.conference_id] = terms
-            calendar.hold(*terms.dates)
-            continue
-        if event.verb == "insert":
-            outcome, charge = _insert(event, terms, venues, calendar, spent[event.funder])
-        elif event.verb == "update":
-            outcome, terms = try_move(calendar, current[event.conference_id], event)
-            charge, current[event.conference_id] = terms.cost - current[event.conference_id].cost, terms
-        elif event.verb == "cancel":
-            calendar.release(*current[event.conference_id].dates)
-            outcome, charge = "applied", -current.pop(event.conference_id).cost
+            self._venues.store(event)
         else:
-            outcome, venue = venues.apply(event)
-            origin = venue and venue.origin
-        if charge and outcome != "over_budget":
-            spent[event.funder] += charge
-        request = event.seq, event.verb, event.new_id, event.conference_id, event.funder, event.available
-        yield *request, outcome, origin, *terms, charge
-
-
-def _insert(event: tuple, terms: Terms, venues: Register, calendar: Calendar, spent: int) -> tuple[str, int | None]:
-    venue = venues.find(event.table_name, event.row_id, event.seq)
-    if venue is None:
-        return "invalid", None
-    affordable = event.affordable
-    if affordable is None:
-        affordable = event.available is None or terms.cost <= event.available - spent
-    if calendar.clashes(*terms.dates):
-        return "venue_clash" if affordable else "over_budget", 0
-    if not affordable:
-        return "over_budget", terms.cost
-    calendar.hold(*terms.dates)
-    venue.hold(NEVER, NEVER)
-    return "accepted", terms.cost
+            self._terms[event.conference_id] = Terms.of(event)
+            self._calendars[event.row_id].hold(event.start_date, event.end_date)
+
+    def apply(self, event: tuple) -> _Decision:
+        if event.verb in ("delete", "rekey"):
+            outcome, venue = self._venues.apply(event)
+            return _Decision(outcome, origin=venue.origin if venue else None)
+        decide = {"insert": self._insert, "update": self._update, "cancel": self._cancel}[event.verb]
+        decision = decide(event, self._calendars[event.row_id])
+        if decision.outcome in ("accepted", "applied"):
+            self._spent[event.funder] += decision.charge
+        return decision
+
+    def _insert(self, event: tuple, calendar: Calendar) -> _Decision:
+        terms, venue = Terms.of(event), self._venues.find(event.table_name, event.row_id, event.seq)
+        if venue is None:
+            return _Decision("invalid")
+        affordable = event.affordable
+        if affordable is None:
+            affordable = event.available is None or terms.cost <= event.available - self._spent[event.funder]
+        if calendar.clashes(*terms.dates):
+            return _Decision("venue_clash" if affordable else "over_budget", terms, 0)
+        if not affordable:
+            return _Decision("over_budget", terms, terms.cost)
+        calendar.hold(*terms.dates)
+        venue.hold(NEVER, NEVER)
+        return _Decision("accepted", terms, terms.cost)
+
+    def _update(self, event: tuple, calendar: Calendar) -> _Decision:
+        before = self._terms[event.conference_id]
+        outcome, after = try_move(calendar, before, event)
+        self._terms[event.conference_id] = after
+        return _Decision(outcome, after, after.cost - before.cost)
+
+    def _cancel(self, event: tuple, calendar: Calendar) -> _Decision:
+        terms = self._terms.pop(event.conference_id)
+        calendar.release(*terms.dates)
+        return _Decision("applied", charge=-terms.cost)
 
 
 def _audit(charges: Iterator[tuple]) -> Iterator[tuple]:
-    """Go through one funder's charges, and say of each insert whether it was affordable and was taken to be."""
+    """Go through one funder's charges, and say of each insert whether it was affordable, and if it was misjudged."""
     spent = 0
     for entry in charges:
         affordable = entry.verb != "insert" or entry.cost <= entry.available - spent
@@ -180,16 +178,3 @@ def _audit(charges: Iterator[tuple]) -> Iterator[tuple]:
             spent += entry.charge
         if entry.verb == "insert":
             yield entry.seq, affordable, affordable == (entry.outcome == "over_budget")
-
-
-def _host(events: Iterator[tuple]) -> Iterator[tuple]:
-    """An event with a start date is a new conference. Any other sets, or with null clears, a hosted one's end."""
-    last_days, ends = Calendar(), {}
-    for event in events:
-        if event.start_date is not None:
-            if last_days.clashes(event.start_date, inf):
-                continue
-            yield event.seq, event.conference_id, event.venue_id
-        before, ends[event.conference_id] = ends.get(event.conference_id), event.end_date
-        last_days.release(before, before)
-        last_days.hold(event.end_date, event.end_date)

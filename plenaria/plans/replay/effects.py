@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.functions.logic import all_present, first_label
+from plenaria.functions.logic import first_label
 from plenaria.operators.frames import run_together, union_all
 from plenaria.operators.moves import after_moves
 from plenaria.operators.references import reach_of, with_dependants, with_new_ids, without_rows
 from plenaria.operators.updates import with_replacements
 from plenaria.plans.replay.batch import Batch
-from plenaria.plans.replay.bookings import decide_bookings, decide_hostings, decide_new_venues
-from plenaria.plans.replay.identity import deletions, lookups
+from plenaria.plans.replay.bookings import decide_bookings
+from plenaria.plans.replay.identity import deletions
+from plenaria.plans.replay.inserts import decide_hostings, decide_inserts
 from plenaria.plans.replay.layers import decide_identities
 from plenaria.plans.replay.questions import answer_presence, answer_reports
 from plenaria.plans.writes.conferences import hosting_links
@@ -38,14 +39,8 @@ def decide(batch: Batch) -> Decisions:
     """Run every layer. Any of them may end the batch early, so the results are cut to it last."""
     identities = decide_identities(batch)
     bookings = decide_bookings(batch, identities)
-    conferences = batch.inserts["conference"].join(bookings.select("seq", "outcome"), "seq", "left")
-    inserts = {
-        "venues": decide_new_venues(batch, bookings),
-        "participants": batch.inserts["participant"].withColumn("outcome", F.coalesce("fault", F.lit("accepted"))),
-        "conferences": conferences.fillna("invalid", "outcome"),
-        "sessions": _judge_new_sessions(batch.inserts["session"], identities),
-    }
-    hostings = decide_hostings(batch, bookings, conferences.where("outcome = 'accepted'"))
+    inserts = decide_inserts(batch, identities, bookings)
+    hostings = decide_hostings(batch, bookings, inserts["conferences"].where("outcome = 'accepted'"))
     steps = [partial(materialize, batch.within(rows)) for rows in (hostings, *inserts.values())]
     hostings, *judged = run_together(batch.db.spark, steps)
     return Decisions(batch.within(identities), batch.within(bookings), dict(zip(inserts, judged)), hostings)
@@ -80,12 +75,12 @@ def tables_after(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
     stored = fates.where("born IS NULL")
     deleted = stored.where("deleted").select("table_name", "row_id")
     removed = materialize(with_dependants(db, deleted, ENTITY_TABLES))
-    renumbered = stored.dropna(subset="new_id").select("table_name", "row_id", "new_id")
+    renumbered = stored.where("new_id IS NOT NULL").select("table_name", "row_id", "new_id")
 
     rewritten = fates.where("NOT deleted").join(batch.upserts.select("seq", *PERSON_FIELDS), "seq")
     replacements = rewritten.where("born IS NULL").withColumnRenamed("row_id", "participant_id")
     final_id = F.coalesce("new_id", "row_id").alias("participant_id")
-    newcomers = rewritten.dropna(subset="born").select(final_id, *PERSON_FIELDS)
+    newcomers = rewritten.where("born IS NOT NULL").select(final_id, *PERSON_FIELDS)
     edited = db.with_tables(
         participants=with_replacements(db["participants"], replacements, "participant_id"),
         conferences=after_moves(db["conferences"], decided.bookings.where("verb = 'update'")),
@@ -99,18 +94,6 @@ def tables_after(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
     return tables | {"participants": tables["participants"].unionByName(newcomers)}
 
 
-def _judge_new_sessions(requests: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add ``outcome``. The coordinator is then named by its origin, so that its later changes of id carry over."""
-    found = requests.drop("coordinator_id").join(lookups(identities, "coordinators", "coordinator_id"), "seq", "left")
-    found = found.join(lookups(identities, "conferences", "conference_origin"), "seq", "left")
-    faults = {
-        "invalid": ~all_present("session_date", "session_time"),
-        "unknown_conference": F.col("conference_origin").isNull(),
-        "unknown_coordinator": F.col("coordinator_id").isNull(),
-    }
-    return found.withColumn("outcome", first_label(faults, "accepted"))
-
-
 def _fates(decided: DataFrame) -> DataFrame:
     """Of each row that changed: whether it is ``deleted``, its last ``new_id``, and its last upsert's ``seq``."""
 

@@ -99,7 +99,7 @@ def resolve(batch: Batch, requests: DataFrame, stored: DataFrame) -> DataFrame:
 
 def identity_events(batch: Batch, requests: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``requests`` that name an id, with the ``stored`` rows whose ids they mention, in their groups."""
-    requests = requests.dropna(subset="row_id")
+    requests = requests.where("row_id IS NOT NULL")
     mentioned = requests.select("table_name", F.explode(F.array("row_id", "new_id")).alias("row_id")).distinct()
     rows = stored.join(mentioned, ["table_name", "row_id"], "left_semi").withColumn("verb", F.lit("stored"))
     events = union_all([requests, rows])

@@ -34,7 +34,7 @@ def answer_reports(db: Database, identities: DataFrame) -> DataFrame:
     visitors = visits(db).join(deletions(identities, "participants", "seq"), "participant_id", "left")
     leaving = visitors.groupBy("conference_id", "seq").agg(F.count("*").alias("leaving"))
     totals = leaving.groupBy("conference_id").agg(F.sum("leaving").alias("total"))
-    timeline = union_all([asked, leaving.dropna(subset="seq")])
+    timeline = union_all([asked, leaving.where("seq IS NOT NULL")])
     counted = running_in_blocks(timeline, ["conference_id"], id_levels("seq"), gone=sum_before(F.col("leaving")))
     return join_summary(counted.where("leaving IS NULL"), totals, "conference_id", "left").select(
         "seq", F.lit("answered").alias("outcome"), (F.zeroifnull("total") - F.col("gone")).alias("n_participants")

@@ -20,6 +20,5 @@ def check_presence(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     questions = presence_questions(db)
     present = presences(db, days=questions.select("conference_id", "on_date").distinct())
-    answered = mark_matches(questions, present, "is_present")
     wording = F.when(F.col("is_present"), message(PRESENT, *PRESENCE_KEY)).otherwise(message(ABSENT, *PRESENCE_KEY))
-    return answered.select(*questions.columns, "is_present", wording.alias("message"))
+    return mark_matches(questions, present, "is_present").withColumn("message", wording)

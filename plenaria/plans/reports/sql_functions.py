@@ -77,7 +77,7 @@ def register_table_functions(spark: SparkSession, source: Source, as_of: date =
     """
     db = open_database(spark, source)
     for name, report in (
-        ("busiest_coordinator", figures.most_active_coordinator(spark, db).dropna(subset="coordinator_id")),
+        ("busiest_coordinator", figures.most_active_coordinator(spark, db).where("coordinator_id IS NOT NULL")),
         ("mean_age", ages.mean_age_all_conferences(spark, db, as_of)),
         ("committee_size", figures.organizers_per_committee(spark, db)),
     ):

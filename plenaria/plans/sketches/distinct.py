@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.functions.logic import first_label
+from plenaria.functions.logic import all_present, first_label
 from plenaria.plans.facts import admissions_to, conference_sessions
 from plenaria.sources.database import Source, open_database
 from plenaria.sources.warehouse import open_warehouse, replace
@@ -32,7 +32,7 @@ def approx_funder_reach(spark: SparkSession, source: Source, output: str | None
     """
     db = open_database(spark, source)
     sessions = conference_sessions(db, "funder", F.year("start_date").alias("start_year"))
-    audiences = admissions_to(db, sessions.dropna(subset=["funder", "start_year"])).groupBy("funder", "start_year")
+    audiences = admissions_to(db, sessions.where(all_present("funder", "start_year"))).groupBy("funder", "start_year")
     warehouse = open_warehouse(spark, output, "funder_audiences")
     warehouse.commit([replace("funder_audiences", audiences.agg(_audience_sketch().alias("sketch")))])
     return reach_from_sketches(warehouse.read("funder_audiences"))

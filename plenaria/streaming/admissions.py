@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import is_true
-from plenaria.operators.joins import hot_values, join_summary, salted_join
+from plenaria.operators.groups import first_sightings
+from plenaria.operators.joins import join_summary
 from plenaria.operators.running import id_levels, max_before, with_running
-from plenaria.plans.facts import ADMISSION_KEY, conference_sessions
+from plenaria.plans.facts import ADMISSION_KEY
 from plenaria.plans.writes.feeds import ADMISSION_INGEST
 from plenaria.plans.writes.job import FeedJob, accumulate
 from plenaria.sources.database import Database, Source
 from plenaria.sources.feeds import Inbox
 from plenaria.sources.scratch import materialize
 from plenaria.sources.warehouse import Warehouse, Write, upsert
-from plenaria.streaming.job import StreamJob, in_any_order, in_arrival_order
+from plenaria.streaming.job import StreamJob, in_any_order, in_arrival_order, with_conference
 
 _ATTENDANCE = "live_attendance"
 _DAILY = "daily_admissions"
@@ -59,12 +60,10 @@ def stream_daily_admissions(
 def _running_attendance(inboxes: Mapping[str, Inbox], db: Database) -> DataFrame:
     """Each admission is seen twice, as a seat and, without its session, as a person. One state dedupes both."""
     inbox = inboxes["admissions"]
-    admissions = inbox.stream().select("seq", *ADMISSION_KEY).dropna()
-    hot = hot_values(inbox.delivered(), "session_id")
-    placed = salted_join(admissions, conference_sessions(db), "session_id", hot, spread_by="seq")
+    placed = with_conference(inbox.stream().select(*ADMISSION_KEY).dropna(), inbox, db)
     seat = F.explode(F.array("session_id", F.lit(None))).alias("seat")
     sightings = placed.select("conference_id", "participant_id", seat)
-    return sightings.dropDuplicates().groupBy("conference_id").agg(
+    return first_sightings(sightings).groupBy("conference_id").agg(
         F.count_if(F.col("seat").isNull()).alias("n_participants"), F.count("seat").alias("n_admissions")
     )
 

@@ -47,7 +47,7 @@ def _questions_and_admissions(inboxes: Mapping[str, Inbox], _: Database) -> Data
 def _answer(batch: DataFrame, db: Database, warehouse: Warehouse) -> list[Write]:
     admissions = batch.select(*ADMISSION_KEY, "admitted_at").join(dated_sessions(db), "session_id")
     arrived = materialize(admissions.groupBy(*PRESENCE_KEY).agg(F.min("admitted_at").alias("admitted_at")))
-    questions, bookings = batch.dropna(subset="seq").select(*_QUESTION), arrived
+    questions, bookings = batch.where("seq IS NOT NULL").select(*_QUESTION), arrived
     if _ANSWERS in warehouse:
         unsettled = warehouse.read(_ANSWERS).where(F.col("answer").isin("absent", "admitted_later"))
         questions = questions.unionByName(unsettled.join(arrived, PRESENCE_KEY, "left_semi").select(*_QUESTION))

@@ -188,8 +188,8 @@ def test_bloom_filter_keeps_every_key_and_passes_few_others(spark):
 def test_salting_spreads_a_hot_key_and_keeps_every_row(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 2900, F.lit(0)))
-    joined = salted_join(rows, spark.range(100).toDF("key"), "key", hot_values(rows, "key"), "id")
+    rows = spark.range(0, 3000, numPartitions=16).withColumn("key", F.greatest(F.col("id") - 2900, F.lit(0)))
+    joined = salted_join(rows, spark.range(100).toDF("key"), "key", hot_values(rows, "key"))
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 1000
