@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -24,6 +25,7 @@ _OPTIONS = {
     "str": {},
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "DataFrame": {"metavar": "PATH"},
     "Sequence[str]": {"nargs": "+", "metavar": "NAME"},
     "Mapping[str, Rule]": {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"},
 }
@@ -47,6 +49,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, query: Callable[..., DataFrame], source: str, output: str | None, **options) -> DataFrame:
     """A job writes to ``output`` by itself. The result of any other query is stored there under the query's name."""
+    if path := options.get("rows"):
+        reader = spark.read.options(header=True, multiLine=True, escape='"')
+        options["rows"] = reader.csv(path) if path.endswith(".csv") else spark.read.parquet(path)
     if "output" in inspect.signature(query).parameters:
         return query(spark, source, output=output, **options)
     result = query(spark, source, **options)
@@ -69,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, query in sorted(catalog.queries().items()):
-        command = add_command(name, inspect.getdoc(query).replace("``", ""))
+        command = add_command(name, re.sub(r":\w+:|`", "", inspect.getdoc(query)))
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             if parameter.name != "output":
                 required = parameter.default is parameter.empty
@@ -77,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
                     "--" + parameter.name.replace("_", "-"),
                     default=argparse.SUPPRESS,
                     required=required,
-                    help=None if required else f"default: {parameter.default}",
+                    help=None if required or parameter.default is None else f"default: {parameter.default}",
                     **_OPTIONS[parameter.annotation.removesuffix(" | None")],
                 )
 

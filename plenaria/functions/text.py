@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column
@@ -37,3 +38,8 @@ def tidy_spacing(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of the letters a to z in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+
+
+def as_json(columns: Sequence[str]) -> Column:
+    """The named columns as one JSON object, without the nulls, and with timestamps to the microsecond."""
+    return F.to_json(F.expr(f"struct({', '.join(columns)})"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import all_present, any_of, first_label, is_true
 from plenaria.functions.text import unpadded_length
 from plenaria.operators.joins import join_summary
-from plenaria.schema import AS_OF, CHECKS, id_column, parents_of, relations_of
+from plenaria.schema import AS_OF, CHECKS, FEEDS, id_column, parents_of, relations_of
 from plenaria.sources.database import Database
 
 ROW_FAULTS = ("too_long", "missing", "check")
@@ -106,10 +106,12 @@ def with_first_of_key(
 
     A key is held by its ``stored`` row if there is one, otherwise by the ``eligible`` row with the lowest id. A key
     with a null part equals no other. Only contested keys are joined back, and they are usually few.
+
+    The repeated rows of a feed come back once. That join has brought them together, so this costs no further shuffle.
     """
     row_id, parts = id_column(table), key_parts(table)
     if not parts:
-        return rows.withColumn("first_id", F.col(row_id))
+        return _once(rows, table).withColumn("first_id", F.col(row_id))
     keyed = rows.withColumns(parts)
     claims = keyed.where(all_present(*parts))
     claims = (claims if eligible is None else claims.where(eligible)).select(*parts, row_id)
@@ -119,14 +121,14 @@ def with_first_of_key(
         holders = holders.join(taken.groupBy(*parts).agg(F.min(row_id).alias("_stored")), list(parts), "left")
         holders = holders.withColumn("first_id", F.coalesce("_stored", "first_id"))
     contested = holders.where(F.col("first_id") != F.col("_last")).select(*parts, "first_id")
-    joined = join_summary(keyed, contested, parts, "left").drop(*parts)
+    joined = _once(join_summary(keyed, contested, parts, "left"), table).drop(*parts)
     return joined.withColumn("first_id", F.coalesce("first_id", row_id))
 
 
 def screen(
     rows: DataFrame, table: str, db: Database, stored: DataFrame | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Judge ``rows`` for ``table`` under all its rules, with parents from ``db``. Text comes back cut to width.
+    """Judge ``rows`` under all rules of ``table``, with parents from ``db``. Each comes back once, cut to width.
 
     Adds ``reason``, null for a row that may be stored and otherwise the first of ``too_long``, ``missing``,
     ``check``, ``orphan`` and ``duplicate`` that applies. For callers that rank faults otherwise, it also adds one
@@ -143,5 +145,9 @@ def screen(
     return judged.withColumn("reason", first_label(reasons))
 
 
+def _once(rows: DataFrame, table: str) -> DataFrame:
+    return rows.distinct() if table in FEEDS else rows
+
+
 def _of_kinds(kinds: list[str | None], condition: Column) -> Column:
     return condition if None in kinds else F.col("kind").isin(kinds) & condition

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plenaria.functions.logic import all_present
 from plenaria.operators.groups import split_crowded
 
 
@@ -58,7 +59,9 @@ def running_in_blocks(
 ) -> DataFrame:
     """Like :func:`with_running`, for keys so few that every group is taken to be crowded."""
     named = {f"_level{depth}": level for depth, level in enumerate(levels)}
-    return _in_blocks(_with_values(rows.withColumns(named), measures), keys, list(named), measures).drop(*named)
+    # The joins would add this filter to some branches only. Stating it for all lets them share the input's shuffle.
+    levelled = rows.withColumns(named).where(all_present(*keys, *named))
+    return _in_blocks(_with_values(levelled, measures), keys, list(named), measures).drop(*named)
 
 
 def first_beyond(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> int | None:

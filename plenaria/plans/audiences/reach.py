@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present, first_label
 from plenaria.operators.frames import union_all
-from plenaria.plans.facts import admissions_to, conference_sessions
+from plenaria.plans.facts import admissions_to
 from plenaria.sources.database import Source, open_database
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present
+from plenaria.functions.text import as_json
 from plenaria.operators.constraints import parent_id
 from plenaria.operators.frames import union_all
 from plenaria.operators.joins import join_summary
 from plenaria.operators.references import row_name
-from plenaria.schema import RELATIONS, RULED_TABLES, id_column, parents_of
+from plenaria.schema import RELATIONS, RULED_TABLES, TABLES, id_column, parents_of
 from plenaria.sources.database import Database, Source, open_database
 
 _COMPOSITE_KEYS = {"admission": "admissions", "assignment": "assignments", "hosting": "hostings"}
@@ -33,6 +34,22 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_repeated_keys(db, name, relation) for name, relation in _COMPOSITE_KEYS.items())
 
 
+def check_unique_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """Verify that the first column of each table identifies its rows, which every other job takes for granted.
+
+    One row per table that has any. Columns: ``table_name, n_ids, n_repeated_ids, n_conflicting_ids`` and
+    ``n_rows_without_id``. Only feeds may repeat an id, and only with the same values, which are compared by hash.
+    """
+    db = open_database(spark, source)
+    ids = union_all(_id_usage(db, table) for table in TABLES)
+    return ids.groupBy("table_name").agg(
+        F.count_if("has_id").alias("n_ids"),
+        F.count_if(F.expr("has_id AND n_rows > 1")).alias("n_repeated_ids"),
+        F.count_if(F.expr("has_id AND differs")).alias("n_conflicting_ids"),
+        F.sum(F.when(F.col("has_id"), 0).otherwise(F.col("n_rows"))).alias("n_rows_without_id"),
+    )
+
+
 def check_unique_address(spark: SparkSession, source: Source) -> DataFrame:
     """Find the venues that share their street, number and city exactly with another.
 
@@ -74,6 +91,14 @@ def childless(db: Database, parent: str, child: str) -> DataFrame:
     return db[parent].join(db[child].select(column).distinct(), column, "left_anti")
 
 
+def _id_usage(db: Database, table: str) -> DataFrame:
+    rows = db[table].select(*row_name(table), F.xxhash64(as_json(TABLES[table].names)).alias("content"))
+    usage = rows.groupBy("table_name", "row_id").agg(
+        F.count("*").alias("n_rows"), (F.min("content") != F.max("content")).alias("differs")
+    )
+    return usage.withColumn("has_id", F.col("row_id").isNotNull()).drop("row_id")
+
+
 def _repeated_keys(db: Database, name: str, relation: str) -> DataFrame:
     id_a, id_b = RELATIONS[relation].key
     keys = db[relation].where(all_present(id_a, id_b)).groupBy(F.col(id_a).alias("id_a"), F.col(id_b).alias("id_b"))

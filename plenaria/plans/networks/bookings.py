@@ -9,6 +9,7 @@ from plenaria.operators.components import with_component
 from plenaria.operators.joins import join_summary
 from plenaria.sources.database import Source, open_database
 from plenaria.sources.requests import typed_requests
+from plenaria.sources.scratch import materialize
 
 
 def booking_conflict_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -16,7 +17,7 @@ def booking_conflict_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     Columns: ``seq, group_seq, group_size``. A group is named by its earliest request.
     """
-    requests = typed_requests(open_database(spark, source), "insert", "conference", "venue_id", "funder")
+    requests = materialize(typed_requests(open_database(spark, source), "insert", "conference", "venue_id", "funder"))
     claims = requests.select("seq", F.posexplode(F.array(F.col("venue_id").cast("string"), "funder")))
     grouped = with_component(requests.select("seq"), "seq", claims, ["pos", "col"], "group_seq")
     sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size"))

@@ -13,6 +13,7 @@ from plenaria.operators.joins import join_summary
 from plenaria.plans.facts import hosted_conferences
 from plenaria.sources.database import Source, open_database
 from plenaria.sources.requests import typed_requests
+from plenaria.sources.scratch import materialize
 
 # Day numbers beyond any date, for the free time before a venue's first stay and after its last.
 _DISTANT_PAST, _DISTANT_FUTURE = -(2**40), 2**40
@@ -64,7 +65,7 @@ def earliest_free_dates(spark: SparkSession, source: Source) -> DataFrame:
     of stay, the distinct wanted days and the gaps that are long enough are merged into one timeline.
     """
     db = open_database(spark, source)
-    requests = typed_requests(db, "insert", "conference", "venue_id", *DATES).dropna().where(in_order())
+    requests = materialize(typed_requests(db, "insert", "conference", "venue_id", *DATES).dropna().where(in_order()))
     wish = ["venue_id", "length", "day"]
     requests = requests.withColumns({"length": F.datediff(*reversed(DATES)) + 1, "day": F.unix_date("start_date")})
     wishes = requests.select(*wish).distinct()
@@ -96,7 +97,7 @@ def near_duplicate_venues(spark: SparkSession, source: Source) -> DataFrame:
         tidy_spacing("street").alias("spelling"),
         F.struct("venue_id", "street", "city").alias("venue"),
     )
-    venues = venues.dropna()
+    venues = materialize(venues.dropna())
     place = ["street_number", "town"]
     spellings = venues.groupBy(*place, "spelling").count()
     same = spellings.where("count > 1").select(*place, "spelling", F.col("spelling").alias("other"))

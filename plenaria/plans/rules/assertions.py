@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.operators.constraints import key_parts, row_faults, with_first_of_key
+from plenaria.operators.constraints import row_faults
 from plenaria.operators.frames import run_together, union_all
 from plenaria.operators.intervals import clashing_stays
+from plenaria.operators.joins import join_summary
 from plenaria.operators.references import row_name
 from plenaria.plans.integrity.keys import check_foreign_keys
 from plenaria.plans.rules import audits
-from plenaria.schema import AS_OF, RULED_TABLES, id_column
+from plenaria.schema import AS_OF, RELATIONS, RULED_TABLES, Relation
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.scratch import materialize
 from plenaria.sources.warehouse import Warehouse, replace
@@ -41,11 +42,13 @@ def _rows_with(fault: str) -> Rule:
 
 
 def _later_holders_of_a_key(db: Database, _: date) -> DataFrame:
-    return union_all(
-        with_first_of_key(db[table], table).where(F.col("first_id") < F.col(id_column(table))).select(*row_name(table))
-        for table in RULED_TABLES
-        if key_parts(table)
-    ).distinct()
+    def latecomers(name: str, relation: Relation) -> DataFrame:
+        claims = db[name].select(*row_name(relation.table), *relation.key)
+        holders = claims.groupBy(*relation.key).agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+        later = join_summary(claims, holders.where("first < last"), relation.key).where("row_id > first")
+        return later.select("table_name", "row_id")
+
+    return union_all(latecomers(name, relation) for name, relation in RELATIONS.items() if relation.key).distinct()
 
 
 BUILT_IN_RULES: Mapping[str, Rule] = {

@@ -57,8 +57,7 @@ def _ingest_job(table: str, verdict: Callable[[], dict[str, Column]]) -> FeedJob
     def decide(db: Database, warehouse: Warehouse) -> list[Write]:
         stored = warehouse.read(table) if table in warehouse else None
         findings = verdict()
-        judged = screen(db[table], table, db, stored).withColumns(findings).select(*columns, *findings)
-        judged = materialize(judged.distinct())
+        judged = materialize(screen(db[table], table, db, stored).withColumns(findings).select(*columns, *findings))
         accepted = F.col("outcome") == "accepted"
         return [
             append(table, judged.where(accepted).select(*columns)),

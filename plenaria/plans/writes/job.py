@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.functions.text import as_json
 from plenaria.operators.joins import join_summary
 from plenaria.operators.references import row_name
 from plenaria.schema import TABLES
@@ -18,8 +19,6 @@ from plenaria.sources.warehouse import Warehouse, Write, append, open_warehouse,
 
 QUARANTINE = "quarantine"
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
 class FeedJob:
@@ -76,7 +75,7 @@ def quarantine(job: str, table: str, refused: DataFrame) -> Write:
 
     The quarantine has the columns ``job, table_name, row_id, reason`` and ``row``, the refused values in JSON.
     """
-    values = F.to_json(F.expr(f"struct({', '.join(TABLES[table].names)})"), _JSON_OPTIONS)
+    values = as_json(TABLES[table].names)
     entries = refused.select(F.lit(job).alias("job"), *row_name(table), "reason", values.alias("row"))
     return append(QUARANTINE, entries.distinct())
 

@@ -36,10 +36,12 @@ def load_database(spark: SparkSession, source: Source, output: str | None = None
 def load_into(raw: Database, warehouse: Warehouse, as_of: date = AS_OF) -> None:
     """Load the tables that ``warehouse`` lacks, so that a rerun completes a load that was stopped.
 
-    Tables whose parents are all in are loaded side by side and committed together.
+    Tables whose parents are all in are loaded side by side and committed together. Funders have no rules, and come
+    along if there are any, so that the warehouse can serve as a source by itself.
     """
-    verify_schemas(raw, [table for table in RULED_TABLES if table not in warehouse])
-    while waiting := [table for table in RULED_TABLES if table not in warehouse]:
+    tables = [*RULED_TABLES, "funders"] if "funders" in raw else RULED_TABLES
+    verify_schemas(raw, [table for table in tables if table not in warehouse])
+    while waiting := [table for table in tables if table not in warehouse]:
         ready = [table for table in waiting if all(parent in warehouse for parent in parents_of(table))]
         with scratch_scope(raw.spark):
             _load_tables(raw.updated_from(warehouse), ready, warehouse, as_of)
@@ -47,8 +49,7 @@ def load_into(raw: Database, warehouse: Warehouse, as_of: date = AS_OF) -> None:
 
 def _load_tables(db: Database, tables: list[str], warehouse: Warehouse, as_of: date) -> None:
     def judge(table: str) -> DataFrame:
-        judged = screen(db[table], table, db, as_of=as_of).select(*TABLES[table].names, "reason")
-        return materialize(judged.distinct() if table in FEEDS else judged)
+        return materialize(screen(db[table], table, db, as_of=as_of).select(*TABLES[table].names, "reason"))
 
     writes = []
     for table, judged in zip(tables, run_together(db.spark, [partial(judge, table) for table in tables])):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import first_label
 from plenaria.operators.constraints import screen
 from plenaria.operators.joins import mark_matches
-from plenaria.operators.updates import latest_per_key, with_changes, with_replacements
-from plenaria.plans.writes.inserts import person_outcome
+from plenaria.operators.updates import latest_per_key, with_replacements
+from plenaria.plans.writes.inserts import screened_outcome
 from plenaria.plans.writes.job import FeedJob, log_requests
+from plenaria.plans.writes.rows import patch
 from plenaria.schema import PERSON_FIELDS
 from plenaria.sources.database import Database, Source
 from plenaria.sources.requests import typed_requests
@@ -44,12 +45,12 @@ def patch_participants(spark: SparkSession, source: Source, output: str | None =
 def judged_upserts(db: Database) -> DataFrame:
     """The upsert requests as ``seq``, a row of participants and an ``outcome``, which is ``accepted`` if valid."""
     screened = screen(typed_requests(db, "upsert", "participant", _KEY, *PERSON_FIELDS), "participants", db)
-    outcome = first_label({"missing": F.col(_KEY).isNull()}, otherwise=person_outcome())
+    outcome = first_label({"missing": F.col(_KEY).isNull()}, otherwise=screened_outcome())
     return screened.select("seq", _KEY, *PERSON_FIELDS, outcome.alias("outcome"))
 
 
 def _upsert(db: Database, _: Warehouse) -> list[Write]:
-    judged = judged_upserts(db)
+    judged = materialize(judged_upserts(db))
     winners = materialize(latest_per_key(judged.where(F.col("outcome") == "accepted"), _KEY))
     known = mark_matches(winners.select(_KEY), db["participants"].select(_KEY), "stored")
     action = first_label({"updated": F.col("stored")}, "inserted")
@@ -61,18 +62,6 @@ def _upsert(db: Database, _: Warehouse) -> list[Write]:
 
 
 def _patch(db: Database, _: Warehouse) -> list[Write]:
-    stored = db["participants"]
-    requests = typed_requests(db, "upsert", "participant", _KEY, *PERSON_FIELDS)
-    requests = materialize(mark_matches(requests, stored.select(_KEY), "found"))
-    latest = latest_per_key(requests.where("found AND NOT unreadable").select(_KEY, "seq", *PERSON_FIELDS), _KEY)
-    targets = stored.join(latest.select(_KEY, "seq"), _KEY)
-    patched = materialize(screen(with_changes(targets, latest, _KEY), "participants", db))
-
-    verdicts = patched.select("seq", F.coalesce("reason", F.lit("applied")).alias("verdict"))
-    skipped = {"not_found": ~F.col("found"), "unreadable": F.col("unreadable"), "superseded": F.col("verdict").isNull()}
-    outcome = first_label(skipped, otherwise=F.col("verdict")).alias("outcome")
-    outcomes = requests.join(verdicts, "seq", "left").select("seq", _KEY, outcome)
-    return [
-        replace("participants", with_replacements(stored, patched.where(F.col("reason").isNull()), _KEY)),
-        *log_requests("patch_participants", db, outcomes, ["applied", "superseded"]),
-    ]
+    changes = typed_requests(db, "upsert", "participant", _KEY, *PERSON_FIELDS)
+    write, outcomes = patch(db, "participants", changes)
+    return [write, *log_requests("patch_participants", db, outcomes, ["applied", "superseded"])]

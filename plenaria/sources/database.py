@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from copy import copy
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from plenaria.schema import FEEDS, RELATIONS, TABLES, id_column
@@ -31,6 +32,13 @@ class Database:
         relation = RELATIONS[name]
         return self._open_table(relation.table).where(relation.applies)
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            self[name]
+        except (KeyError, AnalysisException):
+            return False
+        return True
+
     def once(self, name: str, *columns: Column | str) -> DataFrame:
         """The row id and ``columns`` of a table or relation, with a row that was delivered again kept once."""
         table = name if name in TABLES else RELATIONS[name].table

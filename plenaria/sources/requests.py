@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import any_of
 from plenaria.functions.parsing import read_date, read_int, read_time
-from plenaria.schema import ENTITIES, PAYLOAD_FIELDS
+from plenaria.schema import ENTITIES, PAYLOAD_FIELDS, TABLES
 from plenaria.sources.database import Database
 
 READERS = {
@@ -23,6 +23,16 @@ READERS = {
 """The payload fields that stand for something other than text, and how each is read."""
 
 
+def as_requests(rows: DataFrame, verb: str, entity: str) -> DataFrame:
+    """Turn plain rows into requests. They need a ``seq``, and may have any of the id columns and payload fields."""
+    schema = TABLES["requests"]
+    if strays := set(rows.columns) - {*schema.names, *PAYLOAD_FIELDS}:
+        raise ValueError(f"a request has no place for {sorted(strays)}")
+    given = {name: F.col(name) for name in rows.columns} | {"verb": F.lit(verb), "entity": F.lit(entity)}
+    given["payload"] = F.struct(*(given.get(name, F.lit(None)).alias(name) for name in PAYLOAD_FIELDS))
+    return rows.select(*(given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def typed(name: str) -> Column:
     """An id column as it is, or a payload field in its declared type, null if it can't be read."""
     if name not in PAYLOAD_FIELDS:

@@ -13,6 +13,7 @@ from plenaria.plans.writes.conferences import roll_up_talk_costs, update_confere
 from plenaria.plans.writes.feeds import ingest_admissions
 from plenaria.plans.writes.inserts import insert_venues
 from plenaria.plans.writes.load import load_database
+from plenaria.plans.writes.rows import append_rows, update_rows
 from plenaria.schema import RULED_TABLES
 from tests.support import models
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, sql_file
@@ -135,3 +136,27 @@ def test_a_report_replaces_the_last_only_once_it_is_complete(spark, tmp_path, st
     else:
         publish_conference_report(spark, new, tmp_path)
     assert [row["total_cost"] for row in stored_rows(spark, tmp_path, "conference_report")] == [10 if stopped else 20]
+
+
+def test_rows_are_appended_by_name_and_read_as_their_types(spark, tmp_path):
+    source = write_tables(tmp_path / "in", committees=[dict(committee_id=3)], organizers=[dict(organizer_id=40)])
+    sent = [(1, "Ada", "Fen", " +7", "3"), (2, "Eli", "Fen", "n/a", "3"), (3, "Gus", "Fen", "7", "4")]
+    rows = spark.createDataFrame(sent, ["seq", "first_name", "last_name", "street_number", "committee_id"])
+
+    outcomes = append_rows(spark, source, "organizers", rows, tmp_path)
+    assert_same_rows(outcomes, [(1, "accepted", 41), (2, "unreadable", None), (3, "orphan", None)])
+    added = Warehouse(spark, tmp_path).read("organizers").where("organizer_id > 40")
+    assert_same_rows(added, [(41, "Ada", 7, "Fen", None, None, None, 3)])
+    with pytest.raises(ValueError, match="takes no values for.*committee_id"):
+        append_rows(spark, source, "participants", rows, tmp_path)
+
+
+def test_a_patched_row_must_pass_the_rules_again(spark, tmp_path):
+    venues = [dict(venue_id=number, street="Elm Row", street_number=number, city="Arden") for number in (1, 2, 3)]
+    sent = [(1, 1, 8), (2, 1, 9), (3, 2, 3), (4, 3, 1000), (5, 4, 4)]
+    rows = spark.createDataFrame(sent, ["seq", "venue_id", "street_number"])
+
+    outcomes = update_rows(spark, write_tables(tmp_path / "in", venues=venues), "venues", rows, tmp_path)
+    expected = ["superseded", "applied", "duplicate", "check", "not_found"]
+    assert [row.outcome for row in sorted(outcomes.collect())] == expected
+    assert sorted(row["street_number"] for row in stored_rows(spark, tmp_path, "venues")) == [2, 3, 9]

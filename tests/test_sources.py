@@ -11,10 +11,12 @@ import pytest
 from plenaria import Warehouse, open_database
 from plenaria.plans.reports.figures import organizers_per_committee
 from plenaria.sources.footers import SchemaMismatch, verify_schemas
+from plenaria.sources.requests import as_requests, typed_requests
 from plenaria.sources.scratch import materialize, shared_folder
 from plenaria.sources.warehouse import append, remove, replace, upsert
 from tests.support.compare import assert_same_rows
 from tests.support.stops import stop_at_commit
+from tests.support.tables import day
 
 
 def pairs(spark, values: str):
@@ -37,6 +39,13 @@ def test_a_query_takes_dataframes_in_place_of_a_folder(spark):
     assert_same_rows(organizers_per_committee(spark, tables).drop("message"), [(0, 1), (1, 0)])
 
 
+def test_plain_rows_become_requests(spark):
+    rows = spark.sql("SELECT 1 AS seq, 7 AS venue_id, 250 AS cost, DATE '2024-03-01' AS start_date")
+    db = open_database(spark, {"requests": as_requests(rows, "insert", "conference")})
+    read_back = typed_requests(db, "insert", "conference", "venue_id", "cost", "start_date", "end_date")
+    assert_same_rows(read_back, [(1, 7, 250, day(1), None, False)])
+
+
 def test_changes_apply_in_order_and_survive_compaction(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.commit([replace("t", pairs(spark, "(1, 'a'), (2, 'b'), (3, 'c'), (NULL, 'n')"))])
