@@ -20,7 +20,7 @@ from plenaria.operators.references import (
     with_new_ids,
     without_rows,
 )
-from plenaria.plans.writes.job import FeedJob, log_requests
+from plenaria.plans.writes.job import log_requests, request_job
 from plenaria.schema import ENTITY_TABLES
 from plenaria.sources.database import Database, Source
 from plenaria.sources.requests import row_requests
@@ -37,7 +37,7 @@ def apply_deletes(spark: SparkSession, source: Source, output: str | None = None
     which would go with it. Returns the removed rows as ``table_name, row_id, request_seq``, the earliest request
     that removes each.
     """
-    return FeedJob("apply_deletes", "requests", _delete).run(spark, source, output).read("removed_rows")
+    return request_job("apply_deletes", _delete, verb="delete").run(spark, source, output).read("removed_rows")
 
 
 def apply_key_changes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def apply_key_changes(spark: SparkSession, source: Source, output: str | None =
     ``unchanged``, ``taken``, ``blocked``, ``conflict`` (an earlier request got as far with the same old or new id) and
     ``applied``. ``n_children`` rows took the new id along with their parent.
     """
-    return FeedJob("apply_key_changes", "requests", _rekey).run(spark, source, output).read("apply_key_changes")
+    return request_job("apply_key_changes", _rekey, verb="rekey").run(spark, source, output).read("apply_key_changes")
 
 
 def _delete(db: Database, _: Warehouse) -> list[Write]:

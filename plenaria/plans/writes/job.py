@@ -26,12 +26,13 @@ class FeedJob:
 
     Arrival numbers ascend, so the highest one handled is all the progress there is to save, and a row at or below
     it is a repeat. It is committed together with the job's writes. ``decide`` gets the current database, with the
-    feed narrowed to the new rows, and returns those writes.
+    feed narrowed to the new rows that meet the condition ``only``, and returns those writes.
     """
 
     name: str
     feed: str
     decide: Callable[[Database, Warehouse], list[Write]]
+    only: str = "true"
 
     def run(self, spark: SparkSession, source: Source, output: str | None) -> Warehouse:
         """Catch up with the feed of ``source`` and return the warehouse."""
@@ -42,7 +43,7 @@ class FeedJob:
     def advance(self, db: Database, warehouse: Warehouse) -> None:
         """Handle, in one commit, the rows of the feed in ``db`` that this job hasn't seen."""
         handled = warehouse.progress(self.name)
-        fresh = arrived_after(db[self.feed], handled)
+        fresh = arrived_after(db[self.feed], handled).where(self.only)
         newest = last_arrival(fresh)
         if newest is None and handled is not None:
             return
@@ -52,6 +53,11 @@ class FeedJob:
             warehouse.commit([*seeds, *writes], {self.name: newest})
 
 
+def request_job(name: str, decide: Callable[[Database, Warehouse], list[Write]], **wanted: str) -> FeedJob:
+    """A job on the requests with the ``wanted`` verb and, if given, entity."""
+    return FeedJob(name, "requests", decide, " AND ".join(f"{column} = '{value}'" for column, value in wanted.items()))
+
+
 def seed_tables(db: Database, warehouse: Warehouse, writes: Sequence[Write]) -> list[Write]:
     """Copies of the source tables that ``writes`` change in part and that the warehouse doesn't hold yet."""
     changed = dict.fromkeys(write.table for write in writes if write.mode != "replace")
@@ -71,16 +77,16 @@ def accumulate(
 
 
 def quarantine(job: str, table: str, refused: DataFrame) -> Write:
-    """Set aside ``refused``, which are rows of ``table`` with a ``reason``.
+    """Set aside ``refused``, which are distinct rows of ``table`` with a ``reason``.
 
     The quarantine has the columns ``job, table_name, row_id, reason`` and ``row``, the refused values in JSON.
     """
     values = as_json(TABLES[table].names)
-    entries = refused.select(F.lit(job).alias("job"), *row_name(table), "reason", values.alias("row"))
-    return append(QUARANTINE, entries.distinct())
+    return append(QUARANTINE, refused.select(F.lit(job).alias("job"), *row_name(table), "reason", values.alias("row")))
 
 
 def log_requests(job: str, db: Database, outcomes: DataFrame, granted: Sequence[str]) -> list[Write]:
     """Append ``outcomes`` to the table named after the job, and quarantine the requests that weren't ``granted``."""
     refusals = outcomes.where(~F.col("outcome").isin(*granted)).select("seq", F.col("outcome").alias("reason"))
-    return [append(job, outcomes), quarantine(job, "requests", join_summary(db["requests"], refusals, "seq"))]
+    refused = join_summary(db["requests"], refusals, "seq").distinct()
+    return [append(job, outcomes), quarantine(job, "requests", refused)]

@@ -10,7 +10,7 @@ from plenaria.operators.constraints import screen
 from plenaria.operators.joins import mark_matches
 from plenaria.operators.updates import latest_per_key, with_replacements
 from plenaria.plans.writes.inserts import screened_outcome
-from plenaria.plans.writes.job import FeedJob, log_requests
+from plenaria.plans.writes.job import log_requests, request_job
 from plenaria.plans.writes.rows import patch
 from plenaria.schema import PERSON_FIELDS
 from plenaria.sources.database import Database, Source
@@ -26,7 +26,8 @@ def upsert_participants(spark: SparkSession, source: Source, output: str | None
 
     Returns the merged table with ``merge_action``: ``inserted``, ``updated`` or ``kept``.
     """
-    warehouse = FeedJob("upsert_participants", "requests", _upsert).run(spark, source, output)
+    job = request_job("upsert_participants", _upsert, verb="upsert", entity="participant")
+    warehouse = job.run(spark, source, output)
     merged = warehouse.read("participants").join(warehouse.read("merge_actions"), _KEY, "left")
     return merged.fillna("kept", "merge_action")
 
@@ -38,7 +39,7 @@ def patch_participants(spark: SparkSession, source: Source, output: str | None =
     tried, and the patched row must pass the table's rules. Returns ``seq, participant_id, outcome``, the first of
     ``not_found``, ``unreadable``, ``superseded``, ``too_long``, ``missing`` and ``applied``.
     """
-    job = FeedJob("patch_participants", "requests", _patch)
+    job = request_job("patch_participants", _patch, verb="upsert", entity="participant")
     return job.run(spark, source, output).read(job.name)
 
 

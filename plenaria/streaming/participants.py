@@ -61,7 +61,7 @@ def _merge(requests: DataFrame, db: Database, warehouse: Warehouse) -> list[Writ
         remove("participants", winners.where(~valid).select(_KEY)),
         remove("admissions", deletes.select(_KEY).distinct().join(db["participants"], _KEY, "left_semi")),
         upsert(_VERSIONS, winners.select(_KEY, "seq"), [_KEY]),
-        quarantine(_JOB, "requests", join_summary(requests, refusals, "seq")),
+        quarantine(_JOB, "requests", join_summary(requests, refusals, "seq").distinct()),
     ]
 
 
