@@ -12,6 +12,7 @@ from plenaria.operators.constraints import screen
 from plenaria.plans.writes.job import FeedJob, quarantine
 from plenaria.schema import TABLES, id_column
 from plenaria.sources.database import Database, Source
+from plenaria.sources.feeds import arrived_after, last_arrival
 from plenaria.sources.scratch import materialize
 from plenaria.sources.warehouse import Warehouse, Write, append
 
@@ -55,9 +56,12 @@ def _ingest_job(table: str, verdict: Callable[[], dict[str, Column]]) -> FeedJob
     name, columns = f"ingest_{table}", TABLES[table].names
 
     def decide(db: Database, warehouse: Warehouse) -> list[Write]:
-        stored = warehouse.read(table) if table in warehouse else None
+        rows, stored = db[table], warehouse.read(table) if table in warehouse else None
+        if stored is not None and warehouse.progress(name) is None:
+            # Another job, such as the load, has stored the feed up to some point.
+            rows = arrived_after(rows, last_arrival(stored))
         findings = verdict()
-        judged = materialize(screen(db[table], table, db, stored).withColumns(findings).select(*columns, *findings))
+        judged = materialize(screen(rows, table, db, stored).withColumns(findings).select(*columns, *findings))
         accepted = F.col("outcome") == "accepted"
         return [
             append(table, judged.where(accepted).select(*columns)),

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from plenaria.operators.constraints import screen
 from plenaria.operators.frames import run_together
 from plenaria.plans.writes.job import QUARANTINE, quarantine
-from plenaria.schema import AS_OF, FEEDS, RULED_TABLES, TABLES, parents_of
+from plenaria.schema import AS_OF, RULED_TABLES, TABLES, parents_of
 from plenaria.sources.database import Database, Source, open_database
-from plenaria.sources.feeds import last_arrival
 from plenaria.sources.footers import verify_schemas
 from plenaria.sources.scratch import materialize, scratch_scope
 from plenaria.sources.warehouse import Warehouse, open_warehouse, replace
@@ -55,5 +54,4 @@ def _load_tables(db: Database, tables: list[str], warehouse: Warehouse, as_of: d
     for table, judged in zip(tables, run_together(db.spark, [partial(judge, table) for table in tables])):
         writes.append(replace(table, judged.where("reason IS NULL").drop("reason")))
         writes.append(quarantine(_JOB, table, judged.where("reason IS NOT NULL")))
-    # The jobs that ingest a feed carry on from where the load leaves it.
-    warehouse.commit(writes, {f"ingest_{table}": last_arrival(db[table]) for table in tables if table in FEEDS})
+    warehouse.commit(writes)

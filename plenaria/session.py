@@ -28,11 +28,13 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Out of the box, Spark leaves a skewed join alone when splitting it would cost one more shuffle.
+# Out of the box, Spark leaves a skewed join partition alone if it is under 256 MB or five times the median, or if
+# splitting it would cost one more shuffle. With these, any partition of twice the median is cut to the usual size.
 _SKEW_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
 }
 
 

@@ -6,15 +6,16 @@ import json
 
 import pytest
 
-from plenaria import Warehouse
+from plenaria import Warehouse, open_database
 from plenaria.plans.reports.publish import publish_conference_report
 from plenaria.plans.writes.cascades import apply_deletes, apply_key_changes
 from plenaria.plans.writes.conferences import roll_up_talk_costs, update_conferences
-from plenaria.plans.writes.feeds import ingest_admissions
+from plenaria.plans.writes.feeds import ingest_admissions, ingest_agenda
 from plenaria.plans.writes.inserts import insert_venues
 from plenaria.plans.writes.load import load_database
 from plenaria.plans.writes.rows import append_rows, update_rows
 from plenaria.schema import RULED_TABLES
+from plenaria.sources.warehouse import replace
 from tests.support import models
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, sql_file
 from tests.support.messy import messy_folder
@@ -126,6 +127,14 @@ def test_a_refused_admission_does_not_block_a_later_one(spark, tmp_path):
     assert [row["participant_flag"] for row in stored_rows(spark, tmp_path, "admissions")] == ["Si"]
 
 
+def test_ingesting_carries_on_after_the_rows_that_another_job_stored(spark, tmp_path):
+    talks = [dict(entry_id=number, kind="talk", session_id=1, description="") for number in (1, 2, 3)]
+    db = open_database(spark, write_tables(tmp_path / "in", sessions=[dict(session_id=1)], agenda=talks))
+    Warehouse(spark, tmp_path).commit([replace("agenda", db["agenda"].where("entry_id < 3"))])
+    assert_same_rows(ingest_agenda(spark, db, tmp_path), [(3, "accepted")])
+    assert sorted(row["entry_id"] for row in stored_rows(spark, tmp_path, "agenda")) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_a_report_replaces_the_last_only_once_it_is_complete(spark, tmp_path, stopped):
     old, new = (write_tables(tmp_path / str(cost), conferences=[dict(conference_id=1, cost=cost)]) for cost in (10, 20))

@@ -62,6 +62,13 @@ def test_changes_apply_in_order_and_survive_compaction(spark, tmp_path):
     assert reopened.progress("job") == 7
 
 
+def test_a_table_with_many_changes_is_compacted_by_itself(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.commit([upsert("t", pairs(spark, f"(1, {version})"), ["key"]) for version in range(17)])
+    assert_same_rows(warehouse.read("t"), [(1, 16)])
+    assert all("/v2-" in path for path in warehouse.read("t").inputFiles())
+
+
 def test_a_stopped_commit_shows_none_of_its_tables(spark, tmp_path):
     Warehouse(spark, tmp_path).commit([replace("t", pairs(spark, "(1, 'old')"))], {"job": 1})
     with stop_at_commit(tmp_path, 2):
