@@ -1,4 +1,4 @@
-"""Every exact query against its SQL, or against a row-by-row model where order or chains put it beyond plain SQL."""
+"""Every exact query against its SQL, and those that depend on order against a row-by-row model too."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def test_splitting_hot_keys_keeps_running_figures(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", WITH_MODEL, ids=name_of)
 def test_messy_rows_match_the_model(spark, tmp_path, query):
-    assert_matches_model(spark, query, messy_folder(tmp_path))
+    assert_matches_model(spark, query, messy_folder(tmp_path, seed=6))
 
 
 @pytest.mark.parametrize("query", ORDERED, ids=name_of)
