@@ -36,8 +36,9 @@ def predict_participant_flag(
     admissions = _described(open_database(spark, source))
     earlier = F.col("admitted_at") < F.lit(cutoff).cast("timestamp_ntz")
     known = admissions.where(earlier).where("is_active IS NOT NULL")
-    labelled = known.withColumn("label", F.col("is_active").cast("double"))
-    examples = materialize(labelled.groupBy(*_TRAITS, "label").agg(F.count("*").alias("weight")))
+    # One example per cell, labelled with its share. Heavy examples of exactly 0 or 1 would make the fit diverge.
+    share = F.count_if("is_active") / F.count("*")
+    examples = materialize(known.groupBy(*_TRAITS).agg(share.alias("label"), F.count("*").alias("weight")))
     by_use = examples.where("title IS NOT NULL").groupBy("title").agg(F.sum("weight").alias("uses"))
     titles = [row.title for row in by_use.orderBy(F.desc("uses"), "title").take(_WEIGHTED_TITLES)]
     model = LinearModel.fit(examples, _features(titles), "binomial")

@@ -10,6 +10,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from plenaria import open_database
 from plenaria.plans.learning.attendance import forecast_attendance, score_conferences
 from plenaria.plans.learning.recommendations import recommend_conferences
 from plenaria.plans.learning.roles import predict_participant_flag, score_admissions
@@ -82,6 +83,21 @@ def test_active_people_are_ranked_above_the_others(spark):
     assert beaten.mean() / len(others) >= 0.75
 
 
+def test_probabilities_stay_calibrated_when_many_admissions_look_alike(spark, tmp_path):
+    people = [dict(participant_id=0, title="Dean"), dict(participant_id=1, title="Student")]
+    db = open_database(spark, write_tables(tmp_path, participants=people, sessions=[dict(session_id=1)]))
+    admissions = spark.range(20_002).selectExpr(
+        "id AS seq",
+        "1L AS session_id",
+        "id % 2 AS participant_id",
+        "if(id div 2 % 10 < if(id % 2 = 0, 1, 8), 'Si', 'No') AS participant_flag",
+        "'No' AS keynote_flag",
+        "make_timestamp_ntz(if(id < 20000, 2022, 2023), 6, 1, 0, 0, 0) AS admitted_at",
+    )
+    scored = predict_participant_flag(spark, db.with_tables(admissions=admissions))
+    assert [row.probability for row in sorted(scored.collect())] == pytest.approx([0.1, 0.8], abs=0.01)
+
+
 def test_probabilities_ignore_later_flags_and_can_be_repeated_from_the_saved_model(spark, tmp_path):
     source = messy_folder(tmp_path / "in")
     tables = read_tables(source)
