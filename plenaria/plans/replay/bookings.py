@@ -35,7 +35,7 @@ def decide_bookings(batch: Batch, identities: DataFrame) -> DataFrame:
     """Decide the deletes and key changes of venues, and the inserts and updates of conferences.
 
     The work is split by venue and by funder. Only a few events, or a bounded stretch of one long chain of dependence,
-    are folded together. Decisions have the columns of :func:`.identity.resolve`, and the conference's id and terms.
+    are folded together. Decisions look like those of :func:`.identity.resolve`, plus a conference's id and terms.
     """
     events = materialize(_events(batch, identities))
     decided = _by_venue_and_funder(batch, events) if events.count() > group_limit(batch.db.spark) else None

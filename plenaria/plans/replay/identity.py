@@ -5,7 +5,7 @@ An *event* names an id by ``table_name, row_id`` and has a ``verb``:
 - ``stored`` puts a stored row there before the log begins. It can't be deleted before the moment ``delete_after``
   nor renumbered before ``rekey_after``, and a cascade takes it away at ``ends_at``.
 - ``delete``, ``rekey`` and ``upsert`` are those requests.
-- ``use`` looks the row up for some other request, and may extend either of its holds.
+- ``use`` looks the row up for a new child, and may extend either of its holds.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from plenaria.operators.folding import fold_groups
 from plenaria.operators.frames import union_all
+from plenaria.operators.joins import mark_matches
+from plenaria.operators.running import id_levels, max_before, with_running
 from plenaria.plans.replay.batch import Batch
 from plenaria.schema import id_column
 from plenaria.sources.scratch import materialize
@@ -26,7 +28,7 @@ NEVER = 2**63 - 1
 """The moment at which a row that outlasts the log is deleted."""
 
 _OPTIONAL = ("new_id", "delete_after", "rekey_after", "ends_at")
-_DECISION = "table_name string, seq long, verb string, outcome string, origin long, born long, new_id long"
+_DECISION = "table_name string, row_id long, seq long, verb string, new_id long, outcome string, origin long, born long"
 
 
 @dataclass
@@ -92,11 +94,28 @@ class Register:
 
 
 def resolve(batch: Batch, requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Decide ``requests`` in order, giving ``table_name, seq, verb, outcome, origin, born, new_id``."""
+    """Decide ``requests`` in order, adding the ``outcome``, and the ``origin`` and ``born`` of the row met."""
     events = batch.admit(identity_events(batch, requests, stored), ["group"])
     return materialize(fold_groups(events, ["group"], ["seq"], _resolve_group, _DECISION))
 
 
+def look_up(asking: DataFrame, decided: DataFrame, stored: DataFrame) -> DataFrame:
+    """Decide, like a ``use``, the requests that only read an id and find a stored row under it.
+
+    They change nothing, so they need no fold. Each takes the last delete or key change of its id before it, which a
+    running maximum finds in parallel however often that id is asked for.
+    """
+    place = ["table_name", "row_id"]
+    moves = decided.where("outcome = 'applied' AND verb IN ('delete', 'rekey')")
+    arrivals = moves.where("verb = 'rekey' AND born IS NULL").withColumn("row_id", F.col("new_id"))
+    questions = mark_matches(asking.where("row_id IS NOT NULL"), stored, "stored")
+    timeline = union_all([questions, moves.select(*place, "seq"), arrivals.select(*place, "seq", "origin")])
+    last_move = max_before(F.when(F.col("stored").isNull(), F.struct("seq", "origin")))
+    traced = with_running(materialize(timeline), place, id_levels("seq"), last=last_move).where("stored IS NOT NULL")
+    origin = F.when(F.col("stored") & F.col("last").isNull(), F.col("row_id")).otherwise(F.col("last.origin"))
+    return traced.select(*place, "seq", "verb", F.lit("found").alias("outcome"), origin.alias("origin")).dropna()
+
+
 def identity_events(batch: Batch, requests: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``requests`` that name an id, with the ``stored`` rows whose ids they mention, in their groups."""
     requests = requests.where("row_id IS NOT NULL")
@@ -127,4 +146,4 @@ def _resolve_group(events: Iterator[tuple]) -> Iterator[tuple]:
             continue
         outcome, holder = register.apply(event)
         origin, born = (holder.origin, holder.born) if holder else (None, None)
-        yield event.table_name, event.seq, event.verb, outcome, origin, born, event.new_id
+        yield event.table_name, event.row_id, event.seq, event.verb, event.new_id, outcome, origin, born

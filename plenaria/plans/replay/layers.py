@@ -9,7 +9,7 @@ from plenaria.functions.logic import all_present
 from plenaria.operators.frames import union_all
 from plenaria.operators.references import row_name, stored_rows
 from plenaria.plans.replay.batch import Batch
-from plenaria.plans.replay.identity import NEVER, deletions, lookups, resolve
+from plenaria.plans.replay.identity import NEVER, deletions, look_up, lookups, resolve
 from plenaria.schema import id_column
 from plenaria.sources.database import Database
 from plenaria.sources.scratch import materialize
@@ -26,7 +26,9 @@ def decide_identities(batch: Batch) -> DataFrame:
     sessions = db["sessions"].select("session_id", "conference_id", "coordinator_id")
     sessions = materialize(sessions.join(_last_hold(attended, "session_id", "until"), "session_id", "left"))
     bodies = _decide_committees_and_chairs(batch, people, sessions)
-    return union_all([people, bodies, *_decide_programme(batch, people, bodies, sessions)])
+    decided = union_all([people, bodies, *_decide_programme(batch, people, bodies, sessions)])
+    found = look_up(_reading_requests(db), decided, stored_rows(db, ["participants", "conferences"]))
+    return materialize(union_all([decided, found]))
 
 
 def until_deleted(children: DataFrame, parent_column: str, deleted: DataFrame) -> DataFrame:
@@ -65,7 +67,6 @@ def _decide_people(batch: Batch) -> DataFrame:
     requests = [
         changes_to(batch, "participants", "organizers"),
         _events(batch.upserts.where("outcome = 'accepted'"), "upsert", "participants"),
-        _events(batch.db["requests"].where("verb = 'presence'"), "use", "participants").distinct(),
     ]
     return resolve(batch, union_all(requests), stored_rows(batch.db, ["participants", "organizers"]))
 
@@ -117,11 +118,13 @@ def _decide_programme(batch: Batch, people: DataFrame, bodies: DataFrame, sessio
 def _conference_requests(batch: Batch, chairs: DataFrame, chairs_deleted: DataFrame) -> DataFrame:
     """A new session keeps its conference from being renumbered until its coordinator is deleted."""
     scheduled = _new_sessions(batch).join(until_deleted(chairs, "seq", chairs_deleted), "seq", "left")
-    asking = batch.db["requests"].where("verb = 'presence' OR (entity = 'conference' AND verb IN ('update', 'report'))")
-    return union_all(
-        [
-            changes_to(batch, "conferences"),
-            _events(scheduled, "use", "conferences", F.col("until").alias("rekey_after")),
-            _events(asking, "use", "conferences").distinct(),
-        ]
-    )
+    holds = _events(scheduled, "use", "conferences", F.col("until").alias("rekey_after"))
+    return union_all([changes_to(batch, "conferences"), holds])
+
+
+def _reading_requests(db: Database) -> DataFrame:
+    """The ids by which questions and updates name their rows."""
+    presence = F.col("verb") == "presence"
+    on_conference = presence | ((F.col("entity") == "conference") & F.col("verb").isin("update", "report"))
+    people = _events(db["requests"].where(presence), "use", "participants")
+    return people.unionByName(_events(db["requests"].where(on_conference), "use", "conferences")).distinct()
