@@ -71,6 +71,20 @@ def test_shuffled_and_repeated_deliveries_change_nothing(spark, tmp_path, table)
         assert len(refused) == len(set(refused)) > 0
 
 
+def test_a_live_stream_waits_for_its_first_delivery(spark, tmp_path):
+    source, inbox, output = messy_folder(tmp_path / "in"), tmp_path / "inbox", tmp_path / "out"
+    running = conferences.TALK_COST_STREAM.start(spark, source, inbox, output, every="1 second")
+    try:
+        Inbox(spark, inbox, "agenda").deliver(open_database(spark, source)["agenda"])
+        # The first call may return on a look at the inbox that began before the delivery.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    expected = run_sql(source, sql_file(conferences.stream_talk_costs).read_text())
+    assert_same_rows(Warehouse(spark, output).read("talk_costs"), expected)
+
+
 def test_a_batch_that_is_replayed_after_its_commit_is_ignored(spark, tmp_path):
     absorb = in_any_order("numbers", lambda batch, *_: [append("numbers", batch)])
     for batch_id in (0, 0, 1, 1):
