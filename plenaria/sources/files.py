@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,6 +25,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The absolute URI, which means the same folder on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted. Empty if the folder doesn't exist."""
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._entry(pattern)) or ())
