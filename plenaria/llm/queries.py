@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.llm.adam import Weights
 from plenaria.llm.boilerplate import drop_boilerplate
 from plenaria.llm.decontamination import mark_contamination
+from plenaria.llm.language_model import score_documents, train_language_model
+from plenaria.llm.minhash import MinHasher
+from plenaria.llm.near_duplicates import find_near_duplicates
+from plenaria.llm.pieces import encode_pieces
+from plenaria.llm.quality_classifier import THRESHOLD, score_quality, train_quality_classifier
 from plenaria.llm.quality_rules import judge_quality
 from plenaria.llm.sharding import write_shards
+from plenaria.llm.token_files import read_token_files, write_token_files
+from plenaria.llm.word_cache import tokenizer_file
 from plenaria.sources.scratch import shared_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+_LANGUAGE_MODEL_FOLDS = 7
+_CLASSIFIER_FOLDS = 4
+_HELD_OUT_FOLD = 2
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
@@ -69,3 +84,62 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 or more between sets of five-word shingles."""
+    return find_near_duplicates(read_table(spark, source, "documents"), MinHasher(threshold=0.85))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent and a unigram model, both blind to a held-out seventh."""
+    docs, held_out = read_table(spark, source, "documents"), _held_out(_LANGUAGE_MODEL_FOLDS)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def quality_model(spark: SparkSession, source: str) -> Weights:
+    """The quality classifier as learned from ``labels``, without a held-out quarter of them."""
+    labels = read_table(spark, source, "labels").where(~_held_out(_CLASSIFIER_FOLDS))
+    return train_quality_classifier(read_table(spark, source, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability of being good, the verdict at 0.7, and the passage that weighed most, from 0."""
+    scored = score_quality(read_table(spark, source, "documents"), quality_model(spark, source))
+    return scored.select(
+        "doc_id",
+        _held_out(_CLASSIFIER_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("passage_weights").alias("n_passages"),
+        (F.array_position("passage_weights", F.array_max("passage_weights")) - 1).alias("top_passage"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list each one's offset, length and checksum as read back from them."""
+    output = output or new_output(spark, "tokens")
+    write_token_files(read_table(spark, source, "documents"), output, tokenizer_file(BYTE_TOKENIZER))
+    return read_token_files(spark, output, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def piece_encodings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(read_table(spark, source, "documents"), tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
+
+
+def _held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(_HELD_OUT_FOLD)
