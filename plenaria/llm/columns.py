@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,6 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only, which unlike full case mapping is the same in every locale and keeps lengths."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inlined in a lambda, it would be computed for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,11 +6,12 @@ where it is read, so only the hits are shuffled. They are then verified word for
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.columns import (
-    ascii_lower,
     broadcast_if_few,
     free_name,
     indices,
@@ -25,8 +26,9 @@ from plenaria.sources.scratch import materialize
 WINDOW_WORDS = 10
 
 # Every ASCII character but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java tests a class of single characters with one table lookup, but a class of ranges one range after the other.
+_CLASS = "".join(f"\\x{ord(character):02X}" for character in _SEPARATORS)
 # Windows are cut from overlapping stretches of this many words, so that no row carries a whole long text.
 _STRETCH_WORDS = 64
 
@@ -43,7 +45,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     or shared, are each judged by their own text, whatever its length. An empty benchmark leaves everything clean.
     """
     hits = _hits(docs, benchmark, window)
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    counted = docs.withColumn("n_words", F.size(F.array_remove(F.split(whole_text(), f"[{_CLASS}]+"), "")).cast("long"))
 
     def columns(found: Column) -> dict[str, Column]:
         lists = {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "item_ids")}
@@ -64,8 +66,8 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int =
 
     The rest of a text keeps its case and spacing, and a null text stays null.
     """
-    lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-    words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    lead = F.regexp_extract("text", f"^[{_CLASS}]*", 0)
+    words = F.regexp_extract_all("text", F.lit(f"[^{_CLASS}]+[{_CLASS}]*"), 0)
 
     def columns(found: Column) -> dict[str, Column]:
         rest = F.concat(lead, F.array_join(without_positions(words, found["hit_words"]), ""))
@@ -91,7 +93,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
+    folded = F.translate(whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
