@@ -30,11 +30,13 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Copies of a text count once here, so that one of them is left for the next stage to keep.
     """
-    cleaned = drop_boilerplate(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), copies_count_once=True)
+    packed = docs.select(F.struct("*").alias("row"), "source", "text")
+    cleaned = drop_boilerplate(packed, copies_count_once=True)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S")).select(F.inline(F.array(row)))
+    kept = cleaned.where(F.col("text").rlike(r"\S") | F.col("text").eqNullSafe(F.col("row.text")))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
