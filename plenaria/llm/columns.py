@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT = "spark.plenaria.maxBroadcastKeys"
+BROADCAST_LIMIT = "spark.plenaria.maxBroadcastBytes"
 
 
 def whole_text() -> Column:
@@ -63,10 +63,10 @@ def with_findings(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own, other, found)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Broadcast a stored column of 64-bit keys if a count shows that they are few, and else leave it to a shuffle."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT, "4000000"))
-    return F.broadcast(keys) if keys.count() <= limit else keys
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 16) -> DataFrame:
+    """Broadcast stored ``rows`` if adding up their sizes shows that they are small, and else leave them to a shuffle."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(64 << 20)))
+    return F.broadcast(rows) if (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.columns import (
-    broadcast_if_few,
+    broadcast_if_small,
     free_name,
     indices,
     let,
@@ -56,9 +56,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that :func:`mark_contamination` finds clean, unchanged."""
-    hits, clean = _hits(docs, benchmark, window), free_name(docs, "clean")
-    marked = with_findings(docs, row_key("text"), hits.select("key", F.lit(True)), lambda hit: {clean: hit.isNull()})
-    return marked.where(F.col(clean)).drop(clean)
+    key = free_name(docs, "hit_key")
+    hits = broadcast_if_small(_hits(docs, benchmark, window).select(F.col("key").alias(key)), row_bytes=96)
+    return docs.join(hits, row_key("text") == F.col(key), "left_anti")
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -80,7 +80,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``key, hit_words, item_ids`` for each contaminated document."""
     known = materialize(_item_windows(benchmark, window))
     lengths = sorted(known.agg(F.collect_set(F.size("words"))).first()[0]) or [window]
-    hashes = broadcast_if_few(known.select(F.xxhash64("words").alias("hash")))
+    hashes = broadcast_if_small(known.select(F.xxhash64("words").alias("hash")))
     suspects = _document_windows(docs, lengths).join(hashes, F.xxhash64("words") == F.col("hash"), "left_semi")
     verified = materialize(suspects).join(known, "words")
     covered = F.sequence("start", F.col("start") + F.size("words") - 1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.batches import map_texts
-from plenaria.llm.columns import broadcast_if_few, free_name, whole_text, with_fields
+from plenaria.llm.columns import broadcast_if_small, free_name, whole_text, with_fields
 from plenaria.llm.linking import link_groups
 from plenaria.llm.minhash import MinHasher
 from plenaria.operators.components import connected_components
@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, hasher: MinHasher | None = None) -> Da
     verdicts = found.groupBy(F.col("doc_id").alias(key), "kept").count()
     listed = materialize(verdicts.where("NOT kept OR count > 1"))
     matches = F.col("doc_id") == F.col(key)
-    alone = docs.join(broadcast_if_few(listed.select(key)), matches, "left_anti")
+    alone = docs.join(broadcast_if_small(listed.select(key)), matches, "left_anti")
     repeated = listed.where("kept").select(key)
     if repeated.isEmpty():
         return alone
@@ -81,6 +81,6 @@ def _clusters(sets: DataFrame, hasher: MinHasher) -> DataFrame:
 
 
 def _confirm(texts: DataFrame, clusters: DataFrame, hasher: MinHasher) -> DataFrame:
-    suspects = texts.toDF("id", "text").join(broadcast_if_few(clusters.select("id")), "id", "left_semi")
+    suspects = texts.toDF("id", "text").join(broadcast_if_small(clusters.select("id")), "id", "left_semi")
     spelled = with_fields(suspects, map_texts(F.col("text"), hasher.spell_out, "signature binary, shingles binary"))
     return link_groups(materialize(spelled.drop("text").join(clusters, "id")), hasher.confirmed)

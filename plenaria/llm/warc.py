@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plenaria.llm.batches import CHUNK_BYTES
-from plenaria.llm.columns import with_findings
+from plenaria.llm.columns import broadcast_if_small, with_findings
 from plenaria.llm.storage import empty_folder, open_file, publishing
 from plenaria.operators.joins import join_summary
 from plenaria.sources.scratch import materialize
@@ -97,7 +97,8 @@ def find_revisits(index: DataFrame, order: Column, min_bytes: int) -> DataFrame:
     entries = materialize(large.select("payload_digest", "record_id", entry.alias("entry")))
     earliest = entries.groupBy("payload_digest").agg(F.min("entry").alias("first"), F.count("*").alias("copies"))
     later = join_summary(entries, earliest.where("copies > 1"), "payload_digest").where("record_id <> first.record_id")
-    return materialize(later.select(F.col("record_id").alias("key"), F.col("first").dropFields("order").alias("first")).distinct())
+    first = F.col("first").dropFields("order").alias("first")
+    return materialize(later.select(F.col("record_id").alias("key"), first).distinct())
 
 
 def as_revisits(records: DataFrame, revisits: DataFrame) -> DataFrame:
@@ -114,6 +115,7 @@ def as_revisits(records: DataFrame, revisits: DataFrame) -> DataFrame:
             "refers_to_date": first["date"],
         }
 
+    revisits = broadcast_if_small(revisits, row_bytes=256 + F.zeroifnull(F.octet_length("first.url")))
     return with_findings(records, F.col("record_id"), revisits, columns)
 
 
