@@ -1,7 +1,9 @@
 """Remove the lines that a site repeats on many of its pages, such as menus, banners and licence notices.
 
 Lines are counted as 64-bit hashes per host, with partial counts before the shuffle, so neither a huge host nor a line
-that is on every page gathers in one task. Texts meet their findings by document, never by host.
+that is on every page gathers in one task. A host's boilerplate is one sorted list of hashes. However many pages the
+host has, that list is no longer than the lines of its average page divided by the ratio. Spark broadcasts the lists if
+they are small, so that no text moves, and otherwise joins by host and splits the large ones.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.llm.columns import row_key, with_findings, without_positions
+from plenaria.llm.columns import let, with_findings
 from plenaria.operators.joins import join_summary
 from plenaria.sources.scratch import materialize
 
@@ -38,8 +40,7 @@ def drop_boilerplate(
     empty. Texts of any length are read whole, and no rows give no rows.
     """
     host = F.array(host)
-    key = row_key(host, "text")
-    pages = docs.select(key.alias("key"), host.alias("host"), F.xxhash64("text").alias("page"), "text")
+    pages = docs.select(host.alias("host"), F.xxhash64("text").alias("page"), "text")
     tally = F.count_distinct("page") if copies_count_once else F.count("*")
     hashes = F.transform(_lines(), lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)))
 
@@ -47,12 +48,8 @@ def drop_boilerplate(
     seen = pages.select("host", "page", F.explode(F.array_distinct(hashes)).alias("line")).dropna(subset="line")
     repeated = seen.groupBy("host", "line").agg(tally.alias("pages")).where(F.col("pages") >= min_pages)
     common = join_summary(repeated, totals, "host").where(F.col("pages") / F.col("total") > max_ratio)
-    common = materialize(common.select("host", "line"))
-
-    placed = pages.select("key", "host", F.posexplode(hashes).alias("position", "line"))
-    found = placed.join(common, ["host", "line"], "left_semi").groupBy("key")
-    dropped = materialize(found.agg(F.collect_set("position").alias("positions")))
-    return with_findings(docs, key, dropped, _cleaned)
+    lists = common.groupBy(F.col("host").alias("key")).agg(F.sort_array(F.collect_list("line")).alias("hashes"))
+    return with_findings(docs, host, materialize(lists), _cleaned)
 
 
 def _lines() -> Column:
@@ -60,9 +57,24 @@ def _lines() -> Column:
 
 
 def _cleaned(found: Column) -> dict[str, Column]:
-    rest = F.array_join(without_positions(_lines(), found["positions"]), "\n")
+    rest = F.filter(_lines(), lambda line: ~_holds(found["hashes"], F.xxhash64(line)))
+    dropped = F.when(found.isNotNull(), F.array_size(_lines()) - F.array_size(rest))
     return {
-        "text": F.when(found.isNotNull(), rest).otherwise(F.col("text")),
+        "text": F.when(found.isNotNull(), F.array_join(rest, "\n")).otherwise(F.col("text")),
         "n_lines": F.when(F.col("text") != "", F.size(_lines())).otherwise(0).cast("long"),
-        "n_dropped_lines": F.zeroifnull(F.array_size(found["positions"])).cast("long"),
+        "n_dropped_lines": F.zeroifnull(dropped).cast("long"),
     }
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """Binary search, which keeps a very long page of boilerplate from costing the square of its lines."""
+    bits = F.sequence(F.log2(F.size(ordered)).cast("int") + 1, F.lit(0))
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, bit: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(at)
+
+        return F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == wanted
+
+    return let(value, search)
