@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.text import as_json
 from plenaria.operators.joins import join_summary
+from plenaria.operators.key_ranges import clustered, touched_by
 from plenaria.operators.references import row_name
-from plenaria.schema import TABLES
+from plenaria.schema import SCHEMAS, TABLES
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.feeds import arrived_after, last_arrival
 from plenaria.sources.scratch import scratch_scope
@@ -67,13 +68,16 @@ def seed_tables(db: Database, warehouse: Warehouse, writes: Sequence[Write]) ->
 def accumulate(
     warehouse: Warehouse, table: str, entries: DataFrame, key: Sequence[str], **merges: Callable[[str], Column]
 ) -> Write:
-    """Merge ``entries`` into the running totals in ``table``, by one aggregate per column. Writes only changed rows."""
+    """Merge ``entries`` into the running totals in ``table``, by one aggregate per column.
+
+    Only the ranges of the first key column that the entries touch are read, and only changed rows are written.
+    """
     totals = [merge(column).alias(column) for column, merge in merges.items()]
     changed = entries.groupBy(*key).agg(*totals)
     if table in warehouse:
-        before = warehouse.read(table).join(changed, list(key), "left_semi")
+        before = warehouse.read(table).where(touched_by(entries, key[0])).join(changed, list(key), "left_semi")
         changed = changed.unionByName(before).groupBy(*key).agg(*totals)
-    return upsert(table, changed, key)
+    return upsert(table, clustered(changed, key), key)
 
 
 def quarantine(job: str, table: str, refused: DataFrame) -> Write:
@@ -81,12 +85,14 @@ def quarantine(job: str, table: str, refused: DataFrame) -> Write:
 
     The quarantine has the columns ``job, table_name, row_id, reason`` and ``row``, the refused values in JSON.
     """
-    values = as_json(TABLES[table].names)
+    values = as_json(SCHEMAS[table].names)
     return append(QUARANTINE, refused.select(F.lit(job).alias("job"), *row_name(table), "reason", values.alias("row")))
 
 
-def log_requests(job: str, db: Database, outcomes: DataFrame, granted: Sequence[str]) -> list[Write]:
+def log_requests(
+    job: str, db: Database, outcomes: DataFrame, granted: Sequence[str], log: str = "requests"
+) -> list[Write]:
     """Append ``outcomes`` to the table named after the job, and quarantine the requests that weren't ``granted``."""
     refusals = outcomes.where(~F.col("outcome").isin(*granted)).select("seq", F.col("outcome").alias("reason"))
-    refused = join_summary(db["requests"], refusals, "seq").distinct()
-    return [append(job, outcomes), quarantine(job, "requests", refused)]
+    refused = join_summary(db[log], refusals, "seq").distinct()
+    return [append(job, outcomes), quarantine(job, log, refused)]

@@ -28,7 +28,7 @@ ENTITIES = ("venue", "committee", "coordinator", "organizer", "participant", "co
 
 ENTITY_TABLES = tuple(f"{entity}s" for entity in ENTITIES)
 
-FEEDS = ("agenda", "conference_links", "admissions", "requests")
+FEEDS = ("agenda", "conference_links", "admissions", "requests", "follow_ups")
 """Tables whose first column is an arrival number, and in which a row may be delivered more than once."""
 
 PERSON_FIELDS = ("first_name", "street_number", "last_name", "email", "title", "institution", "birth_date")
@@ -83,10 +83,22 @@ TABLES = {
     ),
 }
 
+# A second log, which only the jobs that apply it need. A follow-up names a row by its id or by the seq of its insert.
+SCHEMAS = TABLES | {
+    "follow_ups": _columns(
+        seq=ID,
+        verb=TEXT,
+        entity=TEXT,
+        **{f"{entity}_id": ID for entity in ENTITIES},
+        **{f"{entity}_seq": ID for entity in ENTITIES},
+        fields=T.ArrayType(_columns(name=TEXT, value=TEXT)),
+    )
+}
+
 
 def id_column(table: str) -> str:
     """The column that identifies a row of ``table``."""
-    return TABLES[table].names[0]
+    return SCHEMAS[table].names[0]
 
 
 @dataclass(frozen=True)

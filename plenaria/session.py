@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,13 @@ _STARTUP_SETTINGS = {
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",
-    # Streams remember every key they have seen, so their state belongs on disk and not on the heap.
+    # Out of the box, Spark leaves a skewed join partition alone if it is under five times the median, or if splitting
+    # it would cost one more shuffle. Spark's own sizes stay as they are.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,15 +35,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Out of the box, Spark leaves a skewed join partition alone if it is under 256 MB or five times the median, or if
-# splitting it would cost one more shuffle. With these, any partition of twice the median is cut to the usual size.
-_SKEW_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits this library. ``settings`` override its defaults."""
@@ -45,9 +43,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have adaptive execution split every join partition that a hot key inflates."""
-    _set_where_unset(spark, _SKEW_DEFAULTS)
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start inside keep their state in RocksDB, not on the heap, unless the session says otherwise.
+
+    A stream copies the settings when it starts, so the session gets its own back afterwards.
+    """
+    added = _set_where_unset(spark, _STATE_DEFAULTS)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -60,7 +67,8 @@ def serial_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(SERIAL_LIMIT, "2000000"))
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

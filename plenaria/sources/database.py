@@ -10,8 +10,7 @@ from functools import cache
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from plenaria.schema import FEEDS, RELATIONS, TABLES, id_column
-from plenaria.session import split_skewed_joins
+from plenaria.schema import FEEDS, RELATIONS, SCHEMAS, id_column
 from plenaria.sources.warehouse import Warehouse
 
 
@@ -27,7 +26,7 @@ class Database:
         self._open_table = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in TABLES:
+        if name in SCHEMAS:
             return self._open_table(name)
         relation = RELATIONS[name]
         return self._open_table(relation.table).where(relation.applies)
@@ -41,7 +40,7 @@ class Database:
 
     def once(self, name: str, *columns: Column | str) -> DataFrame:
         """The row id and ``columns`` of a table or relation, with a row that was delivered again kept once."""
-        table = name if name in TABLES else RELATIONS[name].table
+        table = name if name in SCHEMAS else RELATIONS[name].table
         rows = self[name].select(id_column(table), *columns)
         return rows.distinct() if table in FEEDS else rows
 
@@ -62,8 +61,7 @@ def open_database(spark: SparkSession, source: Source) -> Database:
     """Open a folder of ``<table>.parquet`` inputs, the output folder of a job, or DataFrames by table name."""
     if isinstance(source, Database):
         return source
-    split_skewed_joins(spark)
     if isinstance(source, Mapping):
         return Database(spark, source.__getitem__)
-    inputs = Database(spark, lambda name: spark.read.schema(TABLES[name]).parquet(f"{source}/{name}.parquet"))
+    inputs = Database(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"))
     return inputs.updated_from(Warehouse(spark, source))

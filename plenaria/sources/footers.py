@@ -1,12 +1,14 @@
 """Check that every Parquet file of a table holds the declared columns.
 
 Under a declared schema Spark reads a missing column as nulls, and a merged schema hides a gap in a single
-file. So the footer of each file is read, by the executors if there are many.
+file. So the footer of each file is read, by the executors if there are many. PyArrow does that fastest, but knows
+nothing of Spark's Hadoop settings, so files that it cannot reach are opened through Spark, one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,13 +34,16 @@ def verify_schemas(db: Database, tables: Iterable[str]) -> None:
     files = [{"table": table, "uri": uri} for table in declared for uri in db[table].inputFiles()]
 
     def faults_in(some_files: list[dict]) -> list[str]:
-        return [fault for file in some_files for fault in _faults(declared[file["table"]], **file)]
+        return [fault for file in some_files for fault in _faults(declared, _footer(file["uri"]), **file)]
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([pa.array(faults_in(batch.to_pylist()), pa.string())], names=["fault"])
 
-    if len(files) <= int(db.spark.conf.get(_PARALLEL_ABOVE)):
+    if not all(map(_is_reachable, {file["table"]: file["uri"] for file in files}.values())):
+        found = ((db.spark.read.parquet(unquote(file["uri"])).schema, file) for file in files)
+        faults = sorted(fault for schema, file in found for fault in _faults(declared, schema, **file))[:_FAULTS_SHOWN]
+    elif len(files) <= int(db.spark.conf.get(_PARALLEL_ABOVE)):
         faults = sorted(faults_in(files))[:_FAULTS_SHOWN]
     else:
         listed = db.spark.createDataFrame(files, "table string, uri string")
@@ -48,11 +53,22 @@ def verify_schemas(db: Database, tables: Iterable[str]) -> None:
         raise SchemaMismatch("; ".join(faults))
 
 
-def _faults(declared: dict[str, str], table: str, uri: str) -> Iterator[str]:
+def _footer(uri: str) -> StructType:
     filesystem, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    footer = pq.read_schema(path, filesystem=filesystem)
-    found = _leaf_types(from_arrow_schema(footer, prefer_timestamp_ntz=True))
-    for column, wanted in declared.items():
+    return from_arrow_schema(pq.read_schema(path, filesystem=filesystem), prefer_timestamp_ntz=True)
+
+
+def _is_reachable(uri: str) -> bool:
+    try:
+        _footer(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _faults(declared: dict[str, dict[str, str]], schema: StructType, table: str, uri: str) -> Iterator[str]:
+    found = _leaf_types(schema)
+    for column, wanted in declared[table].items():
         if column not in found:
             yield f"{table}.{column} is missing from {uri}"
         elif found[column] != wanted:

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from plenaria.schema import TABLES
+from plenaria.schema import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "BIGINT[]": "array<bigint>"}
 
@@ -23,7 +23,7 @@ def sql_file(query: Callable) -> Path:
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of ``folder`` as views."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return connection
 
@@ -33,13 +33,15 @@ def run_sql(folder: Path | str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, query: Callable, folder: Path | str) -> None:
-    """The result has the column names, types and rows of the query's SQL."""
+def assert_matches_sql(result: DataFrame, query: Callable, folder: Path | str, may_be_empty: bool = False) -> None:
+    """The result has the column names, types and rows of the query's SQL. No rows would prove nothing, and fail."""
     with connect(folder) as connection:
         expected = connection.sql(sql_file(query).read_text(encoding="utf-8"))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.columns, types)
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, f"these tables give {query.__name__} nothing to find"
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple] | DataFrame) -> None:

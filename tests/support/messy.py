@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from plenaria.schema import ENTITIES
-from tests.support.tables import day, request, write_tables
+from tests.support.tables import day, follow_up, request, write_tables
 
 _SIZES = dict(venue=16, committee=12, coordinator=14, organizer=16, participant=30, conference=36, session=50)
 _NAMES = ["Ada", "ada ", " ADA", "Bèa", "BÈA", "Дима", "d'Oro", "Eli", "Fen", "Gus", "Hal", "Ivo"]
@@ -28,6 +28,22 @@ _TIMES = ["09:30", "09:30:00", " 09:30 ", "14:00:05"]
 _ODD_TIMES = ["", "24:00", "9:30", "10:61:00", "23:59:60", "09:30\n"]
 _WORDS = "graph lattice proof sonnet verse rhyme enzyme cell".split()
 
+# Faults that chance alone may leave out: a doubled address, a future birth, a negative cost and a busy opening day.
+_PLANTED = {
+    "venues": [dict(venue_id=key, street="Ash Lane", street_number=3, city="Brill") for key in (500, 501)],
+    "coordinators": [dict(coordinator_id=500, first_name="Ivo", last_name="Hal", birth_date=date(2030, 1, 1))],
+    "conferences": [dict(conference_id=500, cost=-1, start_date=day(1), end_date=day(2), venue_id=500)],
+    "sessions": [dict(session_id=499 + number, conference_id=500, session_date=day(number)) for number in (1, 2)],
+    "conference_links": [dict(seq=2**45, kind="hosting", conference_id=500, venue_id=500)],
+}
+_PARENTS = dict(
+    talk=["session"],
+    extra=["session"],
+    admission=["session", "participant"],
+    assignment=["conference", "organizer"],
+    hosting=["conference", "venue"],
+)
+
 
 def messy_folder(folder: Path, seed: int = 1, n_requests: int = 700) -> Path:
     return write_tables(folder, **_Messy(seed).tables(n_requests))
@@ -46,6 +62,10 @@ class _Messy(random.Random):
         self.sessions = {row["session_id"]: row for row in tables["sessions"]}
         self.admissions = tables["admissions"]
         tables["requests"] = self.feed(n_requests, self.request)
+        self.inserted = {entity: [] for entity in ENTITIES}
+        tables["follow_ups"] = self.feed(n_requests, self.follow_up)
+        for table, rows in _PLANTED.items():
+            tables[table] += rows
         return tables
 
     def mostly(self, usual, odd=()):
@@ -198,3 +218,25 @@ class _Messy(random.Random):
         else:
             values = {"conference_id": self.named("conference")}
         return request(seq, verb, entity, sent_at=self.moment(), **values)
+
+    def follow_up(self, seq: int) -> dict:
+        verb, entity = self.choice([("move", "conference")] * 4 + [("insert", each) for each in (*ENTITIES, *_PARENTS)])
+        if verb == "move":
+            values = {"conference_id": None, "venue_id": None, **(self.stay() if self.random() < 0.6 else {})}
+        elif entity in ENTITIES:
+            values = getattr(self, entity)()
+        else:
+            values = dict.fromkeys(f"{parent}_id" for parent in _PARENTS[entity])
+            sent = dict(talk="description cost", extra="description cost social_flag", admission="participant_flag keynote_flag")
+            offered = self.entry(seq) | self.admission(seq)
+            values |= {name: offered[name] for name in sent.get(entity, "").split()}
+        values = self.typed_in(values)
+        for parent, earlier in self.inserted.items():
+            if f"{parent}_id" in values and self.random() < (0.05 if verb == "move" else 0.5):
+                by_seq = {f"{parent}_seq": self.choice([*earlier[-4:], seq, *self.inserted["committee"][-1:]])}
+                values |= self.choice([by_seq, by_seq, {f"{parent}_id": 2**43 + len(earlier) + self.randint(0, 3)}])
+        if verb == "insert" and entity in ENTITIES:
+            self.inserted[entity].append(seq)
+        row = follow_up(seq, verb, entity if self.random() > 0.01 else "funder", **values)
+        stray = self.choice([None, dict(name=None, value=""), dict(name="Cost", value="1"), *row["fields"][:1]])
+        return row | {"fields": self.mostly(row["fields"], [[*row["fields"], stray]])}

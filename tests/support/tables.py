@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plenaria import Warehouse
-from plenaria.schema import PAYLOAD_FIELDS, TABLES
+from plenaria.schema import PAYLOAD_FIELDS, SCHEMAS
 from plenaria.session import GROUP_LIMIT, SERIAL_LIMIT
 
 
@@ -23,9 +23,9 @@ def sample_folder(scale: str) -> Path:
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> Path:
-    """Write all twelve tables. A table that is left out is empty, and a value that is left out is null."""
+    """Write all thirteen tables. A table that is left out is empty, and a value that is left out is null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in TABLES.items():
+    for name, schema in SCHEMAS.items():
         rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
         pq.write_table(rows, folder / f"{name}.parquet")
     return folder
@@ -34,7 +34,7 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> Path:
 def read_tables(folder: Path) -> dict[str, list[dict]]:
     """Every table as dictionaries in order of the first column, with repeated rows once."""
     tables = {}
-    for name, schema in TABLES.items():
+    for name, schema in SCHEMAS.items():
         by_id = {row[schema.names[0]]: row for row in pq.read_table(folder / f"{name}.parquet").to_pylist()}
         tables[name] = [by_id[row_id] for row_id in sorted(by_id)]
     return tables
@@ -57,6 +57,21 @@ def request(seq: int, verb: str, entity: str, **values) -> dict:
     return {"seq": seq, "verb": verb, "entity": entity, "payload": payload or None, **ids}
 
 
+def follow_up(seq: int, verb: str, entity: str, **values) -> dict:
+    """A follow-up row. Values that name no row by id or by seq go into its fields, as text."""
+    rows = {name: value for name, value in values.items() if name.endswith(("_id", "_seq"))}
+    fields = [dict(name=name, value=None if value is None else str(value)) for name, value in values.items()]
+    return {"seq": seq, "verb": verb, "entity": entity, "fields": [f for f in fields if f["name"] not in rows], **rows}
+
+
+def as_in_production(spark: SparkSession) -> SparkSession:
+    """Turn adaptive execution and code generation, which the tests otherwise save on, back on."""
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.codegen.wholeStage", "true")
+    spark.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    return spark
+
+
 def crowd_everything(spark: SparkSession, group_rows: int = 4, serial_rows: int = 40) -> None:
     """Lower the task limits, so that small tables take the routes meant for hot keys."""
     spark.conf.set(GROUP_LIMIT, str(group_rows))

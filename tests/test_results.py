@@ -17,7 +17,7 @@ from plenaria.streaming.conferences import stream_budget_alerts
 from tests.support import models
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_file
 from tests.support.messy import messy_folder
-from tests.support.tables import crowd_everything, read_tables, sample_folder
+from tests.support.tables import as_in_production, crowd_everything, read_tables, sample_folder
 
 
 def name_of(query: Callable) -> str:
@@ -30,6 +30,7 @@ def assert_matches_model(spark, query: Callable, source: Path) -> None:
 
 
 WITH_SQL = [query for query in reversed(queries().values()) if sql_file(query).exists()]
+IN_PRODUCTION = [query for query in WITH_SQL if query.__module__.split(".")[-2] in ("reports", "rules")]
 ORDERED = [
     conferences.ingest_conferences,
     conferences.update_conferences,
@@ -63,9 +64,14 @@ def test_messy_rows_match_the_model(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", ORDERED, ids=name_of)
 def test_sample_matches_the_model(spark, query):
-    assert_matches_model(spark, query, sample_folder("sf0.001"))
+    assert_matches_model(as_in_production(spark), query, sample_folder("sf0.001"))
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=name_of)
 def test_messy_rows_match_the_sql(spark, tmp_path, query):
     assert_matches_sql(query(spark, messy_folder(tmp_path)), query, tmp_path)
+
+
+@pytest.mark.parametrize("query", IN_PRODUCTION, ids=name_of)
+def test_adaptive_execution_and_code_generation_change_no_result(spark, tmp_path, query):
+    assert_matches_sql(query(as_in_production(spark), messy_folder(tmp_path)), query, tmp_path)

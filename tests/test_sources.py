@@ -34,6 +34,13 @@ def test_a_single_stray_file_is_named_with_its_table_and_columns(spark, tmp_path
         verify_schemas(open_database(spark, folder.parent), ["funders"])
 
 
+def test_files_on_a_store_that_only_spark_reaches_are_verified_too(spark, tmp_path):
+    pq.write_table(pa.table({"funder": ["a"]}), tmp_path / "funders.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.footers.link./tables", tmp_path.as_uri())
+    with pytest.raises(SchemaMismatch, match="funders.budget is missing from viewfs:"):
+        verify_schemas(open_database(spark, "viewfs://footers/tables"), ["funders"])
+
+
 def test_a_query_takes_dataframes_in_place_of_a_folder(spark):
     tables = {"committees": spark.range(2).toDF("committee_id"), "organizers": spark.range(1).toDF("committee_id")}
     assert_same_rows(organizers_per_committee(spark, tables).drop("message"), [(0, 1), (1, 0)])
