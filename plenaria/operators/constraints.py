@@ -54,16 +54,21 @@ def row_faults(table: str, as_of: date = AS_OF) -> dict[str, Column]:
     }
 
 
-def mark_row_faults(rows: DataFrame, table: str, as_of: date = AS_OF) -> DataFrame:
-    """Drop the trailing spaces that pass a declared width, then add one flag for each of :data:`ROW_FAULTS`.
-
-    Checks see the text as it would be stored, so the committee type ``"sc "`` passes. Overlong text stays whole.
-    """
+def cut_to_width(rows: DataFrame, table: str) -> DataFrame:
+    """Drop the trailing spaces that pass a declared width. Overlong text stays whole."""
     cut = {
         column: F.when(unpadded_length(column) <= width, F.substring(column, 1, width)).otherwise(F.col(column))
         for column, width in widths(table).items()
     }
-    return rows.withColumns(cut).withColumns(row_faults(table, as_of))
+    return rows.withColumns(cut)
+
+
+def mark_row_faults(rows: DataFrame, table: str, as_of: date = AS_OF) -> DataFrame:
+    """Cut text to its width, then add one flag for each of :data:`ROW_FAULTS`.
+
+    Checks see the text as it would be stored, so the committee type ``"sc "`` passes.
+    """
+    return cut_to_width(rows, table).withColumns(row_faults(table, as_of))
 
 
 def parent_id(table: str, parent: str) -> Column:

@@ -12,6 +12,7 @@ from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary
 from plenaria.plans.facts import ADMISSION_KEY
 from plenaria.sources.database import Source, open_database
+from plenaria.sources.scratch import materialize
 from plenaria.sources.warehouse import append, open_warehouse, replace
 
 _JOB = "merge_duplicate_participants"
@@ -22,25 +23,28 @@ def merge_duplicate_participants(spark: SparkSession, source: Source, output: st
 
     Records match on their email, or on both names and the birth date, ignoring case and outer spaces. Writes
     ``participants`` with only the survivors and ``admissions`` with the earliest row per session and person.
-    Returns ``participant_id, survivor_id, n_records, n_sessions`` for every record there was before the merge.
+    Returns ``participant_id, survivor_id, n_records, n_sessions`` for every record there was before the merge. That
+    is stored too, and a rerun returns it again unless another job has written since.
     """
     warehouse = open_warehouse(spark, output, _JOB)
+    if warehouse.progress(_JOB) == warehouse.version:
+        return warehouse.read(_JOB)
     db = open_database(spark, source).updated_from(warehouse)
     participants = db["participants"]
     records = with_component(participants, "participant_id", _identities(participants), ["identity"], "survivor_id")
     merged = records.where("participant_id <> survivor_id").select("participant_id", "survivor_id")
-    warehouse.commit(
-        [
-            replace("participants", records.where("participant_id = survivor_id").drop("survivor_id")),
-            replace("admissions", _moved_admissions(db["admissions"], merged)),
-            append("merged_ids", merged),
-        ]
-    )
-
-    seats = warehouse.read("admissions").groupBy(F.col("participant_id").alias("survivor_id"))
+    admissions = materialize(_moved_admissions(db["admissions"], merged))
+    seats = admissions.groupBy(F.col("participant_id").alias("survivor_id"))
     people = records.groupBy("survivor_id").agg(F.count("*").alias("n_records"))
     people = people.join(seats.agg(F.count("session_id").alias("n_sessions")), "survivor_id", "left").fillna(0)
-    return join_summary(records, people, "survivor_id").select("participant_id", *people.columns)
+    writes = [
+        replace("participants", records.where("participant_id = survivor_id").drop("survivor_id")),
+        replace("admissions", admissions),
+        append("merged_ids", merged),
+        replace(_JOB, join_summary(records, people, "survivor_id").select("participant_id", *people.columns)),
+    ]
+    warehouse.commit(writes, {_JOB: warehouse.version + 1})
+    return warehouse.read(_JOB)
 
 
 def _moved_admissions(admissions: DataFrame, merged: DataFrame) -> DataFrame:

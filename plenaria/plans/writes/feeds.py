@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import first_label
 from plenaria.operators.constraints import screen
+from plenaria.operators.key_ranges import clustered, touched_by
 from plenaria.plans.writes.job import FeedJob, quarantine
+from plenaria.plans.writes.load import load_mark
 from plenaria.schema import TABLES, id_column
 from plenaria.sources.database import Database, Source
-from plenaria.sources.feeds import arrived_after, last_arrival
+from plenaria.sources.feeds import arrived_after
 from plenaria.sources.scratch import materialize
-from plenaria.sources.warehouse import Warehouse, Write, append
+from plenaria.sources.warehouse import Warehouse, Write, append, replace
 
 
 def ingest_admissions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -52,19 +54,38 @@ def _admission_verdict() -> dict[str, Column]:
     return {"outcome": outcome, "kept_seq": F.when(outcome.isin("accepted", "duplicate"), F.col("first_id"))}
 
 
-def _ingest_job(table: str, verdict: Callable[[], dict[str, Column]]) -> FeedJob:
+def unjudged_rows(db: Database, warehouse: Warehouse, table: str, job: str) -> DataFrame:
+    """The rows of the feed ``table`` that ``job``, which lists its verdicts under its own name, has yet to judge.
+
+    On its first run these include all that another job has left in the warehouse, which may be a raw copy of the feed.
+    Such a row stands for the feed's row of that number, since it may have followed a change of key.
+    """
+    rows, row_id = db[table], id_column(table)
+    if job in warehouse:
+        return rows.join(arrived_after(warehouse.read(job), warehouse.progress(job)), row_id, "left_anti")
+    if table in warehouse:
+        stored = warehouse.read(table)
+        return stored.unionByName(rows.join(stored, row_id, "left_anti"))
+    return rows
+
+
+def _ingest_job(table: str, verdict: Callable[[], dict[str, Column]], layout: Sequence[str] = ()) -> FeedJob:
+    """``layout`` is the order in which rows are stored. Its first column must be part of every declared key."""
     name, columns = f"ingest_{table}", TABLES[table].names
 
     def decide(db: Database, warehouse: Warehouse) -> list[Write]:
-        rows, stored = db[table], warehouse.read(table) if table in warehouse else None
-        if stored is not None and warehouse.progress(name) is None:
-            # Another job, such as the load, has stored the feed up to some point.
-            rows = arrived_after(rows, last_arrival(stored))
+        loaded = warehouse.progress(load_mark(table))
+        is_vetted = name in warehouse or loaded is not None
+        rows = db[table] if is_vetted and name not in warehouse else unjudged_rows(db, warehouse, table, name)
+        rows, stored = arrived_after(rows, loaded), None
+        if is_vetted and layout:
+            stored = warehouse.read(table).where(touched_by(db[table], layout[0]))
         findings = verdict()
         judged = materialize(screen(rows, table, db, stored).withColumns(findings).select(*columns, *findings))
         accepted = F.col("outcome") == "accepted"
+        added = judged.where(accepted).select(*columns)
         return [
-            append(table, judged.where(accepted).select(*columns)),
+            (append if is_vetted else replace)(table, clustered(added, layout) if layout else added),
             append(name, judged.select(id_column(table), *findings)),
             quarantine(name, table, judged.where(~accepted).withColumnRenamed("outcome", "reason")),
         ]
@@ -72,6 +93,6 @@ def _ingest_job(table: str, verdict: Callable[[], dict[str, Column]]) -> FeedJob
     return FeedJob(name, table, decide)
 
 
-ADMISSION_INGEST = _ingest_job("admissions", _admission_verdict)
-_LINK_INGEST = _ingest_job("conference_links", _plain_verdict)
+ADMISSION_INGEST = _ingest_job("admissions", _admission_verdict, ["participant_id", "session_id"])
+_LINK_INGEST = _ingest_job("conference_links", _plain_verdict, ["conference_id", "seq"])
 _AGENDA_INGEST = _ingest_job("agenda", _plain_verdict)

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from plenaria.operators.constraints import screen
 from plenaria.operators.frames import run_together
 from plenaria.plans.writes.job import QUARANTINE, quarantine
-from plenaria.schema import AS_OF, RULED_TABLES, TABLES, parents_of
+from plenaria.schema import AS_OF, FEEDS, RULED_TABLES, TABLES, parents_of
 from plenaria.sources.database import Database, Source, open_database
+from plenaria.sources.feeds import last_arrival
 from plenaria.sources.footers import verify_schemas
 from plenaria.sources.scratch import materialize, scratch_scope
 from plenaria.sources.warehouse import Warehouse, open_warehouse, replace
 
 _JOB = "load_database"
+_BEFORE_ALL = -(2**63)
 
 
 def load_database(spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -33,25 +35,33 @@ def load_database(spark: SparkSession, source: Source, output: str | None = None
 
 
 def load_into(raw: Database, warehouse: Warehouse, as_of: date = AS_OF) -> None:
-    """Load the tables that ``warehouse`` lacks, so that a rerun completes a load that was stopped.
+    """Load the tables that no load has judged yet, so that a rerun completes a load that was stopped.
 
-    Tables whose parents are all in are loaded side by side and committed together. Funders have no rules, and come
-    along if there are any, so that the warehouse can serve as a source by itself.
+    A table that another job has left in ``warehouse`` may still hold raw rows, and is judged as it stands there. Tables
+    whose parents are all in are loaded side by side and committed together. Funders have no rules, and come along if
+    there are any, so that the warehouse can serve as a source by itself.
     """
     tables = [*RULED_TABLES, "funders"] if "funders" in raw else RULED_TABLES
     verify_schemas(raw, [table for table in tables if table not in warehouse])
-    while waiting := [table for table in tables if table not in warehouse]:
-        ready = [table for table in waiting if all(parent in warehouse for parent in parents_of(table))]
+    while waiting := [table for table in tables if warehouse.progress(load_mark(table)) is None]:
+        ready = [table for table in waiting if not set(parents_of(table)) & set(waiting)]
         with scratch_scope(raw.spark):
             _load_tables(raw.updated_from(warehouse), ready, warehouse, as_of)
 
 
+def load_mark(table: str) -> str:
+    """The progress entry that says that ``table`` is loaded. For a feed, it is the highest arrival number judged."""
+    return f"{_JOB}.{table}"
+
+
 def _load_tables(db: Database, tables: list[str], warehouse: Warehouse, as_of: date) -> None:
-    def judge(table: str) -> DataFrame:
-        return materialize(screen(db[table], table, db, as_of=as_of).select(*TABLES[table].names, "reason"))
+    def judge(table: str) -> tuple[DataFrame, int | None]:
+        judged = materialize(screen(db[table], table, db, as_of=as_of).select(*TABLES[table].names, "reason"))
+        return judged, last_arrival(judged) if table in FEEDS else None
 
-    writes = []
-    for table, judged in zip(tables, run_together(db.spark, [partial(judge, table) for table in tables])):
+    writes, marks = [], {}
+    for table, (judged, last) in zip(tables, run_together(db.spark, [partial(judge, table) for table in tables])):
         writes.append(replace(table, judged.where("reason IS NULL").drop("reason")))
         writes.append(quarantine(_JOB, table, judged.where("reason IS NOT NULL")))
-    warehouse.commit(writes)
+        marks[load_mark(table)] = _BEFORE_ALL if last is None else last
+    warehouse.commit(writes, marks)

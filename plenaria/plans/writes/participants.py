@@ -35,9 +35,9 @@ def upsert_participants(spark: SparkSession, source: Source, output: str | None
 def patch_participants(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Treat participant records as corrections: values that are sent replace the stored ones, and nulls keep them.
 
-    This is for senders who know only part of a row. In each run the last readable request for a stored id is
-    tried, and the patched row must pass the table's rules. Returns ``seq, participant_id, outcome``, the first of
-    ``not_found``, ``unreadable``, ``superseded``, ``too_long``, ``missing`` and ``applied``.
+    This is for senders who know only part of a row. Every request is tried in arrival order, and is applied
+    if the row then passes the table's rules. Returns ``seq, participant_id, outcome``, the first of
+    ``not_found``, ``unreadable``, ``too_long``, ``missing`` and ``applied``.
     """
     job = request_job("patch_participants", _patch, verb="upsert", entity="participant")
     return job.run(spark, source, output).read(job.name)
@@ -65,4 +65,4 @@ def _upsert(db: Database, _: Warehouse) -> list[Write]:
 def _patch(db: Database, _: Warehouse) -> list[Write]:
     changes = typed_requests(db, "upsert", "participant", _KEY, *PERSON_FIELDS)
     write, outcomes = patch(db, "participants", changes)
-    return [write, *log_requests("patch_participants", db, outcomes, ["applied", "superseded"])]
+    return [write, *log_requests("patch_participants", db, outcomes, ["applied"])]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.operators.key_ranges import clustered, touched_by
 from plenaria.plans.facts import ADMISSION_KEY, PRESENCE_KEY, admissions_to
 from plenaria.plans.writes.job import FeedJob, accumulate
 from plenaria.sources.database import Database, Source, open_database
@@ -37,11 +38,11 @@ def _refresh(db: Database, warehouse: Warehouse) -> list[Write]:
     sessions = db["sessions"].select("session_id", "conference_id", F.col("session_date").alias("on_date")).dropna()
     arrivals = admissions_to(db, sessions).groupBy("session_id", *PRESENCE_KEY).agg(F.min("seq").alias("first_seq"))
     if _COUNTED in warehouse:
-        counted = warehouse.read(_COUNTED).join(arrivals, ADMISSION_KEY, "left_semi")
-        arrivals = arrivals.join(counted, ADMISSION_KEY, "left_anti")
+        nearby = warehouse.read(_COUNTED).where(touched_by(db["admissions"], "participant_id"))
+        arrivals = arrivals.join(nearby.join(arrivals, ADMISSION_KEY, "left_semi"), ADMISSION_KEY, "left_anti")
     arrivals = materialize(arrivals)
     entries = arrivals.select(*PRESENCE_KEY, F.lit(1).alias("n_sessions"), "first_seq")
     return [
         accumulate(warehouse, _REGISTER, entries, PRESENCE_KEY, n_sessions=F.sum, first_seq=F.min),
-        append(_COUNTED, arrivals.select(*ADMISSION_KEY)),
+        append(_COUNTED, clustered(arrivals.select(*ADMISSION_KEY), ["participant_id", "session_id"])),
     ]

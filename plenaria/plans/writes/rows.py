@@ -15,8 +15,9 @@ from plenaria.functions.logic import any_of, first_label
 from plenaria.operators.constraints import screen
 from plenaria.operators.joins import mark_matches
 from plenaria.operators.moves import TERMS
+from plenaria.operators.patches import judge_patches
 from plenaria.operators.serials import highest_id, with_serial_ids
-from plenaria.operators.updates import latest_per_key, with_changes, with_replacements
+from plenaria.operators.updates import latest_per_key, with_replacements
 from plenaria.plans.writes.inserts import accepted_rows, if_accepted, screened_outcome
 from plenaria.plans.writes.job import seed_tables
 from plenaria.schema import AS_OF, ENTITY_TABLES, TABLES, id_column
@@ -34,7 +35,7 @@ def append_rows(
     Returns ``seq``, ``outcome``, which is ``unreadable``, a reason as in a load, or ``accepted``, and the new id.
     """
     if table not in ENTITY_TABLES or table == "conferences":
-        raise ValueError(f"{table} has rules or an order of its own, and takes rows through its ingest job")
+        raise ValueError(f"{table} has rules of its own, and takes rows through insert_by_name or its ingest job")
     warehouse = open_warehouse(spark, output, "append_rows")
     db = open_database(spark, source).updated_from(warehouse)
     row_id, *columns = TABLES[table].names
@@ -62,22 +63,19 @@ def update_rows(
 
 
 def patch(db: Database, table: str, changes: DataFrame, as_of: date = AS_OF) -> tuple[Write, DataFrame]:
-    """Try the last readable change for each stored id. Returns the patched table, and ``seq``, id and ``outcome``.
+    """Apply ``changes`` in ``seq`` order. Returns the patched table, and ``seq``, id and ``outcome``.
 
-    The outcome is the first of ``not_found``, ``unreadable``, ``superseded``, a reason as in a load, and ``applied``. A
-    key that a patched row gives up stays taken until the batch is over.
+    Each change meets the row as the applied ones before it left it, so partial corrections add up and a refused one
+    undoes nothing. The outcome is the first of ``not_found``, ``unreadable``, a reason as in a load, and ``applied``.
     """
-    stored, row_id = db[table], id_column(table)
-    changes = materialize(mark_matches(changes, stored.select(row_id), "found"))
-    latest = latest_per_key(changes.where("found AND NOT unreadable").drop("found", "unreadable"), row_id)
-    targets = stored.join(latest.select(row_id, "seq"), row_id)
-    patched = materialize(screen(with_changes(targets, latest, row_id), table, db, stored, as_of))
-
-    verdicts = patched.select("seq", F.coalesce("reason", F.lit("applied")).alias("verdict"))
-    untried = {"not_found": ~F.col("found"), "unreadable": F.col("unreadable"), "superseded": F.col("verdict").isNull()}
-    outcome = first_label(untried, otherwise=F.col("verdict")).alias("outcome")
-    write = replace(table, with_replacements(stored, patched.where("reason IS NULL"), row_id))
-    return write, changes.join(verdicts, "seq", "left").select("seq", row_id, outcome)
+    row_id, changes = id_column(table), materialize(changes)
+    judged = judge_patches(changes.where("NOT unreadable"), table, db, as_of)
+    latest = latest_per_key(judged.where("reason IS NULL"), row_id)
+    untried = {"not_found": ~F.col("found"), "unreadable": F.col("unreadable")}
+    outcome = first_label(untried, otherwise=F.coalesce("reason", F.lit("applied"))).alias("outcome")
+    marked = mark_matches(changes, db[table].select(row_id), "found")
+    outcomes = marked.join(judged.select("seq", "reason"), "seq", "left")
+    return replace(table, with_replacements(db[table], latest, row_id)), outcomes.select("seq", row_id, outcome)
 
 
 def _conformed(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ import json
 
 import pytest
 
-from plenaria import Warehouse, open_database
+from plenaria import Warehouse
+from plenaria.plans.networks.duplicates import merge_duplicate_participants
 from plenaria.plans.reports.publish import publish_conference_report
 from plenaria.plans.writes.cascades import apply_deletes, apply_key_changes
 from plenaria.plans.writes.conferences import roll_up_talk_costs, update_conferences
@@ -15,13 +16,19 @@ from plenaria.plans.writes.inserts import insert_venues
 from plenaria.plans.writes.load import load_database
 from plenaria.plans.writes.rows import append_rows, update_rows
 from plenaria.schema import RULED_TABLES
-from plenaria.sources.warehouse import replace
 from tests.support import models
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, sql_file
 from tests.support.messy import messy_folder
 from tests.support.stops import stop_at_commit
 from tests.support.tables import day, read_tables, request, stored_rows, write_tables
 
+ONE_SOUND_SESSION = dict(
+    venues=[dict(venue_id=1, street="Elm Row", street_number=1, city="Arden")],
+    coordinators=[dict(coordinator_id=1, first_name="Ada", last_name="Fen", birth_date=day(-9000))],
+    conferences=[dict(conference_id=1, description="", funder="", cost=0, start_date=day(1), end_date=day(1), venue_id=1)],
+    sessions=[dict(session_id=1, session_date=day(1), session_time="09:00", conference_id=1, coordinator_id=1)],
+)
+
 
 def test_a_stopped_load_resumes_and_leaves_a_clean_database(spark, tmp_path):
     source, output = messy_folder(tmp_path / "in", seed=3), tmp_path / "out"
@@ -127,12 +134,45 @@ def test_a_refused_admission_does_not_block_a_later_one(spark, tmp_path):
     assert [row["participant_flag"] for row in stored_rows(spark, tmp_path, "admissions")] == ["Si"]
 
 
-def test_ingesting_carries_on_after_the_rows_that_another_job_stored(spark, tmp_path):
-    talks = [dict(entry_id=number, kind="talk", session_id=1, description="") for number in (1, 2, 3)]
-    db = open_database(spark, write_tables(tmp_path / "in", sessions=[dict(session_id=1)], agenda=talks))
-    Warehouse(spark, tmp_path).commit([replace("agenda", db["agenda"].where("entry_id < 3"))])
-    assert_same_rows(ingest_agenda(spark, db, tmp_path), [(3, "accepted")])
-    assert sorted(row["entry_id"] for row in stored_rows(spark, tmp_path, "agenda")) == [1, 2, 3]
+def test_ingesting_carries_on_after_the_rows_that_a_load_has_judged(spark, tmp_path):
+    talks = [dict(entry_id=number, kind="talk", session_id=1, description="") for number in (1, 2, 3, 4)]
+    talks[2]["description"] = None
+    early, grown = (write_tables(tmp_path / str(size), agenda=talks[:size], **ONE_SOUND_SESSION) for size in (3, 4))
+    assert_same_rows(load_database(spark, early, tmp_path), [("agenda", 3, "missing")])
+    assert_same_rows(ingest_agenda(spark, grown, tmp_path), [(4, "accepted")])
+    assert sorted(row["entry_id"] for row in stored_rows(spark, tmp_path, "agenda")) == [1, 2, 4]
+
+
+def test_a_raw_copy_that_another_job_left_is_still_ingested(spark, tmp_path):
+    flags = dict(participant_flag="No", keynote_flag="No")
+    feed = [dict(seq=seq, session_id=1, participant_id=who, **flags) for seq, who in enumerate([1, 2, None, 1, 3, 3])]
+    tables = dict(
+        sessions=[dict(session_id=1)],
+        participants=[dict(participant_id=key) for key in (1, 2, 3)],
+        requests=[request(1, "delete", "participant", participant_id=2)],
+    )
+    apply_deletes(spark, write_tables(tmp_path / "five", admissions=feed[:5], **tables), tmp_path)
+    ingest_admissions(spark, write_tables(tmp_path / "two", admissions=feed[:2], **tables), tmp_path)
+    outcomes = ingest_admissions(spark, write_tables(tmp_path / "all", admissions=feed, **tables), tmp_path)
+
+    expected = ["accepted", "unknown_participant", "missing", "duplicate", "accepted", "duplicate"]
+    assert_same_rows(outcomes.drop("kept_seq"), enumerate(expected))
+    assert sorted(row["seq"] for row in stored_rows(spark, tmp_path, "admissions")) == [0, 4]
+
+
+def test_a_raw_copy_that_another_job_left_is_still_loaded(spark, tmp_path):
+    address = dict(street="Elm Row", city="Arden")
+    new_venue = request(1, "insert", "venue", street_number=5, **address)
+    source = write_tables(tmp_path / "in", venues=[dict(venue_id=1, street_number=0, **address)], requests=[new_venue])
+    insert_venues(spark, source, tmp_path)
+    assert_same_rows(load_database(spark, source, tmp_path), [("venues", 1, "check")])
+    assert [row["venue_id"] for row in stored_rows(spark, tmp_path, "venues")] == [2]
+
+
+def test_merging_again_returns_the_same_merges(spark, tmp_path):
+    source = write_tables(tmp_path / "in", participants=[dict(participant_id=key, email="a@example.test") for key in (1, 2)])
+    for _ in range(2):
+        assert_same_rows(merge_duplicate_participants(spark, source, tmp_path), [(1, 1, 2, 0), (2, 1, 2, 0)])
 
 
 @pytest.mark.parametrize("stopped", [False, True])
@@ -162,10 +202,29 @@ def test_rows_are_appended_by_name_and_read_as_their_types(spark, tmp_path):
 
 def test_a_patched_row_must_pass_the_rules_again(spark, tmp_path):
     venues = [dict(venue_id=number, street="Elm Row", street_number=number, city="Arden") for number in (1, 2, 3)]
-    sent = [(1, 1, 8), (2, 1, 9), (3, 2, 3), (4, 3, 1000), (5, 4, 4)]
+    sent = [(1, 1, 8), (2, 1, 9), (3, 2, 3), (4, 3, 1000), (5, 4, 4), (6, 3, 2), (7, 2, 8), (8, 3, 2), (9, 1, 8)]
     rows = spark.createDataFrame(sent, ["seq", "venue_id", "street_number"])
 
     outcomes = update_rows(spark, write_tables(tmp_path / "in", venues=venues), "venues", rows, tmp_path)
-    expected = ["superseded", "applied", "duplicate", "check", "not_found"]
+    expected = ["applied", "applied", "duplicate", "check", "not_found", "duplicate", "applied", "applied", "duplicate"]
     assert [row.outcome for row in sorted(outcomes.collect())] == expected
-    assert sorted(row["street_number"] for row in stored_rows(spark, tmp_path, "venues")) == [2, 3, 9]
+    assert sorted(row["street_number"] for row in stored_rows(spark, tmp_path, "venues")) == [2, 8, 9]
+
+
+def test_partial_patches_add_up_and_a_refused_one_undoes_nothing(spark, tmp_path):
+    people = [dict(participant_id=1, first_name="Ada", last_name="Fen", street_number=1), dict(participant_id=2, first_name="Eli", street_number=1)]
+    sent = [
+        (1, 1, "a@example.test", None, None, "applied"),
+        (2, 1, None, "Dr", None, "applied"),
+        (3, 1, "b@example.test", "x" * 31, None, "too_long"),
+        (4, 2, "c@example.test", None, None, "missing"),
+        (5, 2, None, None, "Gus", "applied"),
+        (6, 2, None, "Prof", None, "applied"),
+    ]
+    rows = spark.createDataFrame(sent, ["seq", "participant_id", "email", "title", "last_name", "outcome"])
+    source = write_tables(tmp_path / "in", participants=people)
+
+    outcomes = update_rows(spark, source, "participants", rows.drop("outcome"), tmp_path)
+    assert_same_rows(outcomes, rows.select("seq", "participant_id", "outcome"))
+    patched = Warehouse(spark, tmp_path).read("participants").select("last_name", "email", "title")
+    assert_same_rows(patched, [("Fen", "a@example.test", "Dr"), ("Gus", None, "Prof")])
