@@ -2,4 +2,7 @@
 
 Every stream is a :class:`~plenaria.streaming.job.StreamJob`. Its ``start`` follows a live inbox. The function named
 after it feeds a stored table through the same stream and returns the final result.
+
+A stateful stream runs without adaptive execution. So native state only drops repeats, and all joins happen per
+micro-batch, where Spark splits a key whenever it turns hot.
 """

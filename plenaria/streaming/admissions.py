@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import is_true
 from plenaria.operators.groups import first_sightings
-from plenaria.operators.joins import join_summary
+from plenaria.operators.joins import join_summary, mark_matches
+from plenaria.operators.key_ranges import clustered, touched_by
 from plenaria.operators.running import id_levels, max_before, with_running
-from plenaria.plans.facts import ADMISSION_KEY
+from plenaria.plans.facts import ADMISSION_KEY, conference_sessions
 from plenaria.plans.writes.feeds import ADMISSION_INGEST
 from plenaria.plans.writes.job import FeedJob, accumulate
 from plenaria.sources.database import Database, Source
 from plenaria.sources.feeds import Inbox
 from plenaria.sources.scratch import materialize
-from plenaria.sources.warehouse import Warehouse, Write, upsert
-from plenaria.streaming.job import StreamJob, in_any_order, in_arrival_order, with_conference
+from plenaria.sources.warehouse import Warehouse, Write, append
+from plenaria.streaming.job import StreamJob, in_any_order, in_arrival_order
 
 _ATTENDANCE = "live_attendance"
+_VISITORS = "live_attendance_visits"
+_VISIT = ["participant_id", "conference_id"]
 _DAILY = "daily_admissions"
 _LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -57,19 +60,22 @@ def stream_daily_admissions(
     return DAILY_ADMISSION_STREAM.backfill(spark, source, output, batches).read(_DAILY).drop("latest_at")
 
 
-def _running_attendance(inboxes: Mapping[str, Inbox], db: Database) -> DataFrame:
-    """Each admission is seen twice, as a seat and, without its session, as a person. One state dedupes both."""
-    inbox = inboxes["admissions"]
-    placed = with_conference(inbox.stream().select(*ADMISSION_KEY).dropna(), inbox, db)
-    seat = F.explode(F.array("session_id", F.lit(None))).alias("seat")
-    sightings = placed.select("conference_id", "participant_id", seat)
-    return first_sightings(sightings).groupBy("conference_id").agg(
-        F.count_if(F.col("seat").isNull()).alias("n_participants"), F.count("seat").alias("n_admissions")
-    )
+def _new_seats(inboxes: Mapping[str, Inbox], _: Database) -> DataFrame:
+    return first_sightings(inboxes["admissions"].stream().select(*ADMISSION_KEY).dropna())
 
 
-def _publish_attendance(changed: DataFrame, *_) -> list[Write]:
-    return [upsert(_ATTENDANCE, changed, ["conference_id"])]
+def _count_attendance(seats: DataFrame, db: Database, warehouse: Warehouse) -> list[Write]:
+    """Every new seat counts, but a person only with their first seat at a conference."""
+    visits = seats.join(conference_sessions(db), "session_id").groupBy(*_VISIT).agg(F.count("*").alias("n_admissions"))
+    if _VISITORS in warehouse:
+        visits = mark_matches(visits, warehouse.read(_VISITORS).where(touched_by(seats, "participant_id")), "known")
+    else:
+        visits = visits.withColumn("known", F.lit(False))
+    visits = materialize(visits.withColumn("n_participants", (~F.col("known")).cast("int")))
+    return [
+        accumulate(warehouse, _ATTENDANCE, visits, ["conference_id"], n_participants=F.sum, n_admissions=F.sum),
+        append(_VISITORS, clustered(visits.where("NOT known").select(*_VISIT), _VISIT)),
+    ]
 
 
 def _count_days(db: Database, warehouse: Warehouse) -> list[Write]:
@@ -77,7 +83,8 @@ def _count_days(db: Database, warehouse: Warehouse) -> list[Write]:
     bookings = materialize(db.once("admissions", "session_id", "admitted_at").join(sessions, "session_id").dropna())
     timed = with_running(bookings, ["conference_id"], id_levels("seq"), newest=max_before(F.col("admitted_at")))
     if _DAILY in warehouse:
-        carried = warehouse.read(_DAILY).groupBy("conference_id").agg(F.max("latest_at").alias("carried"))
+        days = warehouse.read(_DAILY).where(touched_by(bookings, "conference_id"))
+        carried = days.groupBy("conference_id").agg(F.max("latest_at").alias("carried"))
         timed = join_summary(timed, carried, "conference_id", "left")
         timed = timed.withColumn("newest", F.greatest("newest", "carried"))
     entries = timed.select(
@@ -92,7 +99,5 @@ def _count_days(db: Database, warehouse: Warehouse) -> list[Write]:
 
 
 ADMISSION_STREAM = in_arrival_order(ADMISSION_INGEST)
-ATTENDANCE_STREAM = StreamJob(
-    _ATTENDANCE, ("admissions",), _running_attendance, in_any_order(_ATTENDANCE, _publish_attendance), "update"
-)
+ATTENDANCE_STREAM = StreamJob(_ATTENDANCE, ("admissions",), _new_seats, in_any_order(_ATTENDANCE, _count_attendance))
 DAILY_ADMISSION_STREAM = in_arrival_order(FeedJob(_DAILY, "admissions", _count_days))

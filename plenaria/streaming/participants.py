@@ -56,13 +56,16 @@ def _merge(requests: DataFrame, db: Database, warehouse: Warehouse) -> list[Writ
         quarantined = warehouse.read(QUARANTINE).where(F.col("job") == _JOB).select(F.col("row_id").alias("seq"))
         refusals = refusals.join(quarantined, "seq", "left_anti")
     winners = materialize(winners)
-    return [
+    leavers = materialize(deletes.select(_KEY).distinct().join(db["participants"], _KEY, "left_semi"))
+    changes = [
         upsert("participants", winners.where(valid).select(*TABLES["participants"].names), [_KEY]),
         remove("participants", winners.where(~valid).select(_KEY)),
-        remove("admissions", deletes.select(_KEY).distinct().join(db["participants"], _KEY, "left_semi")),
+        remove("admissions", leavers),
         upsert(_VERSIONS, winners.select(_KEY, "seq"), [_KEY]),
-        quarantine(_JOB, "requests", join_summary(requests, refusals, "seq").distinct()),
     ]
+    # Every part of a merged table brings its next rewrite closer, so a batch adds none that is empty.
+    needed = [change for change in changes if change.table not in warehouse or not change.rows.isEmpty()]
+    return [*needed, quarantine(_JOB, "requests", join_summary(requests, refusals, "seq").distinct())]
 
 
 PARTICIPANT_STREAM = StreamJob(_JOB, ("requests",), _changes, in_any_order(_JOB, _merge))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import all_present, first_label
 from plenaria.operators.frames import union_all
 from plenaria.operators.joins import join_summary
+from plenaria.operators.key_ranges import clustered, touched_by
 from plenaria.plans.facts import ADMISSION_KEY, PRESENCE_KEY, dated_sessions
 from plenaria.sources.database import Database, Source
 from plenaria.sources.feeds import Inbox
@@ -49,9 +50,10 @@ def _answer(batch: DataFrame, db: Database, warehouse: Warehouse) -> list[Write]
     arrived = materialize(admissions.groupBy(*PRESENCE_KEY).agg(F.min("admitted_at").alias("admitted_at")))
     questions, bookings = batch.where("seq IS NOT NULL").select(*_QUESTION), arrived
     if _ANSWERS in warehouse:
-        unsettled = warehouse.read(_ANSWERS).where(F.col("answer").isin("absent", "admitted_later"))
+        nearby = touched_by(batch, "participant_id")
+        unsettled = warehouse.read(_ANSWERS).where(nearby & F.col("answer").isin("absent", "admitted_later"))
         questions = questions.unionByName(unsettled.join(arrived, PRESENCE_KEY, "left_semi").select(*_QUESTION))
-        bookings = bookings.unionByName(warehouse.read(_BOOKINGS))
+        bookings = bookings.unionByName(warehouse.read(_BOOKINGS).where(nearby))
 
     relevant = bookings.join(questions.select(*PRESENCE_KEY).distinct(), PRESENCE_KEY, "left_semi")
     earliest = relevant.groupBy(*PRESENCE_KEY).agg(F.min("admitted_at").alias("since"), F.lit(True).alias("booked"))
@@ -62,7 +64,10 @@ def _answer(batch: DataFrame, db: Database, warehouse: Warehouse) -> list[Write]
     }
     answered = join_summary(questions.distinct(), earliest, PRESENCE_KEY, "left")
     answered = answered.select(*_QUESTION, first_label(answers, "absent").alias("answer"))
-    return [upsert(_ANSWERS, answered, ["seq"]), append(_BOOKINGS, arrived)]
+    return [
+        upsert(_ANSWERS, clustered(answered, ["participant_id", "seq"]), ["seq"]),
+        append(_BOOKINGS, clustered(arrived, PRESENCE_KEY)),
+    ]
 
 
 PRESENCE_STREAM = StreamJob(

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from plenaria import Warehouse, open_database
+from plenaria.plans.writes.register import refresh_presence_register
 from plenaria.sources.feeds import Inbox
 from plenaria.sources.warehouse import append
 from plenaria.streaming import admissions, conferences, participants, presence
 from plenaria.streaming.job import in_any_order
 from tests.support import models
-from tests.support.compare import assert_same_rows, run_sql, sql_file
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, sql_file
 from tests.support.messy import messy_folder
 from tests.support.stops import stop_at_commit
-from tests.support.tables import read_tables, stored_rows
+from tests.support.tables import read_tables, request, sample_folder, stored_rows, write_tables
 
 UNORDERED = {
     "participants": (participants.PARTICIPANT_STREAM, participants.stream_participant_upserts, "*"),
@@ -71,6 +72,64 @@ def test_shuffled_and_repeated_deliveries_change_nothing(spark, tmp_path, table)
         assert len(refused) == len(set(refused)) > 0
 
 
+@pytest.mark.parametrize("table", UNORDERED)
+def test_a_resumed_backfill_picks_up_lower_numbers(spark, tmp_path, table):
+    stream, query, _ = UNORDERED[table]
+    source, output = messy_folder(tmp_path / "in", seed=4), tmp_path / "out"
+    db = open_database(spark, source)
+    late_ones_only = {feed: db[feed].where(F.col(db[feed].columns[0]) > 2000) for feed in stream.feeds}
+    query(spark, db.with_tables(**late_ones_only), output, batches=1)
+    assert_matches_sql(query(spark, source, output, batches=1), query, source)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        refresh_presence_register,
+        admissions.stream_admission_gate,
+        admissions.stream_daily_admissions,
+        conferences.stream_budget_alerts,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_stop_before_the_second_commit_loses_and_doubles_nothing(spark, tmp_path, query):
+    source = sample_folder("sf0.001")
+    with stop_at_commit(tmp_path, 2):
+        query(spark, source, tmp_path)
+    assert_matches_sql(query(spark, source, tmp_path, batches=1), query, source)
+
+
+def test_each_funder_is_alerted_once_at_the_talk_that_takes_it_over(spark, tmp_path):
+    budgets = {"Exact": 110, "Twice": 105, "Late": 120, "Already": 99, "Endless": None}
+    costs = [(0, 10), (1, 6), (2, 15), (3, 1), (1, -6), (1, 9), (4, 999), (2, 6)]
+    source = write_tables(
+        tmp_path,
+        funders=[dict(funder=name, budget=budget) for name, budget in budgets.items()],
+        conferences=[dict(conference_id=key, funder=name, cost=100) for key, name in enumerate(budgets)],
+        sessions=[dict(session_id=key, conference_id=key) for key in range(5)],
+        agenda=[dict(entry_id=key, kind="talk", session_id=at, cost=cost) for key, (at, cost) in enumerate(costs)],
+    )
+    assert_same_rows(conferences.stream_budget_alerts(spark, source), [("Twice", 1, 1, 1), ("Late", 7, 2, 1)])
+
+
+def test_state_goes_to_disk_in_any_session_and_the_session_stays_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    conferences.stream_talk_costs(spark, messy_folder(tmp_path / "in"), tmp_path, batches=1)
+    assert list(tmp_path.glob("_checkpoints/*/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
+def test_batches_without_a_delete_never_write_admissions_again(spark, tmp_path):
+    """With no part added, no number of such batches can bring on a rewrite."""
+    person = dict(first_name="Ada", last_name="Fen", street_number=1)
+    upserts = [request(seq, "upsert", "participant", participant_id=seq, **person) for seq in range(3)]
+    db = open_database(spark, write_tables(tmp_path / "in", requests=upserts, admissions=[dict(seq=1, participant_id=1)]))
+    for seq in range(3):
+        participants.PARTICIPANT_STREAM.absorb(db["requests"].where(F.col("seq") == seq), seq, db, Warehouse(spark, tmp_path))
+    assert len(stored_rows(spark, tmp_path, "participants")) == 3
+    assert all(part.name.startswith("v1-") for part in (tmp_path / "admissions").iterdir())
+
+
 def test_a_live_stream_waits_for_its_first_delivery(spark, tmp_path):
     source, inbox, output = messy_folder(tmp_path / "in"), tmp_path / "inbox", tmp_path / "out"
     running = conferences.TALK_COST_STREAM.start(spark, source, inbox, output, every="1 second")
