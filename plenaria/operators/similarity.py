@@ -1,8 +1,8 @@
 """Join sets by their overlap. A collection of sets is given as distinct rows of ``set_id, member``.
 
 Sets are never gathered into arrays, so one of any size is as harmless as many small ones. A member of very many
-sets is the real danger, since it alone would pair them all. Both joins therefore set aside a few of each set's
-commonest members while they look for candidates, and count them in afterwards.
+sets is the real danger, since it alone would pair them all. The exact join therefore sets aside a few of each set's
+commonest members while it looks for candidates, and counts them in afterwards. The sketch hands it its hot buckets.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ _TILE_SIDE = 256
 # With 24 bands of 2 hashes, a pair of similarity 0.5 shares a band 999 times in 1,000.
 _BANDS, _BAND_WIDTH = 24, 2
 _HASHES = _BANDS * _BAND_WIDTH
-# Leaving members out of a signature blurs it, so only the two commonest go, and only if they are in many sets.
-_UNSIGNED_MEMBERS, _UNSIGNED_ABOVE = 2, 256
 
 
 def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
@@ -57,29 +55,35 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
     """``a, b, similarity`` for nearly every pair of sets ``a < b`` whose Jaccard similarity is about 0.5 or more.
 
     MinHash bands propose the pairs, so a few are missed. Those whose signatures look promising are then measured
-    exactly, so none below ``min_similarity`` is returned.
+    exactly, so none below ``min_similarity`` is returned. Every member is signed. One that is in very many sets can
+    fill a bucket by itself, so the sets of hot buckets are matched by :func:`overlapping_sets`, which loses no pair.
     """
     members = materialize(members)
     sets = materialize(_signatures(members).where(F.col("size") >= min_size))
     band = F.xxhash64(F.slice("signature", "offset", _BAND_WIDTH)).alias("member")
     offsets = F.lit(list(range(1, _HASHES, _BAND_WIDTH)))
     buckets = sets.withColumn("offset", F.explode(offsets)).select("set_id", band)
-    proposed = _pairs(join_summary(buckets, _common_members(buckets, above=1), "member")).distinct()
+    shared = materialize(join_summary(buckets, _common_members(buckets, above=1), "member"))
+    is_hot = F.col("n_sets") > _TILE_SIDE
+    proposed = _pairs(shared.where(~is_hot)).distinct()
 
     estimate = F.size(F.array_intersect("signature_a", "signature_b")) / _HASHES
     comparable = F.least("size_a", "size_b") >= min_similarity * F.greatest("size_a", "size_b")
     promising = _on_both_sides(proposed, sets).where(comparable & (estimate >= min_similarity / 2))
     in_both = promising.join(members.toDF("a", "member"), "a").join(members.toDF("b", "member"), ["b", "member"])
     measured = in_both.groupBy(*_SIDES, "size_a", "size_b").agg(F.count("*").alias("n_shared"))
-    return measured.select(*_SIDES, _jaccard()).where(F.col("similarity") >= min_similarity)
+    found = measured.select(*_SIDES, _jaccard())
+    if not shared.where(is_hot).isEmpty():
+        crowded = members.join(shared.where(is_hot), "set_id", "left_semi")
+        fewest = next(count for count in range(1, min_size + 1) if count / (2 * min_size - count) >= min_similarity)
+        found = found.unionByName(overlapping_sets(crowded, fewest).drop("n_shared")).distinct()
+    return found.where(F.col("similarity") >= min_similarity)
 
 
 def _signatures(members: DataFrame) -> DataFrame:
     """``set_id, size, signature``, the lowest value that each hash function takes on the set."""
-    aside = _commonest_of_each(members, materialize(_common_members(members, _UNSIGNED_ABOVE)), _UNSIGNED_MEMBERS)
-    minima = ", ".join(f"min(xxhash64(member, {seed})) FILTER (WHERE NOT aside)" for seed in range(_HASHES))
-    sets = mark_matches(members, aside, "aside").groupBy("set_id")
-    return sets.agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
+    minima = ", ".join(f"min(xxhash64(member, {seed}))" for seed in range(_HASHES))
+    return members.groupBy("set_id").agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
 
 
 def _jaccard() -> Column:

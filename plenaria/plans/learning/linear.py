@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.sources.warehouse import Warehouse, replace
+from plenaria.sources.warehouse import Warehouse, Write, replace
 
 _INTERCEPT = "intercept"
 _RIDGE = 1e-4
@@ -48,9 +48,9 @@ class LinearModel:
     def load(cls, warehouse: Warehouse, table: str) -> LinearModel:
         return cls(dict(warehouse.read(table).collect()))
 
-    def save(self, warehouse: Warehouse, table: str) -> None:
+    def save(self, warehouse: Warehouse, table: str, *with_it: Write) -> None:
         weights = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
-        warehouse.commit([replace(table, warehouse.spark.createDataFrame(weights).coalesce(1))])
+        warehouse.commit([replace(table, warehouse.spark.createDataFrame(weights).coalesce(1)), *with_it])
 
     def margin(self, features: Mapping[str, Column]) -> Column:
         """The weighted sum of ``features``, before any link function."""

@@ -1,30 +1,27 @@
 """Which conferences a regular participant may want to attend next.
 
-The model counts, for each conference, where its visitors went in their next few visits. Work grows in step with the
-visits: there are no pairs within an audience, and nobody is scored against every conference.
+The model counts, for each conference, where its visitors went next and where they went last. A suggestion scores the
+highest share of visitors that it drew from any conference of the participant's. All successors count: they are read in
+bands of falling share, and a participant drops out as soon as no lower band can change their list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.operators.frames import union_all
 from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary
-from plenaria.operators.running import count_before, id_levels, running_in_blocks
+from plenaria.operators.running import count_before, id_levels, max_before, running_in_blocks, with_running
 from plenaria.plans.facts import admissions_to, conference_sessions
-from plenaria.session import group_limit
 from plenaria.sources.database import Source, open_database
 from plenaria.sources.scratch import materialize
 
 _REGULAR_VISITS = 3
-_LOOK_AHEAD = 4
-_SUCCESSORS = 20
-# A conference that nobody has booked since the participant last did is probably over, and only a last resort.
-_CLOSED_WEIGHT = 0.01
-# Scores are summed as whole multiples of this, so that the order of summing can't change a ranking.
-_UNIT = 1e-12
+# Being popular overall says little about one person, so it only fills the places that successors leave.
+_POPULARITY_WEIGHT = 0.01
+_BAND_RATIO = 16
 
 
 def recommend_conferences(spark: SparkSession, source: Source, places: int = 5, hide_last: bool = True) -> DataFrame:
@@ -43,26 +40,33 @@ def recommend_conferences(spark: SparkSession, source: Source, places: int = 5,
 
 
 def _suggest(known: DataFrame, places: int) -> DataFrame:
-    """Each of a person's visits votes for its successors, and the overall favourites fill any places left."""
     conferences = materialize(_by_popularity(known))
+    successors = materialize(_successors(known, conferences))
     own = known.where("regular")
     people = own.groupBy("participant_id").agg(F.count("*").alias("n_known"), F.max("seq").alias("last_booked"))
-    still_open = F.col("last_seq") >= F.col("last_booked")
+    offer = ["participant_id", "conference_id", "score"]
 
-    voters = join_summary(own, people, "participant_id")
-    followed = join_summary(voters, _successors(known, conferences), "conference_id")
     # As many favourites as a person has visits, and ``places`` more, are sure to hold enough that are new to them.
     favourites = people.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_known") + places - 1)))
-    appeal = _points(F.col("share") * F.when(still_open, 1.0).otherwise(_CLOSED_WEIGHT))
-    votes = [
-        followed.where(still_open).select("participant_id", F.col("successor").alias("conference_id"), "points"),
-        favourites.join(conferences, "rank").select("participant_id", "conference_id", appeal),
-        own.select("participant_id", "conference_id", F.lit(True).alias("visited")),
-    ]
-    tallies = union_all(votes).groupBy("participant_id", "conference_id")
-    scored = tallies.agg((F.sum("points") * _UNIT).alias("score"), F.count("visited").alias("visited"))
-    best = top_per_group(scored.where("visited = 0"), ["participant_id"], [F.desc("score"), "conference_id"], places)
-    return best.select("participant_id", "place", "conference_id", "score")
+    best = favourites.join(conferences, "rank").withColumn("score", F.col("share") * _POPULARITY_WEIGHT)
+    voters = join_summary(own, people, "participant_id").select("participant_id", "conference_id", "last_booked")
+    lowest = successors.agg(F.min("score")).first()[0] or 1.0
+    settled, ceiling = [], 1.0
+    while True:
+        floor = ceiling / _BAND_RATIO
+        band = successors.where((F.col("score") > floor) & (F.col("score") <= ceiling))
+        # A conference that nobody has booked since the participant last did is probably over.
+        followed = voters.withColumnRenamed("conference_id", "visited").join(band, "visited")
+        offers = followed.where("last_seq >= last_booked").select(*offer).union(best.select(*offer))
+        tallies = offers.groupBy("participant_id", "conference_id").agg(F.max("score").alias("score"))
+        new = tallies.join(voters, ["participant_id", "conference_id"], "left_anti")
+        best = materialize(top_per_group(new, ["participant_id"], [F.desc("score"), "conference_id"], places))
+        if floor < lowest:
+            return union_all([*settled, best]).select("participant_id", "place", "conference_id", "score")
+        served = best.where((F.col("place") == places) & (F.col("score") > floor)).select("participant_id")
+        settled.append(best.join(served, "participant_id", "left_semi"))
+        best = best.join(served, "participant_id", "left_anti")
+        voters, ceiling = materialize(voters.join(served, "participant_id", "left_anti")), floor
 
 
 def _by_popularity(known: DataFrame) -> DataFrame:
@@ -75,20 +79,17 @@ def _by_popularity(known: DataFrame) -> DataFrame:
 
 
 def _successors(known: DataFrame, conferences: DataFrame) -> DataFrame:
-    """``conference_id, successor, last_seq, points``: where most of a conference's visitors went soon after."""
-    # The history of someone with too many visits for one task is cut into stretches, each followed on its own.
-    stretch = F.when(F.col("n_visits") > group_limit(known.sparkSession), id_levels("seq")[-2])
-    history = Window.partitionBy("participant_id", stretch).orderBy("seq")
-    upcoming = F.array(*(F.lead("conference_id", step + 1).over(history) for step in range(_LOOK_AHEAD)))
-    moves = known.withColumn("upcoming", upcoming).select("conference_id", F.explode("upcoming").alias("successor"))
-    counts = moves.dropna().groupBy("conference_id", "successor").count()
-    likeliest = top_per_group(counts, ["conference_id"], [F.desc("count"), "successor"], _SUCCESSORS)
+    """``visited, conference_id, last_seq, score``: the share of the first's visitors who went on to the second."""
+    previous = max_before(F.struct("seq", "conference_id"))
+    steps = with_running(known, ["participant_id"], id_levels("seq"), previous=previous).where("previous IS NOT NULL")
+    latest = known.groupBy("participant_id").agg(F.max_by("conference_id", "seq").alias("latest"))
+    onward = F.explode(F.array_distinct(F.array("conference_id", "latest"))).alias("conference_id")
+    visited = F.col("previous.conference_id").alias("visited")
+    moves = join_summary(steps, latest, "participant_id").select(visited, onward)
     return (
-        likeliest.join(conferences.select("conference_id", "visitors"), "conference_id")
-        .join(conferences.select(F.col("conference_id").alias("successor"), "last_seq"), "successor")
-        .select("conference_id", "successor", "last_seq", _points(F.col("count") / F.col("visitors")))
+        moves.groupBy("visited", "conference_id")
+        .count()
+        .join(conferences.select(F.col("conference_id").alias("visited"), "visitors"), "visited")
+        .join(conferences.select("conference_id", "last_seq"), "conference_id")
+        .select("visited", "conference_id", "last_seq", (F.col("count") / F.col("visitors")).alias("score"))
     )
-
-
-def _points(share: Column) -> Column:
-    return (share / _UNIT).cast("long").alias("points")

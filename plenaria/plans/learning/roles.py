@@ -1,12 +1,12 @@
 """How likely an admitted person is to take an active role, by logistic regression.
 
 Age and lead time are banded, so that any number of admissions collapses into a bounded table of counts before the
-fit, which then passes over that table and not over the feed.
+fit, which then passes over that table and not over the feed. Every title, however rare, is encoded by its log-odds of
+being active. Those stay in a table beside the model, so there may be any number of titles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,12 @@ from plenaria.functions.text import is_yes, tidy
 from plenaria.plans.learning.linear import LinearModel, clipped
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.scratch import materialize
-from plenaria.sources.warehouse import Warehouse, open_warehouse
+from plenaria.sources.warehouse import Warehouse, open_warehouse, replace
 
 _MODEL = "active_role_model"
-_TITLE = "title="
-# The commonest titles get a weight of their own. All others share the baseline.
-_WEIGHTED_TITLES = 24
+_TITLES = "active_role_titles"
+# Each title is blended with this many average admissions, so that a rare one says little.
+_PRIOR_ADMISSIONS = 10
 _TRAITS = ["title", "age_band", "weeks_ahead", "is_keynote"]
 
 
@@ -37,19 +37,19 @@ def predict_participant_flag(
     earlier = F.col("admitted_at") < F.lit(cutoff).cast("timestamp_ntz")
     known = admissions.where(earlier).where("is_active IS NOT NULL")
     # One example per cell, labelled with its share. Heavy examples of exactly 0 or 1 would make the fit diverge.
-    share = F.count_if("is_active") / F.count("*")
-    examples = materialize(known.groupBy(*_TRAITS).agg(share.alias("label"), F.count("*").alias("weight")))
-    by_use = examples.where("title IS NOT NULL").groupBy("title").agg(F.sum("weight").alias("uses"))
-    titles = [row.title for row in by_use.orderBy(F.desc("uses"), "title").take(_WEIGHTED_TITLES)]
-    model = LinearModel.fit(examples, _features(titles), "binomial")
-    model.save(open_warehouse(spark, output, _MODEL), _MODEL)
-    return admissions.where(~earlier).select("seq", "is_active", _probability(model))
+    cells = known.groupBy(*_TRAITS).agg(F.count_if("is_active").alias("active"), F.count("*").alias("weight"))
+    examples = materialize(cells.withColumn("label", F.col("active") / F.col("weight")))
+    titles = materialize(_title_odds(examples))
+    model = LinearModel.fit(examples.join(titles, "title", "left"), _features(), "binomial")
+    model.save(open_warehouse(spark, output, _MODEL), _MODEL, replace(_TITLES, titles))
+    return admissions.where(~earlier).join(titles, "title", "left").select("seq", "is_active", _probability(model))
 
 
 def score_admissions(spark: SparkSession, source: Source, model_folder: str) -> DataFrame:
     """``seq, probability`` for every admission, by the model that :func:`predict_participant_flag` saved."""
-    model = LinearModel.load(Warehouse(spark, model_folder), _MODEL)
-    return _described(open_database(spark, source)).select("seq", _probability(model))
+    saved = Warehouse(spark, model_folder)
+    admissions = _described(open_database(spark, source)).join(saved.read(_TITLES), "title", "left")
+    return admissions.select("seq", _probability(LinearModel.load(saved, _MODEL)))
 
 
 def _described(db: Database) -> DataFrame:
@@ -63,17 +63,26 @@ def _described(db: Database) -> DataFrame:
     return admissions.join(db["sessions"], "session_id").join(people, "participant_id").withColumns(bands)
 
 
-def _features(titles: Iterable[str]) -> dict[str, Column]:
+def _title_odds(examples: DataFrame) -> DataFrame:
+    """``title, title_odds``: how far the title's log-odds lie above those of all admissions."""
+    active, total = examples.agg(F.zeroifnull(F.sum("active")), F.zeroifnull(F.sum("weight"))).first()
+    usual = (active + 1) / (total + 2)
+    share = (F.sum("active") + _PRIOR_ADMISSIONS * usual) / (F.sum("weight") + _PRIOR_ADMISSIONS)
+    odds = F.log(share / (1 - share) * ((1 - usual) / usual))
+    return examples.where("title IS NOT NULL").groupBy("title").agg(odds.alias("title_odds"))
+
+
+def _features() -> dict[str, Column]:
     return {
         "age_band": F.col("age_band"),
         "age_unknown": F.col("age_band").isNull(),
         "weeks_ahead": F.col("weeks_ahead"),
         "date_unknown": F.col("weeks_ahead").isNull(),
         "is_keynote": F.col("is_keynote"),
-        **{_TITLE + title: F.col("title") == title for title in titles},
+        "title_odds": F.col("title_odds"),
+        "title_unknown": F.col("title").isNull(),
     }
 
 
 def _probability(model: LinearModel) -> Column:
-    titles = [name.removeprefix(_TITLE) for name in model.weights if name.startswith(_TITLE)]
-    return (1 / (1 + F.exp(-model.margin(_features(titles))))).alias("probability")
+    return (1 / (1 + F.exp(-model.margin(_features())))).alias("probability")

@@ -20,7 +20,9 @@ from plenaria.sources.warehouse import open_warehouse, replace
 
 _CLUSTERS_PER_TOPIC = 4
 _DIMENSIONS = 2**12
-_ITERATIONS = 6
+# K-means runs until no centre moves further than this. MLlib also wants a number of passes, so it gets its largest.
+_TOLERANCE = 1e-4
+_ANY_PASSES = 2**31 - 1
 _TALKS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 _TYPICAL_WORDS = 10
@@ -50,7 +52,7 @@ def _with_topic(talks: DataFrame, topics: int) -> DataFrame:
     laid_out = talks.repartition(partitions, "entry_id").sortWithinPartitions("entry_id")
     counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_DIMENSIONS)
     clusters = topics * _CLUSTERS_PER_TOPIC
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=1)
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", tol=_TOLERANCE, maxIter=_ANY_PASSES, seed=1)
     model = kmeans.fit(counter.transform(laid_out))
     topic_of = _merge_clusters(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes), topics)
     clustered = model.transform(counter.transform(talks))

@@ -17,7 +17,7 @@ from plenaria.plans.learning.roles import predict_participant_flag, score_admiss
 from plenaria.plans.learning.topics import cluster_talk_topics
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.messy import messy_folder
-from tests.support.tables import read_tables, sample_folder, stored_rows, write_tables
+from tests.support.tables import crowd_everything, read_tables, sample_folder, stored_rows, write_tables
 
 ATTENDANCE = """
 SELECT conference_id, start_date < DATE '2023-01-01', count(DISTINCT participant_id)
@@ -98,6 +98,21 @@ def test_probabilities_stay_calibrated_when_many_admissions_look_alike(spark, tm
     assert [row.probability for row in sorted(scored.collect())] == pytest.approx([0.1, 0.8], abs=0.01)
 
 
+def test_every_title_is_learned_however_many_there_are(spark, tmp_path):
+    people = [dict(participant_id=key, title=f"Title {key}") for key in range(200)]
+    db = open_database(spark, write_tables(tmp_path, participants=people, sessions=[dict(session_id=1)]))
+    admissions = spark.range(4200).selectExpr(
+        "id AS seq",
+        "1L AS session_id",
+        "id % 200 AS participant_id",
+        "if(id div 200 < if(id % 2 = 0, 2, 18), 'Si', 'No') AS participant_flag",
+        "'No' AS keynote_flag",
+        "make_timestamp_ntz(if(id < 4000, 2022, 2023), 6, 1, 0, 0, 0) AS admitted_at",
+    )
+    scored = sorted(predict_participant_flag(spark, db.with_tables(admissions=admissions)).collect())
+    assert [row.probability for row in scored] == pytest.approx([0.1, 0.9] * 100, abs=0.01)
+
+
 def test_probabilities_ignore_later_flags_and_can_be_repeated_from_the_saved_model(spark, tmp_path):
     source = messy_folder(tmp_path / "in")
     tables = read_tables(source)
@@ -135,6 +150,12 @@ def test_recommendations_are_new_to_each_person_and_beat_popularity(spark, tmp_p
     assert not sample or hits >= 3 * baseline_hits
 
 
+def test_recommendations_are_the_same_when_every_history_counts_as_long(spark, tmp_path):
+    usual = recommend_conferences(spark, messy_folder(tmp_path)).collect()
+    crowd_everything(spark, group_rows=2)
+    assert_same_rows(recommend_conferences(spark, tmp_path), usual)
+
+
 def test_topics_are_coherent(spark):
     source = sample_folder("sf0.01")
     texts = run_sql(source, ABSTRACTS)
