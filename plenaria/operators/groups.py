@@ -22,11 +22,21 @@ def split_crowded(
     limit = limit or group_limit(rows.sparkSession)
     if not keys:
         return (rows, None) if rows.count() <= limit else (rows.limit(0), rows)
+    return split_by(rows, crowded_keys(rows, keys, limit))
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+    """The ``keys`` of the groups that are too large for one task, ``None`` if there are none."""
+    limit = limit or group_limit(rows.sparkSession)
     crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if crowded.isEmpty():
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
+def split_by(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Like :func:`split_crowded`, for :func:`crowded_keys` that are known already."""
+    if crowded is None:
         return rows, None
-    crowded = materialize(crowded)
-    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+    return rows.join(crowded, crowded.columns, "left_anti"), rows.join(crowded, crowded.columns, "left_semi")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

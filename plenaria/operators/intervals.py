@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present, is_true
-from plenaria.operators.joins import join_summary
+from plenaria.operators.joins import TILE_ROWS, join_summary, tiled_join, tiles_for
 
 DATES = ("start_date", "end_date")
 
@@ -29,11 +29,6 @@ def in_order() -> Column:
     return F.col("start_date") <= F.col("end_date")
 
 
-def longest_per_start(stays: DataFrame, key: str) -> DataFrame:
-    """One stay per key and start date that clashes with whatever any of those stays clashes with."""
-    return stays.where(all_present(key, *DATES)).groupBy(key, "start_date").agg(F.max("end_date").alias("end_date"))
-
-
 def mark_clashes(wanted: DataFrame, held: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag`` to ``wanted``: whether it clashes with any ``held`` stay.
 
@@ -73,20 +68,23 @@ def clashing_stays(stays: DataFrame, key: str) -> DataFrame:
 def clashing_pairs(stays: DataFrame, key: str, row_id: str) -> DataFrame:
     """Each clashing pair once, as the structs ``earlier`` and ``later`` of id and dates, beside the key.
 
-    Of two clashing stays, the earlier one covers the day on which the later one starts. Stays are tiled exactly
+    Of two clashing stays, the earlier one covers the day on which the later one starts. Stays are covered exactly
     with aligned cells of 1, 64 and 4,096 days and joined to the start days inside those cells. So the join
-    yields little but true pairs, a busy key is spread over its days, and a stay of centuries costs few rows.
+    yields little but true pairs, a busy key is spread over its days, and a stay of centuries costs few rows. The
+    pairs of a busy key are spread further, in case they all fall on one day.
     """
     dated = stays.where(all_present(key, *DATES))
+    busy = dated.groupBy(key).count().where(F.col("count") > TILE_ROWS)
+    dated = join_summary(dated, busy, key, "left").withColumn("tiles", tiles_for(F.col("count"), stays.sparkSession))
     stay = F.struct("start_date", row_id, "end_date")
     first, beyond = F.unix_date("start_date").cast("long"), F.unix_date("end_date").cast("long") + 1
     levels = range(_CELL_LEVELS)
-    tiles = F.concat(*(_tiles(first, beyond, level) for level in levels))
+    cells = F.concat(*(_cells(first, beyond, level) for level in levels))
     homes = F.array(*(_cell(F.shiftright(first, _CELL_BITS * level), level) for level in levels))
-    covering = dated.where(in_order()).select(key, stay.alias("earlier"), F.explode(tiles).alias("cell"))
-    starting = dated.select(key, stay.alias("later"), F.explode(homes).alias("cell"))
+    covering = dated.where(in_order()).select(key, "tiles", stay.alias("earlier"), F.explode(cells).alias("cell"))
+    starting = dated.select(key, "tiles", stay.alias("later"), F.explode(homes).alias("cell"))
     clash = (F.col("earlier") < F.col("later")) & (F.col("earlier.start_date") <= F.col("later.end_date"))
-    return covering.hint("merge").join(starting, [key, "cell"]).where(clash).drop("cell")
+    return tiled_join(covering, starting, [key, "cell"]).where(clash).drop("cell")
 
 
 def load_segments(stays: DataFrame, key: str) -> DataFrame:
@@ -117,7 +115,7 @@ def _cell(number: Column, level: int) -> Column:
     return number * _CELL_LEVELS + level
 
 
-def _tiles(first: Column, beyond: Column, level: int) -> Column:
+def _cells(first: Column, beyond: Column, level: int) -> Column:
     """The cells of one level that lie inside the days ``[first, beyond)`` but inside no such larger cell."""
 
     def whole_cells(of_level: int) -> tuple[Column, Column]:

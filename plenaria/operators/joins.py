@@ -1,18 +1,22 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data.
+"""Joins that stay balanced when one key holds much of the data.
 
-In batch plans, adaptive execution splits a hot join partition by itself, provided that both sides come
-straight from a shuffle. These helpers cover the two cases where it cannot: joins with an aggregate, and
-joins inside a stateful stream.
+Adaptive execution splits a hot join partition by itself, provided that both sides come straight from a shuffle and the
+input is large. These helpers cover the two cases where it cannot: joins with an aggregate, and joins of few rows that
+give very many pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_HOT_SHARE = 0.01
+TILE_ROWS = 128
+"""A key with no more rows than this on either side is joined in one piece."""
+
+_TILES_PER_TASK = 16
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,20 +37,28 @@ def mark_matches(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFram
     return marked.fillna(False, flag)
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
-    """At most 100 values of ``column``, among them all that fill over 1% of the rows. Needs no shuffle by key."""
-    return rows.select(column).dropna().stat.freqItems([column], _HOT_SHARE).first()[0]
+def tiles_for(rows: Column, spark: SparkSession) -> Column:
+    """The side of the grid into which :func:`tiled_join` should cut the pairs of a key with so many ``rows``.
+
+    A grid with several tiles for each shuffle partition spreads any key, so it never grows beyond that.
+    """
+    most = math.ceil(math.sqrt(_TILES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return F.least(F.coalesce(F.ceil(rows / TILE_ROWS), F.lit(1)), F.lit(most)).cast("int")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Inner join in which rows with a ``hot`` key stay as spread out as they are, even if they are all identical.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join that spreads the pairs of one key over a square grid of tasks.
 
-    Their salt is the partition they come from. Only the hot rows of ``lookup`` are copied.
+    Both sides have ``tiles``, the side of the grid, which is the same for all rows of a key. A left row is copied along
+    one row of the grid and a right row along one column, so each pair meets exactly once.
     """
-    if not hot:
-        return rows.join(lookup, key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.col(key).isin(list(hot)), partitions).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    own, every = F.pmod(F.xxhash64("*"), "tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    on = [*keys, "_row", "_column"]
+    # Left to itself, adaptive execution would merge the tiles again, since it sees only their small input.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, fixed: str, copied: str) -> DataFrame:
+        return rows.withColumn(fixed, own).withColumn(copied, every).drop("tiles").repartition(partitions, *on)
+
+    joined = spread(left, "_row", "_column").hint("merge").join(spread(right, "_column", "_row"), on)
+    return joined.drop("_row", "_column")

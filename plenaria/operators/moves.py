@@ -17,9 +17,8 @@ from plenaria.operators.frames import union_all
 from plenaria.operators.groups import split_crowded
 from plenaria.operators.intervals import DATES, Calendar, mark_clashes
 from plenaria.operators.joins import join_summary, mark_matches
-from plenaria.operators.running import count_before, id_levels, running_in_blocks
+from plenaria.operators.running import in_slices
 from plenaria.operators.updates import latest_per_key, with_changes
-from plenaria.session import serial_limit
 from plenaria.sources.scratch import materialize
 
 TERMS = ("cost", *DATES)
@@ -63,20 +62,15 @@ def move_in_order(changes: DataFrame, conferences: DataFrame) -> DataFrame:
     site = F.coalesce(F.col("venue_id").cast("string"), F.concat(F.lit("#"), "conference_id")).alias("site")
     held = conferences.select("conference_id", site, *TERMS)
     waiting = materialize(changes.join(held.select("conference_id", "site"), "conference_id"))
-    decided = []
-    while True:
-        ordinary, crowded = split_crowded(waiting, ["site"])
-        if crowded is None:
-            return union_all([*decided, _fold(ordinary, held)])
-        refused, movable = _refuse_immovable(crowded, held)
-        queued = materialize(running_in_blocks(movable, ["site"], id_levels("seq"), ahead=count_before()))
-        due = F.col("ahead") < serial_limit(changes.sparkSession)
-        folded = materialize(_fold(ordinary.unionByName(queued.where(due).drop("ahead")), held))
-        decided += [refused, folded]
-        waiting = queued.where(~due).drop("ahead")
-        if waiting.isEmpty():
-            return union_all(decided)
-        held = materialize(after_moves(_at_sites_of(held, waiting, "site"), folded))
+    ordinary, crowded = split_crowded(waiting, ["site"])
+    if crowded is None:
+        return _fold(ordinary, held)
+    refused, movable = _refuse_immovable(crowded, held)
+    decided = [_fold(ordinary, held), refused]
+    for due in in_slices(movable, ["site"]):
+        decided.append(materialize(_fold(due, held)))
+        held = materialize(after_moves(_at_sites_of(held, due, "site"), decided[-1]))
+    return union_all(decided)
 
 
 def after_moves(conferences: DataFrame, decided: DataFrame) -> DataFrame:

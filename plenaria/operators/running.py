@@ -8,7 +8,7 @@ Keys and levels must not be null, and together they must identify a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present
 from plenaria.operators.groups import split_crowded
+from plenaria.session import serial_limit
+from plenaria.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,18 @@ def first_beyond(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -
     return counted.where(F.col("earlier") >= limit).agg(F.min(order)).first()[0]
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Iterator[DataFrame]:
+    """Successive slices of every group, each short enough for one task to take in ``order``.
+
+    The rows are numbered and stored once, by slice, so that reading one slice skips the others.
+    """
+    queued = running_in_blocks(rows, keys, id_levels(order), _slice=count_before())
+    queued = queued.withColumn("_slice", F.expr(f"_slice div {serial_limit(rows.sparkSession)}"))
+    queued = materialize(queued.sortWithinPartitions("_slice"))
+    for number in range(queued.agg(F.zeroifnull(F.max("_slice") + 1)).first()[0]):
+        yield queued.where(F.col("_slice") == number).drop("_slice")
+
+
 def _with_values(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     return rows.withColumns({name: measure.value for name, measure in measures.items()})
 

@@ -9,7 +9,7 @@ from plenaria.functions.text import tidy_spacing
 from plenaria.operators.edits import one_edit_apart
 from plenaria.operators.frames import union_all
 from plenaria.operators.intervals import DATES, in_order, load_segments
-from plenaria.operators.joins import join_summary
+from plenaria.operators.joins import join_summary, tiled_join, tiles_for
 from plenaria.plans.facts import hosted_conferences
 from plenaria.sources.database import Source, open_database
 from plenaria.sources.requests import typed_requests
@@ -103,8 +103,11 @@ def near_duplicate_venues(spark: SparkSession, source: Source) -> DataFrame:
     same = spellings.where("count > 1").select(*place, "spelling", F.col("spelling").alias("other"))
     matches = same.unionByName(one_edit_apart(spellings, place, "spelling", "other"))
 
-    twins = venues.withColumnsRenamed({"spelling": "other", "venue": "twin"})
-    pairs = join_summary(venues, matches, [*place, "spelling"]).join(twins, [*place, "other"])
+    suitors = materialize(join_summary(venues, matches, [*place, "spelling"]))
+    twins, meeting = venues.withColumnsRenamed({"spelling": "other", "venue": "twin"}), [*place, "other"]
+    met = suitors.select(*meeting).union(twins.select(*meeting)).groupBy(*meeting)
+    grids = met.agg(tiles_for(F.count("*"), spark).alias("tiles"))
+    pairs = tiled_join(join_summary(suitors, grids, meeting), join_summary(twins, grids, meeting), meeting)
     edited = F.col("spelling") != F.col("other")
     return pairs.where(edited | (F.col("venue.venue_id") < F.col("twin.venue_id"))).select(
         F.least("venue.venue_id", "twin.venue_id").alias("venue_a"),

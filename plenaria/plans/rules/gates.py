@@ -9,10 +9,10 @@ from plenaria.functions.logic import all_present, first_label, is_true
 from plenaria.operators.bookings import book_in_order, earn_hostings
 from plenaria.operators.budgets import spend_in_order
 from plenaria.operators.frames import union_all
-from plenaria.operators.intervals import DATES
+from plenaria.operators.intervals import DATES, mark_clashes
 from plenaria.operators.joins import join_summary
 from plenaria.plans.facts import funder_balances, latest_hosted_ends
-from plenaria.sources.database import Source, open_database
+from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.requests import typed_requests
 from plenaria.sources.scratch import materialize
 
@@ -23,12 +23,18 @@ def gate_venue_booking(spark: SparkSession, source: Source) -> DataFrame:
     Columns: ``seq, venue_id, outcome``, which is ``invalid``, ``venue_clash`` or ``accepted``. A refused request
     holds no days, so of days 1-3, 3-5 and 5-7 in that order only the second is refused.
     """
-    db = open_database(spark, source)
-    requests = typed_requests(db, "insert", "conference", "venue_id", *DATES)
+    requests = materialize(requested_stays(open_database(spark, source)))
     valid = all_present("venue_id", *DATES)
-    judged = book_in_order(requests.where(valid), held=db["conferences"])
-    outcome = first_label({"accepted": F.col("booked"), "venue_clash": ~F.col("booked")}, "invalid")
-    return union_all([judged, requests.where(~valid)]).select("seq", "venue_id", outcome.alias("outcome"))
+    contends = valid & ~F.col("clashes")
+    judged = union_all([book_in_order(requests.where(contends)), requests.where(~contends)])
+    outcome = first_label({"accepted": F.col("booked"), "venue_clash": valid}, "invalid")
+    return judged.select("seq", "venue_id", outcome.alias("outcome"))
+
+
+def requested_stays(db: Database) -> DataFrame:
+    """The venue and dates of each new conference, and whether it ``clashes`` with a stored one."""
+    requests = typed_requests(db, "insert", "conference", "venue_id", *DATES).drop("unreadable")
+    return mark_clashes(requests, db["conferences"], "venue_id", "clashes")
 
 
 def gate_budget(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,6 @@ from plenaria.operators.centrality import membership_rank
 from plenaria.operators.components import connected_components
 from plenaria.operators.edits import one_edit_apart
 from plenaria.operators.intervals import Calendar, clashing_pairs, clashing_stays, mark_clashes
-from plenaria.operators.joins import hot_values, salted_join
 from plenaria.operators.running import first_beyond, id_levels, max_before, sum_before, with_running
 from plenaria.operators.similarity import overlapping_sets, similar_sets
 from tests.support.compare import assert_same_rows
@@ -49,6 +48,15 @@ def test_a_chain_through_venues_and_funders_is_decided_in_order(spark):
     assert_same_rows(book_within_budgets(requests), zip(range(0, 35, 2)))
 
 
+def test_a_hot_funder_pays_only_for_the_requests_that_win_their_venue(spark):
+    """A hundred requests in a row want the same days at each venue, and the budget covers just the winners."""
+    crowd_everything(spark, group_rows=1000, serial_rows=1)
+    rush = [(seq, seq // 100, day(1), day(2), "f", 10, 300) for seq in range(3000)]
+    accepted = book_within_budgets(frame(spark, f"{STAY}, funder string, cost int, available long", rush))
+    assert_same_rows(accepted, zip(range(0, 3000, 100)))
+    assert len({file.rpartition("/")[0] for file in accepted.inputFiles()}) == 1
+
+
 def test_components_follow_a_long_chain_and_a_large_star(spark):
     crowd_everything(spark, group_rows=40)
     path = random.Random(1).sample(range(1000, 9000), 200)
@@ -177,19 +185,17 @@ def test_similar_sets_are_found_despite_ubiquitous_members(spark):
     assert all(similarity == truth[pair] >= 0.4 for pair, similarity in found.items())
 
 
+def test_sets_that_are_similar_only_through_ubiquitous_members_are_found(spark):
+    """Twins share two members of their own and the two that every set has, for a similarity of exactly one half."""
+    sets = {key: {-1, -2, key // 2 * 2, key // 2 * 2 + 1, 10_000 + key, 20_000 + key} for key in range(1000)}
+    found = similar_sets(memberships(spark, sets), 5, 0.4).collect()
+    assert {tuple(row) for row in found} <= {(key, key + 1, 0.5) for key in range(0, 1000, 2)}
+    assert len(found) == len(set(found)) >= 495
+
+
 def test_bloom_filter_keeps_every_key_and_passes_few_others(spark):
     probes = spark.range(20_000).union(spark.sql("SELECT NULL"))
     passed = mark_maybe_contained(probes, ["id"], build_filter(spark.range(10_000)), "maybe").where("maybe")
     stored, others = passed.agg(F.count_if(F.col("id") < 10_000), F.count_if(F.expr("id < 10000 IS NOT TRUE"))).first()
     assert stored == 10_000
     assert others < 100
-
-
-def test_salting_spreads_a_hot_key_and_keeps_every_row(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = spark.range(0, 3000, numPartitions=16).withColumn("key", F.greatest(F.col("id") - 2900, F.lit(0)))
-    joined = salted_join(rows, spark.range(100).toDF("key"), "key", hot_values(rows, "key"))
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 3000
-    assert max(sizes) < 1000

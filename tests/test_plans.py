@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plenaria import open_database
 from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary
+from plenaria.operators.key_ranges import clustered, touched_by
+from plenaria.plans.listings.events import hosting_overlaps
+from plenaria.plans.planning.venues import near_duplicate_venues
 from plenaria.plans.reports.figures import conference_attendance
 from plenaria.plans.rules.audits import venue_overlaps
-from plenaria.plans.rules.gates import gate_venue_booking
-from tests.support.tables import sample_folder
+from plenaria.plans.rules.gates import requested_stays
+from tests.support.tables import as_in_production, day, sample_folder, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -46,10 +51,36 @@ def test_attendance_reads_two_columns_of_the_admissions(spark):
 
 
 def test_a_gate_reads_only_its_own_requests_and_payload_fields(spark):
-    plan = plan_of(gate_venue_booking(spark, sample_folder("sf0.001")))
+    plan = plan_of(requested_stays(open_database(spark, sample_folder("sf0.001"))))
     assert "EqualTo(verb,insert), EqualTo(entity,conference)" in plan
     assert "payload:struct<start_date:string,end_date:string>>" in plan
 
 
 def test_overlaps_join_on_days_and_not_on_the_venue_alone(spark):
     assert re.search(r"SortMergeJoin \[venue_id#\w+, cell#", plan_of(venue_overlaps(spark, sample_folder("sf0.001"))))
+
+
+@pytest.mark.parametrize("query", [venue_overlaps, hosting_overlaps, near_duplicate_venues], ids=lambda q: q.__name__)
+def test_no_task_makes_over_a_quarter_of_the_pairs_of_a_hot_key(spark, tmp_path, query):
+    as_in_production(spark).conf.set("spark.sql.shuffle.partitions", "16")
+    sites = {key: key if key % 3 else 0 for key in range(2400)}
+    source = write_tables(
+        tmp_path,
+        venues=[dict(venue_id=key, street="Elm Row", street_number=site, city="Arden") for key, site in sites.items()],
+        conferences=[dict(conference_id=key, venue_id=sites[key], start_date=day(1), end_date=day(1)) for key in sites],
+        conference_links=[dict(seq=key, kind="hosting", conference_id=key, venue_id=site) for key, site in sites.items()],
+    )
+    per_task = [row["count"] for row in query(spark, source).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800 * 799 // 2
+    assert max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize("ids", [[], [5, 39_000], [*range(-70, 70), *range(39_900, 40_100), 2**63 - 1, -(2**63)]])
+def test_a_small_batch_reads_only_its_part_of_a_clustered_table(spark, tmp_path, ids):
+    spark.conf.set("spark.sql.shuffle.partitions", "10")
+    clustered(spark.range(40_000).selectExpr("id * 7919 % 40000 AS id"), ["id"]).write.parquet(f"{tmp_path}/state")
+    batch = spark.range(1).select(F.explode(F.lit(ids).cast("array<long>")).alias("id"))
+    nearby = spark.read.parquet(f"{tmp_path}/state").where(touched_by(batch, "id"))
+    assert sorted(row.id for row in nearby.collect()) == [each for each in ids if 0 <= each < 40_000]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 12_000
