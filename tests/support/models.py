@@ -120,6 +120,7 @@ def judge_conference(tables: Tables, request: dict, held: list[dict]) -> str:
         or not find(tables, "venue", request["venue_id"])
     ):
         return "invalid"
+    request["funder"] = request["funder"][:30]
     left = money_left(tables, request["funder"], held)
     if left is not None and request["cost"] > left:
         return "over_budget"
