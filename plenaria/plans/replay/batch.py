@@ -13,28 +13,33 @@ from plenaria.operators.components import connected_components
 from plenaria.operators.constraints import ROW_FAULTS, mark_row_faults
 from plenaria.operators.frames import run_together
 from plenaria.operators.running import first_beyond
-from plenaria.plans.writes.inserts import INSERTABLE, requested_rows
+from plenaria.plans.replay.numbering import draw_ids, first_use_of_new_id
+from plenaria.plans.writes.inserts import INSERTABLE
 from plenaria.plans.writes.participants import judged_upserts
+from plenaria.schema import TABLES
 from plenaria.session import serial_limit
 from plenaria.sources.database import Database
-from plenaria.sources.requests import row_requests
+from plenaria.sources.requests import row_requests, typed_requests
 from plenaria.sources.scratch import materialize
 
 
 class Batch:
     """The pending requests in ``db``, typed and checked as far as that needs no other row.
 
-    The batch reaches up to ``last_seq``. That is the end of the log, unless some group of requests that must be taken
-    in turn outgrows a task: :meth:`admit` then ends the batch there. What was decided before stays valid, as no
-    request depends on a later one.
+    The batch reaches up to ``last_seq``. That is the end of the log, unless a request names a row that the batch itself
+    inserts, which must be stored first, or some group of requests that must be taken in turn outgrows a task. The batch
+    then ends there. What was decided before stays valid, as no request depends on a later one.
     """
 
     def __init__(self, db: Database, last_seq: int, n_requests: int, last_ids: Mapping[str, int]):
+        self.drawn = draw_ids(db["requests"], last_ids)
+        if (used_at := first_use_of_new_id(db["requests"], self.drawn)) is not None:
+            db, last_seq = db.with_tables(requests=db["requests"].where(F.col("seq") < used_at)), used_at - 1
         self.db = db
         self.last_seq = last_seq
         self._n_requests = n_requests
         changes = row_requests(db, "delete", "rekey").drop("entity")
-        inserts = [_checked(requested_rows(db, entity, F.lit(last_ids[entity])), entity) for entity in INSERTABLE]
+        inserts = [_checked_inserts(db, entity, self.drawn) for entity in INSERTABLE]
         steps = [partial(materialize, rows) for rows in (changes, judged_upserts(db), *inserts)]
         steps.append(partial(_linked_ids, changes))
         self.changes, self.upserts, *inserts, self._linked_ids = run_together(db.spark, steps)
@@ -59,8 +64,11 @@ class Batch:
         return nodes.select(*events.columns, F.coalesce("component", "node").alias("group"))
 
 
-def _checked(inserts: DataFrame, entity: str) -> DataFrame:
-    """Add ``fault``, the first thing wrong with the row by itself, or null."""
+def _checked_inserts(db: Database, entity: str, drawn: DataFrame) -> DataFrame:
+    """The requested rows with their ids and ``fault``, the first thing wrong with the row by itself, or null."""
+    row_id, *columns = TABLES[f"{entity}s"].names
+    new_ids = drawn.select("seq", F.col("counter").alias(row_id))
+    inserts = typed_requests(db, "insert", entity, *columns).join(new_ids, "seq")
     faults = {fault: F.col(fault) for fault in ("unreadable", *ROW_FAULTS)}
     return mark_row_faults(inserts, f"{entity}s").withColumn("fault", first_label(faults)).drop(*faults)
 

@@ -24,7 +24,6 @@ from plenaria.plans.facts import funder_balances
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.identity import NEVER, Register, deletions, identity_events, lookups
 from plenaria.plans.replay.layers import changes_to, held_rows, until_deleted
-from plenaria.session import group_limit
 from plenaria.sources.requests import typed_requests
 from plenaria.sources.scratch import materialize
 
@@ -34,15 +33,10 @@ _MAX_PASSES = 32
 def decide_bookings(batch: Batch, identities: DataFrame) -> DataFrame:
     """Decide the deletes and key changes of venues, and the inserts and updates of conferences.
 
-    The work is split by venue and by funder. Only a few events, or a bounded stretch of one long chain of dependence,
-    are folded together. Decisions look like those of :func:`.identity.resolve`, plus a conference's id and terms.
+    The work is split by venue and by funder. Decisions look like those of :func:`.identity.resolve`, plus a
+    conference's id and terms.
     """
-    events = materialize(_events(batch, identities))
-    decided = _by_venue_and_funder(batch, events) if events.count() > group_limit(batch.db.spark) else None
-    if decided is None:
-        due = batch.admit(events, [])
-        active = due.where("seq IS NOT NULL").select("group").distinct()
-        decided = materialize(_fold(join_summary(due, active, "group"), []))
+    decided = _by_venue_and_funder(batch, materialize(_events(batch, identities)))
     return decided.withColumns({"table_name": F.lit("venues"), "born": F.lit(None).cast("long")})
 
 
@@ -72,15 +66,15 @@ def _conference_requests(batch: Batch, identities: DataFrame) -> DataFrame:
     return join_summary(requests, funder_balances(db).select("funder", "available"), "funder", "left")
 
 
-def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
-    """Fold venues and funders in turn until they agree, or give up with ``None`` on one long chain of dependence.
+def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame:
+    """Fold venues and funders in turn until they agree. A long chain of dependence ends the batch where they don't.
 
     A venue sees only its own share of a funder's spending, so it takes the funders' word from the pass before on
     what is ``affordable``. When the funders confirm every such assumption, all decisions are the sequential ones.
     """
     assumed = events = batch.admit(events, ["group"])
     for _ in range(_MAX_PASSES):
-        decided = materialize(_fold(batch.within(assumed), ["group"]))
+        decided = materialize(_fold(batch.within(assumed)))
         limited = decided.where("available IS NOT NULL AND charge IS NOT NULL")
         charges = limited.select("funder", "seq", "verb", "outcome", "available", "cost", "charge")
         schema = "seq long, affordable boolean, misjudged boolean"
@@ -88,10 +82,11 @@ def _by_venue_and_funder(batch: Batch, events: DataFrame) -> DataFrame | None:
         if verdicts.where("misjudged").isEmpty():
             return decided
         assumed = events.drop("affordable").join(verdicts.drop("misjudged"), "seq", "left")
-    return None
+    batch.last_seq = verdicts.where("misjudged").agg(F.min("seq")).first()[0] - 1
+    return decided
 
 
-def _fold(events: DataFrame, keys: list[str]) -> DataFrame:
+def _fold(events: DataFrame) -> DataFrame:
     def book(group: Iterator[tuple]) -> Iterator[tuple]:
         bookings = _Bookings()
         for event in group:
@@ -104,7 +99,7 @@ def _fold(events: DataFrame, keys: list[str]) -> DataFrame:
 
     echoed = "seq long, verb string, new_id long, conference_id long, funder string, available long"
     schema = f"{echoed}, outcome string, {terms_schema(events)}, charge long, origin long"
-    return fold_groups(events, keys, ["seq"], book, schema)
+    return fold_groups(events, ["group"], ["seq"], book, schema)
 
 
 class _Decision(NamedTuple):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import first_label
 from plenaria.operators.frames import run_together, union_all
 from plenaria.operators.moves import after_moves
-from plenaria.operators.references import reach_of, with_dependants, with_new_ids, without_rows
+from plenaria.operators.references import of_table, reach_of, row_name, with_dependants, with_new_ids, without_rows
 from plenaria.operators.updates import with_replacements
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.bookings import decide_bookings
@@ -21,8 +22,9 @@ from plenaria.plans.replay.layers import decide_identities
 from plenaria.plans.replay.questions import answer_presence, answer_reports
 from plenaria.plans.writes.conferences import hosting_links
 from plenaria.plans.writes.inserts import accepted_rows
-from plenaria.schema import ENTITIES, ENTITY_TABLES, PERSON_FIELDS, id_column
+from plenaria.schema import CASCADE, ENTITIES, ENTITY_TABLES, PERSON_FIELDS, RELATIONS, children_of, id_column
 from plenaria.sources.scratch import materialize
+from plenaria.sources.warehouse import Write, append, replace
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,8 @@ def outcomes(batch: Batch, decided: Decisions) -> DataFrame:
     return requests.select("seq", "verb", "entity", outcome, "new_id", "n_participants")
 
 
-def tables_after(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
-    """Every table that requests can change, with the net effect of the batch: values, deletes, inserts, new ids."""
+def table_changes(batch: Batch, decided: Decisions) -> list[Write]:
+    """The net effect of the batch. A table is rewritten only if stored rows of it change, and else at most added to."""
     db = batch.db
     fates = materialize(_fates(union_all([decided.identities, decided.bookings])))
     stored = fates.where("born IS NULL")
@@ -86,12 +88,29 @@ def tables_after(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
         conferences=after_moves(db["conferences"], decided.bookings.where("verb = 'update'")),
     )
 
-    tables = {table: without_rows(edited, table, removed) for table in reach_of(ENTITY_TABLES)}
-    for table, rows in _added_rows(batch, decided).items():
-        tables[table] = tables[table].unionByName(rows)
-    grown = db.with_tables(**tables)
-    tables = {table: with_new_ids(grown, table, renumbered) for table in tables}
-    return tables | {"participants": tables["participants"].unionByName(newcomers)}
+    moved = decided.bookings.where("verb = 'update' AND outcome = 'applied'")
+    rewrites = [replacements.select(*row_name("participants")), moved.select(*row_name("conferences"))]
+    touched = union_all([removed, renumbered, *rewrites, *_followers(db, renumbered)])
+    altered = set(touched.agg(F.collect_set("table_name")).first()[0])
+
+    writes, added = [], _added_rows(batch, decided)
+    for table in reach_of(ENTITY_TABLES):
+        parts = [without_rows(edited, table, removed)] if table in altered else []
+        parts += [added[table]] if table in added else []
+        if parts:
+            rows = with_new_ids(db.with_tables(**{table: union_all(parts)}), table, renumbered)
+            rows = rows.unionByName(newcomers) if table == "participants" else rows
+            writes.append((replace if table in altered else append)(table, rows))
+    return writes
+
+
+def _followers(db: Database, renumbered: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows into which a new id cascades."""
+    for table in ENTITY_TABLES:
+        for child, key in children_of(table):
+            if key.on_rekey == CASCADE:
+                following = db[child].join(of_table(renumbered, table), key.column, "left_semi")
+                yield following.select(*row_name(RELATIONS[child].table))
 
 
 def _fates(decided: DataFrame) -> DataFrame:
@@ -109,7 +128,7 @@ def _fates(decided: DataFrame) -> DataFrame:
 
 
 def _added_rows(batch: Batch, decided: Decisions) -> dict[str, DataFrame]:
-    """No request names a new row, so only a cascade can take one away again, and only a session."""
+    """No request of the batch names a new row, so only a cascade can take one away again, and only a session."""
     dismissed = deletions(decided.identities, "coordinators")
     sessions = decided.inserts["sessions"].join(dismissed, "coordinator_id", "left_anti")
     cancelled = deletions(decided.identities, "conferences").withColumnRenamed("conference_id", "conference_origin")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.operators.frames import run_together, union_all
 from plenaria.plans.replay.batch import Batch
-from plenaria.plans.replay.effects import decide, outcomes, tables_after
+from plenaria.plans.replay.effects import decide, outcomes, table_changes
+from plenaria.plans.replay.numbering import ID_CEILING
 from plenaria.plans.writes.inserts import INSERTABLE
 from plenaria.plans.writes.job import log_requests
 from plenaria.plans.writes.load import load_into
@@ -17,12 +18,10 @@ from plenaria.schema import AS_OF
 from plenaria.sources.database import Database, Source, open_database
 from plenaria.sources.feeds import arrival_ranges, arrived_after
 from plenaria.sources.scratch import materialize, scratch_scope
-from plenaria.sources.warehouse import Warehouse, open_warehouse, replace
+from plenaria.sources.warehouse import Warehouse, open_warehouse
 
 _JOB = "replay_request_log"
 _GRANTED = ("accepted", "applied", "unchanged", "present", "absent", "answered")
-# Numbering never gets this far, so a request that names a higher id need not be stepped over.
-_ID_CEILING = 2**62
 
 
 def replay_request_log(
@@ -30,12 +29,13 @@ def replay_request_log(
 ) -> DataFrame:
     """Bring the database up to date by applying all requests in arrival order, under every rule.
 
-    The raw tables are loaded first, unless ``output`` already holds them, so the database is consistent before and
+    The raw tables are loaded first, unless a load has been through them, so the database is consistent before and
     after every commit. The backlog is committed in ``batches`` ranges, and a rerun carries on after the last.
 
     Returns ``seq, verb, entity, outcome, new_id, n_participants``. Outcomes are named as by the job for that verb
     alone. Questions are answered as of their place in the log: ``present`` or ``absent``, and ``answered`` with the
-    conference's head count. ``new_id`` is the id of an accepted insert, and is never one that the backlog names.
+    conference's head count. ``new_id`` is the id of an accepted insert. Later requests may name it, at the cost of one
+    more commit; a log in which that is the rule is better sent to ``insert_by_name``.
     """
     raw = open_database(spark, source)
     warehouse = open_warehouse(spark, output, _JOB)
@@ -57,32 +57,21 @@ def _commit_batch(current: Database, requests: DataFrame, warehouse: Warehouse)
     last_ids = _last_ids(current, warehouse)
     batch = Batch(db, last_seq, n_requests, last_ids)
     decided = decide(batch)
-    answers, tables = run_together(
-        db.spark, [lambda: materialize(outcomes(batch, decided)), lambda: tables_after(batch, decided)]
+    answers, writes = run_together(
+        db.spark, [lambda: materialize(outcomes(batch, decided)), lambda: table_changes(batch, decided)]
     )
 
-    inserts = answers.where("verb = 'insert'").where(F.col("entity").isin(*INSERTABLE))
-    drawn = dict(inserts.groupBy("entity").count().collect())
-    progress = {_counter(entity): last_id + drawn.get(entity, 0) for entity, last_id in last_ids.items()}
-    writes = [*(replace(table, rows) for table, rows in tables.items()), *log_requests(_JOB, db, answers, _GRANTED)]
-    warehouse.commit(writes, progress | {_JOB: batch.last_seq})
+    counters = last_ids | dict(batch.within(batch.drawn).groupBy("entity").agg(F.max("counter")).collect())
+    progress = {_counter(entity): last_id for entity, last_id in counters.items()}
+    warehouse.commit([*writes, *log_requests(_JOB, db, answers, _GRANTED)], progress | {_JOB: batch.last_seq})
     return batch.last_seq != last_seq
 
 
 def _last_ids(current: Database, warehouse: Warehouse) -> dict[str, int]:
-    """For each entity, the highest id that is stored, was drawn before, or is named anywhere in the backlog.
-
-    Looking at the whole backlog makes the new ids the same wherever the batches end.
-    """
-
-    def named(entity: str) -> Column:
-        ids = (F.col(column) for column in (f"{entity}_id", f"new_{entity}_id"))
-        return F.greatest(*(F.when(each < _ID_CEILING, each) for each in ids)).alias(entity)
-
-    backlog = arrived_after(current["requests"], warehouse.progress(_JOB)).select(*map(named, INSERTABLE))
-    stored = (current[f"{entity}s"].select(F.col(f"{entity}_id").alias(entity)) for entity in INSERTABLE)
-    highest = union_all([backlog, *stored]).agg(*(F.max(entity).alias(entity) for entity in INSERTABLE)).first()
-    return {entity: max(highest[entity] or 0, warehouse.progress(_counter(entity)) or 0) for entity in INSERTABLE}
+    """For each entity, where its counter stood after the last commit, or its highest stored id if that is more."""
+    stored = union_all(current[f"{entity}s"].select(F.col(f"{entity}_id").alias(entity)) for entity in INSERTABLE)
+    highest = stored.agg(*(F.max(F.when(F.col(entity) <= ID_CEILING, F.col(entity))) for entity in INSERTABLE)).first()
+    return {entity: max(top or 0, warehouse.progress(_counter(entity)) or 0) for entity, top in zip(INSERTABLE, highest)}
 
 
 def _counter(entity: str) -> str:

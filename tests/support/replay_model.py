@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from plenaria.schema import ENTITIES, PERSON_FIELDS, TABLES
 from tests.support import models
 from tests.support.models import find, lacks, too_long
@@ -14,18 +12,17 @@ class Replay:
 
     def __init__(self, tables: models.Tables):
         self.tables = tables
-        self.counters = {}
-        for entity in ("venue", "participant", "conference", "session"):
-            ids = [row[f"{entity}_id"] for row in tables[f"{entity}s"]]
-            ids += [row[column] or 0 for row in tables["requests"] for column in (f"{entity}_id", f"new_{entity}_id")]
-            self.counters[entity] = count(max([0, *ids]) + 1)
+        self.counters = {
+            entity: max([0, *(row[f"{entity}_id"] for row in tables[f"{entity}s"])])
+            for entity in ("venue", "participant", "conference", "session")
+        }
 
     def run(self) -> list[tuple]:
         outcomes = []
         for request in map(models.typed, self.tables["requests"]):
             verb, entity = request["verb"], request["entity"]
-            if verb == "insert" and entity in self.counters:
-                request[f"{entity}_id"] = next(self.counters[entity])
+            if entity in self.counters:
+                self._count(request, verb, entity)
             name = verb if verb in ("delete", "rekey") and entity in ENTITIES else f"{verb}_{entity}"
             outcome = getattr(self, name)(request) if hasattr(self, name) else "unsupported"
             new_id = request[f"{entity}_id"] if outcome == "accepted" else None
@@ -56,8 +53,6 @@ class Replay:
         return "applied"
 
     def insert_conference(self, request: dict) -> str:
-        if not too_long(request, funder=30):
-            request["funder"] = _as_row("conferences", request)["funder"]
         outcome = models.judge_conference(self.tables, request, self.tables["conferences"])
         if outcome != "accepted":
             return outcome
@@ -103,6 +98,14 @@ class Replay:
     def report_conference(self, request: dict) -> str:
         return "answered" if find(self.tables, "conference", request["conference_id"]) else "not_found"
 
+    def _count(self, request: dict, verb: str, entity: str) -> None:
+        if verb == "insert":
+            request[f"{entity}_id"] = self.counters[entity] = self.counters[entity] + 1
+        elif verb == "rekey" and (new_id := request[f"new_{entity}_id"]) is not None and new_id >= 0:
+            self.counters[entity] = max(self.counters[entity], new_id + 1_000_000)
+        elif (verb, entity) == ("upsert", "participant"):
+            self.counters[entity] = max(self.counters[entity], request["participant_id"] or 0)
+
     def _attendance(self, request: dict) -> set[tuple]:
         sessions = [row for row in self.tables["sessions"] if row["conference_id"] == request["conference_id"]]
         days = {row["session_id"]: row["session_date"] for row in sessions}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pathlib import Path
 
 from plenaria import Warehouse, open_database
+from plenaria.operators.frames import run_together
 from plenaria.plans.replay.job import replay_request_log
-from plenaria.plans.writes.load import load_database
+from plenaria.plans.writes.load import load_database, load_mark
 from plenaria.schema import RULED_TABLES
 from plenaria.sources.warehouse import replace
 from tests.support.compare import assert_same_rows
@@ -80,9 +81,32 @@ def test_requests_build_on_each_other_across_tables(spark, tmp_path):
         requests=[request(seq, verb, entity, **values) for seq, (verb, entity, values, _) in enumerate(story)],
     )
     output, db = tmp_path / "out", open_database(spark, source)
-    Warehouse(spark, output).commit([replace(table, db[table]) for table in RULED_TABLES])
+    as_loaded = dict.fromkeys(map(load_mark, RULED_TABLES), 0)
+    Warehouse(spark, output).commit([replace(table, db[table]) for table in RULED_TABLES], as_loaded)
 
     assert assert_replay_matches_model(spark, source, output) == [outcome for *_, outcome in story]
     version = Warehouse(spark, output).version
     assert replay_request_log(spark, source, output).count() == len(story)
     assert Warehouse(spark, output).version == version
+
+
+def test_new_rows_can_be_named_at_once_and_wherever_the_log_is_cut(spark, tmp_path):
+    event = dict(cost=1, funder="Fund", description="New", start_date=day(1), end_date=day(2))
+    log = [
+        request(1, "insert", "venue", street="Elm Row", street_number=2, city="Arden"),
+        request(2, "insert", "conference", venue_id=2, **event),
+        request(3, "insert", "session", conference_id=1, coordinator_id=1, session_date=day(1), session_time="09:00"),
+    ]
+    tables = dict(
+        venues=[dict(venue_id=1, street="Elm Row", street_number=1, city="Arden")],
+        coordinators=[dict(coordinator_id=1, first_name="Ada", last_name="Fen", birth_date=day(-9000))],
+    )
+    early, whole = (write_tables(tmp_path / str(size), requests=log[:size], **tables) for size in (1, 3))
+
+    def replay(output: Path, *sources: Path) -> None:
+        outcomes = [replay_request_log(spark, source, output) for source in sources][-1]
+        assert_same_rows(outcomes.select("seq", "outcome", "new_id"), [(1, "accepted", 2), (2, "accepted", 1), (3, "accepted", 1)])
+        assert [row["venue_id"] for row in stored_rows(spark, output, "conferences")] == [2]
+        assert len(list((output / "admissions").iterdir())) == 1
+
+    run_together(spark, [lambda: replay(tmp_path / "once", whole), lambda: replay(tmp_path / "twice", early, whole)])
