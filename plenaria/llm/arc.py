@@ -54,7 +54,8 @@ _READ_BYTES = 1 << 24
 
 def read_arc_files(spark: SparkSession, path: str) -> DataFrame:
     """``path, content`` of the ``*.arc`` and ``*.arc.gz`` files at ``path``."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{arc,arc.gz}").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{arc,arc.gz}").load(path)
+    return files.select("path", "content")
 
 
 def parse_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:

@@ -64,7 +64,7 @@ def with_findings(
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 16) -> DataFrame:
-    """Broadcast stored ``rows`` if adding up their sizes shows that they are small, and else leave them to a shuffle."""
+    """Broadcast stored ``rows`` if their sizes add up to little, and else leave them to a shuffle."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(64 << 20)))
     return F.broadcast(rows) if (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit else rows
 

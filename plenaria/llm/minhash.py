@@ -20,7 +20,7 @@ _SHINGLES_PER_STEP = 512
 
 
 class MinHasher:
-    """Sketches texts so that a pair at exactly ``threshold`` fails the bands, or the estimate, at ``miss_rate`` at most.
+    """Sketches texts so that a pair at ``threshold`` fails the bands, or the estimate, at ``miss_rate`` at most.
 
     A shingle is held as a 64-bit hash. A band is a hash of ``band_rows`` whole minima. The signature keeps only the low
     ``bits`` of every minimum, packed plane by plane, so that one XOR and one bit count compare 64 minima.

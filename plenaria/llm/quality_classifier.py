@@ -106,7 +106,8 @@ def passage_features(texts: pa.Array) -> attention.Bags:
     def shares(values: np.ndarray, per_passage: np.ndarray, kinds: int) -> np.ndarray:
         cells = np.repeat(np.arange(len(lengths)) * kinds, per_passage)
         cells += values
-        return np.bincount(cells, minlength=len(lengths) * kinds).reshape(-1, kinds) / np.maximum(per_passage, 1)[:, None]
+        tallies = np.bincount(cells, minlength=len(lengths) * kinds).reshape(-1, kinds)
+        return tallies / np.maximum(per_passage, 1)[:, None]
 
     word_bytes, hashes = pc.binary_length(distinct).to_numpy()[codes], hash_strings(distinct)[codes]
     # A phrase is a word with the two before it in its text. It is tagged with the text, so repeats are found within it.

@@ -96,7 +96,8 @@ def write_token_files(
             yield entry
 
     manifest = {"end_id": end_id, "files": ordered.mapPartitionsWithIndex(write).collect()}
-    folder.publish_text(MANIFEST, json.dumps(manifest | {"id_of_rank": id_of_rank[: np.count_nonzero(counts)].tolist()}))
+    manifest["id_of_rank"] = id_of_rank[: np.count_nonzero(counts)].tolist()
+    folder.publish_text(MANIFEST, json.dumps(manifest))
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:

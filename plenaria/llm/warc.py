@@ -9,6 +9,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
@@ -48,6 +49,7 @@ FIELDS = {
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 3
+_ROWS_AT_ONCE = 256
 
 
 def digest(data: bytes) -> str:
@@ -61,7 +63,7 @@ def record_id(*names: object) -> str:
 
 
 def split_http(message: bytes) -> tuple[bytes, bytes]:
-    """The head of an HTTP message with its closing blank line, and the payload. Old servers end lines with a bare LF."""
+    """The head of an HTTP message with its closing blank line, and the payload. Lines may end in a bare LF."""
     strict = message.find(b"\n\r\n")
     loose = message.find(b"\n\n", 0, strict + 1 if strict >= 0 else None)
     end = loose + 2 if loose >= 0 else strict + 3 if strict >= 0 else len(message)
@@ -102,7 +104,7 @@ def find_revisits(index: DataFrame, order: Column, min_bytes: int) -> DataFrame:
 
 
 def as_revisits(records: DataFrame, revisits: DataFrame) -> DataFrame:
-    """``records``, with those that :func:`find_revisits` lists turned into revisits, which keep only their HTTP head."""
+    """``records``, with those that :func:`find_revisits` lists turned into revisits, without their payload."""
 
     def columns(found: Column) -> dict[str, Column]:
         is_revisit, first = found.isNotNull(), found["first"]
@@ -130,7 +132,8 @@ def write_warc(records: DataFrame, path: str) -> int:
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = (row for some in slices for row in some.to_pylist())
         if first := next(rows, None):
             name, count = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
             with publishing(f"{uri}/{name}") as stream:
@@ -202,7 +205,8 @@ def _records(uri: str, stream: BinaryIO) -> Iterator[dict]:
         if len(block) < int(length):
             raise ValueError(f"{uri} is damaged: its last record is cut short")
         record = {name: fields.get(field.lower()) for name, field in FIELDS.items()}
-        head, payload = split_http(block) if (record["content_type"] or "").startswith("application/http") else (b"", block)
+        is_http = (record["content_type"] or "").startswith("application/http")
+        head, payload = split_http(block) if is_http else (b"", block)
         intact = _fits(fields.get("warc-block-digest"), block)
         intact &= record["record_type"] == "revisit" or _fits(record["payload_digest"], payload)
         parts = {"archive": uri, "http_head": head, "payload": payload, "payload_bytes": len(payload), "intact": intact}
@@ -211,5 +215,4 @@ def _records(uri: str, stream: BinaryIO) -> Iterator[dict]:
 
 def _fits(declared: str | None, data: bytes) -> bool:
     """False only for a digest in the form that :func:`digest` gives, but of other bytes."""
-    actual = digest(data)
-    return not declared or len(declared) != len(actual) or not declared.startswith("sha256:") or declared.lower() == actual
+    return not re.fullmatch("sha256:[0-9a-f]{64}", declared or "") or declared == digest(data)
