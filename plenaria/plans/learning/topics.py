@@ -52,7 +52,9 @@ def _with_topic(talks: DataFrame, topics: int) -> DataFrame:
     laid_out = talks.repartition(partitions, "entry_id").sortWithinPartitions("entry_id")
     counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_DIMENSIONS)
     clusters = topics * _CLUSTERS_PER_TOPIC
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", tol=_TOLERANCE, maxIter=_ANY_PASSES, seed=1)
+    kmeans = KMeans(
+        k=clusters, distanceMeasure="cosine", initMode="random", tol=_TOLERANCE, maxIter=_ANY_PASSES, seed=1
+    )
     model = kmeans.fit(counter.transform(laid_out))
     topic_of = _merge_clusters(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes), topics)
     clustered = model.transform(counter.transform(talks))

@@ -71,7 +71,9 @@ def _last_ids(current: Database, warehouse: Warehouse) -> dict[str, int]:
     """For each entity, where its counter stood after the last commit, or its highest stored id if that is more."""
     stored = union_all(current[f"{entity}s"].select(F.col(f"{entity}_id").alias(entity)) for entity in INSERTABLE)
     highest = stored.agg(*(F.max(F.when(F.col(entity) <= ID_CEILING, F.col(entity))) for entity in INSERTABLE)).first()
-    return {entity: max(top or 0, warehouse.progress(_counter(entity)) or 0) for entity, top in zip(INSERTABLE, highest)}
+    return {
+        entity: max(top or 0, warehouse.progress(_counter(entity)) or 0) for entity, top in zip(INSERTABLE, highest)
+    }
 
 
 def _counter(entity: str) -> str:

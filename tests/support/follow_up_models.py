@@ -22,7 +22,9 @@ INSERTS = {
     "session": ("sessions", "conference coordinator", "session_date! session_time!", ""),
     "talk": ("agenda", "session", "description!100 cost:", ""),
     "extra": ("agenda", "session", "description!30 cost: social_flag:2 break_flag:2", ""),
-    "admission": ("admissions", "session participant", "participant_flag!2 keynote_flag!2", "session_id participant_id"),
+    "admission": (
+        "admissions", "session participant", "participant_flag!2 keynote_flag!2", "session_id participant_id"
+    ),
     "assignment": ("conference_links", "conference organizer", "", "kind conference_id organizer_id"),
     "hosting": ("conference_links", "conference venue", "", "kind conference_id venue_id"),
 }

@@ -227,7 +227,9 @@ class _Messy(random.Random):
             values = getattr(self, entity)()
         else:
             values = dict.fromkeys(f"{parent}_id" for parent in _PARENTS[entity])
-            sent = dict(talk="description cost", extra="description cost social_flag", admission="participant_flag keynote_flag")
+            sent = dict(
+                talk="description cost", extra="description cost social_flag", admission="participant_flag keynote_flag"
+            )
             offered = self.entry(seq) | self.admission(seq)
             values |= {name: offered[name] for name in sent.get(entity, "").split()}
         values = self.typed_in(values)

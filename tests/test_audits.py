@@ -24,13 +24,17 @@ OPENINGS = dict(
 
 def test_only_equal_and_complete_addresses_are_doubles(spark, tmp_path):
     addresses = [("Elm Row", 1), ("Elm Row", 1), ("elm Row", 1), ("Elm Row ", 1), ("Elm Row", 2), (None, 1), (None, 1)]
-    venues = [dict(venue_id=key, street=street, street_number=at, city="Arden") for key, (street, at) in enumerate(addresses)]
+    venues = [
+        dict(venue_id=key, street=street, street_number=at, city="Arden") for key, (street, at) in enumerate(addresses)
+    ]
     assert_same_rows(check_unique_address(spark, write_tables(tmp_path, venues=venues)).select("venue_id"), zip([0, 1]))
 
 
 def test_a_cost_of_zero_or_none_passes(spark, tmp_path):
     conferences = [dict(conference_id=key, cost=cost) for key, cost in enumerate([-1, 0, None, -(2**31)])]
-    assert_same_rows(check_cost_non_negative(spark, write_tables(tmp_path, conferences=conferences)), [(0, -1), (3, -(2**31))])
+    assert_same_rows(
+        check_cost_non_negative(spark, write_tables(tmp_path, conferences=conferences)), [(0, -1), (3, -(2**31))]
+    )
 
 
 def test_a_birth_today_passes(spark, tmp_path):
@@ -46,5 +50,7 @@ def test_an_opening_day_conflict_needs_the_main_venue_two_sessions_and_one_on_th
 def test_a_new_session_can_bring_on_an_opening_day_conflict(spark, tmp_path):
     slot = dict(coordinator_id=1, session_date=day(2), session_time="09:00")
     log = [request(key, "insert", "session", conference_id=key, **slot) for key in (2, 3, 4)]
-    outcomes = insert_sessions(spark, write_tables(tmp_path, coordinators=[dict(coordinator_id=1)], requests=log, **OPENINGS))
+    outcomes = insert_sessions(
+        spark, write_tables(tmp_path, coordinators=[dict(coordinator_id=1)], requests=log, **OPENINGS)
+    )
     assert_same_rows(outcomes.select("seq", "opening_day_conflict"), [(2, True), (3, False), (4, False)])

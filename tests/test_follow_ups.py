@@ -81,7 +81,9 @@ def test_children_store_the_ids_that_their_parents_returned(spark, tmp_path):
         follow_up(8, "insert", "hosting", conference_seq=6, venue_id=9, colour="red"),
         follow_up(9, "move", "conference", conference_seq=6, venue_id=7),
     ]
-    early, grown = (write_tables(tmp_path / str(size), venues=[dict(venue_id=7)], follow_ups=log[:size]) for size in (1, 9))
+    early, grown = (
+        write_tables(tmp_path / str(size), venues=[dict(venue_id=7)], follow_ups=log[:size]) for size in (1, 9)
+    )
     insert_by_name(spark, early, tmp_path)
     outcomes = ["invalid", "orphan", "accepted", "duplicate", "orphan", "accepted", "accepted", "malformed"]
     ids = [None, None, 9, None, None, 3, None, None]
@@ -110,14 +112,19 @@ def test_a_chain_of_moves_stands_or_falls_with_its_first(spark, tmp_path, length
         follow_ups=[follow_up(key, "move", "conference", conference_id=key + 1, venue_id=key) for key in range(length)],
     )
     outcome = "venue_clash" if is_blocked else "applied"
-    assert_same_rows(move_conferences(spark, source), [(key, outcome, key + is_blocked, *DAYS.values()) for key in range(length)])
+    assert_same_rows(
+        move_conferences(spark, source), [(key, outcome, key + is_blocked, *DAYS.values()) for key in range(length)]
+    )
 
 
 @pytest.mark.parametrize("crowded", [False, True])
 def test_only_stored_talks_are_charged(spark, tmp_path, crowded):
     costs = [0, -80, 40, -80, 2**31 - 10, 2**31 - 11, None]
     talks = [dict(entry_id=key, kind="talk", session_id=1, description=" " * 101, cost=cost) for key, cost in enumerate(costs)]
-    others = [dict(entry_id=7, kind="talk", session_id=1, cost=-5), dict(entry_id=8, kind="extra", session_id=1, description="")]
+    others = [
+        dict(entry_id=7, kind="talk", session_id=1, cost=-5),
+        dict(entry_id=8, kind="extra", session_id=1, description=""),
+    ]
     source = write_tables(
         tmp_path / "in",
         conferences=[dict(conference_id=1, cost=50)],

@@ -25,7 +25,9 @@ from tests.support.tables import day, read_tables, request, stored_rows, write_t
 ONE_SOUND_SESSION = dict(
     venues=[dict(venue_id=1, street="Elm Row", street_number=1, city="Arden")],
     coordinators=[dict(coordinator_id=1, first_name="Ada", last_name="Fen", birth_date=day(-9000))],
-    conferences=[dict(conference_id=1, description="", funder="", cost=0, start_date=day(1), end_date=day(1), venue_id=1)],
+    conferences=[
+        dict(conference_id=1, description="", funder="", cost=0, start_date=day(1), end_date=day(1), venue_id=1)
+    ],
     sessions=[dict(session_id=1, session_date=day(1), session_time="09:00", conference_id=1, coordinator_id=1)],
 )
 
@@ -170,7 +172,9 @@ def test_a_raw_copy_that_another_job_left_is_still_loaded(spark, tmp_path):
 
 
 def test_merging_again_returns_the_same_merges(spark, tmp_path):
-    source = write_tables(tmp_path / "in", participants=[dict(participant_id=key, email="a@example.test") for key in (1, 2)])
+    source = write_tables(
+        tmp_path / "in", participants=[dict(participant_id=key, email="a@example.test") for key in (1, 2)]
+    )
     for _ in range(2):
         assert_same_rows(merge_duplicate_participants(spark, source, tmp_path), [(1, 1, 2, 0), (2, 1, 2, 0)])
 
@@ -212,7 +216,10 @@ def test_a_patched_row_must_pass_the_rules_again(spark, tmp_path):
 
 
 def test_partial_patches_add_up_and_a_refused_one_undoes_nothing(spark, tmp_path):
-    people = [dict(participant_id=1, first_name="Ada", last_name="Fen", street_number=1), dict(participant_id=2, first_name="Eli", street_number=1)]
+    people = [
+        dict(participant_id=1, first_name="Ada", last_name="Fen", street_number=1),
+        dict(participant_id=2, first_name="Eli", street_number=1),
+    ]
     sent = [
         (1, 1, "a@example.test", None, None, "applied"),
         (2, 1, None, "Dr", None, "applied"),

@@ -68,7 +68,9 @@ def test_no_task_makes_over_a_quarter_of_the_pairs_of_a_hot_key(spark, tmp_path,
         tmp_path,
         venues=[dict(venue_id=key, street="Elm Row", street_number=site, city="Arden") for key, site in sites.items()],
         conferences=[dict(conference_id=key, venue_id=sites[key], start_date=day(1), end_date=day(1)) for key in sites],
-        conference_links=[dict(seq=key, kind="hosting", conference_id=key, venue_id=site) for key, site in sites.items()],
+        conference_links=[
+            dict(seq=key, kind="hosting", conference_id=key, venue_id=site) for key, site in sites.items()
+        ],
     )
     per_task = [row["count"] for row in query(spark, source).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 800 * 799 // 2

@@ -105,7 +105,9 @@ def test_new_rows_can_be_named_at_once_and_wherever_the_log_is_cut(spark, tmp_pa
 
     def replay(output: Path, *sources: Path) -> None:
         outcomes = [replay_request_log(spark, source, output) for source in sources][-1]
-        assert_same_rows(outcomes.select("seq", "outcome", "new_id"), [(1, "accepted", 2), (2, "accepted", 1), (3, "accepted", 1)])
+        assert_same_rows(
+            outcomes.select("seq", "outcome", "new_id"), [(1, "accepted", 2), (2, "accepted", 1), (3, "accepted", 1)]
+        )
         assert [row["venue_id"] for row in stored_rows(spark, output, "conferences")] == [2]
         assert len(list((output / "admissions").iterdir())) == 1
 

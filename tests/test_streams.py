@@ -123,9 +123,13 @@ def test_batches_without_a_delete_never_write_admissions_again(spark, tmp_path):
     """With no part added, no number of such batches can bring on a rewrite."""
     person = dict(first_name="Ada", last_name="Fen", street_number=1)
     upserts = [request(seq, "upsert", "participant", participant_id=seq, **person) for seq in range(3)]
-    db = open_database(spark, write_tables(tmp_path / "in", requests=upserts, admissions=[dict(seq=1, participant_id=1)]))
+    db = open_database(
+        spark, write_tables(tmp_path / "in", requests=upserts, admissions=[dict(seq=1, participant_id=1)])
+    )
     for seq in range(3):
-        participants.PARTICIPANT_STREAM.absorb(db["requests"].where(F.col("seq") == seq), seq, db, Warehouse(spark, tmp_path))
+        participants.PARTICIPANT_STREAM.absorb(
+            db["requests"].where(F.col("seq") == seq), seq, db, Warehouse(spark, tmp_path)
+        )
     assert len(stored_rows(spark, tmp_path, "participants")) == 3
     assert all(part.name.startswith("v1-") for part in (tmp_path / "admissions").iterdir())
 
