@@ -1,8 +1,8 @@
 """Convert legacy ARC web archives, of versions 1 and 2, to WARC.
 
 An ARC record is one header line and as many bytes as the line's last field declares. A ``filedesc://`` record states
-the version, which fixes the fields of the header lines after it. ARC has no record identifiers, types or strong digests,
-and its dates are bare digits, so their WARC equivalents are synthesised.
+the version, which fixes the fields of the header lines after it. ARC has no record identifiers, types or strong
+digests, and its dates are bare digits, so their WARC equivalents are synthesised.
 
 Archives are parsed twice, once for digests and once for writing, so that payloads are never staged. A task holds one
 archive as stored, which by the format's convention is about 100 MB.
@@ -80,9 +80,9 @@ def convert_arc(archives: DataFrame, path: str, order: Column | None = None, min
     """Write the captures of ``archives`` as WARC to the empty folder ``path``. Returns ``archive, offset, error``.
 
     Of captures with equal payloads of at least ``min_revisit_bytes``, only the first keeps its payload, and the others
-    become revisits of it. First is by ``order``, an expression over the columns of :func:`parse_arc` but the payload, by
-    default the date. Ties go to the lower archive and offset. Empty payloads and very long ones are stored as they are.
-    An archive that is given twice under one path is converted twice, with the same identifiers. No archives give a
+    become revisits of it. First is by ``order``, an expression over the columns of :func:`parse_arc` but the payload,
+    by default the date. Ties go to the lower archive and offset. Empty payloads and very long ones are stored as they
+    are. An archive that is given twice under one path is converted twice, with the same identifiers. No archives give a
     folder without any. The result lists the damage that was skipped.
     """
     index = materialize(parse_arc(archives, payloads=False))

@@ -153,9 +153,9 @@ def write_warc(records: DataFrame, path: str) -> int:
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Every record of the ``*.warc`` and ``*.warc.gz`` files at ``path``.
 
-    The columns are ``archive``, the :data:`FIELDS`, ``http_head``, ``payload_bytes``, ``intact`` and, with ``payloads``,
-    ``payload``. ``intact`` is false if a SHA-256 digest in the header doesn't fit the bytes. A file that is cut short or
-    is no WARC fails the read.
+    The columns are ``archive``, the :data:`FIELDS`, ``http_head``, ``payload_bytes``, ``intact`` and, with
+    ``payloads``, ``payload``. ``intact`` is false if a SHA-256 digest in the header doesn't fit the bytes. A file that
+    is cut short or is no WARC fails the read.
     """
     columns = ["archive string", *(f"{name} string" for name in FIELDS), "http_head binary", "payload_bytes long"]
     schema = StructType.fromDDL(", ".join([*columns, "intact boolean", *["payload binary"] * payloads]))

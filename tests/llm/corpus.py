@@ -26,12 +26,10 @@ SCHEMAS = {
 }
 
 # Names that the operators use for their own intermediate columns, and one that needs quoting.
-BYSTANDERS = [
-    *"key found own_key found_key fields row lane copy place draw stratum host page line hashes word".split(),
-    *"words count id group label path point hit_key listed_id content file ids sweep start length offset hash a.b".split(
-        
-    ),
-]
+BYSTANDERS = """
+key found own_key found_key fields row lane copy place draw stratum host page line hashes word words count id group
+label path point hit_key listed_id content file ids sweep start length offset hash a.b
+""".split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu an el ir ost ung".split()
 _COMMON = "the of and to in is it on as by".split()

@@ -91,7 +91,9 @@ def test_a_crowd_of_copies_gives_one_link_per_member(spark):
 
 
 def test_odd_rows_match_brute_force(spark):
-    rows = [*ODD_ROWS, (8, LONG_TEXT[:-500]), (9, LONG_TEXT[:90_000]), (10, " oNE\n"), (11, "one one"), (12, prose(8, 40))]
+    rows = [
+        *ODD_ROWS, (8, LONG_TEXT[:-500]), (9, LONG_TEXT[:90_000]), (10, " oNE\n"), (11, "one one"), (12, prose(8, 40))
+    ]
     rows.append((13, prose(9, 50)))
     assert_same_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows, 80))
 

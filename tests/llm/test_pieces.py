@@ -37,7 +37,10 @@ def segmentations(text: str) -> Iterator[list[str]]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-4, -1), min_size=1), st.text("abéz", max_size=8))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
+    st.text("abéz", max_size=8),
+)
 def test_the_best_of_all_segmentations_is_found_and_ties_go_to_the_longer_last_piece(scores, text):
     ids = {piece: number for number, piece in enumerate(scores, 1)}
 
@@ -59,7 +62,9 @@ def test_odd_rows_come_back_exactly(spark):
     path = tokenizer_file(PIECE_MODEL)
     encoded = encode_pieces(documents(spark, ODD_ROWS).withColumnRenamed("n_chars", "piece_ids"), path)
     rows = encoded.collect()
-    assert all(row.round_trip and row.n_pieces == len(row.piece_ids) and bool(row.text) == bool(row.n_pieces) for row in rows)
+    assert all(
+        row.round_trip and row.n_pieces == len(row.piece_ids) and bool(row.text) == bool(row.n_pieces) for row in rows
+    )
     assert_bystanders_untouched(rows)
     decoded = decode_pieces(encoded.select("doc_id", "piece_ids"), path).drop("piece_ids")
     assert_same_rows(decoded, [(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS])
@@ -70,7 +75,7 @@ def test_stray_ids_decode_to_marks(spark):
     word, half = library().piece_to_id("▁the"), library().piece_to_id("<0xC3>")
     lists = frame(spark, "piece_ids array<int>", zip([None, [1, word, 2], [word, half], [word, None, 10**6, -1]]))
     decoded = decode_pieces(lists, tokenizer_file(PIECE_MODEL)).select("text")
-    assert_same_rows(decoded, zip(["", "the", "the�", "the" + " ⁇ " * 3]))
+    assert_same_rows(decoded, zip(["", "the", "the\ufffd", "the" + " ⁇ " * 3]))
 
 
 def test_the_library_decodes_the_sample_and_never_finds_a_better_score(spark):

@@ -53,13 +53,17 @@ def test_a_text_has_the_same_passages_in_any_company():
     texts = [text or "" for _, text, *_ in ODD_ROWS]
     together = passage_features(pa.array(texts))
     assert together.sizes.tolist() == [1, 1, 1, 469, *[1] * 9]
-    np.testing.assert_array_equal(together.features, np.vstack([passage_features(pa.array([text])).features for text in texts]))
+    np.testing.assert_array_equal(
+        together.features, np.vstack([passage_features(pa.array([text])).features for text in texts])
+    )
 
 
 def test_one_bad_passage_is_found_from_document_labels_alone(spark):
     rng = random.Random(2)
     rows = [(key, spoiled(key, 6, None if key % 2 else rng.randrange(6))) for key in range(200)]
-    model = train_quality_classifier(documents(spark, rows), frame(spark, "labels", [(key, key % 2) for key in range(200)]))
+    model = train_quality_classifier(
+        documents(spark, rows), frame(spark, "labels", [(key, key % 2) for key in range(200)])
+    )
     probes = documents(spark, [(0, spoiled(900, 30, 29)), (1, spoiled(900, 30, None))])
     bad, good = sorted(score_quality(probes, model).collect())
     assert bad.score < 0.3 and good.score > 0.9
@@ -70,7 +74,9 @@ def test_one_bad_passage_is_found_from_document_labels_alone(spark):
 
 
 def test_odd_rows_and_odd_labels_give_finite_scores(spark):
-    labels = frame(spark, "labels", [(1, 0), (2, 0), (2, 1), (4, 1), (5, 1), (5, 1), (6, None), (None, 0), (7, 1), (99, 7)])
+    labels = frame(
+        spark, "labels", [(1, 0), (2, 0), (2, 1), (4, 1), (5, 1), (5, 1), (6, None), (None, 0), (7, 1), (99, 7)]
+    )
     docs = documents(spark, ODD_ROWS).withColumnRenamed("n_chars", "score")
     scored = score_quality(docs, train_quality_classifier(docs, labels, max_passages=100)).collect()
     assert len(scored) == len(ODD_ROWS)

@@ -24,7 +24,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import as_in_production, sample_folder
 
 # Whatever could make a word's ids depend on its neighbours.
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　aZ7é語.'\U0001f331", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000aZ7é語.'\U0001f331", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
