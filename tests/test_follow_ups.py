@@ -120,7 +120,8 @@ def test_a_chain_of_moves_stands_or_falls_with_its_first(spark, tmp_path, length
 @pytest.mark.parametrize("crowded", [False, True])
 def test_only_stored_talks_are_charged(spark, tmp_path, crowded):
     costs = [0, -80, 40, -80, 2**31 - 10, 2**31 - 11, None]
-    talks = [dict(entry_id=key, kind="talk", session_id=1, description=" " * 101, cost=cost) for key, cost in enumerate(costs)]
+    talk = dict(kind="talk", session_id=1, description=" " * 101)
+    talks = [dict(entry_id=key, cost=cost, **talk) for key, cost in enumerate(costs)]
     others = [
         dict(entry_id=7, kind="talk", session_id=1, cost=-5),
         dict(entry_id=8, kind="extra", session_id=1, description=""),
