@@ -7,9 +7,12 @@ were given. Nulls, repeated rows, long texts and empty tables are treated as the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria import build_session
 from plenaria.llm.boilerplate import drop_boilerplate
 from plenaria.llm.decontamination import drop_contaminated
 from plenaria.llm.near_duplicates import drop_near_duplicates
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
