@@ -28,13 +28,16 @@ _TIMES = ["09:30", "09:30:00", " 09:30 ", "14:00:05"]
 _ODD_TIMES = ["", "24:00", "9:30", "10:61:00", "23:59:60", "09:30\n"]
 _WORDS = "graph lattice proof sonnet verse rhyme enzyme cell".split()
 
-# Faults that chance alone may leave out: a doubled address, a future birth, a negative cost and a busy opening day.
+# Faults that chance alone may leave out: a doubled address, a future birth, a negative cost, a busy opening day, and a
+# talk that takes a funder over its budget.
 _PLANTED = {
     "venues": [dict(venue_id=key, street="Ash Lane", street_number=3, city="Brill") for key in (500, 501)],
     "coordinators": [dict(coordinator_id=500, first_name="Ivo", last_name="Hal", birth_date=date(2030, 1, 1))],
-    "conferences": [dict(conference_id=500, cost=-1, start_date=day(1), end_date=day(2), venue_id=500)],
+    "conferences": [dict(conference_id=500, funder="Tight", cost=-1, start_date=day(1), end_date=day(2), venue_id=500)],
     "sessions": [dict(session_id=499 + number, conference_id=500, session_date=day(number)) for number in (1, 2)],
     "conference_links": [dict(seq=2**45, kind="hosting", conference_id=500, venue_id=500)],
+    "funders": [dict(funder="Tight", budget=10)],
+    "agenda": [dict(entry_id=2**45, kind="talk", session_id=500, description="proof", cost=12)],
 }
 _PARENTS = dict(
     talk=["session"],

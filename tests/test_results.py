@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-import plenaria
+from plenaria import plans, streaming
 from plenaria.catalog import queries
 from plenaria.plans.planning.schedule import session_programme
 from plenaria.plans.rules import gates
@@ -42,7 +42,8 @@ WITH_MODEL = [*ORDERED, cascades.apply_deletes, cascades.apply_key_changes]
 
 
 def test_every_sql_file_belongs_to_a_query():
-    assert set(Path(plenaria.__file__).parent.rglob("*.sql")) == set(map(sql_file, WITH_SQL))
+    files = {file for package in (plans, streaming) for file in Path(package.__file__).parent.rglob("*.sql")}
+    assert files == set(map(sql_file, WITH_SQL))
 
 
 @pytest.mark.parametrize("query", ORDERED, ids=name_of)
