@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import is_true
 from plenaria.operators.frames import union_all
 from plenaria.operators.joins import join_summary
+from plenaria.operators.key_ranges import clustered, touched_by
 from plenaria.operators.updates import latest_per_key
 from plenaria.plans.writes.job import QUARANTINE, quarantine
 from plenaria.plans.writes.participants import judged_upserts
@@ -51,17 +52,17 @@ def _merge(requests: DataFrame, db: Database, warehouse: Warehouse) -> list[Writ
     winners = latest_per_key(union_all([upserts.where(valid), deletes]), _KEY)
     refusals = upserts.where(~valid).select("seq", F.col("outcome").alias("reason"))
     if _VERSIONS in warehouse:
-        versions = warehouse.read(_VERSIONS).withColumnRenamed("seq", "decided_at")
+        versions = warehouse.read(_VERSIONS).where(touched_by(requests, _KEY)).withColumnRenamed("seq", "decided_at")
         winners = winners.join(versions, _KEY, "left").where(~is_true(F.col("decided_at") >= F.col("seq")))
         quarantined = warehouse.read(QUARANTINE).where(F.col("job") == _JOB).select(F.col("row_id").alias("seq"))
-        refusals = refusals.join(quarantined, "seq", "left_anti")
+        refusals = refusals.join(quarantined.where(touched_by(requests, "seq")), "seq", "left_anti")
     winners = materialize(winners)
     leavers = materialize(deletes.select(_KEY).distinct().join(db["participants"], _KEY, "left_semi"))
     changes = [
         upsert("participants", winners.where(valid).select(*TABLES["participants"].names), [_KEY]),
         remove("participants", winners.where(~valid).select(_KEY)),
         remove("admissions", leavers),
-        upsert(_VERSIONS, winners.select(_KEY, "seq"), [_KEY]),
+        upsert(_VERSIONS, clustered(winners.select(_KEY, "seq"), [_KEY]), [_KEY]),
     ]
     # Every part of a merged table brings its next rewrite closer, so a batch adds none that is empty.
     needed = [change for change in changes if change.table not in warehouse or not change.rows.isEmpty()]
