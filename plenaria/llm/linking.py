@@ -3,7 +3,8 @@
 A task searches outward from one member and compares only with those that it hasn't reached, so n near copies take about
 n comparisons and give n - 1 links. A group too large for one task is dealt into blocks, each with a copy of the group's
 most central member. That joins a crowd of copies in one pass. Members that it leaves loose are then set against every
-block, tile by tile, so no link is lost. That last work grows as the loose members times the group.
+block, tile by tile, so no link is lost. That work grows as the loose members times the group, so a group with very many
+of them is instead split into finer groups, if the caller knows a way that parts no matching pair.
 """
 
 from __future__ import annotations
@@ -18,21 +19,25 @@ from pyspark.sql import functions as F
 
 from plenaria.llm.columns import indices
 from plenaria.llm.minhash import Match
-from plenaria.operators.joins import join_summary, mark_matches
+from plenaria.operators.joins import mark_matches
 from plenaria.sources.scratch import materialize
 
 BLOCK_LIMIT = "spark.plenaria.maxBlockRows"
 
 # A member counts as one row, or as one for each this many bytes of its payload.
 _ROW_BYTES = 8192
+_MAX_LOOSE_BLOCKS = 8
 
 Matcher = Callable[[pa.RecordBatch], Match]
 
 
-def link_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """Links ``a, b`` that connect two ids exactly if a chain of matches within groups does.
+def link_groups(
+    members: DataFrame, matcher: Matcher, regroup: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Links ``a, b`` that connect the same ids as the chains of matches within groups do.
 
     ``members`` has ``group``, ``id``, ``centrality`` and binary columns for ``matcher``, and is read several times.
+    ``regroup`` gets the members of the groups that are mostly loose, and returns them in new groups.
     """
     payload = members.drop("group", "id", "centrality").columns
     limit = int(members.sparkSession.conf.get(BLOCK_LIMIT, "1024"))
@@ -48,14 +53,14 @@ def link_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
         root = F.when(leads, F.col("pivot")).otherwise(F.col("id"))
         dealt = rows.select(F.explode(tiles).alias("tile"), leads.alias("leads"), root.alias("root"), *payload)
         ordered = dealt.repartition("tile").sortWithinPartitions("tile", F.desc("leads"), "root").drop("leads")
-        return ordered.mapInArrow(lambda batches: _search_tiles(batches, matcher), "a long, b long").distinct()
+        return ordered.mapInArrow(lambda batches: _search_tiles(batches, matcher), "a long, b long")
 
     pivot = F.max_by("id", F.struct("centrality", "id")).alias("pivot")
     crowded = materialize(members.groupBy("group").agg(blocks_for(weight).alias("blocks"), pivot).where("blocks > 1"))
     is_pivot = F.col("id").eqNullSafe(F.col("pivot"))
     homes = F.when(is_pivot, indices(F.col("blocks"))).otherwise(F.array(block_among("blocks")))
     tiles = F.transform(homes, lambda block: F.xxhash64("group", block))
-    links = materialize(search(members.join(crowded, "group", "left"), tiles, is_pivot))
+    links = materialize(search(members.join(crowded, "group", "left"), tiles, is_pivot).distinct())
     if crowded.isEmpty():
         return links
 
@@ -65,10 +70,16 @@ def link_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
         blocks_for(F.when(~reached, weight)).alias("loose"), blocks_for(F.when(reached, weight)).alias("joined")
     )
     loose, joined = F.col("loose"), F.col("joined")
+    sizes = materialize(sizes.where(loose > 0))
+    if regroup and not (scattered := sizes.where(loose > _MAX_LOOSE_BLOCKS)).isEmpty():
+        links = links.union(link_groups(regroup(members.join(scattered, "group", "left_semi")), matcher))
+        sizes = sizes.where(loose <= _MAX_LOOSE_BLOCKS)
+    if sizes.isEmpty():
+        return links
     own = F.when(reached, loose + block_among("joined")).otherwise(block_among("loose"))
     partners = F.array_remove(indices(F.when(reached, loose).otherwise(loose + joined)), own)
     tiles = F.transform(partners, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
-    return links.union(search(join_summary(rest, sizes.where(loose > 0), "group"), tiles, reached))
+    return links.union(search(rest.join(sizes, "group"), tiles, reached))
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:

@@ -78,6 +78,10 @@ class MinHasher:
         shingles = pa.array((each.tobytes() for each in sets), pa.binary())
         return pa.StructArray.from_arrays([self._signatures(self._minima(sets)), shingles], ["signature", "shingles"])
 
+    def list_shingles(self, texts: pa.Array) -> pa.Array:
+        """The shingles of each text, as a list of signed numbers."""
+        return pa.array((each.view(np.int64) for each in self.shingle_sets(texts)), pa.list_(pa.int64()))
+
     def estimator(self, rows: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
         """Estimates the similarity of one of ``rows`` to several others from their ``signature``."""
         planes = utf8_bytes(rows["signature"])[0].view(np.uint64).reshape(len(rows), self.bits, -1)

@@ -6,6 +6,8 @@
 4. Confirmed links and exact copies are closed into components.
 
 Buckets and clusters of any size are searched completely by :mod:`plenaria.llm.linking`, and never as a list of pairs.
+A passage that very many texts quote can fill a bucket with texts that are otherwise unlike. Such a bucket is split by
+each text's rarest shingles, which parts no pair that reaches the threshold.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def find_near_duplicates(docs: DataFrame, hasher: MinHasher | None = None) -> Da
     sketch = [F.first(name).alias(name) for name in ("signature", "bands")]
     sets = materialize(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), *sketch))
     copies = linkable.join(sets, "fingerprint").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    components = connected_components(copies.union(_confirm(texts, _clusters(sets, hasher), hasher)))
+    components = connected_components(copies.union(_confirmed_links(texts, _candidates(sets), hasher)))
 
     labelled = sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
@@ -68,19 +70,41 @@ def drop_near_duplicates(docs: DataFrame, hasher: MinHasher | None = None) -> Da
     return alone.union(docs.join(repeated, matches, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
 
 
-def _clusters(sets: DataFrame, hasher: MinHasher) -> DataFrame:
-    """``id, group, centrality`` for the sets that share a band with one that they plausibly match."""
+def _candidates(sets: DataFrame) -> DataFrame:
+    """``id, groups, centrality, signature`` of the sets that share bands. Central ones share them widely."""
     banded = sets.select("id", F.explode("bands").alias("group"))
     buckets = banded.groupBy("group").count().where("count > 1")
     shared = join_summary(banded, buckets, "group").groupBy("id")
     shared = shared.agg(F.collect_set("group").alias("groups"), F.sum("count").alias("centrality"))
-    candidates = materialize(shared.join(sets.select("id", "signature"), "id"))
-    members = candidates.select(F.explode("groups").alias("group"), "id", "centrality", "signature")
-    clusters = connected_components(link_groups(members, hasher.plausible)).toDF("id", "group")
-    return materialize(clusters.join(candidates.select("id", "centrality").distinct(), "id"))
+    return materialize(shared.join(sets.select("id", "signature"), "id"))
 
 
-def _confirm(texts: DataFrame, clusters: DataFrame, hasher: MinHasher) -> DataFrame:
-    suspects = texts.toDF("id", "text").join(broadcast_if_small(clusters.select("id")), "id", "left_semi")
-    spelled = with_fields(suspects, map_texts(F.col("text"), hasher.spell_out, "signature binary, shingles binary"))
-    return link_groups(materialize(spelled.drop("text").join(clusters, "id")), hasher.confirmed)
+def _confirmed_links(texts: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFrame:
+    def regroup(members: DataFrame) -> DataFrame:
+        crowd = materialize(members.drop("group").distinct())
+        return materialize(_rarest_shingles(_texts_of(crowd, texts), hasher).join(crowd, "id"))
+
+    members = candidates.withColumn("group", F.explode("groups")).drop("groups")
+    clusters = connected_components(link_groups(members, hasher.plausible, regroup)).toDF("id", "group")
+    spelled = map_texts(F.col("text"), hasher.spell_out, "signature binary, shingles binary")
+    suspects = with_fields(_texts_of(clusters, texts), spelled).drop("text").join(clusters, "id")
+    return link_groups(materialize(suspects.join(candidates.select("id", "centrality"), "id")), hasher.confirmed)
+
+
+def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.toDF("id", "text").join(broadcast_if_small(chosen.select("id")), "id", "left_semi")
+
+
+def _rarest_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """``id, group``, such that any two of ``texts`` that reach the threshold share a group.
+
+    This is prefix filtering. Such a pair has at least that share of each set in common, so the rarest shingle of all
+    that it has in common has no more than the remaining share of either set before it.
+    """
+    listed = F.explode(map_texts(F.col("text"), hasher.list_shingles, "array<long>")).alias("group")
+    uses = materialize(texts.select("id", F.xxhash64("text").alias("content"), listed))
+    counted = join_summary(uses, uses.groupBy("group").count(), "group").groupBy("id", "content")
+    ranked = counted.agg(F.sort_array(F.collect_set(F.struct("count", "group"))).alias("ranked"))
+    spare = 1 - hasher.threshold
+    prefix = F.expr(f"slice(ranked, 1, int(bigint(size(ranked)) * {spare.numerator} div {spare.denominator}) + 1)")
+    return ranked.select("id", F.inline(prefix)).where("count > 1").drop("count")

@@ -56,7 +56,7 @@ def test_hits_match_brute_force(spark, broadcast):
     rng = random.Random(1)
 
     def babble(n_words: int) -> str:
-        return "".join(rng.choice(["a", "A", "b", "é", "É", "7"]) + rng.choice(" _\n,") for _ in range(n_words))
+        return "".join(rng.choice(["a", "A", "b", "é", "É", "7"]) + rng.choice(" _\n\x00") for _ in range(n_words))
 
     rows = [*ODD_ROWS, *((100 + size, babble(size)) for size in [*range(12), 63, 64, 65, 68, 200, 1000])]
     items = [*ODD_ITEMS, *((10 + number, babble(3 + number % 9)) for number in range(20))]

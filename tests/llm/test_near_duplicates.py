@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plenaria.llm.columns import BROADCAST_LIMIT
 from plenaria.llm.linking import BLOCK_LIMIT, link_groups
 from plenaria.llm.minhash import MinHasher
-from plenaria.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from plenaria.llm.near_duplicates import _rarest_shingles, drop_near_duplicates, find_near_duplicates
 from plenaria.llm.queries import near_duplicate_groups
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     ascii_lower,
     assert_bystanders_untouched,
     documents,
+    frame,
     prose,
     read_rows,
     words_of,
@@ -80,6 +81,23 @@ def test_crowds_on_both_sides_of_the_threshold_match_brute_force(spark, block_ro
     assert_same_rows(find_near_duplicates(documents(spark, rows)), expected)
 
 
+def test_texts_that_all_quote_one_passage_are_linked_only_where_they_are_alike(spark):
+    spark.conf.set(BLOCK_LIMIT, "3")
+    passage = prose(1, 100)
+    rows = [(key, f"{passage} {prose(key, 5 + key % 60)}") for key in range(10, 160)]
+    rows += [(key + 1000, f"{text} and more") for key, text in rows[::10]]
+    expected = brute_force(rows, 80)
+    assert 80 < sum(kept for *_, kept in expected) < 140
+    assert_same_rows(find_near_duplicates(documents(spark, rows)), expected)
+
+
+def test_rarest_shingles_keep_a_pair_at_the_threshold_together_and_part_those_that_only_quote(spark):
+    quoting = [(key, f"{stretch('quote', 0, 70)} {stretch(f'own{key}x', 0, 26)}") for key in range(10, 60)]
+    texts = frame(spark, "id long, text string", [(1, stretch("a", 0, 100)), (2, stretch("a", 0, 80)), *quoting])
+    groups = _rarest_shingles(texts, MinHasher()).groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert_same_rows(groups.where(F.size("ids") > 1).select("ids"), [([1, 2],)])
+
+
 def test_a_crowd_of_copies_gives_one_link_per_member(spark):
     spark.conf.set(BLOCK_LIMIT, "50")
     hasher = MinHasher()
