@@ -18,15 +18,22 @@ class Adam:
         self._means = {name: np.zeros_like(value) for name, value in weights.items()}
         self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
 
-    def step(self, gradients: Weights, rate: float) -> None:
-        """Move against ``gradients``. The running mean is left biased toward zero, which serves as a warm-up."""
+    def step(self, gradients: Weights, rate: float, examples: int = 1) -> None:
+        """Move against ``gradients``, which are sums over ``examples``. The mean's bias toward zero is the warm-up."""
         self._steps += 1
-        correction = (1 - _SQUARE_DECAY**self._steps) ** 0.5
+        # The moments are kept as decayed sums, so that their scaling costs no pass over the arrays.
+        scale = ((1 - _SQUARE_DECAY**self._steps) / (1 - _SQUARE_DECAY)) ** 0.5
         for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            self._weights[name] -= rate * correction * mean / (np.sqrt(square) + self._epsilon * correction)
+            mean, square, change = self._means[name], self._squares[name], gradient * (1 / examples)
+            mean *= _MEAN_DECAY
+            mean += change
+            square *= _SQUARE_DECAY
+            square += np.square(change, out=change)
+            np.sqrt(square, out=change)
+            change += self._epsilon * scale
+            np.divide(mean, change, out=change)
+            change *= rate * (1 - _MEAN_DECAY) * scale
+            self._weights[name] -= change
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,24 +1,30 @@
 """The arithmetic of a gated recurrent network (Cho et al., 2014) with a class-factored softmax (Goodman, 2001).
 
 It reads a stream of symbols in which 0 ends a document. It predicts the class of the next symbol, and then the symbol
-within the class. States are held as units by lanes, so that each gate is one contiguous slice.
+within the class. States are held as units by lanes, so that each gate is one contiguous slice, and a row of ones
+carries the biases, so that each layer is one matrix product.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from plenaria.llm.adam import Adam, Weights, sigmoid
+from plenaria.llm.adam import Adam, Weights
 from plenaria.llm.batches import offsets, ranges, runs
 
 END = 0
 
 _MAX_LANES = 512
 _MIN_LANE_TOKENS = 1024
-_SCORING_WINDOW_TOKENS = 8192
+_SCORING_WINDOW_TOKENS = 10_000
+_SOFTMAX_CELLS = 1 << 15
+# Up to this, a sum of powers of two neither overflows nor vanishes in single precision.
+_SAFE_BITS = 100.0
+_HALF = np.float32(0.5)
 
 
 class Classes(NamedTuple):
@@ -32,20 +38,19 @@ class Classes(NamedTuple):
 
 
 def initial_weights(classes: Classes, frequencies: np.ndarray, hidden: int, embedding: int, seed: int) -> Weights:
-    """Random weights whose biases make the untrained network predict the symbols' ``frequencies``."""
+    """Random weights whose biases, the last columns, make the untrained network predict the ``frequencies``."""
     random = np.random.default_rng(seed)
     class_totals, words = np.bincount(classes.of_symbol, frequencies), classes.bounds[-1]
     # Update gates start from open to nearly shut, so that some units hold the last word and others the whole topic.
     gate_bias = np.concatenate([np.linspace(-2, 4, hidden), np.zeros(2 * hidden)])
+    word_bias = np.log((frequencies / class_totals[classes.of_symbol])[:words])
+    class_bias = np.log(class_totals / class_totals.sum())
     weights = {
         "embedding": random.normal(0, 0.1, (len(frequencies), embedding)),
-        "input": random.normal(0, embedding**-0.5, (3 * hidden, embedding)),
+        "input": np.column_stack([random.normal(0, embedding**-0.5, (3 * hidden, embedding)), gate_bias]),
         "recurrent": random.normal(0, 0.3 * hidden**-0.5, (3 * hidden, hidden)),
-        "gate_bias": gate_bias[:, None],
-        "class": random.normal(0, 0.05, (len(class_totals), hidden)),
-        "class_bias": np.log(class_totals / class_totals.sum())[:, None],
-        "word": np.zeros((words, hidden)),
-        "word_bias": np.log((frequencies / class_totals[classes.of_symbol])[:words, None]),
+        "class": np.column_stack([random.normal(0, 0.05, (len(class_totals), hidden)), class_bias]),
+        "word": np.column_stack([np.zeros((words, hidden)), word_bias]),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
@@ -60,8 +65,9 @@ def train(weights: Weights, optimiser: Adam, classes: Classes, symbols: np.ndarr
     inputs, targets = in_lanes(np.roll(symbols, 1), END), in_lanes(symbols, -1)
     state = np.zeros((weights["recurrent"].shape[1], lanes), np.float32)
     for at in range(0, len(inputs), window):
-        _, gradients, state = backpropagate(weights, classes, inputs[at : at + window], targets[at : at + window], state)
-        optimiser.step({name: value / (window * lanes) for name, value in gradients.items()}, rate)
+        steps = slice(at, at + window)
+        _, gradients, state = backpropagate(weights, classes, inputs[steps], targets[steps], state)
+        optimiser.step(gradients, rate, examples=window * lanes)
 
 
 def backpropagate(
@@ -69,36 +75,35 @@ def backpropagate(
 ) -> tuple[float, Weights, np.ndarray]:
     """The summed loss of one window of steps by lanes, its gradients and the last state. A target of -1 is padding."""
     (steps, lanes), units = inputs.shape, len(state)
-    embedded = weights["embedding"].take(inputs, axis=0)
-    carries_on = (inputs != END).astype(state.dtype)
-    outputs, trace = np.empty((steps, lanes, units), state.dtype), []
-    for step in range(steps):
-        before = state * carries_on[step]
-        state, *inner = _advance(weights, embedded[step], before)
-        outputs[step] = state.T
-        trace.append((before, *inner))
+    feeds, outputs = _embed(weights, inputs.reshape(-1)), np.empty((units + 1, steps * lanes), state.dtype)
+    outputs[units], state, trace = 1, state.copy(), []
+    for step, read in enumerate(inputs):
+        now, restarting, before = slice(step * lanes, (step + 1) * lanes), np.flatnonzero(read == END), state
+        before[:, restarting] = 0
+        state, *inner = _advance(weights["recurrent"], weights["input"] @ feeds[:, now], before)
+        outputs[:units, now] = state
+        trace.append((now, restarting, before, *inner))
 
     gradients = {name: np.zeros_like(value) for name, value in weights.items()}
-    scores, d_outputs = _predict(weights, classes, outputs.reshape(-1, units), targets.reshape(-1), gradients)
-    d_outputs = d_outputs.reshape(steps, lanes, units)
-    d_state, d_gates, d_embedded = np.zeros_like(state), np.empty((3 * units, lanes), state.dtype), []
-    for step in reversed(range(steps)):
-        before, gates, recalled, candidate = trace[step]
-        d_state += d_outputs[step].T
-        d_kept = d_state * gates[:units]
-        d_candidate = (d_state - d_kept) * (1 - candidate * candidate)
-        np.multiply(d_state, before - candidate, out=d_gates[:units])
-        np.multiply(d_candidate, recalled, out=d_gates[units:-units])
-        d_gates[:-units] *= gates * (1 - gates)
-        d_gates[-units:] = d_candidate
-        gradients["input"] += d_gates @ embedded[step]
-        gradients["gate_bias"] += d_gates.sum(axis=1, keepdims=True)
-        d_embedded.append(weights["input"].T @ d_gates)
-        d_gates[-units:] *= gates[units:]
+    scores, d_outputs = _predict(weights, classes, outputs, targets.reshape(-1), gradients)
+    d_state, d_feeds, d_gates = np.zeros_like(state), np.empty_like(feeds), np.empty((3 * units, lanes), state.dtype)
+    d_update, d_reset, d_candidate = d_gates.reshape(3, units, lanes)
+    for now, restarting, before, kept, candidate, (update, reset, recalled) in reversed(trace):
+        d_state += d_outputs[:, now]
+        d_kept = d_state * update
+        d_state -= d_kept
+        np.multiply(d_state, kept, out=d_update)
+        np.multiply(d_state, 1 - candidate * candidate, out=d_candidate)
+        d_recalled = d_candidate * reset
+        np.multiply(d_candidate - d_recalled, recalled, out=d_reset)
+        gradients["input"] += d_gates @ feeds[:, now].T
+        np.matmul(weights["input"].T, d_gates, out=d_feeds[:, now])
+        d_candidate[:] = d_recalled
         gradients["recurrent"] += d_gates @ before.T
-        d_state = (d_kept + weights["recurrent"].T @ d_gates) * carries_on[step]
+        d_state = np.add(weights["recurrent"].T @ d_gates, d_kept, out=d_kept)
+        d_state[:, restarting] = 0
     read = inputs.reshape(-1).astype(np.intp)
-    for axis, values in enumerate(np.concatenate(d_embedded[::-1], axis=1)):
+    for axis, values in enumerate(d_feeds[:-1]):
         gradients["embedding"][:, axis] = np.bincount(read, values, len(weights["embedding"]))
     return -float(scores.sum()), gradients, state
 
@@ -110,64 +115,94 @@ def log_probabilities(weights: Weights, classes: Classes, symbols: np.ndarray, l
     """
     starts = offsets(lengths)[:-1][np.argsort(-lengths, kind="stable")]
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    state = np.zeros((weights["recurrent"].shape[1], len(lengths)), weights["recurrent"].dtype)
-    result = np.empty(len(symbols))
+    recurrent, result = weights["recurrent"], np.empty(len(symbols))
+    state = np.zeros((recurrent.shape[1], len(lengths)), recurrent.dtype)
     for first, last in runs(running, _SCORING_WINDOW_TOKENS):
         widths = running[first:last]
         places = starts[ranges(np.zeros_like(widths), widths)] + np.repeat(np.arange(first, last), widths)
-        embedded = weights["embedding"].take(symbols[places - 1], axis=0)
-        outputs = np.empty((len(places), len(state)), state.dtype)
+        feeds, outputs = _embed(weights, symbols[places - 1]), np.empty((len(state) + 1, len(places)), state.dtype)
+        outputs[-1] = 1
         for low, high in pairwise(offsets(widths).tolist()):
-            state = _advance(weights, embedded[low:high], state[:, : high - low])[0]
-            outputs[low:high] = state.T
+            state = _advance(recurrent, weights["input"] @ feeds[:, low:high], state[:, : high - low])[0]
+            outputs[:-1, low:high] = state
         result[places] = _predict(weights, classes, outputs, symbols[places])[0]
     return result
 
 
-def _advance(weights: Weights, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, the update and reset gates, the state's share of the candidate, and the candidate."""
-    units = len(state)
-    driven, recalled = weights["input"] @ embedded.T, weights["recurrent"] @ state
-    driven += weights["gate_bias"]
-    gates = sigmoid(driven[:-units] + recalled[:-units])
-    candidate = np.tanh(driven[-units:] + gates[units:] * recalled[-units:])
-    return candidate + gates[:units] * (state - candidate), gates, recalled[-units:], candidate
+def _embed(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    feeds = np.ones((weights["input"].shape[1], len(symbols)), weights["input"].dtype)
+    feeds[:-1] = weights["embedding"].take(symbols, axis=0).T
+    return feeds
+
+
+def _advance(recurrent: np.ndarray, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state, how far it stays from the candidate, the candidate, and both gates with what they recall."""
+    units, gates = len(state), recurrent @ state
+    both, recalled, candidate = gates[:-units], gates[-units:], driven[-units:]
+    both += driven[:-units]
+    # The logistic function, in place and in a form that cannot overflow.
+    both *= _HALF
+    np.tanh(both, out=both)
+    both *= _HALF
+    both += _HALF
+    recalled *= both[units:]
+    candidate += recalled
+    kept = state - np.tanh(candidate, out=candidate)
+    kept *= both[:units]
+    return candidate + kept, kept, candidate, gates.reshape(3, units, -1)
 
 
 def _predict(
     weights: Weights, classes: Classes, outputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each target. With ``gradients``, add to them and return those of ``outputs`` too."""
-    real = np.flatnonzero(targets >= 0)
-    order = real[np.argsort(classes.of_symbol[targets[real]], kind="stable")]
-    hidden, wanted = outputs.take(order, axis=0), targets[order]
-    wanted_class = classes.of_symbol[wanted]
-    scores, d_hidden = np.zeros(len(order), outputs.dtype), None if gradients is None else np.zeros_like(hidden)
-
-    def softmax(layer: str, choices: slice, rows: slice, picks: np.ndarray) -> None:
-        logits = weights[layer][choices] @ hidden[rows].T
-        logits += weights[f"{layer}_bias"][choices]
-        logits -= logits.max(axis=0)
-        picked = picks.astype(np.intp) * len(picks) + np.arange(len(picks))
-        chosen = logits.take(picked)
-        totals = np.exp(logits, out=logits).sum(axis=0)
-        scores[rows] += chosen - np.log(totals)
-        if gradients is not None:
-            logits *= 1 / totals
-            logits.reshape(-1)[picked] -= 1
-            gradients[layer][choices] += logits @ hidden[rows]
-            gradients[f"{layer}_bias"][choices] += logits.sum(axis=1, keepdims=True)
-            d_hidden[rows] += logits.T @ weights[layer][choices]
-
-    softmax("class", slice(None), slice(None), wanted_class)
-    cuts = np.searchsorted(wanted_class, np.arange(len(classes.bounds))).tolist()
-    for (low, high), (start, stop) in zip(pairwise(classes.bounds.tolist()), pairwise(cuts)):
-        if high - low > 1 and stop > start:
-            softmax("word", slice(low, high), slice(start, stop), wanted[start:stop] - low)
-
-    def unsorted(values: np.ndarray) -> np.ndarray:
-        result = np.zeros((len(targets), *values.shape[1:]), values.dtype)
-        result[order] = values
-        return result
-
-    return unsorted(scores), None if gradients is None else unsorted(d_hidden)
+    """The log-probability of each target. With ``gradients``, add to them and return those of the states too."""
+    if not (real := targets >= 0).all():
+        scores, d_outputs = np.zeros(len(targets)), np.zeros_like(outputs[:-1])
+        scores[real], d_outputs[:, real] = _predict(weights, classes, outputs[:, real], targets[real], gradients)
+        return scores, d_outputs
+
+    wanted, with_words = classes.of_symbol[targets], len(classes.bounds) - 1
+    everything = [(slice(0, len(weights["class"])), 0, len(targets))]
+    scores, d_outputs = _softmax(weights["class"], outputs, wanted, everything, gradients and gradients["class"])
+
+    cuts = offsets(np.bincount(wanted, minlength=with_words)[:with_words]).tolist()
+    order = np.argsort(wanted, kind="stable")[: cuts[-1]]
+    groups = [(slice(*words), *lanes) for words, lanes in zip(pairwise(classes.bounds.tolist()), pairwise(cuts))]
+    hidden = outputs.take(order, axis=1)
+    within, d_hidden = _softmax(weights["word"], hidden, targets[order], groups, gradients and gradients["word"])
+    scores[order] += within
+    if gradients:
+        for total, part in zip(d_outputs, d_hidden):
+            np.add.at(total, order, part)
+    return scores, d_outputs
+
+
+def _softmax(
+    layer: np.ndarray, hidden: np.ndarray, picks: np.ndarray, groups: list[tuple], d_layer: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log-probability of each pick. In a group ``(choices, start, stop)``, those lanes choose among those choices.
+
+    States lie between -1 and 1, so the weights bound the logits, and mostly spare them the shift by their maximum.
+    Logits are taken in bits, since powers of two are the cheapest.
+    """
+    in_bits, picks, columns = layer / math.log(2), picks.astype(np.intp), np.arange(len(picks))
+    may_overflow = (np.abs(in_bits) @ np.ones_like(layer[0])).max() > _SAFE_BITS
+    chosen, totals = np.empty((2, len(picks)), hidden.dtype)
+    d_hidden = None if d_layer is None else np.empty((len(hidden) - 1, len(picks)), hidden.dtype)
+    ones = np.ones(len(layer), layer.dtype)
+    for choices, start, stop in groups:
+        width = _SOFTMAX_CELLS // (choices.stop - choices.start) // 64 * 64 + 64
+        for at in range(start, stop, width):
+            lanes = slice(at, min(at + width, stop))
+            logits = in_bits[choices] @ hidden[:, lanes]
+            if may_overflow:
+                logits -= logits.max(axis=0)
+            picked = (picks[lanes] - choices.start) * logits.shape[1] + columns[: logits.shape[1]]
+            chosen[lanes] = logits.take(picked)
+            totals[lanes] = ones[choices] @ np.exp2(logits, out=logits)
+            if d_layer is not None:
+                logits *= np.reciprocal(totals[lanes])
+                logits.reshape(-1)[picked] -= 1
+                d_layer[choices] += logits @ hidden[:, lanes].T
+                np.matmul(layer[choices, :-1].T, logits, out=d_hidden[:, lanes])
+    return chosen * math.log(2) - np.log(totals), d_hidden

@@ -3,18 +3,19 @@
 Tokens are the words of a text, split at ASCII white space with A to Z in lower case, and one end token. A token's
 probability is that of its class times that of the token within the class. The commonest words form classes by
 frequency, each with a softmax of its own. All other words are classed by their last two bytes and share their class in
-proportion to their corpus count plus one, with one share left for unseen words. So the vocabulary is the whole corpus's.
+proportion to their corpus count plus one, with one share left for unseen words. So the vocabulary is the whole
+corpus's.
 
 Training is data-parallel. In each of a few sweeps, every task goes on from the current weights over a further slice of
 its documents, and the results are averaged. Every document is trained on exactly once. Tasks carry only the weights and
-a bounded lexicon; the counts of rarer words stay in a table and reach their documents by a join.
+a bounded lexicon; the counts of rarer words stay in a table, and documents ask for them through a shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from plenaria.llm import gru
 from plenaria.llm.adam import Adam, Weights
-from plenaria.llm.batches import Words, offsets, split_words, sums, text_chunks, utf8_bytes
+from plenaria.llm.batches import CHUNK_BYTES, Words, hash_strings, split_words, sums, text_chunks, utf8_bytes
 from plenaria.llm.columns import shuffle_partitions, whole_text
+from plenaria.llm.parcels import pack, sum_by, unpack
+from plenaria.operators.frames import union_all
 from plenaria.sources.scratch import materialize
 
 # No word is empty, so the empty text can stand for the end token.
@@ -35,6 +38,10 @@ _ENDING_CLASSES = 47
 _ENDINGS = 1021
 _ADAM_EPSILON = 1e-4
 
+# A document is told apart by its id and a hash of its text. Its figures are sums, over its words and its copies.
+_DOCUMENT = ["doc_id", "content"]
+_FIGURES = "doc_id long, content long, copies long, n_tokens long, n_known long, log_counts double, score double"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -69,9 +76,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` has ``word, count`` for all ``distinct`` tokens, which occur ``total`` times."""
+    """A trained model. ``counts`` has parcels of ``word, count`` for all ``distinct`` tokens, ``total`` in sum."""
 
     counts: DataFrame
+    buckets: int
     total: int
     distinct: int
     lexicon: Lexicon
@@ -86,17 +94,18 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     ``docs`` is partitioned; the weights do, slightly.
     """
     texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(settings.sweeps)).alias("sweep"), whole_text().alias("text"))
-    partial = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    lexicon = _lexicon(counts, settings)
+    buckets = 4 * shuffle_partitions(docs.sparkSession)
+    counts = materialize(_count_tokens(texts.select("text"), buckets))
+    listed = counts.select(F.inline("rows"))
+    total, distinct = listed.agg(F.sum("count"), F.count("*")).first()
+    lexicon = _lexicon(listed, texts.count(), settings)
     weights = gru.initial_weights(
         lexicon.classes, lexicon.frequencies, settings.hidden, settings.embedding, settings.seed
     )
     for sweep in range(settings.sweeps):
         part = texts.where(F.col("sweep") == sweep).select("text")
         weights = _train_sweep(part, lexicon, weights, settings.window, settings.learning_rate / (sweep + 1))
-    return LanguageModel(counts, total or 0, distinct, lexicon, weights)
+    return LanguageModel(counts, buckets, total or 0, distinct, lexicon, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,52 +115,79 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model with the same counts. ``n_known`` counts the tokens seen in training. A null or empty text is scored
     by its end token. Rows that are repeated, or whose id is null or shared, each get the figures of their own text.
     """
-    lexicon, weights = model.lexicon, model.weights
-    classes = lexicon.classes
+    content = F.xxhash64("doc_id", "text").alias("content")
+    texts = docs.select(F.col("doc_id").cast("long"), content, whole_text().alias("text"))
+    summed = _add_rare_counts(_score_by_lexicon(texts, model), model)
+    normaliser = F.col("n_tokens") * math.log10(model.total + model.distinct + 1)
+    return summed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "doc_id",
+        F.expr("n_tokens div copies AS n_tokens"),
+        F.expr("n_known div copies AS n_known"),
+        ((F.col("log_counts") - normaliser) / F.col("copies")).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"),
+    )
+
+
+def _score_by_lexicon(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Parcels of ``figures`` that take words outside the lexicon for unseen, and of those words as ``asked``."""
+    lexicon, weights, buckets, classes = model.lexicon, model.weights, model.buckets, model.lexicon.classes
     shared = np.arange(len(classes.of_symbol)) >= classes.bounds[-1]
     log_class_size = np.log10(np.bincount(classes.of_symbol, lexicon.frequencies))[classes.of_symbol]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score as if words outside the lexicon were unseen, and list them so that their counts can be added."""
-        for chunk in text_chunks(batches):
+        # The more documents share a chunk, the fewer steps the longest one takes alone.
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             (distinct, codes, lengths), symbols, places = lexicon.read(chunk["text"])
             seen = np.where(places >= 0, lexicon.counts[places], 0)
             log_count = np.log10(seen + 1)
             within_class = np.where(shared[symbols], log_count - log_class_size[symbols], 0)
-            network = gru.log_probabilities(weights, classes, symbols[codes], lengths) / math.log(10)
-            is_rare = (places < 0)[codes]
-            figures = {
-                "n_tokens": lengths,
-                "n_known": sums((seen > 0)[codes], lengths),
-                "log_counts": sums(log_count[codes], lengths),
-                "score": sums(network + within_class[codes], lengths),
-                "rare": pa.ListArray.from_arrays(offsets(sums(is_rare, lengths)), distinct.take(codes[is_rare])),
+            network = gru.log_probabilities(weights, classes, symbols.take(codes), lengths) / math.log(10)
+            log_counts, scores = sums(log_count.take(codes), lengths), sums(network + within_class.take(codes), lengths)
+            figures = _figures(chunk, 1, lengths, sums((seen > 0).take(codes), lengths), log_counts, scores)
+
+            is_rare = (places < 0).take(codes)
+            askers = chunk.select(_DOCUMENT).take(np.repeat(np.arange(len(chunk)), sums(is_rare, lengths)))
+            rare = distinct.take(codes[is_rare])
+            parcels = {
+                "figures": pack(figures, chunk["content"].to_numpy(), buckets),
+                "asked": pack(askers.append_column("word", rare), hash_strings(rare), buckets),
             }
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "content": chunk["content"], **figures})
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), whole_text().alias("text"))
-    schema = "doc_id long, content long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
-    return _add_rare_counts(texts.mapInArrow(score, schema), model)
-
-
-def _add_rare_counts(scored: DataFrame, model: LanguageModel) -> DataFrame:
-    """A document's own figures travel on the row of its first rare word, so that the network runs only once."""
-    listed = scored.select("*", F.posexplode_outer("rare").alias("place", "word"))
-    figures = F.when(F.zeroifnull("place") == 0, F.struct("n_tokens", "n_known", "log_counts", "score"))
-    # Documents without rare words get keys that match no word, since nulls would all go to one task.
-    word = F.coalesce("word", F.concat_ws(" ", F.lit(""), "doc_id", "content"))
-    joined = listed.select("doc_id", "content", word.alias("word"), figures.alias("own")).join(model.counts, "word", "left")
-    copies = F.count("own")
-    log_counts = F.zeroifnull(F.sum(F.log10(F.col("count") + 1))) / copies
-    normaliser = F.max("own.n_tokens") * math.log10(model.total + model.distinct + 1)
-    summed = joined.groupBy("doc_id", "content").agg(
-        F.max("own.n_tokens").alias("n_tokens"),
-        (F.max("own.n_known") + F.count("count") / copies).cast("long").alias("n_known"),
-        (F.max("own.log_counts") + log_counts - normaliser).alias("base_score"),
-        (F.max("own.score") + log_counts).alias("score"),
-        copies.alias("copies"),
-    )
-    return summed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("content", "copies")
+            tables = [pa.table(batch.rename_columns(["bucket", name])) for name, batch in parcels.items()]
+            yield from pa.concat_tables(tables, promote_options="default").to_batches()
+
+    asked = "asked array<struct<doc_id long, content long, word string>>"
+    return texts.mapInArrow(score, f"bucket int, figures array<struct<{_FIGURES}>>, {asked}")
+
+
+def _add_rare_counts(parcels: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each document's figures. A task holds its share of the vocabulary, and any number of questions stream past it."""
+    buckets = model.buckets
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = []
+        for batch in batches:
+            vocabulary.append(unpack(batch["rows"].drop_null()))
+            known, asked = pa.Table.from_batches(vocabulary), unpack(batch["asked"])
+            seen = known["count"].take(pc.index_in(asked["word"], value_set=known["word"])).fill_null(0).to_numpy()
+            log_count = np.log10(seen + 1)
+            yield _figures(asked, 0, 0, np.sign(seen), log_count, log_count)
+            yield unpack(batch["figures"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for figures in sum_by(answers(batches), _DOCUMENT, partial=True):
+            yield pack(figures, figures["content"].to_numpy(), buckets)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sum_by((unpack(batch["rows"]) for batch in batches), _DOCUMENT)
+
+    met = union_all([model.counts, parcels]).repartition("bucket").sortWithinPartitions(F.col("rows").isNull())
+    answered = met.mapInArrow(answer, f"bucket int, rows array<struct<{_FIGURES}>>").repartition("bucket")
+    return answered.mapInArrow(add_up, _FIGURES)
+
+
+def _figures(documents: pa.RecordBatch, *values: np.ndarray | int) -> pa.RecordBatch:
+    columns = [*(documents[name] for name in _DOCUMENT), *(np.full(len(documents), value) for value in values)]
+    return pa.record_batch(columns, names=[field.split()[0] for field in _FIGURES.split(",")])
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -160,10 +196,20 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(pa.concat_arrays([words.distinct, pa.array([_END_WORD])]), codes, words.counts + 1)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        tokens = _tokens(chunk["text"])
-        yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
+def _count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
+    def packed(counts: Iterator[pa.RecordBatch], partial: bool) -> Iterator[pa.RecordBatch]:
+        return (pack(summed, hash_strings(summed["word"]), buckets) for summed in sum_by(counts, ["word"], partial))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = (_tokens(chunk["text"]) for chunk in text_chunks(batches))
+        counts = (pa.record_batch({"word": each.distinct, "count": np.bincount(each.codes)}) for each in tokens)
+        return packed(counts, partial=True)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed((unpack(batch["rows"]) for batch in batches), partial=False)
+
+    schema = "bucket int, rows array<struct<word string, count long>>"
+    return texts.mapInArrow(count, schema).repartition("bucket").mapInArrow(add_up, schema)
 
 
 def _endings(words: pa.Array) -> np.ndarray:
@@ -174,7 +220,7 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (before_last * 256 + data[bounds[1:] + 1]) % _ENDINGS
 
 
-def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
+def _lexicon(counts: DataFrame, ends: int, settings: Settings) -> Lexicon:
     words, count = counts.where(F.col("word") != _END_WORD), F.col("count")
     size = max(settings.lexicon_words, settings.softmax_words)
     spectrum = words.groupBy("count").agg(F.count("*").alias("words")).orderBy(count.desc()).limit(size + 1).toArrow()
@@ -185,7 +231,6 @@ def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
         return spectrum["count"][fitting].as_py() if fitting < len(spectrum) else 0
 
     common = words.where(count > cutoff(size)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    ends = counts.where(F.col("word") == _END_WORD).agg(F.sum(count)).first()[0] or 0
     seen = np.concatenate([[ends], common["count"].to_numpy()])
     softmax_cutoff = max(cutoff(settings.softmax_words), 1)
     own = seen[: 1 + np.count_nonzero(seen[1:] > softmax_cutoff)] + 1.0
@@ -205,6 +250,8 @@ def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
 
 def _train_sweep(texts: DataFrame, lexicon: Lexicon, start: Weights, window: int, rate: float) -> Weights:
     """The mean, weighted by tokens, of the weights that the tasks reach from ``start``."""
+    own = np.arange(lexicon.classes.bounds[-1])
+    lexicon = replace(lexicon, words=lexicon.words.take(own), counts=lexicon.counts[own])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {name: value.copy() for name, value in start.items()}
