@@ -1,4 +1,4 @@
-"""Each corpus operator applied, with its production settings, to a folder of ``<table>.parquet``."""
+"""Each corpus operator applied, with its production settings, to a folder of ``<table>.parquet`` or of archives."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.llm.adam import Weights
+from plenaria.llm.arc import convert_arc, read_arc_files
 from plenaria.llm.boilerplate import drop_boilerplate
 from plenaria.llm.decontamination import mark_contamination
 from plenaria.llm.language_model import score_documents, train_language_model
@@ -141,5 +142,10 @@ def piece_encodings(spark: SparkSession, source: str) -> DataFrame:
     return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
 
 
+def converted_archives(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Convert a folder of ARC files to WARC, and list the damage that was skipped."""
+    return convert_arc(read_arc_files(spark, source), output or new_output(spark, "warc"))
+
+
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(_HELD_OUT_FOLD)
