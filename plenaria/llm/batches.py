@@ -90,13 +90,20 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
         yield from (batch[start:stop] for start, stop in runs(pc.binary_length(batch["text"]).to_numpy(), limit))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would else each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply ``function`` to chunks of the non-null column ``text``. No other column leaves the JVM."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for start, stop in runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+            for start, stop in runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES // 2):
                 yield function(texts[start:stop])
+                release_memory()
 
     # Spark would run a deterministic function once for a filter on its result and again for the result itself.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)

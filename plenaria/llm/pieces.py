@@ -96,6 +96,10 @@ class Segmenter:
         ids.reverse()
         return ids
 
+    def segment_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of the best segmentation of each text."""
+        return pa.array([self.segment(text) for text in texts.to_numpy(zero_copy_only=False)], ID_LISTS)
+
     def _fallback_reversed(self, character: str) -> list[int]:
         return [self._byte_ids[byte] for byte in character.encode()[::-1]] if self._byte_ids else [self._unknown_id]
 
@@ -117,12 +121,12 @@ class PieceCodec:
                 pieces[piece] = (piece_id, reader.get_score(piece_id))
                 spellings.append(piece.encode())
         self._spellings, self._unknown_id = pa.array(spellings, pa.binary()), reader.unk_id()
-        self._segmenter = Segmenter(pieces, byte_ids, self._unknown_id)
         self._normalise = lambda text: reader.normalize(text).replace(_SPACE_MARK, " ")
         self._prefix = " " if self._normalise("a").startswith(" ") else ""
         self._is_verbatim = self._normalise(_NORMALISATION_PROBE) == self._prefix + _NORMALISATION_PROBE
         within_words = (cut_words(pa.array(list(pieces)))[1] == 1).all()
-        self._cache = WordCache(self._segment_all) if within_words else None
+        segment = Segmenter(pieces, byte_ids, self._unknown_id).segment_all
+        self._segment = WordCache(segment).encode if within_words else segment
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
@@ -131,7 +135,7 @@ class PieceCodec:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(self._prefix, texts, ""))
         else:
             texts = pa.array([self._normalise(text) for text in texts.to_pylist()], pa.string())
-        return self._cache.encode(texts) if self._cache else self._segment_all(texts)
+        return self._segment(texts)
 
     def decode_bytes(self, lists: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
@@ -141,6 +145,3 @@ class PieceCodec:
         spelled = binary_array(data, bounds[offsets(lists.value_lengths().fill_null(0).to_numpy())])
         unprefixed = pc.binary_replace_slice(spelled, 0, len(self._prefix), "")
         return pc.if_else(pc.starts_with(spelled, self._prefix), unprefixed, spelled)
-
-    def _segment_all(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self._segmenter.segment(text) for text in texts.to_numpy(zero_copy_only=False)], ID_LISTS)
