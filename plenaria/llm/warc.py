@@ -92,13 +92,16 @@ def in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Record
 def find_revisits(index: DataFrame, order: Column, min_bytes: int) -> DataFrame:
     """For each record whose payload of at least ``min_bytes`` an earlier one has, how to refer to the earliest.
 
-    ``index`` describes records and needs no payloads. Earlier is by ``order``, nulls first, and then by identifier.
+    ``index`` describes records and is read several times. Earlier is by ``order``, nulls first, and then by identifier.
     """
     large = index.where(F.col("payload_bytes") >= min_bytes)
     entry = F.struct(order.alias("order"), "record_id", "url", "date")
-    entries = materialize(large.select("payload_digest", "record_id", entry.alias("entry")))
-    earliest = entries.groupBy("payload_digest").agg(F.min("entry").alias("first"), F.count("*").alias("copies"))
-    later = join_summary(entries, earliest.where("copies > 1"), "payload_digest").where("record_id <> first.record_id")
+    copied = large.groupBy("payload_digest").count().where("count > 1").drop("count")
+    # Most payloads are unique, so only digests are shuffled until the copies are known.
+    copies = large.join(broadcast_if_small(materialize(copied), row_bytes=128), "payload_digest", "left_semi")
+    entries = copies.select("payload_digest", "record_id", entry.alias("entry"))
+    earliest = entries.groupBy("payload_digest").agg(F.min("entry").alias("first"))
+    later = join_summary(entries, earliest, "payload_digest").where("record_id <> first.record_id")
     first = F.col("first").dropFields("order").alias("first")
     return materialize(later.select(F.col("record_id").alias("key"), first).distinct())
 
