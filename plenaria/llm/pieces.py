@@ -4,8 +4,9 @@ One scan of an Aho-Corasick automaton over all pieces reports, along the output
 ends at the current position. Each report relaxes the best score there, so no lattice is built and nothing is looked up
 twice. The SentencePiece library only reads the model file.
 
-The result is the segmentation with the highest sum of the model's scores. For a unigram model that is its usual
-encoding. A BPE model is usually encoded by merging, which often gives other ids for the same text.
+A unigram model's encoding is the segmentation with the highest sum of scores. A BPE model's scores are merge ranks, and
+their best sum is not its encoding. There a piece may only relax a score if the merge order lets it follow the piece
+before it, which leaves the very ids that merging gives.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from plenaria.llm.batches import binary_array, map_texts, offsets, per_worker, utf8_bytes
 from plenaria.llm.columns import whole_text, with_fields
+from plenaria.llm.merge_order import MayFollow, merge_rule
 from plenaria.llm.word_cache import ID_LISTS, WordCache, cut_words
 
 _SPACE_MARK = "\u2581"
@@ -36,7 +38,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``round_trip``, whether they decode to the text, to every row of ``docs``.
 
     Characters that no piece covers become byte pieces, or the unknown piece if the model has none. With byte pieces and
-    a model that doesn't normalise, every text comes back exactly, even one that holds the space mark U+2581 itself.
+    a model that doesn't normalise, every text comes back exactly. For that, the space mark U+2581 in a text is spelled
+    in bytes, where SentencePiece itself would read a space. User-defined symbols get no precedence over other pieces.
+
     Of segmentations with equal scores, that with the longer last piece wins. Null and empty texts have no pieces.
     Rows are encoded whole and each by itself, without a shuffle, so ids, repeats and an empty table need no care.
     """
@@ -66,33 +70,47 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 class Segmenter:
-    """Finds the best segmentation under ``pieces``, which maps each spelling to its id and score."""
+    """Finds the best segmentation under ``pieces``, which maps each spelling to its id and score.
+
+    With ``may_follow``, a step instead scores 0 if that allows it and is impossible otherwise. It must leave exactly
+    one way to each position, as a merge order does.
+    """
 
-    def __init__(self, pieces: Mapping[str, tuple[int, float]], byte_ids: Mapping[int, int], unknown_id: int):
+    def __init__(
+        self,
+        pieces: Mapping[str, tuple[int, float]],
+        byte_ids: Mapping[int, int],
+        unknown_id: int,
+        may_follow: MayFollow | None = None,
+    ):
         self._byte_ids, self._unknown_id = byte_ids, unknown_id
+        self._may_follow = may_follow or (lambda left, right: True)
+        self._ids = {spelling: piece_id for spelling, (piece_id, _) in pieces.items()}
         self._automaton = ahocorasick.Automaton()
-        for spelling, (piece_id, score) in pieces.items():
-            self._automaton.add_word(spelling, (len(spelling), score, (piece_id,)))
+        for spelling, (_, score) in pieces.items():
+            self._automaton.add_word(spelling, (spelling, len(spelling), 0.0 if may_follow else score))
         # A character that occurs only inside longer pieces may still have to stand alone.
         unknown_score = min(score for _, score in pieces.values()) - _UNKNOWN_PENALTY
         for character in set("".join(pieces)) - pieces.keys():
-            self._automaton.add_word(character, (1, unknown_score, self._fallback_reversed(character)))
+            self._automaton.add_word(character, (character, 1, unknown_score))
         self._automaton.make_automaton()
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best segmentation of ``text``."""
         # No piece spans a character that the automaton lacks, so the search simply starts again from 0 after one.
-        best = [0.0] * (len(text) + 1)
-        last = [None] * len(text)
-        for end, piece in self._automaton.iter(text):
-            score = best[end - piece[0]] + piece[1]
-            if last[end] is None or score > best[end]:
+        best, last, may_follow = [0.0] * (len(text) + 1), [""] * (len(text) + 1), self._may_follow
+        for end, (piece, length, gain) in self._automaton.iter(text):
+            score = best[end - length] + gain
+            if (not last[end] or score > best[end]) and may_follow(last[end - length], piece):
                 best[end], last[end] = score, piece
         ids, end = [], len(text) - 1
         while end >= 0:
-            length, _, backwards = last[end] or (1, None, self._fallback_reversed(text[end]))
-            ids += backwards
-            end -= length
+            piece = last[end] or text[end]
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids += self._fallback_reversed(piece)
+            end -= len(piece)
         ids.reverse()
         return ids
 
@@ -125,7 +143,7 @@ class PieceCodec:
         self._prefix = " " if self._normalise("a").startswith(" ") else ""
         self._is_verbatim = self._normalise(_NORMALISATION_PROBE) == self._prefix + _NORMALISATION_PROBE
         within_words = (cut_words(pa.array(list(pieces)))[1] == 1).all()
-        segment = Segmenter(pieces, byte_ids, self._unknown_id).segment_all
+        segment = Segmenter(pieces, byte_ids, self._unknown_id, _neighbour_rule(pieces)).segment_all
         self._segment = WordCache(segment).encode if within_words else segment
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -145,3 +163,9 @@ class PieceCodec:
         spelled = binary_array(data, bounds[offsets(lists.value_lengths().fill_null(0).to_numpy())])
         unprefixed = pc.binary_replace_slice(spelled, 0, len(self._prefix), "")
         return pc.if_else(pc.starts_with(spelled, self._prefix), unprefixed, spelled)
+
+
+def _neighbour_rule(pieces: Mapping[str, tuple[int, float]]) -> MayFollow | None:
+    """The merge order of a BPE model, which is known by its scores: ranks are whole, and log-probabilities are not."""
+    scores = {spelling: score for spelling, (_, score) in pieces.items()}
+    return merge_rule(scores) if all(score.is_integer() for score in scores.values()) else None

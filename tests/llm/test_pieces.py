@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from plenaria.llm.merge_order import merge_rule
 from plenaria.llm.pieces import PieceCodec, Segmenter, decode_pieces, encode_pieces
 from plenaria.llm.queries import PIECE_MODEL, piece_encodings
 from plenaria.llm.word_cache import tokenizer_file
@@ -52,6 +54,32 @@ def test_the_best_of_all_segmentations_is_found_and_ties_go_to_the_longer_last_p
     assert segmenter.segment(text) == [ids.get(piece, 0) for piece in max(possible, key=merit)]
 
 
+@settings(deadline=None, max_examples=500)
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-4, -1), min_size=6),
+    st.text("ab", max_size=14) | st.text("abz", max_size=14),
+)
+def test_under_a_merge_order_the_search_gives_what_merging_gives(scores, text):
+    parts = list(text)
+    while joins := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+        _, at = min(joins)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    ids = {piece: number for number, piece in enumerate(scores, 1)}
+    segmenter = Segmenter({piece: (ids[piece], score) for piece, score in scores.items()}, {}, 0, merge_rule(scores))
+    assert segmenter.segment(text) == [ids.get(part, 0) for part in parts]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text(" \n\rthe;=-"), min_size=1))
+def test_any_text_gets_the_ids_of_the_library(texts):
+    assert codec().encode(pa.array(texts)).to_pylist() == library().encode(texts)
+
+
+def test_long_runs_of_one_character_get_the_ids_of_the_library():
+    texts = [f"a{character * length}b" for character in " =-a\n" for length in (*range(70), 5001)]
+    assert codec().encode(pa.array(texts)).to_pylist() == library().encode(texts)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text(" \n\r▁a;"), min_size=1))
 def test_any_text_comes_back_exactly(texts):
@@ -78,11 +106,8 @@ def test_stray_ids_decode_to_marks(spark):
     assert_same_rows(decoded, zip(["", "the", "the\ufffd", "the" + " ⁇ " * 3]))
 
 
-def test_the_library_decodes_the_sample_and_never_finds_a_better_score(spark):
-    def total(ids: list[int]) -> float:
-        return sum(library().get_score(ids))
-
+def test_the_library_encodes_the_sample_alike_and_decodes_it(spark):
     texts = {doc_id: text for doc_id, text, *_ in read_rows(sample_folder("sf0.001"), "documents")}
     encoded = piece_encodings(as_in_production(spark), str(sample_folder("sf0.001"))).collect()
     assert {row.doc_id: library().decode(row.piece_ids) for row in encoded if row.round_trip} == texts
-    assert all(total(row.piece_ids) >= total(library().encode(texts[row.doc_id])) for row in encoded)
+    assert all(row.piece_ids == library().encode(texts[row.doc_id]) for row in encoded)
