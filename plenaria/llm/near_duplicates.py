@@ -6,13 +6,16 @@
 4. Confirmed links and exact copies are closed into components.
 
 Buckets and clusters of any size are searched completely by :mod:`plenaria.llm.linking`, and never as a list of pairs.
-A passage that very many texts quote can fill a bucket with texts that are otherwise unlike. Such a bucket is split by
-each text's rarest shingles, which parts no pair that reaches the threshold.
+A passage that very many texts quote can fill a bucket with texts that are otherwise unlike, and a page template can
+fill a cluster with texts that just miss the threshold. Both are split by each text's rarest shingles, which parts no
+pair that reaches the threshold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.batches import map_texts
@@ -70,6 +73,30 @@ def drop_near_duplicates(docs: DataFrame, hasher: MinHasher | None = None) -> Da
     return alone.union(docs.join(repeated, matches, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
 
 
+def rarest_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """``id, group``, such that any two of ``texts(id, text)`` that reach the threshold t share a group.
+
+    This is prefix filtering (Xiao et al., 2008). The rarest shingle that such a pair has in common has at most the
+    share 1 - t of the larger set before it, and (1 - t) / (1 + t) of the smaller. So a shingle is no group unless it is
+    that early in some set. Texts that owe their likeness to a template, and miss the threshold, are then in none.
+    """
+    listed = F.explode(map_texts(F.col("text"), hasher.list_shingles, "array<long>")).alias("group")
+    uses = materialize(texts.select("id", F.xxhash64("text").alias("content"), listed))
+    counted = join_summary(uses, uses.groupBy("group").count(), "group").groupBy("id", "content")
+    ranked = counted.agg(F.sort_array(F.collect_set(F.struct("count", "group"))).alias("ranked"))
+
+    def places(share: Fraction) -> Column:
+        return F.expr(f"int(bigint(size(ranked)) * {share.numerator} div {share.denominator}) + 1")
+
+    spare = 1 - hasher.threshold
+    prefixes = ranked.select(
+        "id", places(spare / (1 + hasher.threshold)).alias("early"), F.slice("ranked", 1, places(spare)).alias("prefix")
+    )
+    placed = prefixes.select("id", "early", F.posexplode("prefix")).where("col.count > 1")
+    placed = materialize(placed.select("id", "col.group", F.expr("pos < early AS is_early")))
+    return join_summary(placed.drop("is_early"), placed.where("is_early").select("group").distinct(), "group")
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """``id, groups, centrality, signature`` of the sets that share bands. Central ones share them widely."""
     banded = sets.select("id", F.explode("bands").alias("group"))
@@ -80,31 +107,24 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(texts: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFrame:
-    def regroup(members: DataFrame) -> DataFrame:
+    def split_buckets(members: DataFrame) -> DataFrame:
         crowd = materialize(members.drop("group").distinct())
-        return materialize(_rarest_shingles(_texts_of(crowd, texts), hasher).join(crowd, "id"))
+        return materialize(rarest_shingles(_texts_of(crowd, texts), hasher).join(crowd, "id"))
+
+    def split_clusters(members: DataFrame) -> DataFrame:
+        """Whole sets are too large to copy for every rare shingle, so each goes to the one web that they tie it to."""
+        shared = materialize(rarest_shingles(_texts_of(members, texts), hasher))
+        firsts = shared.groupBy("group").agg(F.min("id").alias("a"))
+        webs = connected_components(join_summary(shared, firsts, "group").select("a", F.col("id").alias("b")))
+        return materialize(members.drop("group").join(webs.toDF("id", "group"), "id"))
 
     members = candidates.withColumn("group", F.explode("groups")).drop("groups")
-    clusters = connected_components(link_groups(members, hasher.plausible, regroup)).toDF("id", "group")
+    clusters = connected_components(link_groups(members, hasher.plausible, split_buckets)).toDF("id", "group")
     spelled = map_texts(F.col("text"), hasher.spell_out, "signature binary, shingles binary")
     suspects = with_fields(_texts_of(clusters, texts), spelled).drop("text").join(clusters, "id")
-    return link_groups(materialize(suspects.join(candidates.select("id", "centrality"), "id")), hasher.confirmed)
+    suspects = materialize(suspects.join(candidates.select("id", "centrality"), "id"))
+    return link_groups(suspects, hasher.confirmed, split_clusters)
 
 
 def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.toDF("id", "text").join(broadcast_if_small(chosen.select("id")), "id", "left_semi")
-
-
-def _rarest_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """``id, group``, such that any two of ``texts`` that reach the threshold share a group.
-
-    This is prefix filtering. Such a pair has at least that share of each set in common, so the rarest shingle of all
-    that it has in common has no more than the remaining share of either set before it.
-    """
-    listed = F.explode(map_texts(F.col("text"), hasher.list_shingles, "array<long>")).alias("group")
-    uses = materialize(texts.select("id", F.xxhash64("text").alias("content"), listed))
-    counted = join_summary(uses, uses.groupBy("group").count(), "group").groupBy("id", "content")
-    ranked = counted.agg(F.sort_array(F.collect_set(F.struct("count", "group"))).alias("ranked"))
-    spare = 1 - hasher.threshold
-    prefix = F.expr(f"slice(ranked, 1, int(bigint(size(ranked)) * {spare.numerator} div {spare.denominator}) + 1)")
-    return ranked.select("id", F.inline(prefix)).where("count > 1").drop("count")

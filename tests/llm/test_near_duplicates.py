@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plenaria.llm.columns import BROADCAST_LIMIT
 from plenaria.llm.linking import BLOCK_LIMIT, link_groups
 from plenaria.llm.minhash import MinHasher
-from plenaria.llm.near_duplicates import _rarest_shingles, drop_near_duplicates, find_near_duplicates
+from plenaria.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rarest_shingles
 from plenaria.llm.queries import near_duplicate_groups
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -94,10 +94,39 @@ def test_texts_that_all_quote_one_passage_are_linked_only_where_they_are_alike(s
 def test_rarest_shingles_keep_a_pair_at_the_threshold_together_and_part_those_that_only_quote(spark):
     quoting = [(key, f"{stretch('quote', 0, 70)} {stretch(f'own{key}x', 0, 26)}") for key in range(10, 60)]
     texts = frame(spark, "id long, text string", [(1, stretch("a", 0, 100)), (2, stretch("a", 0, 80)), *quoting])
-    groups = _rarest_shingles(texts, MinHasher()).groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    groups = rarest_shingles(texts, MinHasher()).groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     assert_same_rows(groups.where(F.size("ids") > 1).select("ids"), [([1, 2],)])
 
 
+@pytest.mark.parametrize("own_words, grouped", [(10, 40), (11, 0)])
+def test_rarest_shingles_group_the_pages_of_a_template_only_from_the_threshold_on(spark, own_words, grouped):
+    pages = [(key, f"{stretch('form', 0, 80)} {stretch(f'own{key}x', 0, own_words - 4)}") for key in range(40)]
+    shared = rarest_shingles(frame(spark, "id long, text string", pages), MinHasher())
+    assert shared.select("id").distinct().count() == grouped
+
+
+def test_the_pages_of_a_template_that_just_miss_the_threshold_are_not_compared_in_pairs(spark):
+    spark.conf.set(BLOCK_LIMIT, "8")
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingHasher(MinHasher):
+        def confirmed(self, rows):
+            match = super().confirmed(rows)
+
+            def counted(one, others):
+                compared.add(len(others))
+                return match(one, others)
+
+            return counted
+
+    rows = [(key, f"{stretch('form', 0, 80)} {stretch(f'own{key}x', 0, 7)}") for key in range(400)]
+    rows += [(key + 1000, f"{text} and more") for key, text in rows[::20]]
+    expected = brute_force(rows, 80)
+    assert sum(kept for *_, kept in expected) == 400
+    assert_same_rows(find_near_duplicates(documents(spark, rows), CountingHasher()), expected)
+    assert 0 < compared.value < 10 * len(rows)
+
+
 def test_a_crowd_of_copies_gives_one_link_per_member(spark):
     spark.conf.set(BLOCK_LIMIT, "50")
     hasher = MinHasher()
