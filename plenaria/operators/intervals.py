@@ -77,10 +77,10 @@ def clashing_pairs(stays: DataFrame, key: str, row_id: str) -> DataFrame:
     busy = dated.groupBy(key).count().where(F.col("count") > TILE_ROWS)
     dated = join_summary(dated, busy, key, "left").withColumn("tiles", tiles_for(F.col("count"), stays.sparkSession))
     stay = F.struct("start_date", row_id, "end_date")
-    first, beyond = F.unix_date("start_date").cast("long"), F.unix_date("end_date").cast("long") + 1
+    first, beyond = "bigint(unix_date(start_date))", "bigint(unix_date(end_date)) + 1"
     levels = range(_CELL_LEVELS)
-    cells = F.concat(*(_cells(first, beyond, level) for level in levels))
-    homes = F.array(*(_cell(F.shiftright(first, _CELL_BITS * level), level) for level in levels))
+    cells = F.concat(*(F.expr(_cells(first, beyond, level)) for level in levels))
+    homes = F.array(*(F.expr(_cell(f"shiftright({first}, {_CELL_BITS * level})", level)) for level in levels))
     covering = dated.where(in_order()).select(key, "tiles", stay.alias("earlier"), F.explode(cells).alias("cell"))
     starting = dated.select(key, "tiles", stay.alias("later"), F.explode(homes).alias("cell"))
     clash = (F.col("earlier") < F.col("later")) & (F.col("earlier.start_date") <= F.col("later.end_date"))
@@ -111,27 +111,27 @@ def load_segments(stays: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _cell(number: Column, level: int) -> Column:
-    return number * _CELL_LEVELS + level
+def _cell(number: str, level: int) -> str:
+    return f"({number}) * {_CELL_LEVELS} + {level}"
 
 
-def _cells(first: Column, beyond: Column, level: int) -> Column:
-    """The cells of one level that lie inside the days ``[first, beyond)`` but inside no such larger cell."""
+def _cells(first: str, beyond: str, level: int) -> str:
+    """SQL for the cells of one level that lie inside the days ``[first, beyond)`` but inside no such larger cell."""
 
-    def whole_cells(of_level: int) -> tuple[Column, Column]:
+    def whole_cells(of_level: int) -> tuple[str, str]:
         bits = _CELL_BITS * of_level
-        return F.shiftright(first - 1, bits) + 1, F.shiftright(beyond, bits)
+        return f"shiftright({first} - 1, {bits}) + 1", f"shiftright({beyond}, {bits})"
 
-    def cells(low: Column, high: Column) -> Column:
-        numbers = F.sequence(_cell(low, level), _cell(high - 1, level), F.lit(_CELL_LEVELS))
-        return F.when(low < high, numbers).otherwise(F.array())
+    def cells(low: str, high: str) -> str:
+        numbers = f"sequence({_cell(low, level)}, {_cell(f'{high} - 1', level)}, {_CELL_LEVELS})"
+        return f"if({low} < {high}, {numbers}, array())"
 
     low, high = whole_cells(level)
     if level == _CELL_LEVELS - 1:
         return cells(low, high)
-    inner_low, inner_high = (F.shiftleft(bound, _CELL_BITS) for bound in whole_cells(level + 1))
-    margins = F.concat(cells(low, inner_low), cells(inner_high, high))
-    return F.when(inner_low < inner_high, margins).otherwise(cells(low, high))
+    inner_low, inner_high = (f"shiftleft({bound}, {_CELL_BITS})" for bound in whole_cells(level + 1))
+    margins = f"concat({cells(low, inner_low)}, {cells(inner_high, high)})"
+    return f"if({inner_low} < {inner_high}, {margins}, {cells(low, high)})"
 
 
 class Calendar:
