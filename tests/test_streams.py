@@ -120,17 +120,17 @@ def test_state_goes_to_disk_in_any_session_and_the_session_stays_as_it_was(spark
 
 
 def test_batches_without_a_delete_never_write_admissions_again(spark, tmp_path):
-    """With no part added, no number of such batches can bring on a rewrite."""
+    """Twenty batches bring on a rewrite of the participants, but add no part to the admissions."""
     person = dict(first_name="Ada", last_name="Fen", street_number=1)
-    upserts = [request(seq, "upsert", "participant", participant_id=seq, **person) for seq in range(3)]
+    upserts = [request(seq, "upsert", "participant", participant_id=seq, **person) for seq in range(20)]
     db = open_database(
         spark, write_tables(tmp_path / "in", requests=upserts, admissions=[dict(seq=1, participant_id=1)])
     )
-    for seq in range(3):
+    for seq in range(20):
         participants.PARTICIPANT_STREAM.absorb(
             db["requests"].where(F.col("seq") == seq), seq, db, Warehouse(spark, tmp_path)
         )
-    assert len(stored_rows(spark, tmp_path, "participants")) == 3
+    assert len(stored_rows(spark, tmp_path, "participants")) == 20
     assert all(part.name.startswith("v1-") for part in (tmp_path / "admissions").iterdir())
 
 
