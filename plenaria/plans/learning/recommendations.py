@@ -1,27 +1,38 @@
 """Which conferences a regular participant may want to attend next.
 
 The model counts, for each conference, where its visitors went next and where they went last. A suggestion scores the
-highest share of visitors that it drew from any conference of the participant's. All successors count: they are read in
-bands of falling share, and a participant drops out as soon as no lower band can change their list.
+highest share of visitors that it drew from any conference of the participant's. All successors count, but a visit is
+never paired with all of them: it gets a shortlist of the best that are still open to that participant. Only those whose
+suggestions could change by what a shortlist left out ask again, for longer ones.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import insort
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.operators.folding import fold_groups
 from plenaria.operators.frames import union_all
 from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary
 from plenaria.operators.running import count_before, id_levels, max_before, running_in_blocks, with_running
-from plenaria.plans.facts import admissions_to, conference_sessions
+from plenaria.operators.spreading import spread
+from plenaria.plans.facts import admissions_to, by_participant, conference_sessions
+from plenaria.session import group_limit
 from plenaria.sources.database import Source, open_database
 from plenaria.sources.scratch import materialize
 
 _REGULAR_VISITS = 3
 # Being popular overall says little about one person, so it only fills the places that successors leave.
 _POPULARITY_WEIGHT = 0.01
-_BAND_RATIO = 16
+_SPARE_PLACES = 3
+_DEPTH_RATIO = 16
+_SHORTLIST = "participant_id long, visited long, ids array<long>, scores array<double>, cut boolean"
 
 
 def recommend_conferences(spark: SparkSession, source: Source, places: int = 5, hide_last: bool = True) -> DataFrame:
@@ -31,7 +42,7 @@ def recommend_conferences(spark: SparkSession, source: Source, places: int = 5,
     from the model, so that the suggestions can be judged against it.
     """
     db = open_database(spark, source)
-    admitted = admissions_to(db, conference_sessions(db))
+    admitted = by_participant(db, admissions_to(db, conference_sessions(db)))
     visits = admitted.groupBy("participant_id", "conference_id").agg(F.min("seq").alias("seq"))
     people = visits.groupBy("participant_id").agg(F.count("*").alias("n_visits"), F.max("seq").alias("last"))
     visits = join_summary(visits, people, "participant_id").withColumn("regular", F.col("n_visits") >= _REGULAR_VISITS)
@@ -43,30 +54,87 @@ def _suggest(known: DataFrame, places: int) -> DataFrame:
     conferences = materialize(_by_popularity(known))
     successors = materialize(_successors(known, conferences))
     own = known.where("regular")
-    people = own.groupBy("participant_id").agg(F.count("*").alias("n_known"), F.max("seq").alias("last_booked"))
-    offer = ["participant_id", "conference_id", "score"]
-
-    # As many favourites as a person has visits, and ``places`` more, are sure to hold enough that are new to them.
-    favourites = people.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_known") + places - 1)))
-    best = favourites.join(conferences, "rank").withColumn("score", F.col("share") * _POPULARITY_WEIGHT)
-    voters = join_summary(own, people, "participant_id").select("participant_id", "conference_id", "last_booked")
-    lowest = successors.agg(F.min("score")).first()[0] or 1.0
-    settled, ceiling = [], 1.0
+    people = own.groupBy("participant_id").agg(F.max("seq").alias("last_booked"))
+    voters = join_summary(own, people, "participant_id").withColumnRenamed("conference_id", "visited")
+    settled, depth = [], places + _SPARE_PLACES
     while True:
-        floor = ceiling / _BAND_RATIO
-        band = successors.where((F.col("score") > floor) & (F.col("score") <= ceiling))
-        # A conference that nobody has booked since the participant last did is probably over.
-        followed = voters.withColumnRenamed("conference_id", "visited").join(band, "visited")
-        offers = followed.where("last_seq >= last_booked").select(*offer).union(best.select(*offer))
-        tallies = offers.groupBy("participant_id", "conference_id").agg(F.max("score").alias("score"))
-        new = tallies.join(voters, ["participant_id", "conference_id"], "left_anti")
-        best = materialize(top_per_group(new, ["participant_id"], [F.desc("score"), "conference_id"], places))
-        if floor < lowest:
-            return union_all([*settled, best]).select("participant_id", "place", "conference_id", "score")
-        served = best.where((F.col("place") == places) & (F.col("score") > floor)).select("participant_id")
-        settled.append(best.join(served, "participant_id", "left_semi"))
-        best = best.join(served, "participant_id", "left_anti")
-        voters, ceiling = materialize(voters.join(served, "participant_id", "left_anti")), floor
+        lists = [_shortlists(voters, successors, conferences, depth), _favourites(people, conferences, depth)]
+        best = materialize(_best_of(spread(union_all(lists), "participant_id", like=own), places))
+        suggestions = best.select("participant_id", "place", "conference_id", "score")
+        if best.where("cut").isEmpty():
+            return union_all([*settled, suggestions])
+        people = materialize(best.where("cut").select("participant_id").distinct())
+        settled.append(suggestions.join(people, "participant_id", "left_anti"))
+        own = voters = materialize(voters.join(people, "participant_id", "left_semi"))
+        successors, depth = successors.join(voters, "visited", "left_semi"), depth * _DEPTH_RATIO
+
+
+def _shortlists(voters: DataFrame, successors: DataFrame, conferences: DataFrame, depth: int) -> DataFrame:
+    """For each visit, the ``ids`` and ``scores`` of its ``depth`` best successors, and whether more were ``cut`` off.
+
+    A conference that nobody has booked since the participant last did is probably over. So each conference's successors
+    and visitors are walked back in time. The visitors of a crowded one are dealt into tiles that are walked apart.
+    """
+    spark = voters.sparkSession
+    # Every tile needs all the successors, so there are no more tiles than cores.
+    most_tiles = F.lit(spark.sparkContext.defaultParallelism)
+    tiles = F.least(F.ceil(F.col("visitors") / group_limit(spark)), most_tiles).alias("tiles")
+    crowded = materialize(conferences.select(F.col("conference_id").alias("visited"), tiles).where("tiles > 1"))
+    voters, successors = (rows.join(crowded, "visited", "left").fillna(1, "tiles") for rows in (voters, successors))
+    own_tile, every_tile = "pmod(xxhash64(participant_id), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS tile"
+    events = [
+        successors.selectExpr("visited", every_tile, "last_seq AS moment", "conference_id", "score"),
+        voters.selectExpr("visited", own_tile, "last_booked AS moment", "participant_id"),
+    ]
+    order = [F.desc("moment"), "participant_id"]
+    return fold_groups(union_all(events), ["visited", "tile"], order, partial(_walk_back, depth), _SHORTLIST)
+
+
+def _walk_back(depth: int, events: Iterator[tuple]) -> Iterator[tuple]:
+    leaders, shortlist = [], None
+    for event in events:
+        if event.participant_id is None:
+            insort(leaders, (-event.score, event.conference_id))
+            del leaders[depth + 1 :]
+            shortlist = None
+            continue
+        if shortlist is None:
+            listed = leaders[:depth]
+            shortlist = [each for _, each in listed], [-score for score, _ in listed], len(leaders) > depth
+        yield event.participant_id, event.visited, *shortlist
+
+
+def _favourites(people: DataFrame, conferences: DataFrame, depth: int) -> DataFrame:
+    """For each person, one more shortlist: the conferences with most visitors."""
+    entry = F.struct("rank", "conference_id", (F.col("share") * _POPULARITY_WEIGHT).alias("score"))
+    leaders = conferences.where(F.col("rank") <= depth).agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
+    shortlist = leaders.select(
+        F.slice("leaders.conference_id", 1, depth).alias("ids"),
+        F.slice("leaders.score", 1, depth).alias("scores"),
+        (F.size("leaders") > depth).alias("cut"),
+    )
+    return people.select("participant_id").crossJoin(F.broadcast(shortlist))
+
+
+def _best_of(shortlists: DataFrame, places: int) -> DataFrame:
+    """Each person's best ``places`` among the listed conferences that are new to them.
+
+    A row marked ``cut`` stands for all that a list left out, and ranks just behind that list's last entry. So the
+    places of a person who has no such row among them are final.
+    """
+    size, position = F.size("ids"), F.col("position")
+    # Position 0 is the visit itself, whose infinite score beats every offer of that conference and is then dropped.
+    entries = shortlists.withColumn("position", F.explode(F.sequence(F.lit(0), size + F.col("cut").cast("int"))))
+    index = F.least(position, size) - 1
+    offers = entries.select(
+        "participant_id",
+        F.coalesce(F.get("ids", index), "visited").alias("conference_id"),
+        F.coalesce(F.get("scores", index), F.lit(math.inf)).alias("score"),
+        (position > size).alias("cut"),
+    )
+    tallies = offers.groupBy("participant_id", "conference_id", "cut").agg(F.max("score").alias("score"))
+    order = [F.desc("score"), "conference_id", "cut"]
+    return top_per_group(tallies.where(F.col("score") < math.inf), ["participant_id"], order, places)
 
 
 def _by_popularity(known: DataFrame) -> DataFrame:
