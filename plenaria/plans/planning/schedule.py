@@ -10,7 +10,7 @@ from plenaria.functions.parsing import read_time
 from plenaria.functions.text import is_yes
 from plenaria.operators.intervals import DATES
 from plenaria.operators.running import count_before, id_levels, with_running
-from plenaria.plans.facts import admissions_to, conference_sessions
+from plenaria.plans.facts import admissions_to, by_participant, conference_sessions
 from plenaria.sources.database import Source, open_database
 
 # Stand-ins that sort after every real day number and time of day.
@@ -94,7 +94,7 @@ def participant_day_clashes(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     day = ["participant_id", "on_date"]
     sessions = conference_sessions(db, "venue_id").withColumnRenamed("session_date", "on_date")
-    admitted = admissions_to(db, sessions.where(all_present("venue_id", "on_date")))
+    admitted = by_participant(db, admissions_to(db, sessions.where(all_present("venue_id", "on_date"))))
     visits = admitted.groupBy(*day, "venue_id", "conference_id").agg(F.count_distinct("session_id").alias("sessions"))
     days = visits.groupBy(*day).agg(
         F.count_distinct("venue_id").alias("n_venues"),
