@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present, first_label
 from plenaria.operators.frames import union_all
-from plenaria.plans.facts import admissions_to
+from plenaria.plans.facts import admissions_to, by_participant
 from plenaria.sources.database import Source, open_database
 
 
@@ -42,7 +42,7 @@ def returning_participant_cohorts(spark: SparkSession, source: Source) -> DataFr
     """
     db = open_database(spark, source)
     sessions = db["sessions"].select("session_id", F.year("session_date").alias("active_year")).dropna()
-    active = admissions_to(db, sessions).select("participant_id", "active_year").distinct()
+    active = by_participant(db, admissions_to(db, sessions)).select("participant_id", "active_year").distinct()
     placed = active.withColumn("cohort_year", F.min("active_year").over(Window.partitionBy("participant_id")))
     counts = placed.groupBy("cohort_year", "active_year").agg(F.count("*").alias("n_participants"))
     cohort_size = F.max("n_participants").over(Window.partitionBy("cohort_year"))
