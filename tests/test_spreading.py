@@ -23,6 +23,7 @@ N_ADMISSIONS, TASK_ROWS = 900, 150
 SPREAD_BY = {
     "participant_day_clashes": "participant_id",
     "returning_participant_cohorts": "participant_id",
+    "check_presence": "participant_id",
 }
 
 
