@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.text import is_yes
-from plenaria.plans.facts import contactable_ages, first_admissions
+from plenaria.plans.facts import by_participant, contactable_ages, first_admissions
 from plenaria.plans.reports.figures import busiest_chairs, conference_total_cost
 from plenaria.schema import AS_OF
 from plenaria.sources.database import Database, Source, open_database
@@ -31,7 +31,8 @@ def publish_conference_report(
 def conference_report(db: Database, as_of: date = AS_OF) -> DataFrame:
     """The rows of the report. Admissions, by far the largest table, are read once for all three of their figures."""
     admissions = first_admissions(db, flagged=is_yes("participant_flag")).join(db["sessions"], "session_id")
-    members = admissions.groupBy("conference_id", "participant_id").agg(F.count_if("flagged").alias("flagged"))
+    visits = by_participant(db, admissions).groupBy("conference_id", "participant_id")
+    members = visits.agg(F.count_if("flagged").alias("flagged"))
     audiences = (
         members.join(contactable_ages(db, as_of), "participant_id", "left")
         .groupBy("conference_id")

@@ -24,6 +24,7 @@ SPREAD_BY = {
     "participant_day_clashes": "participant_id",
     "returning_participant_cohorts": "participant_id",
     "check_presence": "participant_id",
+    "publish_conference_report": "participant_id",
 }
 
 
