@@ -25,6 +25,7 @@ SPREAD_BY = {
     "returning_participant_cohorts": "participant_id",
     "check_presence": "participant_id",
     "publish_conference_report": "participant_id",
+    "conference_attendance": "participant_id",
 }
 
 
