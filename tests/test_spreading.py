@@ -26,6 +26,7 @@ SPREAD_BY = {
     "check_presence": "participant_id",
     "publish_conference_report": "participant_id",
     "conference_attendance": "participant_id",
+    "attendance_notices": "participant_id",
 }
 
 
