@@ -62,7 +62,9 @@ def unjudged_rows(db: Database, warehouse: Warehouse, table: str, job: str) -> D
     """
     rows, row_id = db[table], id_column(table)
     if job in warehouse:
-        return rows.join(arrived_after(warehouse.read(job), warehouse.progress(job)), row_id, "left_anti")
+        ahead = arrived_after(warehouse.read(job), warehouse.progress(job))
+        # Spark would shuffle the whole batch before it found out that there is nothing to take away.
+        return rows if ahead.isEmpty() else rows.join(ahead, row_id, "left_anti")
     if table in warehouse:
         stored = warehouse.read(table)
         return stored.unionByName(rows.join(stored, row_id, "left_anti"))

@@ -11,9 +11,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from plenaria import open_database
 from plenaria.catalog import queries
+from plenaria.operators.constraints import screen
 from plenaria.operators.spreading import plan_spread, spread
+from plenaria.plans.writes.feeds import unjudged_rows
 from plenaria.session import TASK_LIMIT
+from plenaria.sources.warehouse import Warehouse, append
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_file
 from tests.support.messy import messy_folder
 from tests.support.tables import read_tables, write_tables
@@ -81,3 +85,30 @@ def test_a_query_deals_out_its_admissions_and_keeps_its_result(spark, tmp_path,
         assert_matches_sql(result, query, source)
     else:
         assert_same_rows(result, query(spark.newSession(), source))
+
+
+@pytest.mark.parametrize("with_stored", [False, True])
+@pytest.mark.parametrize("table", ["admissions", "conference_links"])
+def test_screening_by_a_parent_gives_the_same_verdicts(spark, tmp_path, table, with_stored):
+    db = open_database(spark, busy_folder(tmp_path))
+    rows, stored = db[table].where("seq % 3 > 0"), db[table].where("seq % 3 = 0") if with_stored else None
+    usual = screen(rows, table, db, stored)
+    spark.conf.set(TASK_LIMIT, str(rows.count() - 1))
+    dealt = screen(rows, table, db, stored)
+    assert "REPARTITION_BY_NUM" in plan_of(dealt)
+    assert sorted(dealt.dtypes) == sorted(usual.dtypes)
+    assert_same_rows(dealt.select(*usual.columns), usual)
+
+
+def test_a_batch_is_joined_with_earlier_verdicts_only_if_some_reach_into_it(spark, tmp_path):
+    db, warehouse = open_database(spark, {"admissions": spark.range(5, 9).toDF("seq")}), Warehouse(spark, tmp_path)
+    warehouse.commit([append("gate", spark.range(5).toDF("seq"))], {"gate": 4})
+    assert "Join" not in plan_of(unjudged_rows(db, warehouse, "admissions", "gate"))
+    warehouse.commit([append("gate", spark.range(6, 8).toDF("seq"))])
+    assert_same_rows(unjudged_rows(db, warehouse, "admissions", "gate"), [(5,), (8,)])
+
+
+def test_the_gate_admits_the_same_rows_from_large_batches(spark, tmp_path):
+    spark.conf.set(TASK_LIMIT, str(TASK_ROWS))
+    query, source = queries()["stream_admission_gate"], busy_folder(tmp_path)
+    assert_matches_sql(query(spark, source), query, source)
