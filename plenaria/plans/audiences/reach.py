@@ -22,12 +22,16 @@ def attendance_by_city_and_year(spark: SparkSession, source: Source) -> DataFram
     cell = ["city", "start_year"]
     located = db["conferences"].join(db["venues"], "venue_id").withColumn("start_year", F.year("start_date"))
     sessions = db["sessions"].join(located.where(all_present(*cell)), "conference_id")
-    admitted = admissions_to(db, sessions)
+    admitted = by_participant(db, admissions_to(db, sessions))
     visits = admitted.select("conference_id", "participant_id", *cell).distinct()
 
     audiences = visits.groupBy("conference_id", *cell).count()
     totals = audiences.cube(*cell).agg(F.sum("count").alias("n_visits"), F.count("*").alias("n_conferences"))
-    people = visits.cube(*cell).agg(F.count_distinct("participant_id").alias("n_participants"))
+    # Unlike ``cube``, adding the subtotals' rows by hand leaves each person's rows in the task that has them.
+    seen = visits.drop("conference_id")
+    for column in cell:
+        seen = seen.withColumn(column, F.explode(F.array(column, F.lit(None))))
+    people = seen.distinct().groupBy(*cell).agg(F.count("*").alias("n_participants"))
     # A row of nothing but nulls makes the total appear even if there is no visit at all.
     figures = union_all([totals, people, spark.range(1).drop("id")]).groupBy(*cell)
     counts = [F.zeroifnull(F.max(count)).alias(count) for count in ("n_visits", "n_conferences", "n_participants")]

@@ -31,6 +31,7 @@ SPREAD_BY = {
     "publish_conference_report": "participant_id",
     "conference_attendance": "participant_id",
     "attendance_notices": "participant_id",
+    "attendance_by_city_and_year": "participant_id",
 }
 
 
