@@ -32,6 +32,7 @@ SPREAD_BY = {
     "conference_attendance": "participant_id",
     "attendance_notices": "participant_id",
     "attendance_by_city_and_year": "participant_id",
+    "mean_age_for_conferences": "participant_id",
 }
 
 
