@@ -33,6 +33,7 @@ SPREAD_BY = {
     "attendance_notices": "participant_id",
     "attendance_by_city_and_year": "participant_id",
     "mean_age_for_conferences": "participant_id",
+    "forecast_attendance": "participant_id",
 }
 
 
