@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary, mark_matches
+from plenaria.operators.spreading import spread
 from plenaria.sources.scratch import materialize
 
 _SIDES = ("a", "b")
@@ -59,7 +60,7 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
     fill a bucket by itself, so the sets of hot buckets are matched by :func:`overlapping_sets`, which loses no pair.
     """
     members = materialize(members)
-    sets = materialize(_signatures(members).where(F.col("size") >= min_size))
+    sets = materialize(_signatures(spread(members, "set_id")).where(F.col("size") >= min_size))
     band = F.xxhash64(F.slice("signature", "offset", _BAND_WIDTH)).alias("member")
     offsets = F.lit(list(range(1, _HASHES, _BAND_WIDTH)))
     buckets = sets.withColumn("offset", F.explode(offsets)).select("set_id", band)

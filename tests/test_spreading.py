@@ -34,6 +34,7 @@ SPREAD_BY = {
     "attendance_by_city_and_year": "participant_id",
     "mean_age_for_conferences": "participant_id",
     "forecast_attendance": "participant_id",
+    "approx_similar_audiences": "set_id",
 }
 
 
