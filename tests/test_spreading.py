@@ -35,6 +35,7 @@ SPREAD_BY = {
     "mean_age_for_conferences": "participant_id",
     "forecast_attendance": "participant_id",
     "approx_similar_audiences": "set_id",
+    "mean_age_all_conferences": "participant_id",
 }
 
 
