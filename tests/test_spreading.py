@@ -36,6 +36,7 @@ SPREAD_BY = {
     "forecast_attendance": "participant_id",
     "approx_similar_audiences": "set_id",
     "mean_age_all_conferences": "participant_id",
+    "top_institutions_per_conference": "participant_id",
 }
 
 
