@@ -37,6 +37,7 @@ SPREAD_BY = {
     "approx_similar_audiences": "set_id",
     "mean_age_all_conferences": "participant_id",
     "top_institutions_per_conference": "participant_id",
+    "update_key_restrict": "row_id",
 }
 
 
