@@ -119,3 +119,13 @@ def test_the_gate_admits_the_same_rows_from_large_batches(spark, tmp_path):
     spark.conf.set(TASK_LIMIT, str(TASK_ROWS))
     query, source = queries()["stream_admission_gate"], busy_folder(tmp_path)
     assert_matches_sql(query(spark, source), query, source)
+
+
+def test_a_large_load_shuffles_admissions_once_per_parent(spark, tmp_path):
+    spark.conf.set(TASK_LIMIT, str(TASK_ROWS))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query, source = queries()["load_database"], busy_folder(tmp_path)
+    db = open_database(spark, source)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(screen(db["admissions"], "admissions", db)))
+    assert sorted(shuffles) == ["_parent", "_parent", "participant_id", "session_id"]
+    assert_matches_sql(query(spark, source), query, source)
