@@ -38,6 +38,7 @@ SPREAD_BY = {
     "mean_age_all_conferences": "participant_id",
     "top_institutions_per_conference": "participant_id",
     "update_key_restrict": "row_id",
+    "sql_table_functions": "participant_id",
 }
 
 
