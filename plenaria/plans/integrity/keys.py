@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present
 from plenaria.functions.text import as_json
 from plenaria.operators.constraints import parent_id
-from plenaria.operators.frames import union_all
+from plenaria.operators.frames import run_together, union_all
 from plenaria.operators.joins import join_summary
 from plenaria.operators.references import row_name
+from plenaria.operators.spreading import spread
 from plenaria.schema import RELATIONS, RULED_TABLES, TABLES, id_column, parents_of
 from plenaria.sources.database import Database, Source, open_database
 
@@ -67,7 +70,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     Columns: ``table_name, row_id, column_name, missing_id``.
     """
     db = open_database(spark, source)
-    return union_all(_orphans(db, table, parent) for table in RULED_TABLES for parent in parents_of(table)).distinct()
+    searches = [partial(_orphans, db, table, parent) for table in RULED_TABLES for parent in parents_of(table)]
+    return union_all(run_together(spark, searches)).distinct()
 
 
 def check_min_cardinality(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,5 +113,7 @@ def _repeated_keys(db: Database, name: str, relation: str) -> DataFrame:
 def _orphans(db: Database, table: str, parent: str) -> DataFrame:
     column = id_column(parent)
     pointers = db[table].select(*row_name(table), parent_id(table, parent).alias(column)).dropna()
-    orphans = pointers.join(db[parent], column, "left_anti")
+    # Spark would move an anti join in front of the spreading.
+    stored = db[parent].select(column, F.lit(True).alias("stored"))
+    orphans = spread(pointers, column).join(stored, column, "left").where("stored IS NULL")
     return orphans.select("table_name", "row_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))

@@ -39,6 +39,7 @@ SPREAD_BY = {
     "top_institutions_per_conference": "participant_id",
     "update_key_restrict": "row_id",
     "sql_table_functions": "participant_id",
+    "check_foreign_keys": "session_id",
 }
 
 
