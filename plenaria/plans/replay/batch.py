@@ -67,7 +67,8 @@ class Batch:
 def _checked_inserts(db: Database, entity: str, drawn: DataFrame) -> DataFrame:
     """The requested rows with their ids and ``fault``, the first thing wrong with the row by itself, or null."""
     row_id, *columns = TABLES[f"{entity}s"].names
-    new_ids = drawn.select("seq", F.col("counter").alias(row_id))
+    own = drawn.where(F.col("is_insert") & (F.col("entity") == entity))
+    new_ids = own.select("seq", F.col("counter").alias(row_id))
     inserts = typed_requests(db, "insert", entity, *columns).join(new_ids, "seq")
     faults = {fault: F.col(fault) for fault in ("unreadable", *ROW_FAULTS)}
     return mark_row_faults(inserts, f"{entity}s").withColumn("fault", first_label(faults)).drop(*faults)

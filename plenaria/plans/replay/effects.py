@@ -13,6 +13,7 @@ from plenaria.functions.logic import first_label
 from plenaria.operators.frames import run_together, union_all
 from plenaria.operators.moves import after_moves
 from plenaria.operators.references import of_table, reach_of, row_name, with_dependants, with_new_ids, without_rows
+from plenaria.operators.sieve import Sieve, candidates, worth_sifting
 from plenaria.operators.updates import with_replacements
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.bookings import decide_bookings
@@ -23,6 +24,7 @@ from plenaria.plans.replay.questions import answer_presence, answer_reports
 from plenaria.plans.writes.conferences import hosting_links
 from plenaria.plans.writes.inserts import accepted_rows
 from plenaria.schema import CASCADE, ENTITIES, ENTITY_TABLES, PERSON_FIELDS, RELATIONS, children_of, id_column
+from plenaria.sources.database import Database
 from plenaria.sources.scratch import materialize
 from plenaria.sources.warehouse import Write, append, replace
 
@@ -76,22 +78,25 @@ def table_changes(batch: Batch, decided: Decisions) -> list[Write]:
     fates = materialize(_fates(union_all([decided.identities, decided.bookings])))
     stored = fates.where("born IS NULL")
     deleted = stored.where("deleted").select("table_name", "row_id")
-    removed = materialize(with_dependants(db, deleted, ENTITY_TABLES))
+    people = of_table(stored.where("deleted OR new_id IS NOT NULL"), "participants").select("participant_id")
+    in_reach = db.with_tables(admissions=candidates(db["admissions"], people))
+    removed = materialize(with_dependants(in_reach, deleted, ENTITY_TABLES))
     renumbered = stored.where("new_id IS NOT NULL").select("table_name", "row_id", "new_id")
 
     rewritten = fates.where("NOT deleted").join(batch.upserts.select("seq", *PERSON_FIELDS), "seq")
     replacements = rewritten.where("born IS NULL").withColumnRenamed("row_id", "participant_id")
     final_id = F.coalesce("new_id", "row_id").alias("participant_id")
     newcomers = rewritten.where("born IS NOT NULL").select(final_id, *PERSON_FIELDS)
-    edited = db.with_tables(
-        participants=with_replacements(db["participants"], replacements, "participant_id"),
-        conferences=after_moves(db["conferences"], decided.bookings.where("verb = 'update'")),
-    )
 
     moved = decided.bookings.where("verb = 'update' AND outcome = 'applied'")
     rewrites = [replacements.select(*row_name("participants")), moved.select(*row_name("conferences"))]
-    touched = union_all([removed, renumbered, *rewrites, *_followers(db, renumbered)])
+    touched = materialize(union_all([removed, renumbered.drop("new_id"), *rewrites, *_followers(in_reach, renumbered)]))
     altered = set(touched.agg(F.collect_set("table_name")).first()[0])
+    affected, untouched = _set_untouched_aside(db, sorted(altered), touched)
+    edited = affected.with_tables(
+        participants=with_replacements(affected["participants"], replacements, "participant_id"),
+        conferences=after_moves(affected["conferences"], decided.bookings.where("verb = 'update'")),
+    )
 
     writes, added = [], _added_rows(batch, decided)
     for table in reach_of(ENTITY_TABLES):
@@ -100,10 +105,20 @@ def table_changes(batch: Batch, decided: Decisions) -> list[Write]:
         if parts:
             rows = with_new_ids(db.with_tables(**{table: union_all(parts)}), table, renumbered)
             rows = rows.unionByName(newcomers) if table == "participants" else rows
+            rows = rows.unionByName(untouched[table]) if table in untouched else rows
             writes.append((replace if table in altered else append)(table, rows))
     return writes
 
 
+def _set_untouched_aside(db: Database, tables: list[str], touched: DataFrame) -> tuple[Database, dict[str, DataFrame]]:
+    """``db`` with its large ``tables`` narrowed around the ``touched`` rows, and their other rows, to be copied."""
+    affected, untouched = {}, {}
+    for table in tables:
+        if worth_sifting(db[table]):
+            affected[table], untouched[table] = Sieve(of_table(touched, table)).split(db[table], id_column(table))
+    return db.with_tables(**affected), untouched
+
+
 def _followers(db: Database, renumbered: DataFrame) -> Iterator[DataFrame]:
     """The stored rows into which a new id cascades."""
     for table in ENTITY_TABLES:

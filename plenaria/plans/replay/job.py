@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.operators.frames import run_together, union_all
+from plenaria.operators.sieve import candidates
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.effects import decide, outcomes, table_changes
 from plenaria.plans.replay.numbering import ID_CEILING
@@ -63,7 +64,9 @@ def _commit_batch(current: Database, requests: DataFrame, warehouse: Warehouse)
 
     counters = last_ids | dict(batch.within(batch.drawn).groupBy("entity").agg(F.max("counter")).collect())
     progress = {_counter(entity): last_id for entity, last_id in counters.items()}
-    warehouse.commit([*writes, *log_requests(_JOB, db, answers, _GRANTED)], progress | {_JOB: batch.last_seq})
+    refused = candidates(db["requests"], answers.where(~F.col("outcome").isin(*_GRANTED)).select("seq"))
+    writes += log_requests(_JOB, db.with_tables(requests=refused), answers, _GRANTED)
+    warehouse.commit(writes, progress | {_JOB: batch.last_seq})
     return batch.last_seq != last_seq
 
 

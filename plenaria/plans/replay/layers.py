@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.logic import all_present
 from plenaria.operators.frames import union_all
 from plenaria.operators.references import row_name, stored_rows
+from plenaria.operators.sieve import Sieve, worth_sifting
 from plenaria.plans.replay.batch import Batch
 from plenaria.plans.replay.identity import NEVER, deletions, look_up, lookups, resolve
 from plenaria.schema import id_column
@@ -33,7 +34,7 @@ def decide_identities(batch: Batch) -> DataFrame:
 
 def until_deleted(children: DataFrame, parent_column: str, deleted: DataFrame) -> DataFrame:
     """One hold on its parent per child, which lasts ``until`` the child goes with a row of ``deleted``."""
-    joined = children.join(deleted, deleted.columns[0], "left")
+    joined = _with_moments(children, deleted)
     return joined.select(parent_column, F.coalesce("deleted_at", F.lit(NEVER)).alias("until"))
 
 
@@ -51,6 +52,15 @@ def changes_to(batch: Batch, *tables: str) -> DataFrame:
     return batch.changes.where(F.col("table_name").isin(*tables))
 
 
+def _with_moments(rows: DataFrame, deleted: DataFrame) -> DataFrame:
+    """A left join with some :func:`deletions`. They reach few rows, and the others need no shuffle."""
+    key = deleted.columns[0]
+    if not worth_sifting(rows):
+        return rows.join(deleted, key, "left")
+    reached, spared = Sieve(deleted.select(key)).split(rows, key)
+    return union_all([reached.join(deleted, key, "left"), spared])
+
+
 def _last_hold(holds: list[DataFrame], column: str, name: str) -> DataFrame:
     return union_all(hold.select(column, "until") for hold in holds).groupBy(column).agg(F.max("until").alias(name))
 
@@ -87,8 +97,10 @@ def _decide_programme(batch: Batch, people: DataFrame, bodies: DataFrame, sessio
     right at least the earliest decision that was wrong, and the first turn nearly always leaves none.
     """
     db, chairs_deleted = batch.db, deletions(bodies, "coordinators")
-    sessions = sessions.join(chairs_deleted.withColumnRenamed("deleted_at", "chair_gone"), "coordinator_id", "left")
+    sessions = _with_moments(sessions, chairs_deleted.withColumnRenamed("deleted_at", "chair_gone"))
+    sessions = materialize(sessions.drop("coordinator_id"))
     staffed = until_deleted(db["assignments"], "conference_id", deletions(people, "organizers"))
+    staffed = materialize(_last_hold([staffed], "conference_id", "until"))
     chairs = lookups(bodies, "coordinators", "coordinator_id")
     requests = materialize(_conference_requests(batch, chairs, chairs_deleted))
 
@@ -97,7 +109,7 @@ def _decide_programme(batch: Batch, people: DataFrame, bodies: DataFrame, sessio
         return resolve(batch, requests, held_rows(db, "conferences", [staffed, sessions], [staffed, alive]))
 
     def decide_sessions(conferences: DataFrame) -> DataFrame:
-        stored = sessions.join(deletions(conferences, "conferences"), "conference_id", "left").select(
+        stored = _with_moments(sessions, deletions(conferences, "conferences")).select(
             *row_name("sessions"),
             F.col("until").alias("delete_after"),
             F.col("until").alias("rekey_after"),
@@ -108,7 +120,7 @@ def _decide_programme(batch: Batch, people: DataFrame, bodies: DataFrame, sessio
     assumed = decide_conferences(sessions.withColumn("deleted_at", F.lit(NEVER)))
     while True:
         of_sessions = decide_sessions(assumed)
-        revised = decide_conferences(sessions.join(deletions(of_sessions, "sessions"), "session_id", "left"))
+        revised = decide_conferences(_with_moments(sessions, deletions(of_sessions, "sessions")))
         both = deletions(batch.within(assumed.unionByName(revised)), "conferences")
         if both.groupBy(*both.columns).count().where("count = 1").isEmpty():
             return [of_sessions, revised]

@@ -9,10 +9,12 @@ from plenaria.functions.logic import all_present, first_label
 from plenaria.operators.frames import union_all
 from plenaria.operators.joins import join_summary, mark_matches
 from plenaria.operators.running import id_levels, running_in_blocks, sum_before
+from plenaria.operators.sieve import candidates
 from plenaria.plans.facts import PRESENCE_KEY, presences, visits
 from plenaria.plans.replay.identity import deletions, lookups
 from plenaria.sources.database import Database
 from plenaria.sources.requests import presence_questions
+from plenaria.sources.scratch import materialize
 
 
 def answer_presence(db: Database, identities: DataFrame) -> DataFrame:
@@ -24,15 +26,19 @@ def answer_presence(db: Database, identities: DataFrame) -> DataFrame:
     for table, column in (("participants", "participant_id"), ("conferences", "conference_id")):
         asked = asked.join(lookups(identities, table, column), "seq", "left")
     outcome = first_label({"invalid": ~F.col("valid"), "present": F.col("present")}, "absent")
-    return mark_matches(asked, presences(db), "present").select("seq", outcome.alias("outcome"))
+    people = lookups(identities, "participants", "participant_id").drop("seq")
+    present = presences(db.with_tables(admissions=candidates(db["admissions"], people)))
+    return mark_matches(asked, present, "present").select("seq", outcome.alias("outcome"))
 
 
 def answer_reports(db: Database, identities: DataFrame) -> DataFrame:
     """``seq, outcome, n_participants`` for reports on a known conference: its visitors, less those deleted by then."""
     requests = db["requests"].where("verb = 'report' AND entity = 'conference'").select("seq").distinct()
-    asked = lookups(identities, "conferences", "conference_id").join(requests, "seq")
-    visitors = visits(db).join(deletions(identities, "participants", "seq"), "participant_id", "left")
-    leaving = visitors.groupBy("conference_id", "seq").agg(F.count("*").alias("leaving"))
+    asked = materialize(lookups(identities, "conferences", "conference_id").join(requests, "seq"))
+    sessions = candidates(db["sessions"], asked.select("conference_id"))
+    reported = db.with_tables(sessions=sessions, admissions=candidates(db["admissions"], sessions.select("session_id")))
+    visitors = visits(reported).join(deletions(identities, "participants", "seq"), "participant_id", "left")
+    leaving = materialize(visitors.groupBy("conference_id", "seq").agg(F.count("*").alias("leaving")))
     totals = leaving.groupBy("conference_id").agg(F.sum("leaving").alias("total"))
     timeline = union_all([asked, leaving.where("seq IS NOT NULL")])
     counted = running_in_blocks(timeline, ["conference_id"], id_levels("seq"), gone=sum_before(F.col("leaving")))
