@@ -15,6 +15,7 @@ from plenaria import open_database
 from plenaria.catalog import queries
 from plenaria.operators.constraints import screen
 from plenaria.operators.spreading import plan_spread, spread
+from plenaria.plans import facts
 from plenaria.plans.writes.feeds import unjudged_rows
 from plenaria.session import TASK_LIMIT
 from plenaria.sources.warehouse import Warehouse, append
@@ -131,3 +132,15 @@ def test_a_large_load_shuffles_admissions_once_per_parent(spark, tmp_path):
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(screen(db["admissions"], "admissions", db)))
     assert sorted(shuffles) == ["_parent", "_parent", "participant_id", "session_id"]
     assert_matches_sql(query(spark, source), query, source)
+
+
+def test_admissions_meet_their_sessions_in_small_tasks(spark):
+    spark.conf.set(TASK_LIMIT, "500")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    admissions = spark.range(12_000).selectExpr("id % 6000 AS session_id", "id AS participant_id")
+    db = open_database(spark, {"admissions": admissions})
+    joined = facts.admissions_to(db, spark.range(6_000).toDF("session_id"))
+    total, most = joined.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert total == 12_000
+    assert most < 650
