@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plenaria.operators.spreading import spread
 from plenaria.plans.facts import per_conference
 from plenaria.plans.learning.linear import LinearModel, clipped
 from plenaria.plans.reports.figures import conference_attendance
@@ -50,7 +51,8 @@ def score_conferences(spark: SparkSession, source: Source, model_folder: str) ->
 def _plans(db: Database) -> DataFrame:
     """What is known of each conference before anyone books."""
     by_kind = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("talk", "extra")]
-    agenda = per_conference(db, db.once("agenda", "kind", "session_id").groupBy("session_id").agg(*by_kind))
+    entries = db.with_tables(agenda=spread(db["agenda"], "session_id")).once("agenda", "kind", "session_id")
+    agenda = per_conference(db, entries.groupBy("session_id").agg(*by_kind))
     sessions = db["sessions"].groupBy("conference_id").agg(F.count("*").alias("n_sessions"))
     conferences = db["conferences"].select("conference_id", "sponsor", "cost", "start_date", "end_date")
     plans = conferences.join(sessions, "conference_id", "left").join(agenda, "conference_id", "left")

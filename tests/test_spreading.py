@@ -16,6 +16,7 @@ from plenaria.catalog import queries
 from plenaria.operators.constraints import screen
 from plenaria.operators.spreading import plan_spread, spread
 from plenaria.plans import facts
+from plenaria.plans.learning.attendance import _plans
 from plenaria.plans.writes.feeds import unjudged_rows
 from plenaria.session import TASK_LIMIT
 from plenaria.sources.warehouse import Warehouse, append
@@ -144,3 +145,13 @@ def test_admissions_meet_their_sessions_in_small_tasks(spark):
     total, most = joined.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
     assert total == 12_000
     assert most < 650
+
+
+def test_a_forecast_counts_the_agenda_after_one_shuffle_into_small_tasks(spark, tmp_path):
+    db = open_database(spark, messy_folder(tmp_path))
+    usual = _plans(db)
+    spark.conf.set(TASK_LIMIT, str(db["agenda"].count() - 1))
+    dealt = _plans(db)
+    assert re.search(r"session_id#\d+L, \d+\), REPARTITION_BY_NUM", plan_of(dealt))
+    assert "hashpartitioning(entry_id" not in plan_of(dealt)
+    assert_same_rows(dealt, usual)
