@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.messages import ATTENDANCE, COMMITTEE_SIZE, message
 from plenaria.functions.text import is_yes
 from plenaria.operators.groups import top_per_group
-from plenaria.plans.facts import admissions_to, agenda_totals, by_participant, first_admissions, per_conference
+from plenaria.plans.facts import admissions_to, agenda_totals, by_visitor, first_admissions, per_conference
 from plenaria.sources.database import Database, Source, open_database
 
 
@@ -18,7 +18,7 @@ def conference_attendance(spark: SparkSession, source: Source) -> DataFrame:
     Columns: ``conference_id, n_participants``, with 0 where nobody is admitted.
     """
     db = open_database(spark, source)
-    admitted = by_participant(db, admissions_to(db, db["sessions"])).groupBy("conference_id")
+    admitted = by_visitor(db, admissions_to(db, db["sessions"])).groupBy("conference_id")
     counts = admitted.agg(F.count_distinct("participant_id").alias("n_participants"))
     return db["conferences"].select("conference_id").join(counts, "conference_id", "left").fillna(0)
 

@@ -155,3 +155,16 @@ def test_a_forecast_counts_the_agenda_after_one_shuffle_into_small_tasks(spark,
     assert re.search(r"session_id#\d+L, \d+\), REPARTITION_BY_NUM", plan_of(dealt))
     assert "hashpartitioning(entry_id" not in plan_of(dealt)
     assert_same_rows(dealt, usual)
+
+
+def test_visits_stay_in_small_tasks_when_one_person_is_everywhere(spark):
+    spark.conf.set(TASK_LIMIT, "500")
+    tables = {
+        "admissions": spark.range(6_000).selectExpr("id div 2 AS session_id", "id % 2 * id AS participant_id"),
+        "sessions": spark.range(3_000).selectExpr("id AS session_id", "id AS conference_id"),
+        "conferences": spark.range(3_000).toDF("conference_id"),
+    }
+    per_task = facts.visits(open_database(spark, tables)).groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 6_000
+    assert most < 650
