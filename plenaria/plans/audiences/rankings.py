@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from plenaria.functions.text import is_yes, tidy
 from plenaria.operators.groups import top_per_group
 from plenaria.operators.joins import join_summary
+from plenaria.operators.spreading import spread
 from plenaria.plans.facts import first_admissions, visits
 from plenaria.sources.database import Source, open_database
+from plenaria.sources.scratch import materialize
 
 
 def top_keynote_speakers(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
@@ -41,7 +43,8 @@ def top_institutions_per_conference(spark: SparkSession, source: Source, places:
     """
     db = open_database(spark, source)
     affiliations = db["participants"].select("participant_id", tidy("institution").alias("institution")).dropna()
-    members = visits(db).join(affiliations, "participant_id")
+    members = materialize(visits(db).join(affiliations, "participant_id").drop("participant_id"))
+    members = spread(members, "conference_id")
     counts = members.groupBy("conference_id", "institution").agg(F.count("*").alias("n_participants"))
     totals = counts.groupBy("conference_id").agg(F.sum("n_participants").alias("total"))
     leaders = top_per_group(counts, ["conference_id"], [F.desc("n_participants"), "institution"], places)

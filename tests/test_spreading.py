@@ -168,3 +168,17 @@ def test_visits_stay_in_small_tasks_when_one_person_is_everywhere(spark):
     total, most = per_task.agg(F.sum("count"), F.max("count")).first()
     assert total == 6_000
     assert most < 650
+
+
+def test_institutions_are_counted_and_ranked_after_one_shuffle_into_small_tasks(spark):
+    spark.conf.set(TASK_LIMIT, "500")
+    tables = {
+        "admissions": spark.range(2_000).selectExpr("id % 500 AS session_id", "id AS participant_id"),
+        "participants": spark.range(2_000).selectExpr("id AS participant_id", "if(id < 500, 'A', 'B') AS institution"),
+        "sessions": spark.range(500).selectExpr("id AS session_id", "id AS conference_id"),
+        "conferences": spark.range(500).toDF("conference_id"),
+    }
+    ranked = queries()["top_institutions_per_conference"](spark, tables)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(ranked)
+    places = [(1, "b", 3, 0.75), (2, "a", 1, 0.25)]
+    assert_same_rows(ranked, [(conference, *place) for conference in range(500) for place in places])
