@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.messages import ATTENDANCE, COMMITTEE_SIZE, message
 from plenaria.functions.text import is_yes
 from plenaria.operators.groups import top_per_group
+from plenaria.operators.spreading import spread
 from plenaria.plans.facts import admissions_to, agenda_totals, by_visitor, first_admissions, per_conference
 from plenaria.sources.database import Database, Source, open_database
 
@@ -85,6 +86,8 @@ def organizers_per_committee(spark: SparkSession, source: Source) -> DataFrame:
 
 def busiest_chairs(db: Database) -> DataFrame:
     """``conference_id, coordinator_id, n_sessions`` of the stored coordinator with most sessions in a conference."""
-    chaired = db["sessions"].join(db["coordinators"], "coordinator_id", "left_semi")
+    sessions = db["sessions"]
+    coordinators = spread(db["coordinators"], "coordinator_id", like=sessions)
+    chaired = spread(sessions.join(coordinators, "coordinator_id", "left_semi"), "conference_id", like=sessions)
     counts = chaired.groupBy("conference_id", "coordinator_id").agg(F.count("*").alias("n_sessions"))
     return top_per_group(counts, ["conference_id"], [F.desc("n_sessions"), "coordinator_id"], 1).drop("place")

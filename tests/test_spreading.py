@@ -182,3 +182,11 @@ def test_institutions_are_counted_and_ranked_after_one_shuffle_into_small_tasks(
     assert "ENSURE_REQUIREMENTS" not in plan_of(ranked)
     places = [(1, "b", 3, 0.75), (2, "a", 1, 0.25)]
     assert_same_rows(ranked, [(conference, *place) for conference in range(500) for place in places])
+
+
+def test_chairs_are_counted_in_small_tasks_for_the_table_functions(spark, tmp_path):
+    query, source = queries()["sql_table_functions"], messy_folder(tmp_path)
+    spark.conf.set(TASK_LIMIT, str(open_database(spark, source)["sessions"].count() - 1))
+    answers = query(spark, source)
+    assert re.search(r"hashpartitioning\(conference_id#\d+L, \d+\), REPARTITION_BY_NUM", plan_of(answers))
+    assert_matches_sql(answers, query, source)
