insert_by_name: stop going over the same rows for every table

Symptom: insert_by_name read 35.4 million rows to apply 550,000 inserts, and was stopped at 1554 MB of driver memory.
Evidence: the profile on 0.14 GB shows 119 scans in 180 stages; each table scanned the whole log (24 times in all), ran its own id numbering and read each parent's new rows twice.
Fix: store the log by entity so that a table reads only its own inserts, number all tables together, and find a parent by id or by seq in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1075 -> 972 s, shuffle 1.81 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 298 -> 403 MB; at 6 GB of input CPU 3577 -> 3374 s, shuffle 16.28 -> 14.77 GB, spill 0.00 -> 0.00 GB, read 29.66 -> 16.27 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 806 -> 671 MB; with hot keys, at 1 GB of input CPU 1112 -> 1065 s, shuffle 1.83 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 292 -> 403 MB.

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.logic import all_present, any_of, first_label, is_true
@@ -28,6 +28,7 @@ from plenaria.sources.warehouse import Warehouse, Write, append
 
 _JOB = "insert_by_name"
 _RELATIONS = {name.removesuffix("s"): relation for name, relation in RELATIONS.items()}
+_UNKNOWN = "unknown"
 # Their rows are identified by their key, so an insert draws no id.
 _LINK_TABLES = ("conference_links", "admissions")
 _NOT_SENT = {"talk": ("social_flag", "break_flag"), "admission": ("admitted_at",)}
@@ -45,28 +46,28 @@ def insert_by_name(spark: SparkSession, source: Source, output: str | None = Non
     return outcomes.select("seq", "outcome", F.when(F.col("outcome") == "accepted", F.col("drawn_id")).alias("row_id"))
 
 
-def with_returned_ids(follow_ups: DataFrame, entity: str, warehouse: Warehouse, *pending: DataFrame) -> DataFrame:
+def with_returned_ids(follow_ups: DataFrame, entity: str, warehouse: Warehouse) -> DataFrame:
     """Where a follow-up names its ``entity`` by ``seq``, put in the id which that earlier insert returned, or null.
 
-    The inserts are those that ``warehouse`` records, and any ``pending(since, held)`` that are not committed yet.
+    The inserts are those that ``warehouse`` records.
     """
-    pointer, inserts, returned = f"{entity}_id", list(pending), F.lit(None)
+    pointer, returned = f"{entity}_id", F.lit(None)
     by_seq = F.col(_by_seq(pointer))
     if _JOB in warehouse:
-        inserts.append(_returned(warehouse.read(_JOB).where(F.col("table_name") == f"{entity}s")))
-    if inserts:
-        follow_ups = follow_ups.join(union_all(inserts), by_seq == F.col("since"), "left")
+        inserts = _returned(warehouse.read(_JOB).where(F.col("table_name") == f"{entity}s"))
+        follow_ups = follow_ups.join(inserts, by_seq == F.col("since"), "left")
         returned = F.when(F.col("since") < F.col("seq"), F.col("held"))
     named = follow_ups.withColumn(pointer, F.when(by_seq.isNull(), F.col(pointer)).otherwise(returned))
     return named.drop("since", "held")
 
 
 def _insert(db: Database, warehouse: Warehouse, as_of: date) -> list[Write]:
-    log, judged = materialize(db["follow_ups"].distinct()), {}
+    log, judged = _by_entity(db["follow_ups"]), {}
+    ids = _draw_ids(log, db, warehouse)
 
     def judge(table: str) -> DataFrame:
         rows = union_all(_typed(log, entity, each) for entity, each in _RELATIONS.items() if each.table == table)
-        rows = _with_parents(_with_id(rows, table, db, warehouse), table, db, warehouse, judged)
+        rows = _with_parents(_with_id(rows, table, ids), table, db, warehouse, judged)
         return _with_outcome(mark_row_faults(rows, table, as_of), table, db)
 
     while waiting := [table for table in RULED_TABLES if table not in judged]:
@@ -74,12 +75,43 @@ def _insert(db: Database, warehouse: Warehouse, as_of: date) -> list[Write]:
         judged |= zip(ready, run_together(db.spark, [partial(judge, table) for table in ready]))
 
     writes = []
-    outcomes = [log.where(~F.col("entity").isin(*_RELATIONS)).select("seq", F.lit("malformed").alias("outcome"))]
+    outcomes = [log.where(F.col("filed_under") == _UNKNOWN).select("seq", F.lit("malformed").alias("outcome"))]
     for table, rows in judged.items():
         outcomes.append(rows.select("seq", "outcome", F.lit(table).alias("table_name"), "drawn_id"))
         added = accepted_rows(rows, table)
         writes.append(append(table, with_derived_ids(added, db[table]) if table in _LINK_TABLES else added))
-    return [*writes, *log_requests(_JOB, db, union_all(outcomes), ["accepted"], "follow_ups")]
+    logged = db.with_tables(follow_ups=log.drop("log_row", "filed_under"))
+    return [*writes, *log_requests(_JOB, logged, union_all(outcomes), ["accepted"], "follow_ups")]
+
+
+def _by_entity(follow_ups: DataFrame) -> DataFrame:
+    """Each follow-up once, as a unique ``log_row`` ``filed_under`` its entity, so that a table reads only its own.
+
+    Entities that have no table can be any text, so they share one folder.
+    """
+    entity = F.col("entity")
+    filed_under = F.when(~entity.isin(*_RELATIONS), _UNKNOWN).otherwise(entity)
+    log = follow_ups.distinct().withColumns({"log_row": F.monotonically_increasing_id(), "filed_under": filed_under})
+    return materialize(log, partition_by="filed_under")
+
+
+def _draw_ids(log: DataFrame, db: Database, warehouse: Warehouse) -> DataFrame:
+    """``log_row, drawn_id, table_name`` of the inserts that draw an id. All tables are numbered in one go."""
+    tables = {entity: each.table for entity, each in _RELATIONS.items() if each.table not in _LINK_TABLES}
+    drawing = log.where(F.col("filed_under").isin(*tables)).selectExpr("log_row", "seq", "filed_under AS table_name")
+    drawing = drawing.replace(tables, subset="table_name")
+    last_ids = {table: _last_id(table, db, warehouse) for table in RULED_TABLES if table not in _LINK_TABLES}
+    last_id = F.coalesce(*(F.when(F.col("table_name") == table, last) for table, last in last_ids.items()))
+    numbered = with_serial_ids(drawing, "drawn_id", last_id, per=["table_name"])
+    return materialize(numbered.select("log_row", "drawn_id", "table_name"), partition_by="table_name")
+
+
+def _last_id(table: str, db: Database, warehouse: Warehouse) -> Column:
+    """The highest id that ``table`` has used. Those that refused inserts of earlier runs drew stay used."""
+    used = [db[table].select(F.col(id_column(table)).alias("drawn_id"))]
+    if _JOB in warehouse:
+        used.append(warehouse.read(_JOB).where(F.col("table_name") == table))
+    return highest_id("drawn_id", *used)
 
 
 def _typed(log: DataFrame, entity: str, relation: Relation) -> DataFrame:
@@ -90,31 +122,37 @@ def _typed(log: DataFrame, entity: str, relation: Relation) -> DataFrame:
     pointers = [key.column for key in relation.foreign_keys]
     values = {name: F.col(name) for name in (*names, *pointers)} | {"kind": F.lit(relation.kind)}
     columns = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields]
-    typed = with_typed_fields(log.where(F.col("entity") == entity), names)
-    return typed.select("seq", "malformed", "unreadable", *columns, *map(_by_seq, pointers))
+    typed = with_typed_fields(log.where(F.col("filed_under") == entity), names)
+    return typed.select("log_row", "seq", "malformed", "unreadable", *columns, *map(_by_seq, pointers))
 
 
-def _with_id(rows: DataFrame, table: str, db: Database, warehouse: Warehouse) -> DataFrame:
-    """Add the table's id, also as ``drawn_id``. Those that refused inserts of earlier runs drew stay used."""
+def _with_id(rows: DataFrame, table: str, ids: DataFrame) -> DataFrame:
+    """Replace ``log_row`` by the table's id, also as ``drawn_id``."""
     if table in _LINK_TABLES:
-        return rows.withColumn("drawn_id", F.lit(None).cast("long"))
-    used = [db[table].select(F.col(id_column(table)).alias("drawn_id"))]
-    if _JOB in warehouse:
-        used.append(warehouse.read(_JOB).where(F.col("table_name") == table))
-    numbered = with_serial_ids(rows, "drawn_id", highest_id("drawn_id", *used))
+        return rows.withColumn("drawn_id", F.lit(None).cast("long")).drop("log_row")
+    numbered = rows.join(ids.where(F.col("table_name") == table), "log_row").drop("log_row", "table_name")
     return numbered.withColumn(id_column(table), F.col("drawn_id"))
 
 
 def _with_parents(
     rows: DataFrame, table: str, db: Database, warehouse: Warehouse, judged: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Turn each reference into the id of a stored or earlier accepted row, or into null if it names none."""
+    """Turn each reference into the id of a stored or earlier accepted row, or into null if it names none.
+
+    A parent from this run is listed under its id and under its ``seq``, so one join serves both ways to name it.
+    """
+    seq, since, under_seq = F.col("seq"), F.col("since"), F.col("under_seq")
+    listed_as = F.when(under_seq, since).otherwise(F.col("held"))
+    in_time = F.when(under_seq, since < seq).otherwise(~is_true(since > seq))
     for parent in parents_of(table):
-        pointer, new = id_column(parent), _returned(judged[parent])
-        rows = with_returned_ids(rows, parent.removesuffix("s"), warehouse, new)
-        held = union_all([new, db[parent].select(F.col(pointer).alias("held"))])
-        in_time = F.when(~is_true(F.col("since") > F.col("seq")), F.col("held"))
-        rows = rows.join(held, F.col(pointer) == F.col("held"), "left").withColumn(pointer, in_time).drop(*held.columns)
+        pointer = id_column(parent)
+        new = _returned(judged[parent]).withColumn("under_seq", F.explode(F.lit([False, True])))
+        stored = db[parent].select(F.col(pointer).alias("held"), F.lit(False).alias("under_seq"))
+        same_way = F.when(under_seq, F.isnull(pointer)).otherwise(F.isnotnull(pointer))
+        named = (F.coalesce(pointer, _by_seq(pointer)) == listed_as) & same_way
+        rows = with_returned_ids(rows, parent.removesuffix("s"), warehouse)
+        rows = rows.join(union_all([new, stored]), named, "left")
+        rows = rows.withColumn(pointer, F.when(in_time, F.col("held"))).drop(*new.columns)
     return rows
 
 

@@ -28,15 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in ``spark`` if given, with their lineage cut.
 
     Unlike ``DataFrame.checkpoint``, a Parquet table lets later plans prune columns and tells the optimizer its
     true size, so that it is broadcast only if it really is small.
+
+    ``partition_by`` names a column of few values. Each gets its own folder, so a filter on it reads no other rows.
     """
     spark = spark or rows.sparkSession
     path = f"{_scoped_folder.get() or _session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
