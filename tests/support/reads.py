@@ -2,8 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
 
 
 def note_scans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
