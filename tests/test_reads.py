@@ -11,8 +11,10 @@ from plenaria.operators.constraints import screen
 from plenaria.operators.spreading import plan_spread
 from plenaria.plans.writes.by_name import insert_by_name
 from plenaria.plans.writes.feeds import ingest_admissions
+from plenaria.plans.writes.load import load_database, load_mark
 from plenaria.schema import RULED_TABLES, parents_of
 from plenaria.session import TASK_LIMIT
+from plenaria.sources.warehouse import replace
 from plenaria.streaming.admissions import stream_admission_gate
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.messy import messy_folder
@@ -128,3 +130,42 @@ def test_the_gate_takes_batches_that_are_empty_or_all_alike(spark, tmp_path, fla
     source = write_tables(tmp_path / "in", sessions=[dict(session_id=1)], participants=people, admissions=rows * 2)
     stored = stream_admission_gate(spark, source, tmp_path / "out", batches=1)
     assert sorted(row.seq for row in stored.collect()) == admitted
+
+
+def test_a_large_load_reads_its_admissions_at_most_seven_times(spark, tmp_path):
+    spark.conf.set(TASK_LIMIT, str(TASK_ROWS))
+    source = busy_folder(tmp_path)
+    db = open_database(spark, source)
+    admissions, n_read = metered(db["admissions"])
+    assert_matches_sql(load_database(spark, db.with_tables(admissions=admissions)), load_database, source)
+    assert n_read.value <= 7 * db["admissions"].count()
+
+
+@pytest.mark.parametrize(
+    "odd_rows, refused",
+    [
+        ([], []),
+        ([(-9, None, 5), (-9, None, 5), (-8, 5, 5), (-7, 1, 1)], [(-9, "missing"), (-8, "orphan"), (-7, "orphan")]),
+        ([(-1, 1, 6), (3, 1, 5), (4, None, None)], [(3, "duplicate"), (4, "missing")]),
+    ],
+    ids=["all sound", "last one sound", "last one refused"],
+)
+def test_a_large_load_tells_parents_apart_and_records_the_last_arrival(spark, tmp_path, odd_rows, refused):
+    rows = [(-2, 1, 5), (-1, 1, 6), (0, 2, 5), *odd_rows]
+    source = write_tables(
+        tmp_path / "in",
+        sessions=[dict(session_id=1), dict(session_id=2)],
+        participants=[dict(participant_id=5), dict(participant_id=6)],
+        admissions=[
+            dict(seq=seq, session_id=session, participant_id=person, participant_flag="", keynote_flag="N")
+            for seq, session, person in rows
+        ],
+    )
+    db, output = open_database(spark, source), tmp_path / "out"
+    others = {load_mark(table): 0 for table in (*RULED_TABLES, "funders") if table != "admissions"}
+    Warehouse(spark, output).commit([replace(parent, db[parent]) for parent in parents_of("admissions")], others)
+
+    spark.conf.set(TASK_LIMIT, "2")
+    assert_same_rows(load_database(spark, source, output).drop("table_name"), refused)
+    assert sorted(row["seq"] for row in stored_rows(spark, output, "admissions")) == [-2, -1, 0]
+    assert Warehouse(spark, output).progress(load_mark("admissions")) == max(seq for seq, *_ in rows)
